@@ -9,6 +9,10 @@ not check the calendar. Its consumers depend on that text. ``numeric_months=True
 true month.
 """
 
+import contextlib
+import datetime
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,6 +92,11 @@ def publication_year_text() -> Column:
     return F.coalesce(publication_year().cast("string"), F.when(F.col(ISSUE_DATE)["medlinedate"].isNotNull(), ""))
 
 
+def year_span() -> tuple[Column, Column]:
+    """Aggregate the column ``year`` to ``first_year`` and ``last_year``."""
+    return F.min("year").alias("first_year"), F.max("year").alias("last_year")
+
+
 def strict_date(text: ColumnOrName) -> Column:
     """Read text that is exactly ``yyyy-MM-dd`` and names a real day; anything else is null."""
     return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
@@ -114,6 +123,24 @@ def _bound_date(bound: Column, day_of_year: str) -> Column:
     return F.when(bound.rlike(r"^\d{4}\z"), whole_year).when(~bound.contains("-"), one_day)
 
 
+def published_between(start: str, end: str) -> Column:
+    """Whether a citation appeared within two inclusive bounds, each written ``yyyy`` or ``yyyy/MM/dd``.
+
+    A bare year is compared with the citation's year, so it also admits a citation whose day is impossible.
+    """
+    (after, lowest), (before, highest) = _measure_against(start), _measure_against(end)
+    return F.coalesce((after >= lowest) & (before <= highest), F.lit(False))
+
+
+def _measure_against(bound: str) -> tuple[Column, int | datetime.date]:
+    if re.fullmatch(r"[0-9]{4}", bound):
+        return publication_year(), int(bound)
+    if re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", bound):
+        with contextlib.suppress(ValueError):
+            return calendar_date(), datetime.date.fromisoformat(bound.replace("/", "-"))
+    raise ValueError(f"a date bound must be a year yyyy or a real day yyyy/MM/dd, not {bound!r}")
+
+
 def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / _MICROSECONDS_PER_DAY).cast("int"))

@@ -8,13 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citeflow.functions.arrays import distinct_values, flatten_lists
-from citeflow.functions.text import ColumnOrName, fold
+from citeflow.functions.text import fold
 
 TITLE = "article.articletitle"
 ABSTRACT_TEXTS = "article.abstract.abstracttext._value"
 ARTICLE_DATE = "article.articledate"
 ISSUE_DATE = "article.journal.journalissue.pubdate"
+DATE_PATHS = (ARTICLE_DATE, ISSUE_DATE)
 JOURNAL_TITLE = "article.journal.title"
+JOURNAL_ABBREVIATION = "article.journal.isoabbreviation"
 JOURNAL_ISSN = "article.journal.issn"
 JOURNAL_COUNTRY = "medlinejournalinfo.country"
 AUTHORS = "article.authorlist.author"
@@ -33,6 +35,16 @@ def keywords() -> Column:
     return flatten_lists("keywordlist.keyword")["_value"]
 
 
+def searchable_texts() -> dict[str, Column]:
+    """The lists of texts that a search by words looks at, by the name of their field."""
+    return {
+        "title": F.array(TITLE),
+        "abstract": F.col(ABSTRACT_TEXTS),
+        "headings": F.col(HEADING_NAMES),
+        "keywords": keywords(),
+    }
+
+
 def accession_numbers() -> Column:
     """The accession numbers of all data banks; some of them are trial ids."""
     return flatten_lists("article.databanklist.databank.accessionnumberlist.accessionnumber")
@@ -70,6 +82,16 @@ def distinct_author_names() -> Column:
     return distinct_values(author_names())
 
 
-def identifier_key(identifier: ColumnOrName) -> Column:
-    """One form for an author identifier, whether it was written bare, without hyphens or as a URL."""
-    return fold(F.replace(F.substring_index(identifier, "/", -1), F.lit("-")))
+def affiliations(author: Column) -> Column:
+    """The affiliation texts of an author element, in order."""
+    return author["affiliationinfo"]["affiliation"]
+
+
+def record_affiliations() -> Column:
+    """The affiliation texts of all the record's authors, in order."""
+    return flatten_lists(f"{AUTHORS}.affiliationinfo")["affiliation"]
+
+
+def identifier_key(author: Column) -> Column:
+    """One form for an author element's identifier, whether it was written bare, without hyphens or as a URL."""
+    return fold(F.replace(F.substring_index(author["identifier"]["_value"], "/", -1), F.lit("-")))

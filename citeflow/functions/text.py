@@ -3,6 +3,8 @@
 import functools
 import json
 import operator
+import re
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -10,6 +12,13 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The accented small Latin letters, each with its base letter.
+_BASE_LETTERS = {
+    letter: base[1].lower()
+    for letter in map(chr, range(0xC0, 0x250))
+    if (base := re.match(r"LATIN SMALL LETTER (\w) WITH ", unicodedata.name(letter)))
+}
+
 
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column or its name."""
@@ -22,11 +31,21 @@ def fold(text: ColumnOrName) -> Column:
     return F.when(trimmed != "", F.lower(trimmed))
 
 
+def fold_or_unknown(text: ColumnOrName) -> Column:
+    """The folded text as a label for reports, where a missing one is ``unknown``."""
+    return F.coalesce(fold(text), F.lit("unknown"))
+
+
 def to_ascii(text: ColumnOrName) -> Column:
     """Delete every character above U+007F; nothing is transliterated."""
     return F.regexp_replace(text, r"[^\x00-\x7F]+", "")
 
 
+def unaccented(text: ColumnOrName) -> Column:
+    """The text in lower case, with accented Latin letters replaced by their base letters."""
+    return F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+
+
 def concat_present(separator: str, *parts: ColumnOrName) -> Column:
     """Join the parts that are not null; null if all of them are."""
     any_present = functools.reduce(operator.or_, (as_column(part).isNotNull() for part in parts))

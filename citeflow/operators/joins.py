@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeflow.operators.partitioning import salt, salt_count
+
 BROADCAST_LIMIT_SETTING = "spark.citeflow.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _BYTES_PER_ROW_HEADER = 48
@@ -18,33 +20,34 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) < limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` that is expected to be small, such as a vocabulary.
 
-    The table is broadcast if it measures small enough and shuffled otherwise. It is computed twice, so
+    The table is broadcast if it measures small enough, and joined with salt otherwise. It is computed twice, so
     materialise it first if it is costly.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return split_join(rows, table, keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
-def split_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join whose hot partitions adaptive execution is always free to split over many tasks.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which some keys may be very frequent, to a ``table`` of any size with few rows per key.
 
-    Spark leaves a skewed join unsplit when it reuses the partitioning of an aggregate below it, or when a step
-    above reuses the join's own. Joining on a derived column as well rules out both.
+    The rows of a hot key are dealt out over many tasks, each of which gets a copy of the table's rows for that key.
+    Finding the hot keys reads ``rows`` once more, so materialise them first if they are costly.
     """
-    route = F.hash(*keys)
-    routed = rows.withColumn("_route", route).join(table.withColumn("_route", route).hint("merge"), [*keys, "_route"], how)
-    return routed.drop("_route")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of unmatched table rows")
+    parts = salt_count(rows, keys)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return rows.withColumn("_salt", salt(rows, parts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys``, refusing inputs whose other columns would collide."""
-    left_names, right_names, key_names = ({name.lower() for name in names} for names in (left.columns, right.columns, keys))
-    if collisions := sorted(left_names & right_names - key_names):
+    shared = {name.lower() for name in left.columns} & {name.lower() for name in right.columns}
+    if collisions := sorted(shared - {key.lower() for key in keys}):
         raise ValueError(f"columns on both sides that are not keys: {', '.join(collisions)}")
     return left.join(right, list(keys), how)
 

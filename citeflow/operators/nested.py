@@ -1,10 +1,12 @@
 """Unnesting and flattening list columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.arrays import flatten_lists
-from citeflow.functions.text import ColumnOrName
+from citeflow.functions.text import ColumnOrName, as_column
 
 
 def unnest(rows: DataFrame, values: ColumnOrName, element: str, position: str) -> DataFrame:
@@ -26,3 +28,9 @@ def flatten_column(rows: DataFrame, column: str, field: str | None = None) -> Da
     """
     flat = flatten_lists(column)
     return rows.withColumn(column, flat if field is None else flat[field])
+
+
+def stack_lists(rows: DataFrame, lists: Mapping[str, ColumnOrName]) -> DataFrame:
+    """Give each element of several named lists of texts a row, with its ``text`` and the list's name as ``field``."""
+    named = (F.struct(F.lit(name).alias("field"), as_column(texts).alias("texts")) for name, texts in lists.items())
+    return rows.select("*", F.inline(F.array(*named))).withColumn("text", F.explode("texts")).drop("texts")

@@ -90,7 +90,7 @@ def _record_columns(numeric_months: bool) -> dict[str, Column]:
 
 def _author_columns(author: Column) -> dict[str, Column]:
     return {
-        "affiliation": join_values(author["affiliationinfo"]["affiliation"]),
+        "affiliation": join_values(fields.affiliations(author)),
         "author_identifier": concat_present("_", author["identifier"]["_source"], author["identifier"]["_value"]),
         **{part: author[part] for part in NAME_PARTS},
     }

@@ -1,20 +1,41 @@
-"""Giving every core a share of costly per-row work."""
+"""Giving every core a share of the work, also when one key holds much of it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from citeflow.functions.text import ColumnOrName
 
+# A key with more than this share of all rows is salted. Milder skew is left to adaptive execution.
+HOT_KEY_SHARE = 0.01
+_SALTS_PER_CORE = 4
+
 
 def core_count(rows: DataFrame) -> int:
     """The number of tasks that the cluster runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has fewer splits than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < core_count(scan)
+def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Shuffle by near-unique ``keys`` ahead of work that costs far more than the rows weigh.
+
+    Adaptive execution goes by bytes and would leave such work to a few tasks, so their number is stated.
+    """
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(core_count(rows), min(shuffle_partitions, 2 * core_count(rows))), *keys)
+
+
+def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """An expression for the number of parts to split a key into: 1, unless the key is hot in ``rows``.
+
+    Hot keys are found by one pass without a shuffle, which returns at most ``1 / HOT_KEY_SHARE`` digests.
+    """
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hot = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+    return F.when(digest.isin(hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
 
 
-def spread(scan: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Deal the rows of a scan out by near-unique ``keys`` if it has too few splits; a large scan stays unshuffled."""
-    return scan.repartition(core_count(scan), *keys) if leaves_cores_idle(scan) else scan
+def salt(rows: DataFrame, count: Column) -> Column:
+    """A part number below ``count`` for each row. It depends on the row alone, so a repeated task agrees."""
+    return F.pmod(F.hash(*rows.columns), count)

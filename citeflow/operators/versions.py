@@ -6,28 +6,29 @@ from pyspark.sql import functions as F
 from citeflow.functions.text import ColumnOrName, as_column
 from citeflow.operators.grouping import latest_per_key
 
-_RECENCY = ("version", "record_id")
+RECENCY = ("version", "record_id")
 
 
 def current_records(citations: DataFrame, **columns: ColumnOrName) -> DataFrame:
-    """One row per ``pmid``, with ``version``, ``record_id`` and the given columns of its current record.
+    """One row per ``pmid``, with the given columns of its current record.
 
     The columns are computed before the shuffle, so the nested record itself never moves. The result is
     partitioned by ``pmid``: grouping it again by ``pmid`` and more costs no further shuffle.
     """
-    narrow = citations.select("pmid", *_RECENCY, *(as_column(value).alias(name) for name, value in columns.items()))
-    return latest_per_key(narrow, ["pmid"], _RECENCY)
+    narrow = citations.select("pmid", *RECENCY, *(as_column(value).alias(name) for name, value in columns.items()))
+    return latest_per_key(narrow, ["pmid"], RECENCY).select("pmid", *columns)
 
 
 def only_current(matches: DataFrame, citations: DataFrame) -> DataFrame:
     """Keep the rows of ``matches`` whose ``record_id`` is a current record.
 
-    For a selective search this is cheaper than ``current_records``: of the records that don't match, only the ids
-    are shuffled.
+    For a search this is cheaper than ``current_records``: of the records that don't match, only the ids are
+    shuffled. Grouping the result by ``record_id`` and more reuses the partitioning of the join.
     """
-    return matches.join(current_records(citations).select("record_id"), "record_id")
+    current = citations.groupBy("pmid").agg(current_record_id().alias("record_id"))
+    return matches.join(current.select("record_id"), "record_id")
 
 
 def current_record_id() -> Column:
     """Aggregate the records of one ``pmid`` to the id of the current one."""
-    return F.max_by("record_id", F.struct(*_RECENCY))
+    return F.max_by("record_id", F.struct(*RECENCY))

@@ -25,11 +25,13 @@ def export_csv_with_schema(spark: SparkSession, data_dir: str, output_dir: str |
     return read_csv_with_schema(spark, output_dir)
 
 
-def convert_files_to_csv(spark: SparkSession, input_dir: str, output_dir: str, files_per_wave: int = 20_000) -> int:
-    """Convert each XML file to normalised CSV, ``base0012.xml.gz`` to the folder ``base0012.csv``; return how many.
+def convert_files_to_csv(
+    spark: SparkSession, input_dir: str, output_dir: str, files_per_wave: int = 20_000
+) -> DataFrame:
+    """Convert each XML file to normalised CSV, ``base0012.xml.gz`` to the folder ``base0012.csv``.
 
     An output gets its name only when it is complete, so a restart skips the files that have one and redoes the rest.
-    Each wave of files is one Spark job, and a stop loses at most the wave under way.
+    Each wave of files is one Spark job, and a stop loses at most the wave under way. Returns the rows of all outputs.
     """
     files = delivery.list_files(spark, input_dir)
     if len({_output_name(name) for name in files}) < len(files):
@@ -39,7 +41,7 @@ def convert_files_to_csv(spark: SparkSession, input_dir: str, output_dir: str, f
     logger.info("%d of %d files are still to be converted", len(pending), len(files))
     for start in range(0, len(pending), files_per_wave):
         _convert_wave(spark, {name: files[name] for name in pending[start : start + files_per_wave]}, output_dir)
-    return len(pending)
+    return read_converted_files(spark, output_dir)
 
 
 def _output_name(file_name: str) -> str:
@@ -61,6 +63,6 @@ def _convert_wave(spark: SparkSession, files: Mapping[str, str], output_dir: str
 
 def read_converted_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read all outputs of ``convert_files_to_csv``, each row with the ``file_no`` of the input it came from."""
-    output_name = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2))
+    output_name = delivery.percent_decoded(F.element_at(F.split("_metadata.file_path", "/"), -2))
     rows = read_csv(spark, output_dir, AUTHOR_ROW_SCHEMA)
     return rows.select(delivery.file_number(output_name).alias("file_no"), *AUTHOR_ROW_COLUMNS)

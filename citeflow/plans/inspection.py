@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeflow.functions import dates, fields
 from citeflow.functions.arrays import count_values
 from citeflow.scratch import materialize, scratch_path
-from citeflow.sinks.publish import in_few_files, publishing, store
+from citeflow.sinks.publish import publishing, set_aside
 from citeflow.sources import delivery, schemas, structure, xml
 from citeflow.sources.tables import table_path
 
@@ -50,7 +50,7 @@ def validate_delivery(spark: SparkSession, xml_path: str, faults_path: str) -> D
         .drop("record")
     )
     faulty = checked.where(F.size("reasons") > 0).select("file_no", "file_name", "reasons", "xml")
-    store(in_few_files(faulty), faults_path)
+    set_aside(faulty, faults_path, "faulty records")
     per_file = checked.groupBy("file_no", "file_name").agg(
         F.count_if("is_record").alias("records"),
         F.count("fault").alias("unreadable"),

@@ -4,22 +4,26 @@
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citeflow import filesystem
-from citeflow.config import RunConfig
+from citeflow.config import DEFAULT_START_YEAR, RunConfig
 from citeflow.functions import dates, fields
 from citeflow.functions.arrays import count_elements, flatten_lists, join_if_any
-from citeflow.operators.normalize import AUTHOR_ROW_COLUMNS, AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA, author_rows, since_year
+from citeflow.operators import normalize
+from citeflow.operators.joins import lookup
+from citeflow.operators.normalize import AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA
+from citeflow.operators.ordered import SegmentedWindow
 from citeflow.scratch import cached, materialize, scratch_path
-from citeflow.sinks.publish import in_few_files, publishing, store
+from citeflow.sinks.publish import publishing, set_aside
 from citeflow.sinks.single_file import write_single_file
 from citeflow.sources import delivery, xml
 from citeflow.sources.schemas import CITATION_SCHEMA, SchemaFile, save_schema
-from citeflow.sources.tables import table_path
+from citeflow.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -42,69 +46,100 @@ def load_author_rows(
     parsed = xml.read_citations(spark, xml_path, AUTHOR_ROW_PATHS, schema_file)
     if rejects_path:
         parsed = materialize(parsed)
-        store(in_few_files(xml.rejects(parsed)), rejects_path)
-    return author_rows(xml.readable(parsed))
+        set_aside(xml.rejects(parsed), rejects_path, "unreadable records")
+    return normalize.author_rows(xml.readable(parsed))
 
 
-def build_base_table(spark: SparkSession, config: RunConfig) -> DataFrame:
-    """Store the author rows from the configured start year on, partitioned by year, and return the stored rows.
+def build_base_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_year: str = DEFAULT_START_YEAR
+) -> DataFrame:
+    """Build the base table from the warehouse's baseline files: their author rows from ``start_year`` on."""
+    output_dir = output_dir or scratch_path(spark, "base-table")
+    return run_base_table(spark, RunConfig(table_path(data_dir, "baseline_files"), output_dir, start_year))
+
+
+def build_configured_table(spark: SparkSession, config_file: str) -> DataFrame:
+    """Build the base table by a TOML file that gives ``xml_path``, ``output_dir`` and ``start_year``."""
+    return run_base_table(spark, RunConfig.load(spark, config_file))
+
+
+def run_base_table(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Store the author rows from the configured start year on, unless they are stored already, and return them."""
+
+    def write(citations: DataFrame, folder: str) -> None:
+        rows = normalize.since_year(normalize.author_rows(citations), config.start_year)
+        rows.write.parquet(table_path(folder, "author_rows"))
 
-    Each state of the input and settings has a folder of its own under ``config.output_dir``, so a later run finds
-    the table and reuses it for as long as both are unchanged.
-    """
     schema = xml.citation_schema(spark, AUTHOR_ROW_PATHS, config.schema_file)
-    edition = delivery.fingerprint(spark, config.xml_path, schema.json(), str(config.start_year))
-    folder = f"{config.output_dir}/edition-{edition}"
+    folder = _load_once(spark, config.xml_path, schema, config.output_dir, write, str(config.start_year))
+    return spark.read.schema(AUTHOR_ROW_SCHEMA).parquet(table_path(folder, "author_rows"))
+
+
+def _load_once(
+    spark: SparkSession,
+    xml_path: str,
+    schema: StructType,
+    output_dir: str,
+    write: Callable[[DataFrame, str], None],
+    *settings: str,
+) -> str:
+    # Each state of the input and settings has a folder of its own, which a later run finds and reuses.
+    folder = f"{output_dir}/edition-{delivery.fingerprint(spark, xml_path, schema.json(), *settings)}"
     if filesystem.exists(spark, folder):
         logger.info("input and settings are unchanged; reusing %s", folder)
-    else:
-        texts = xml.read_record_texts(spark, config.xml_path)
-        with publishing(spark, folder) as draft, cached(xml.parse_citations(texts, schema)) as parsed:
-            rows = since_year(author_rows(xml.readable(parsed)), config.start_year)
-            rows.hint("rebalance", "year").write.partitionBy("year").parquet(table_path(draft, "author_rows"))
-            in_few_files(xml.rejects(parsed)).write.parquet(table_path(draft, "rejects"))
-        logger.info("stored the base table in %s", folder)
-    return spark.read.schema(AUTHOR_ROW_SCHEMA).parquet(table_path(folder, "author_rows")).select(*AUTHOR_ROW_COLUMNS)
+        return folder
+    texts = xml.read_record_texts(spark, xml_path)
+    with publishing(spark, folder) as draft, cached(xml.parse_citations(texts, schema)) as parsed:
+        write(xml.readable(parsed), draft)
+        set_aside(xml.rejects(parsed), table_path(draft, "rejects"), "unreadable records")
+    logger.info("stored %s", folder)
+    return folder
 
 
-def store_nested_corpus(spark: SparkSession, xml_path: str, output_dir: str) -> str:
-    """Parse a delivery once into a typed, nested ``citations`` table, with a ``rejects`` table beside it.
+def nested_corpus_folder(spark: SparkSession, xml_path: str, output_dir: str) -> str:
+    """Parse a delivery into a typed, nested ``citations`` table, unless that was done before, and return its folder.
 
-    Returns the folder of the two, which the jobs over citations accept as their ``data_dir``. A rerun on the same
-    files returns the same folder and writes nothing.
+    The jobs over citations accept this folder as their ``data_dir``. A ``rejects`` table lies in it too.
     """
-    schema = xml.citation_schema(spark)
-    folder = f"{output_dir}/edition-{delivery.fingerprint(spark, xml_path, schema.json())}"
-    if not filesystem.exists(spark, folder):
-        texts = xml.read_record_texts(spark, xml_path)
-        with publishing(spark, folder) as draft, cached(xml.parse_citations(texts, schema)) as parsed:
-            in_load_order = xml.readable(parsed).orderBy("file_no", "file_name", "position")
-            numbered = in_load_order.select(F.monotonically_increasing_id().alias("record_id"), "*")
-            numbered.drop("file_name", "published_at", "position").write.parquet(table_path(draft, "citations"))
-            in_few_files(xml.rejects(parsed)).write.parquet(table_path(draft, "rejects"))
-    return folder
+
+    def write(citations: DataFrame, folder: str) -> None:
+        _with_record_ids(citations).write.parquet(table_path(folder, "citations"))
+
+    return _load_once(spark, xml_path, xml.citation_schema(spark), output_dir, write)
+
+
+def _with_record_ids(citations: DataFrame) -> DataFrame:
+    # Ids follow the order of the files. Only one row per split is sorted to get them; the records stay where they are.
+    located = citations.withColumn("split", F.struct("file_no", "file_name", "copy_id", "position.block_start"))
+    first, last = F.min("position.serial"), F.max("position.serial")
+    splits = located.groupBy("split").agg(last.alias("last"), (last - first + 1).alias("span"))
+    load_order = SegmentedWindow(keys=[], order=["split"])
+    ends = load_order.with_running_sum(load_order.split(splits), "end", "span")
+    shifts = materialize(ends.select("split", (F.col("end") - F.col("last")).alias("shift")))
+    numbered = lookup(located, shifts, ["split"]).withColumn("record_id", F.col("position.serial") + F.col("shift"))
+    return numbered.select("record_id", *citations.drop("file_name", "published_at", "copy_id", "position").columns)
 
 
-def record_overview(citations: DataFrame) -> DataFrame:
-    """One row per nested record with its ids, year, title and list lengths, for checking a stored corpus."""
-    return citations.select(
+def store_nested_corpus(spark: SparkSession, xml_path: str, output_dir: str) -> DataFrame:
+    """Parse a delivery once into a nested table, and return each stored record's ids, year, title and list lengths."""
+    return read_table(spark, nested_corpus_folder(spark, xml_path, output_dir), "citations").select(
         "file_no",
         "pmid",
         "version",
         "journal_id",
         dates.publication_year().alias("year"),
         F.col(fields.TITLE).alias("article_title"),
-        count_elements(fields.AUTHORS).alias("authors"),
+        count_elements(f"{fields.AUTHORS}.lastname").alias("authors"),
         count_elements(fields.HEADING_IDS).alias("headings"),
         count_elements(fields.keywords()).alias("keywords"),
     )
 
 
-def read_with_pruned_schema(
+def read_paths(
     spark: SparkSession,
     xml_path: str,
-    paths: Iterable[str],
     pruned_schema_file: str,
+    paths: Sequence[str],
     schema_file: SchemaFile = CITATION_SCHEMA,
 ) -> DataFrame:
     """Cut a stored schema down to ``paths``, store the result as ``pruned_schema_file`` and read the XML under it."""
@@ -112,9 +147,10 @@ def read_with_pruned_schema(
     return xml.read_xml(spark, xml_path, pruned_schema_file, xml.RECORD_TAG)
 
 
-def funding_and_qualifiers(records: DataFrame) -> DataFrame:
-    """For records read with ``FUNDING_PATHS``: the journal, the funding agencies and the heading qualifiers."""
-    return records.select(
+def read_with_pruned_schema(spark: SparkSession, data_dir: str, pruned_schema_file: str | None = None) -> DataFrame:
+    """Read only the journal, the funding agencies and the heading qualifiers of each baseline record."""
+    pruned_schema_file = pruned_schema_file or f"{scratch_path(spark, 'schema')}/funding.json"
+    return read_paths(spark, table_path(data_dir, "baseline_files"), pruned_schema_file, FUNDING_PATHS).select(
         F.col("PMID._VALUE").alias("pmid"),
         F.col("Article.Journal.Title").alias("journal_title"),
         join_if_any("Article.GrantList.Grant.Agency").alias("agencies"),

@@ -2,7 +2,7 @@
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions import fields
@@ -10,20 +10,26 @@ from citeflow.functions.arrays import join_if_any
 from citeflow.operators.grouping import latest_per_key
 from citeflow.scratch import cached, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
-from citeflow.sinks.publish import in_few_files, store_once
+from citeflow.sinks.publish import set_aside_once
 from citeflow.sources import delivery, xml
 from citeflow.sources.schemas import DELETION_SCHEMA
 from citeflow.sources.tables import read_table, table_path
 from citeflow.sources.updates import CITATION_KEY, FIRST_VERSION, cut_updates, last_changes, parse_updates
 
 
-def read_deletion_notices(spark: SparkSession, xml_path: str) -> DataFrame:
+def read_deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that the warehouse's update files delete."""
+    return list_deletions(spark, table_path(data_dir, "update_files"))
+
+
+def list_deletions(spark: SparkSession, xml_path: str) -> DataFrame:
     """One row per id that an update file lists for deletion; a file that was delivered twice counts once."""
     return xml.read_xml(spark, xml_path, DELETION_SCHEMA, xml.DELETION_TAG, post_process=_deleted_ids)
 
 
 def _deleted_ids(notices: DataFrame) -> DataFrame:
-    listed = notices.dropDuplicates(["file_no", "file_name", "position"]).withColumn("id", F.explode("PMID"))
+    copy_no = F.rank().over(Window.partitionBy(delivery.file_identity()).orderBy("copy_id"))
+    listed = notices.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).withColumn("id", F.explode("PMID"))
     return listed.select("file_no", F.col("id._VALUE").alias("pmid"), F.col("id._Version").alias("version"))
 
 
@@ -57,7 +63,7 @@ def merge_updates(archive: DataFrame, xml_path: str, output_dir: str) -> DataFra
         table.merge(initial)
     with cached(parse_updates(xml.read_record_texts(spark, xml_path, cut=cut_updates))) as updates:
         rejects_path = f"{output_dir}/rejects/delivery={delivery.fingerprint(spark, xml_path)}"
-        store_once(in_few_files(xml.rejects(updates)), rejects_path)
+        set_aside_once(xml.rejects(updates), rejects_path, "unusable updates")
         table.merge(last_changes(updates).withColumnRenamed("file_no", "update_file_no").select(*initial.columns))
     return table.read().where(~F.col("is_deleted")).drop("is_deleted")
 

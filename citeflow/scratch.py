@@ -1,51 +1,76 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import functools
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from citeflow import filesystem
 
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a session on one machine may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="citeflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Return an unused path in the shared folder; what is written there lasts as long as the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the intermediate results of a block when it ends, so that a stream does not pile them up."""
+    with filesystem.staging_folder(spark, _application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = filesystem.application_folder(spark, shared_folder(spark))
+    return _application_folders[application]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for results that are read twice or built by iteration."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, for results that are read twice or built by iteration.
+
+    They are written as a table rather than a checkpoint, so that later steps read only the columns they need and
+    are planned by its true size.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """Materialise ``rows`` and compute one numeric aggregate of them on the way; 0 if there are none."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"] or 0
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block writes several outputs from them; lost parts are recomputed."""
+    """Keep ``rows`` on the executors while a block reads them several times; lost parts are recomputed."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path for the output of a job that was given none; it lasts as long as the application."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
-
-
-@functools.cache
-def _scratch_root(spark: SparkSession, parent: str) -> str:
-    return filesystem.application_folder(spark, parent)

@@ -3,19 +3,23 @@
 This needs a file system with an atomic rename, as Structured Streaming's checkpoints do, and one writer per output.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from citeflow import filesystem
 
+logger = logging.getLogger(__name__)
+
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a draft path to write to, and move it to ``target`` if the block ends without an error."""
     if filesystem.exists(spark, target):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} exists already")
     parent = filesystem.qualify(spark, target).rpartition("/")[0]
     with filesystem.staging_folder(spark, parent) as staging:
         draft = f"{staging}/draft"
@@ -25,18 +29,30 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as read from it."""
-    with publishing(rows.sparkSession, path) as draft:
-        rows.write.parquet(draft)
+    _write(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def store_once(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as Parquet unless an earlier attempt did. ``path`` must name what the rows are made from."""
     if not filesystem.exists(rows.sparkSession, path):
-        with publishing(rows.sparkSession, path) as draft:
-            rows.write.parquet(draft)
+        _write(rows, path)
+
+
+def set_aside(rows: DataFrame, path: str, what: str) -> None:
+    """Store the input that a job cannot use as a new table of few files, and log how much there is."""
+    observation = Observation()
+    _write(rows.hint("rebalance").observe(observation, F.count("*").alias("rows")), path)
+    if count := observation.get["rows"]:
+        logger.warning("%s set aside: %d", what, count)
+
+
+def set_aside_once(rows: DataFrame, path: str, what: str) -> None:
+    """Like ``set_aside``, unless an earlier attempt did it. ``path`` must name what the rows are made from."""
+    if not filesystem.exists(rows.sparkSession, path):
+        set_aside(rows, path, what)
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """Regroup sparse rows, such as rejects, into partitions of a sensible size rather than a file per input split."""
-    return rows.hint("rebalance")
+def _write(rows: DataFrame, path: str) -> None:
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)

@@ -5,7 +5,7 @@ per file, which is how very many small files are archived. Both come out with th
 
 * ``file_no``, ``file_name``, ``published_at``: for a loose file, the last number in its name and its modification time;
 * ``content``: a packed file's whole text, or a loose file's text from one record's start tag up to the next;
-* ``block_start``: the byte offset of the split in which a loose chunk was read.
+* ``path_id``, ``block_start``: a digest of a loose file's path, and the offset of the split that the chunk is from.
 
 Loose files are never held whole in memory, and a large plain file is read by many tasks.
 """
@@ -25,7 +25,9 @@ from citeflow.sources.tables import is_table
 Paths = str | Sequence[str]
 
 PACKED_SCHEMA = "file_no bigint, file_name string, published_at timestamp, content string"
+
 _GZIP_RATIO = 8
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def is_packed(path: Paths) -> bool:
@@ -36,7 +38,8 @@ def is_packed(path: Paths) -> bool:
 def scan_delivery(reader: DataFrameReader | DataStreamReader, path: Paths, row_tag: str) -> DataFrame:
     """Read a delivery as chunks, with ``spark.read`` or ``spark.readStream``."""
     if is_packed(path):
-        return reader.schema(PACKED_SCHEMA).parquet(path).withColumn("block_start", F.lit(None).cast("bigint"))
+        whole_file = {"path_id": F.lit(None).cast("bigint"), "block_start": F.lit(0).cast("bigint")}
+        return reader.schema(PACKED_SCHEMA).parquet(path).withColumns(whole_file)
     # Splitting at start tags leaves each record its end tag, which is what tells it from a cut-off one.
     start = f"<{row_tag}"
     is_preamble = F.col("value").rlike(r"^\s*(<|\z)")
@@ -45,13 +48,19 @@ def scan_delivery(reader: DataFrameReader | DataStreamReader, path: Paths, row_t
         scanned_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("published_at"),
         F.when(is_preamble, F.col("value")).otherwise(F.concat(F.lit(start), "value")).alias("content"),
+        F.xxhash64("_metadata.file_path").alias("path_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
 def scanned_file_name() -> Column:
-    """The name of the file that a row was read from; Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    """The name of the file that a row was read from."""
+    return percent_decoded("_metadata.file_name")
+
+
+def percent_decoded(name: ColumnOrName) -> Column:
+    """Part of a path as it is spelt on the file system; Spark reports paths percent-encoded."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def file_number(name: ColumnOrName) -> Column:
@@ -59,11 +68,15 @@ def file_number(name: ColumnOrName) -> Column:
     return F.regexp_extract(name, r"(\d+)\D*\z", 1).try_cast("bigint")
 
 
+def file_identity() -> Column:
+    """What all deliveries of one file share: its number, or its name if it has no number."""
+    return F.coalesce(F.col("file_no").cast("string"), "file_name")
+
+
 def list_files(spark: SparkSession, path: str) -> dict[str, str]:
     """Map the name of each loose file, empty ones included, to a path that reads exactly that file."""
     files = {}
-    for uri in sorted(spark.read.text(path).inputFiles()):
-        location = unquote(uri)
+    for location in _locations(spark, path):
         name = location.rpartition("/")[2]
         if name in files:
             raise ValueError(f"two files of {path} are named {name}")
@@ -75,24 +88,33 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """``file_no`` and ``file_name`` of every file of a delivery, also of those without content."""
     if is_packed(path):
         return spark.read.schema(PACKED_SCHEMA).parquet(path).select("file_no", "file_name")
-    names = spark.createDataFrame([(name,) for name in list_files(spark, path)], "file_name string")
-    return names.select(file_number("file_name").alias("file_no"), "file_name")
+    # Scans skip empty files, so the names come from the listing that Spark plans its scans by.
+    names = {(location.rpartition("/")[2],) for location in _locations(spark, path)}
+    files = spark.createDataFrame(sorted(names), "file_name string")
+    return files.select(file_number("file_name").alias("file_no"), "file_name")
+
+
+def _locations(spark: SparkSession, path: str) -> list[str]:
+    return sorted(map(unquote, spark.read.text(path).inputFiles()))
 
 
 def fingerprint(spark: SparkSession, path: str, *settings: str) -> str:
     """A name for this state of a delivery and of ``settings``, taken from file names, sizes and times alone."""
-    listing = spark.read.format("binaryFile").load(path)
-    files = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((*files, *settings)).encode()).hexdigest()[:20]
+    files = _listing(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return hashlib.sha256(repr((*files.first(), *settings)).encode()).hexdigest()[:20]
 
 
-def has_outsize_file(spark: SparkSession, path: Paths) -> bool:
-    """Whether a file that only one task can read holds more than a core's share of the delivery."""
+def splits_unevenly(spark: SparkSession, path: Paths) -> bool:
+    """Whether a piece that only one task can read, a gzip file or a row group, may exceed a core's share."""
+    size = F.col("length")
     if is_packed(path):
-        files = spark.read.schema(PACKED_SCHEMA).parquet(path)
-        size = indivisible = F.octet_length("content")
+        piece = F.least(size, F.lit(_ROW_GROUP_BYTES))
     else:
-        files = spark.read.format("binaryFile").load(path)
-        indivisible = F.when(F.col("path").endswith(".gz"), F.col("length") * _GZIP_RATIO)
-        size = F.coalesce(indivisible, "length")
-    return bool(files.agg(F.max(indivisible) > F.sum(size) / spark.sparkContext.defaultParallelism).first()[0])
+        piece = F.when(F.col("path").endswith(".gz"), size * _GZIP_RATIO)
+        size = F.coalesce(piece, size)
+    share = F.sum(size) / spark.sparkContext.defaultParallelism
+    return bool(_listing(spark, path).agg(F.max(piece) > share).first()[0])
+
+
+def _listing(spark: SparkSession, path: Paths) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).drop("content")

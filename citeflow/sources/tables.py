@@ -1,7 +1,11 @@
 """The warehouse: a folder with one Parquet table, a file or a folder of files, per name."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citeflow.sources.schemas import prune_schema
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a warehouse folder."""
@@ -13,6 +17,13 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` of a warehouse folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, paths: Iterable[str] | None = None) -> DataFrame:
+    """Read the table ``name`` of a warehouse folder, or only the given nested ``paths`` of it.
+
+    Spark prunes by itself except where a job looks at whole list elements, as it does to count those that are not
+    null. Such a job names its paths.
+    """
+    table = spark.read.parquet(table_path(data_dir, name))
+    if paths is None:
+        return table
+    return spark.read.schema(prune_schema(table.schema, paths)).parquet(table_path(data_dir, name))

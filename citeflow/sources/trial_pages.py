@@ -1,15 +1,17 @@
 """Pages of a clinical trial registry: JSON answers of the form ``{"trials": [...]}``, as a crawler landed them."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from citeflow.functions.arrays import evaluate_once
+from citeflow.operators.grouping import latest_per_key
 from citeflow.operators.nested import unnest
 from citeflow.sources.delivery import file_number, scanned_file_name
 from citeflow.sources.tables import is_table
 
 PAGE_SIZE = 50
+ENTRY_ORDER = ("fetched_at", "page_id", "entry_no")
 PAGE_TABLE_SCHEMA = "page_id bigint, crawl_id bigint, page_from bigint, fetched_at timestamp, body string"
 
 # Pages differ in their keys. Reading all under one schema unites them by name, with null for what a page lacks.
@@ -56,6 +58,11 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("trials").isNull()).drop("trials")
 
 
+def trial_ids() -> Column:
+    """The ``nct_id`` at each list position of a parsed page; null for a bad page."""
+    return F.transform("trials", lambda entry: F.from_json(entry, "nct_id string")["nct_id"])
+
+
 def page_entries(parsed: DataFrame) -> DataFrame:
     """One row per object in the list of a good page, with its position ``entry_no``. Dates stay text."""
     objects = unnest(parsed, "trials", "json", "entry_no").where(F.col("json").startswith("{"))
@@ -65,3 +72,9 @@ def page_entries(parsed: DataFrame) -> DataFrame:
         .withColumn("intervention_names", F.col("interventions.intervention_name"))
         .drop("interventions")
     )
+
+
+def latest_entries(pages: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``nct_id`` in unparsed pages, with the given columns of its latest entry."""
+    entries = page_entries(parse_pages(pages)).dropna(subset="nct_id").select("nct_id", *ENTRY_ORDER, *columns)
+    return latest_per_key(entries, ["nct_id"], ENTRY_ORDER).select("nct_id", *columns)

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from citeflow.functions.arrays import evaluate_once
-from citeflow.operators.partitioning import core_count, leaves_cores_idle
+from citeflow.operators.partitioning import spread
 from citeflow.sources import schemas
-from citeflow.sources.delivery import Paths, has_outsize_file, scan_delivery
+from citeflow.sources.delivery import Paths, scan_delivery, splits_unevenly
 from citeflow.sources.schemas import CITATION_SCHEMA, SchemaFile
 
 ROOT_TAG = "MedlineCitationSet"
 RECORD_TAG = "MedlineCitation"
 DELETION_TAG = "DeleteCitation"
+HEADING_NAME_PATH = "MeshHeadingList.MeshHeading.DescriptorName._VALUE"
 
 _MALFORMED = "_malformed_record"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": _MALFORMED, "nullValue": ""}
@@ -37,17 +38,16 @@ _MARKUP_DEPTH = 3
 def cut_records(chunks: DataFrame, row_tags: Sequence[str] = (RECORD_TAG,), keep_empty: bool = False) -> DataFrame:
     """One row per record in the chunks of a delivery, with its text in ``xml``.
 
-    ``position`` orders the records of one file and row tag. With ``keep_empty`` a chunk without a record gives a
-    row whose ``xml`` is null.
+    ``copy_id`` tells apart the copies of a file that was delivered twice, and ``position`` orders the records of one
+    copy and row tag. With ``keep_empty`` a chunk without a record gives a row whose ``xml`` is null.
     """
     texts = F.concat(*(_element_texts(F.col("content"), tag) for tag in row_tags))
-    chunk_no = F.when(F.col("block_start").isNull(), 0).otherwise(F.monotonically_increasing_id())
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        chunks.withColumn("chunk_no", chunk_no)
-        .select("*", explode(texts).alias("record_no", "xml"))
+        chunks.withColumn("chunk_no", F.monotonically_increasing_id())
+        .select("*", F.coalesce("path_id", "chunk_no").alias("copy_id"), explode(texts).alias("record_no", "xml"))
         .withColumn("position", F.struct("block_start", (F.col("chunk_no") + F.col("record_no")).alias("serial")))
-        .drop("content", "block_start", "chunk_no", "record_no")
+        .drop("content", "path_id", "block_start", "chunk_no", "record_no")
     )
 
 
@@ -62,7 +62,7 @@ def _element_texts(content: Column, tag: str) -> Column:
 
 def deal_out(texts: DataFrame) -> DataFrame:
     """Shuffle record texts over all cores in short runs, so that a small file stays together."""
-    return texts.repartition(core_count(texts), "file_name", F.floor(F.col("position.serial") / _RECORDS_PER_RUN))
+    return spread(texts, "copy_id", F.floor(F.col("position.serial") / _RECORDS_PER_RUN))
 
 
 def read_record_texts(
@@ -78,7 +78,7 @@ def read_record_texts(
     """
     chunks = scan_delivery(spark.read, path, row_tag)
     texts = cut(chunks) if cut else cut_records(chunks, [row_tag])
-    return deal_out(texts) if leaves_cores_idle(chunks) or has_outsize_file(spark, path) else texts
+    return deal_out(texts) if splits_unevenly(spark, path) else texts
 
 
 def has_end_tag(row_tag: str = RECORD_TAG) -> Column:
@@ -144,10 +144,10 @@ def read_xml(
 ) -> DataFrame:
     """Read any XML data set: the readable ``row_tag`` elements under a stored schema, then ``post_process``.
 
-    The schema's fields follow the columns ``file_no``, ``file_name`` and ``position``.
+    The schema's fields follow the columns ``file_no``, ``file_name``, ``copy_id`` and ``position``.
     """
     parsed = parse_records(read_record_texts(spark, path, row_tag), schemas.load_schema(spark, schema_file), row_tag)
-    records = readable(parsed).select("file_no", "file_name", "position", "record.*")
+    records = readable(parsed).select("file_no", "file_name", "copy_id", "position", "record.*")
     return records.transform(post_process) if post_process else records
 
 

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep stored tables current as files and pages arrive."""
+"""Jobs that follow arriving files with Structured Streaming.
+
+A file may be late by any length of time, so no watermark could ever release state. What has been seen is therefore
+kept in the stored tables themselves, and every batch is written so that repeating it changes nothing. Together with
+the stream's checkpoint, which lies in ``output_dir``, that handles each file exactly once.
+"""
