@@ -58,6 +58,8 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a short UTF-8 document."""
     system, location = _resolve(spark, path)
+    if not system.isFile(location):
+        raise FileNotFoundError(f"there is no file {path}")
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
@@ -65,6 +67,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 document to a path that is still free."""
     system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} exists already")
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
 
@@ -73,7 +77,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     system, location = _resolve(spark, target)
     if system.exists(location):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} exists already")
     if not system.rename(_hadoop_path(spark, source), location):
         raise OSError(f"could not move {source} to {target}")
 

@@ -63,7 +63,7 @@ def explode_keep_null(values: ColumnOrName, keep_empty: bool = False) -> Column:
 def evaluate_once(expression: Column) -> Column:
     """Make a costly expression the output of a generator.
 
-    Spark copies an ordinary expression into every filter on its result, which for a parser means parsing each
-    record once per condition. Filters are not pushed through a generator's output.
+    Spark copies an ordinary expression into every filter on its result. That parses a record once per condition, and
+    can make the generated method too long for the JVM to compile. Filters are not pushed through a generator's output.
     """
     return F.explode(F.array(expression))

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citeflow.functions.fields import ARTICLE_DATE, ISSUE_DATE
-from citeflow.functions.text import ColumnOrName, as_column, recode
+from citeflow.functions.text import ColumnOrName, as_column, first_match, recode
 
 # The kinds of date from most to least precise, with the struct that holds each.
 DATE_KINDS = {"ArticleDate": ARTICLE_DATE, "PubDate": ISSUE_DATE, "MedlineDate": ISSUE_DATE}
@@ -55,15 +55,8 @@ def _structured_parts(date: Column, kind: str, numeric_months: bool) -> tuple[Co
 
 def _free_text_parts(date: Column) -> tuple[Column, Column, Column]:
     text = date["medlinedate"]
-    return (
-        _free_text_year(date),
-        recode(F.regexp_extract(text, FREE_TEXT_MONTH, 1), NAMED_MONTHS | SEASONS),
-        F.nullif(F.regexp_extract(text, FREE_TEXT_DAY, 1), F.lit("")),
-    )
-
-
-def _free_text_year(date: Column) -> Column:
-    return F.regexp_substr(date["medlinedate"], F.lit(FREE_TEXT_YEAR))
+    month = recode(F.regexp_extract(text, FREE_TEXT_MONTH, 1), NAMED_MONTHS | SEASONS)
+    return first_match(text, FREE_TEXT_YEAR), month, first_match(text, FREE_TEXT_DAY, 1)
 
 
 def date_texts(numeric_months: bool = False) -> dict[str, Column]:
@@ -83,13 +76,14 @@ def calendar_date() -> Column:
 
 def publication_year() -> Column:
     """A citation's year as a number, null if it has none."""
-    from_text = _free_text_year(F.col(ISSUE_DATE)).cast("bigint")
+    from_text = first_match(f"{ISSUE_DATE}.medlinedate", FREE_TEXT_YEAR).cast("bigint")
     return F.coalesce(f"{ARTICLE_DATE}.year", f"{ISSUE_DATE}.year", from_text)
 
 
 def publication_year_text() -> Column:
     """The year as the normalised table has it: ``''`` marks a free-text date that names no year."""
-    return F.coalesce(publication_year().cast("string"), F.when(F.col(ISSUE_DATE)["medlinedate"].isNotNull(), ""))
+    numbered = F.coalesce(f"{ARTICLE_DATE}.year", f"{ISSUE_DATE}.year").cast("string")
+    return F.coalesce(numbered, F.regexp_extract(f"{ISSUE_DATE}.medlinedate", FREE_TEXT_YEAR, 0))
 
 
 def year_span() -> tuple[Column, Column]:
@@ -99,7 +93,7 @@ def year_span() -> tuple[Column, Column]:
 
 def strict_date(text: ColumnOrName) -> Column:
     """Read text that is exactly ``yyyy-MM-dd`` and names a real day; anything else is null."""
-    return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
+    return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
 
 
 def parse_timestamp(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:
@@ -123,21 +117,26 @@ def _bound_date(bound: Column, day_of_year: str) -> Column:
     return F.when(bound.rlike(r"^\d{4}\z"), whole_year).when(~bound.contains("-"), one_day)
 
 
+def year_and_date() -> dict[str, Column]:
+    """The columns ``year`` and ``calendar_date`` of a citation."""
+    return {"year": publication_year(), "calendar_date": calendar_date()}
+
+
 def published_between(start: str, end: str) -> Column:
-    """Whether a citation appeared within two inclusive bounds, each written ``yyyy`` or ``yyyy/MM/dd``.
+    """Whether the columns of ``year_and_date`` lie within inclusive bounds, each written ``yyyy`` or ``yyyy/MM/dd``.
 
     A bare year is compared with the citation's year, so it also admits a citation whose day is impossible.
     """
     (after, lowest), (before, highest) = _measure_against(start), _measure_against(end)
-    return F.coalesce((after >= lowest) & (before <= highest), F.lit(False))
+    return (after >= lowest) & (before <= highest)
 
 
 def _measure_against(bound: str) -> tuple[Column, int | datetime.date]:
     if re.fullmatch(r"[0-9]{4}", bound):
-        return publication_year(), int(bound)
+        return F.col("year"), int(bound)
     if re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", bound):
         with contextlib.suppress(ValueError):
-            return calendar_date(), datetime.date.fromisoformat(bound.replace("/", "-"))
+            return F.col("calendar_date"), datetime.date.fromisoformat(bound.replace("/", "-"))
     raise ValueError(f"a date bound must be a year yyyy or a real day yyyy/MM/dd, not {bound!r}")
 
 

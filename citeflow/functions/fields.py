@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citeflow.functions.arrays import distinct_values, flatten_lists
-from citeflow.functions.text import fold
+from citeflow.functions.text import ColumnOrName, fold
 
 TITLE = "article.articletitle"
 ABSTRACT_TEXTS = "article.abstract.abstracttext._value"
@@ -30,6 +30,11 @@ CHEMICAL_NAMES = "chemicallist.chemical.nameofsubstance._value"
 LINKS = "commentscorrectionslist.commentscorrections"
 
 
+def article_title() -> Column:
+    """The title, under the name that flat tables give it."""
+    return F.col(TITLE).alias("article_title")
+
+
 def keywords() -> Column:
     """The keyword texts of all groups in order; null if the record has no keyword list."""
     return flatten_lists("keywordlist.keyword")["_value"]
@@ -67,7 +72,7 @@ def cited_ids() -> Column:
     )
 
 
-def person_name(lastname: Column, forename: Column) -> Column:
+def person_name(lastname: ColumnOrName, forename: ColumnOrName) -> Column:
     """``last, fore`` in folded form; null without a last name."""
     return F.concat(fold(lastname), F.lit(", "), F.coalesce(fold(forename), F.lit("")))
 
@@ -82,16 +87,11 @@ def distinct_author_names() -> Column:
     return distinct_values(author_names())
 
 
-def affiliations(author: Column) -> Column:
-    """The affiliation texts of an author element, in order."""
-    return author["affiliationinfo"]["affiliation"]
-
-
-def record_affiliations() -> Column:
+def affiliations() -> Column:
     """The affiliation texts of all the record's authors, in order."""
     return flatten_lists(f"{AUTHORS}.affiliationinfo")["affiliation"]
 
 
-def identifier_key(author: Column) -> Column:
-    """One form for an author element's identifier, whether it was written bare, without hyphens or as a URL."""
-    return fold(F.replace(F.substring_index(author["identifier"]["_value"], "/", -1), F.lit("-")))
+def identifier_key(identifier: ColumnOrName) -> Column:
+    """One form for an author identifier, whether it was written bare, without hyphens or as a URL."""
+    return fold(F.replace(F.substring_index(identifier, "/", -1), F.lit("-")))

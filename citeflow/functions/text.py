@@ -36,6 +36,14 @@ def fold_or_unknown(text: ColumnOrName) -> Column:
     return F.coalesce(fold(text), F.lit("unknown"))
 
 
+def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """The first match of a pattern, or a group of it; null if there is none.
+
+    ``regexp_substr`` and ``nullif`` would do, but their extra projection keeps Spark from pruning nested columns.
+    """
+    return F.when(as_column(text).rlike(pattern), F.regexp_extract(text, pattern, group))
+
+
 def to_ascii(text: ColumnOrName) -> Column:
     """Delete every character above U+007F; nothing is transliterated."""
     return F.regexp_replace(text, r"[^\x00-\x7F]+", "")
@@ -43,7 +51,8 @@ def to_ascii(text: ColumnOrName) -> Column:
 
 def unaccented(text: ColumnOrName) -> Column:
     """The text in lower case, with accented Latin letters replaced by their base letters."""
-    return F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    translated = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def concat_present(separator: str, *parts: ColumnOrName) -> Column:

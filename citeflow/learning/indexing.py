@@ -110,4 +110,5 @@ def _evaluate(suggestions: DataFrame, held_out: DataFrame, model_dir: str) -> No
         F.avg(F.array_contains("labels", F.col("heading_id")).cast("int")).alias("precision"),
         F.avg(F.size(F.array_intersect("labels", "frequent")) / F.size("frequent")).alias("baseline_precision"),
     ).write.parquet(table_path(model_dir, "evaluation"))
-    logger.info("on %d held-out citations: precision %s, baseline %s", *read_table(spark, model_dir, "evaluation").first())
+    evaluation = read_table(spark, model_dir, "evaluation").first()
+    logger.info("on %d held-out citations: precision %s, baseline %s", *evaluation)

@@ -7,18 +7,18 @@ put nearly all such sparse vectors into one cluster.
 import logging
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import fields
 from citeflow.functions.text import words
 from citeflow.operators.versions import current_records
-from citeflow.scratch import materialize, materialize_measuring, scratch_path
+from citeflow.scratch import cached, materialize, materialize_measuring, scratch_path
 from citeflow.sinks.publish import store
-from citeflow.sources.tables import read_table
+from citeflow.sources.tables import inline_table, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +29,10 @@ _MAX_WORD_SHARE = 0.5
 _ITERATIONS = 10
 _TELLING_WORDS = 10
 
+# Every text gets this faint extra word, so that even one without a word of the vocabulary has a direction.
+_PLACEHOLDER = "*"
+_PLACEHOLDER_WEIGHT = 0.001
+
 
 def topic_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 20, report_path: str | None = None, seed: int = 0
@@ -39,40 +43,42 @@ def topic_clusters(
     """
     text = F.concat_ws(" ", fields.TITLE, fields.ABSTRACT_TEXTS)
     texts = current_records(read_table(spark, data_dir, "citations"), text=text).where(F.col("text").rlike("[A-Za-z]"))
-    # A faint constant feature gives a direction even to a text without a word of the vocabulary.
-    documents, count = materialize_measuring(
-        texts.select("pmid", F.array_distinct(words("text")).alias("words"), F.lit(1e-3).alias("constant")), F.count("*")
-    )
+    word_sets = texts.select("pmid", F.array_distinct(words("text")).alias("words"))
+    documents, count = materialize_measuring(word_sets, F.count("*"))
     if not count:
-        return spark.createDataFrame([], "pmid bigint, cluster int")
-    model = _pipeline(count, clusters, seed).fit(documents)
-    assigned = materialize(model.transform(documents).select("pmid", "cluster"))
-    _report(model, assigned, report_path or scratch_path(spark, "topic-report"))
+        return inline_table(spark, [], "pmid bigint, cluster int")
+    rarities = _word_rarities(documents, count)
+    means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed, predictionCol="cluster")
+    with cached(_as_vectors(documents, rarities)) as vectors:
+        model = means.fit(vectors)
+        assigned = materialize(model.transform(vectors).select("pmid", "cluster"))
+    telling = _telling_words(np.array(model.clusterCenters()), list(rarities))
+    _report(assigned, telling, report_path or scratch_path(spark, "topic-report"))
     return assigned
 
 
-def _pipeline(documents: int, clusters: int, seed: int) -> Pipeline:
-    presence = CountVectorizer(
-        inputCol="words",
-        outputCol="presence",
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=_MIN_WORD_CITATIONS,
-        maxDF=max(_MIN_WORD_CITATIONS, _MAX_WORD_SHARE * documents),
-    )
-    rarity = IDF(inputCol="presence", outputCol="rarity")
-    features = VectorAssembler(inputCols=["rarity", "constant"], outputCol="features")
-    means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed, predictionCol="cluster")
-    return Pipeline(stages=[presence, rarity, features, means])
+def _word_rarities(documents: DataFrame, count: int) -> dict[str, float]:
+    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    usable = uses.where(F.col("count").between(_MIN_WORD_CITATIONS, _MAX_WORD_SHARE * count))
+    vocabulary = usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
+    return dict(vocabulary.select("word", F.log(count / F.col("count"))).collect())
+
+
+def _as_vectors(documents: DataFrame, rarities: dict[str, float]) -> DataFrame:
+    weights = rarities | {_PLACEHOLDER: _PLACEHOLDER_WEIGHT}
+    presence = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="presence")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense([*weights.values()]), inputCol="presence", outputCol="features")
+    padded = documents.withColumn("words", F.array_append("words", _PLACEHOLDER))
+    return weigh.transform(presence.transform(padded)).select("pmid", "features")
+
+
+def _telling_words(centres: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
+    above_average = (centres - centres.mean(axis=0))[:, : len(vocabulary)]
+    return [[vocabulary[index] for index in np.argsort(-excess)[:_TELLING_WORDS]] for excess in above_average]
 
 
-def _report(model: PipelineModel, assigned: DataFrame, path: str) -> None:
-    vocabulary = np.array(model.stages[0].vocabulary)
-    centres = np.array(model.stages[-1].clusterCenters())[:, : len(vocabulary)]
-    telling = np.argsort(centres.mean(axis=0) - centres)[:, :_TELLING_WORDS]
-    labels = assigned.sparkSession.createDataFrame(
-        list(enumerate(vocabulary[telling].tolist())), "cluster int, words array<string>"
-    )
+def _report(assigned: DataFrame, telling: list[list[str]], path: str) -> None:
+    labels = inline_table(assigned.sparkSession, list(enumerate(telling)), "cluster int, words array<string>")
     report = store(assigned.groupBy("cluster").agg(F.count("*").alias("citations")).join(labels, "cluster"), path)
     for row in sorted(report.collect()):
         logger.info("cluster %d, %d citations: %s", row.cluster, row.citations, " ".join(row.words))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions import dates, fields
-from citeflow.functions.arrays import distinct_folded
-from citeflow.functions.text import ColumnOrName, as_column, fold
+from citeflow.functions.arrays import distinct_folded, evaluate_once
+from citeflow.functions.text import ColumnOrName, fold
 from citeflow.operators.joins import lookup
 from citeflow.operators.versions import only_current
 
@@ -24,9 +24,20 @@ def terms_of_list(search_terms: DataFrame, list_name: str) -> DataFrame:
     return listed_terms(search_terms).where(F.col("list_name") == list_name).select("term")
 
 
-def match_headings(citations: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join each record to the rows of ``terms`` whose folded ``term`` is one of its heading names."""
-    return lookup(citations.withColumn("term", F.explode(distinct_folded(fields.HEADING_NAMES))), terms, ["term"])
+def match_headings(citations: DataFrame, terms: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Join ``columns`` of a record to each row of ``terms`` whose folded ``term`` names one of its headings.
+
+    A heading that a record has twice matches twice.
+    """
+    records = citations.select(*columns, F.col(fields.HEADING_NAMES).alias("term"))
+    return lookup(records.withColumn("term", F.explode("term")).withColumn("term", fold("term")), terms, ["term"])
+
+
+def match_dated_headings(citations: DataFrame, terms: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Like ``match_headings``, with the record's ``record_id``, ``pmid`` and a ``calendar_date`` to filter by."""
+    date = dates.calendar_date().alias("calendar_date")
+    matches = match_headings(citations, terms, "record_id", "pmid", date, *columns)
+    return matches.withColumn("calendar_date", evaluate_once(F.col("calendar_date")))
 
 
 def check_searches(saved_searches: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def check_searches(saved_searches: DataFrame) -> DataFrame:
     return prepared.withColumn("status", status)
 
 
-def search_hits(citations: DataFrame, searches: DataFrame, **columns: ColumnOrName) -> DataFrame:
+def search_hits(citations: DataFrame, searches: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Run all valid checked searches in one scan: one row per search and current record with any of its terms.
 
     ``matched_terms`` counts the terms that matched and ``term_count`` those that the search has. ``columns`` are
@@ -59,10 +70,7 @@ def search_hits(citations: DataFrame, searches: DataFrame, **columns: ColumnOrNa
         F.size("folded_terms").alias("term_count"),
         F.explode("folded_terms").alias("term"),
     )
-    columns = {"calendar_date": dates.calendar_date(), **{name: as_column(value) for name, value in columns.items()}}
-    matches = match_headings(citations.withColumns(columns), terms)
-    return (
-        only_current(matches.where(F.col("calendar_date").between(F.col("first_day"), F.col("last_day"))), citations)
-        .groupBy("record_id", "search_id", "pmid", "term_count", *columns)
-        .agg(F.count("*").cast("int").alias("matched_terms"))
-    )
+    in_time = F.col("calendar_date").between(F.col("first_day"), F.col("last_day"))
+    matches = match_dated_headings(citations, terms, *columns).where(in_time).drop("first_day", "last_day")
+    hits = only_current(matches, citations).groupBy(*matches.drop("term").columns)
+    return hits.agg(F.count_distinct("term").cast("int").alias("matched_terms"))

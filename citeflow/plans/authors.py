@@ -4,24 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import dates, fields
-from citeflow.functions.arrays import distinct_folded
+from citeflow.functions.arrays import distinct_values
 from citeflow.functions.text import fold
 from citeflow.operators.grouping import join_in_order
-from citeflow.operators.persons import author_entries, group_into_persons, trait
+from citeflow.operators.persons import author_entries, group_into_persons
+from citeflow.operators.versions import only_current
 from citeflow.sources.tables import read_table
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a directory of author names with their output, active years and latest affiliation."""
-    entries = author_entries(
-        read_table(spark, data_dir, "citations"),
-        lambda author: {"affiliation": F.get(F.array_compact(fields.affiliations(author)), 0)},
-        journal_id="journal_id",
-        year=dates.publication_year(),
-    )
+    citations = read_table(spark, data_dir, "citations")
+    entries = author_entries(citations, ["affiliationinfo"], journal_id="journal_id", year=dates.publication_year())
     is_affiliated = F.col("affiliation").isNotNull()
     return (
-        entries.groupBy("pmid", "name", "journal_id", "year")
+        entries.withColumn("affiliation", F.get(F.array_compact("affiliationinfo.affiliation"), 0))
+        .groupBy("pmid", "name", "journal_id", "year")
         .agg(F.min_by("affiliation", F.when(is_affiliated, F.col("author_no"))).alias("affiliation"))
         .groupBy("name")
         .agg(
@@ -35,15 +33,15 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find identifiers that are used under several last names: a renaming, a misspelling or a wrong identifier."""
-    entries = author_entries(
-        read_table(spark, data_dir, "citations"),
-        lambda author: {"identifier": fields.identifier_key(author), "lastname": fold(author["lastname"])},
-    )
-    # A citation that has one identifier under two names counts with the first of them.
+    citations = read_table(spark, data_dir, "citations")
+    authors = F.arrays_zip(f"{fields.AUTHORS}.identifier._value", f"{fields.AUTHORS}.lastname")
+    entries = citations.select("record_id", F.inline(authors).alias("identifier", "lastname"))
+    identified = entries.withColumns({"identifier": fields.identifier_key("identifier"), "lastname": fold("lastname")})
+    # A citation that has one identifier under two names counts with just one of them.
     spellings = (
-        entries.where(F.col("identifier").isNotNull())
-        .groupBy("pmid", "identifier")
-        .agg(F.collect_set("lastname").alias("lastnames"))
+        only_current(identified.dropna(), citations)
+        .groupBy("record_id", "identifier")
+        .agg(F.sort_array(F.collect_set("lastname")).alias("lastnames"))
         .select("identifier", F.posexplode("lastnames").alias("place", "lastname"))
         .groupBy("identifier", "lastname")
         .agg(F.count_if(F.col("place") == 0).alias("citations"))
@@ -58,11 +56,13 @@ def author_identifier_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group author entries into persons, chaining those with the same identifier or the same name and affiliation."""
-    return group_into_persons(author_entries(read_table(spark, data_dir, "citations"), _identifying_traits))
+    entries = author_entries(read_table(spark, data_dir, "citations"), ["identifier", "affiliationinfo"])
+    by_identifier = _trait(F.lit(""), fields.identifier_key("identifier._value"))
+    by_affiliation = F.transform("affiliationinfo.affiliation", lambda place: _trait(F.col("name"), fold(place)))
+    traits = distinct_values(F.array_prepend(F.coalesce(by_affiliation, F.array()), by_identifier))
+    return group_into_persons(entries.withColumn("traits", traits))
 
 
-def _identifying_traits(author: Column) -> dict[str, Column]:
-    name = fields.person_name(author["lastname"], author["forename"])
-    by_identifier = F.transform(F.array_compact(F.array(fields.identifier_key(author))), lambda key: trait(key))
-    by_affiliation = F.transform(distinct_folded(fields.affiliations(author)), lambda place: trait(name, place))
-    return {"traits": F.concat(by_identifier, by_affiliation)}
+def _trait(name: Column, value: Column) -> Column:
+    # A digest is a fraction of the text's size. The length in front keeps the two parts apart.
+    return F.unhex(F.sha2(F.concat(F.length(name).cast("string"), F.lit(":"), name, value), 256))

@@ -5,7 +5,8 @@ from citeflow.plans import common_sql as sql
 AUTHOR_PROFILES = f"""
     SELECT name, count(DISTINCT pmid) AS citations, count(DISTINCT journal_id) AS journals,
         min(year) AS first_year, max(year) AS last_year,
-        first(affiliation ORDER BY affiliation IS NULL, year DESC NULLS LAST, pmid DESC, author_no) AS latest_affiliation
+        first(affiliation ORDER BY affiliation IS NULL, year DESC NULLS LAST, pmid DESC, author_no)
+            AS latest_affiliation
     FROM (
         SELECT *, {sql.present(sql.pluck("author.affiliationinfo", "affiliation"))}[1] AS affiliation
         FROM {sql.AUTHOR_ENTRIES})

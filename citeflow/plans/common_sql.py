@@ -61,14 +61,15 @@ def _month_by_number(value: str) -> str:
 
 
 def _date_text(year: str, day: str, *months: str) -> str:
-    month = f"coalesce({', '.join([*months, '1'])})"
-    return f"{year}::VARCHAR || '-' || lpad({month}::VARCHAR, 2, '0') || '-' || coalesce(lpad({day}::VARCHAR, 2, '0'), '01')"
+    month = f"lpad(coalesce({', '.join([*months, '1'])})::VARCHAR, 2, '0')"
+    return f"{year}::VARCHAR || '-' || {month} || '-' || coalesce(lpad({day}::VARCHAR, 2, '0'), '01')"
 
 
 ABSTRACT_TEXTS = pluck("article.abstract.abstracttext", "_value")
 HEADING_IDS = pluck(HEADINGS, "descriptorname._ui")
 HEADING_NAMES = pluck(HEADINGS, "descriptorname._value")
 CHEMICAL_IDS = pluck("chemicallist.chemical", "nameofsubstance._ui")
+CHEMICAL_NAMES = pluck("chemicallist.chemical", "nameofsubstance._value")
 KEYWORDS = pluck(f"flatten({pluck('keywordlist', 'keyword')})", "_value")
 
 _FREE_YEAR = rf"regexp_extract({ISSUE_DATE}.medlinedate, '\d{{4}}')"
@@ -76,6 +77,7 @@ _FREE_WORD = rf"regexp_extract({ISSUE_DATE}.medlinedate, '.... (\w+)', 1)"
 _FREE_DAY = rf"nullif(regexp_extract({ISSUE_DATE}.medlinedate, '.... ... (\d\d)', 1), '')"
 _ARTICLE_PARTS = (f"{ARTICLE_DATE}.year", f"{ARTICLE_DATE}.day")
 _ISSUE_PARTS = (f"{ISSUE_DATE}.year", f"{ISSUE_DATE}.day", _month_by_name(f"{ISSUE_DATE}.month"))
+_FREE_PARTS = (f"nullif({_FREE_YEAR}, '')", _FREE_DAY, _month_by_name(_FREE_WORD), _month_by_season(_FREE_WORD))
 _SEASON = _month_by_season(f"{ISSUE_DATE}.season")
 
 # Every record with its derived dates and year.
@@ -92,8 +94,7 @@ RECORDS = f"""(
             {_date_text(*_ARTICLE_PARTS, _month_by_number(f"{ARTICLE_DATE}.month"))} AS true_article_date,
             {_date_text(*_ISSUE_PARTS, _SEASON)} AS pub_date,
             {_date_text(*_ISSUE_PARTS, _month_by_number(f"{ISSUE_DATE}.month"), _SEASON)} AS true_pub_date,
-            {_date_text(f"nullif({_FREE_YEAR}, '')", _FREE_DAY, _month_by_name(_FREE_WORD), _month_by_season(_FREE_WORD))}
-                AS medline_date
+            {_date_text(*_FREE_PARTS)} AS medline_date
         FROM citations))"""
 
 CURRENT = f"""(

@@ -99,10 +99,11 @@ def drug_evidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("drug")
         .agg(F.count("*").alias("citations"), F.count_distinct("journal_id").alias("journals"), *dates.year_span())
     )
+    is_recruiting = fold("overall_status") == "recruiting"
     trials = (
         drug_trials(spark, data_dir)
         .groupBy("drug")
-        .agg(F.count("*").alias("trials"), F.count_if(fold("overall_status") == "recruiting").alias("recruiting_trials"))
+        .agg(F.count("*").alias("trials"), F.count_if(is_recruiting).alias("recruiting_trials"))
     )
     drugs = read_table(spark, data_dir, "drugs").select("drug").distinct()
     summary = join_by_key(join_by_key(drugs, literature, ["drug"]), trials, ["drug"])

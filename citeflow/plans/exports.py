@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citeflow import filesystem
 from citeflow.operators.normalize import AUTHOR_ROW_COLUMNS, AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA, author_rows
 from citeflow.scratch import scratch_path
+from citeflow.session import listing_in_bulk
 from citeflow.sinks.csv import read_csv, read_csv_with_schema, write_csv, write_csv_with_schema
 from citeflow.sources import delivery, xml
 from citeflow.sources.tables import read_table
@@ -49,7 +50,8 @@ def _output_name(file_name: str) -> str:
 
 
 def _convert_wave(spark: SparkSession, files: Mapping[str, str], output_dir: str) -> None:
-    records = xml.readable(xml.read_citations(spark, list(files.values()), AUTHOR_ROW_PATHS))
+    with listing_in_bulk(spark):
+        records = xml.readable(xml.read_citations(spark, list(files.values()), AUTHOR_ROW_PATHS))
     # Partitioning by a digest avoids having to mirror how Spark escapes names in partition folders.
     rows = author_rows(records.withColumn("source", F.sha2("file_name", 256)), keep=["source"])
     with filesystem.staging_folder(spark, output_dir) as staging:
@@ -64,5 +66,6 @@ def _convert_wave(spark: SparkSession, files: Mapping[str, str], output_dir: str
 def read_converted_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read all outputs of ``convert_files_to_csv``, each row with the ``file_no`` of the input it came from."""
     output_name = delivery.percent_decoded(F.element_at(F.split("_metadata.file_path", "/"), -2))
-    rows = read_csv(spark, output_dir, AUTHOR_ROW_SCHEMA)
+    with listing_in_bulk(spark):
+        rows = read_csv(spark, output_dir, AUTHOR_ROW_SCHEMA)
     return rows.select(delivery.file_number(output_name).alias("file_no"), *AUTHOR_ROW_COLUMNS)

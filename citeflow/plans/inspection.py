@@ -37,7 +37,9 @@ def validate_delivery(spark: SparkSession, xml_path: str, faults_path: str) -> D
     ``faults_path`` with its file and its ``reasons``.
     """
     schema = schemas.with_text_leaves(xml.citation_schema(spark, ["PMID._VALUE", *_NUMERIC_DATE_PATHS]))
-    parsed = xml.parse_records(xml.read_record_texts(spark, xml_path, cut=_cut_and_note_endings), schema)
+    # A damaged gzip file fails a load. Here it is read as far as it goes, and shows as incomplete.
+    texts = xml.read_record_texts(spark, xml_path, cut=_cut_and_note_endings, ignoreCorruptFiles=True)
+    parsed = xml.parse_records(texts, schema)
     date_parts = F.array(*(f"record.{path}" for path in _NUMERIC_DATE_PATHS))
     reasons = F.array(
         "fault",

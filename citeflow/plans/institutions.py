@@ -5,7 +5,7 @@ abbreviations, at a city and country. Sites are one institution if their names a
 place, or if one of them leaves out a place that the name has only one of.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from citeflow.functions import affiliations, dates, fields
@@ -43,17 +43,18 @@ def institution_output_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = distinct_values(fields.record_affiliations())
+    texts = distinct_values(fields.affiliations())
     citations = current_records(read_table(spark, data_dir, "citations"), year=dates.publication_year(), texts=texts)
     return citations.select("pmid", "year", F.explode("texts").alias("affiliation"))
 
 
 def _resolve(mentions: DataFrame) -> DataFrame:
+    site = F.struct(*(F.array_join(affiliations.name_words(name), " ").alias(name) for name in _NAMING))
     addresses = materialize(
         mentions.withColumn("parts", F.explode_outer(affiliations.addresses("affiliation")))
         .withColumn("levels", F.transform("parts", affiliations.organisation_level))
         .withColumns(affiliations.institution_and_place(F.col("parts"), F.col("levels")))
-        .withColumn("site", F.struct(*(F.array_join(affiliations.name_words(name), " ").alias(name) for name in _NAMING)))
+        .withColumn("site", site)
         .drop("parts", "levels")
     )
     spellings = addresses.dropna(subset="institution").groupBy("site", *_NAMING).agg(F.sum("citations").alias("uses"))
@@ -84,7 +85,7 @@ def _merge_sites(sites: DataFrame) -> DataFrame:
     return merged.select("site", F.col("component").alias("institution_id"))
 
 
-def _or_the_only_one(place: str, namesakes: Window) -> Column:
+def _or_the_only_one(place: str, namesakes: WindowSpec) -> Column:
     # The window holds one row per different place of a name.
     least, greatest = F.min(place).over(namesakes), F.max(place).over(namesakes)
     return F.coalesce(place, F.when(least == greatest, least))

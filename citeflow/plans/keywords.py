@@ -10,14 +10,15 @@ from citeflow.operators.grouping import join_in_order, top_per_group
 from citeflow.operators.joins import join_by_key
 from citeflow.operators.nested import flatten_column, unnest
 from citeflow.operators.versions import current_records
+from citeflow.scratch import materialize_measuring
 from citeflow.sources.tables import read_table
 
 _RECORDS_PER_RUN = 10_000
 
-# The frequent-items sketch is off by less than 0.03% of all occurrences at this size.
+# The frequent-items sketch is off by less than 0.05% of all occurrences at this size.
 _TRACKED_KEYWORDS = 10_000
-_SKETCH_MERGERS = 64
-FREQUENT_SHARE = 0.0015
+_SKETCH_GROUPS = 64
+_FREQUENT_SHARE = 0.0015
 
 
 def flatten_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def keyword_rows_keep_null(spark: SparkSession, data_dir: str, keep_empty: bool
 
 def _keyword_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "citations").select(
-        "record_id", "pmid", F.col(fields.TITLE).alias("article_title"), F.col("keywordlist.keyword").alias("groups")
+        "record_id", "pmid", fields.article_title(), F.col("keywordlist.keyword").alias("groups")
     )
 
 
@@ -76,7 +77,7 @@ def regroup_keywords_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
         "pmid",
         "record_id",
         F.floor(F.col("record_id") / _RECORDS_PER_RUN).alias("run"),
-        F.col(fields.TITLE).alias("article_title"),
+        fields.article_title(),
         join_if_any(fields.keywords()).alias("keywords"),
         count_values(fields.keywords()).alias("keyword_count"),
     )
@@ -108,16 +109,19 @@ def rising_keywords(spark: SparkSession, data_dir: str, count: int = 10) -> Data
 def frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most used keywords: all with 0.2% of the occurrences or more, and none with less than 0.1%.
 
-    Each task sends on a sketch of fixed size instead of its long tail of rare keywords.
+    Each task sends on a sketch of fixed size instead of its long tail of rare keywords. The sketches are merged in
+    several groups, so that no task has to take in all of them.
     """
     elements = read_table(spark, data_dir, "citations").select(F.explode(fields.keywords()).alias("text"))
-    uses = elements.select(fold("text").alias("keyword")).dropna()
-    sketches = (
-        uses.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(keyword, {_TRACKED_KEYWORDS}) AS sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYWORDS}) AS sketch"), F.sum("total").alias("total"))
+    uses = elements.select(fold("text").alias("keyword"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+    leaders = F.expr(f"approx_top_k(keyword, {_TRACKED_KEYWORDS}, {_TRACKED_KEYWORDS})").alias("leaders")
+    groups, total = materialize_measuring(
+        uses.dropna().groupBy("group").agg(leaders, F.count("*").alias("uses")), F.sum("uses")
+    )
+    return (
+        groups.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("keyword"))
+        .agg(F.sum("count").alias("approx_count"))
+        .where(F.col("approx_count") >= _FREQUENT_SHARE * total)
+        .withColumn("total", F.lit(total).cast("bigint"))
     )
-    leaders = sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {_TRACKED_KEYWORDS})")), "total")
-    counted = leaders.toDF("keyword", "approx_count", "total")
-    return counted.where(F.col("approx_count") >= FREQUENT_SHARE * F.col("total"))

@@ -128,7 +128,7 @@ def store_nested_corpus(spark: SparkSession, xml_path: str, output_dir: str) ->
         "version",
         "journal_id",
         dates.publication_year().alias("year"),
-        F.col(fields.TITLE).alias("article_title"),
+        fields.article_title(),
         count_elements(f"{fields.AUTHORS}.lastname").alias("authors"),
         count_elements(fields.HEADING_IDS).alias("headings"),
         count_elements(fields.keywords()).alias("keywords"),
@@ -175,5 +175,5 @@ def read_merged_file(spark: SparkSession, data_dir: str, merged_file: str | None
     merge_delivery(spark, table_path(data_dir, "baseline_files"), merged_file)
     paths = ["PMID", "Article.ArticleTitle", "Article.AuthorList.Author.LastName"]
     return xml.readable(xml.read_citations(spark, merged_file, paths)).select(
-        "pmid", "version", F.col(fields.TITLE).alias("article_title"), count_elements(fields.AUTHORS).alias("authors")
+        "pmid", "version", fields.article_title(), count_elements(fields.AUTHORS).alias("authors")
     )

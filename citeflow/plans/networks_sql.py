@@ -4,7 +4,8 @@ from citeflow.plans import common_sql as sql
 
 COAUTHOR_PAIRS = f"""
     WITH authorships AS {sql.AUTHORSHIPS}
-    SELECT a.name AS name_a, b.name AS name_b, count(*) AS citations, min(a.year) AS first_year, max(a.year) AS last_year
+    SELECT a.name AS name_a, b.name AS name_b, count(*) AS citations,
+        min(a.year) AS first_year, max(a.year) AS last_year
     FROM authorships a JOIN authorships b ON a.pmid = b.pmid AND a.name < b.name
     GROUP BY a.name, b.name HAVING count(*) > 1"""
 

@@ -88,7 +88,7 @@ def field_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by year how complete the records are; those without authors never reach the normalised table."""
     lists = {
         "with_authors": fields.AUTHORS,
-        "with_affiliation": fields.record_affiliations(),
+        "with_affiliation": fields.affiliations(),
         "with_identifier": f"{fields.AUTHORS}.identifier._value",
         "with_abstract": fields.ABSTRACT_TEXTS,
         "with_headings": fields.HEADING_IDS,

@@ -60,11 +60,11 @@ Query = Term | Period | Combination
 
 def parse_query(text: str) -> Query:
     """Read a query; a ``ValueError`` says what is wrong with it."""
-    tokens = deque(token.strip() for token in _TOKEN.findall(f"({text})") if token.strip())
+    tokens = deque(token.strip() for token in _TOKEN.findall(text) if token.strip())
     try:
-        query = _operand(tokens)
+        query = _chain(tokens)
     except IndexError:
-        raise ValueError(f"a parenthesis is not closed in {text!r}") from None
+        raise ValueError(f"a search term or a closing parenthesis is missing at the end of {text!r}") from None
     if tokens:
         raise ValueError(f"a parenthesis is not opened in {text!r}")
     return query
@@ -78,13 +78,18 @@ def terms_of(query: Query, excluded_too: bool = True) -> set[Term]:
     return terms_of(query.left, excluded_too) | right
 
 
-def _operand(tokens: deque[str]) -> Query:
-    if (token := tokens.popleft()) != "(":
-        return _condition(token)
+def _chain(tokens: deque[str]) -> Query:
     query = _operand(tokens)
-    while tokens[0] != ")":
+    while tokens and tokens[0] != ")":
         operator = _OPERATORS[tokens.popleft()] if tokens[0] in _OPERATORS else "AND"
         query = Combination(operator, query, _operand(tokens))
+    return query
+
+
+def _operand(tokens: deque[str]) -> Query:
+    if (token := tokens.popleft()) != "(":
+        return _condition(token)
+    query = _chain(tokens)
     tokens.popleft()
     return query
 
@@ -96,7 +101,8 @@ def _condition(token: str) -> Query:
     phrase = " ".join(found["phrase"].lower().split())
     if found["tag"] is None:
         wanted = [Term(part, TAG_FIELDS["all"]) for part in ([phrase] if found["quote"] else phrase.split())]
-        return Combination("OR", Term(phrase, (SUBJECT,)), functools.reduce(functools.partial(Combination, "AND"), wanted))
+        all_words = functools.reduce(functools.partial(Combination, "AND"), wanted)
+        return Combination("OR", Term(phrase, (SUBJECT,)), all_words)
     tag = found["tag"].strip().lower()
     if tag in DATE_TAGS:
         start, _, end = phrase.replace(" ", "").partition(":")

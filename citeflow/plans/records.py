@@ -66,11 +66,11 @@ def _total_length(*texts: str) -> Column:
 
 def investigator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the investigators of each record, and tell whether they also sign it as authors."""
-    records = read_table(spark, data_dir, "citations").where(F.size(fields.INVESTIGATORS) > 0)
     authors = F.zip_with(f"{fields.AUTHORS}.lastname", f"{fields.AUTHORS}.forename", _comparable_name)
+    citations = read_table(spark, data_dir, "citations")
+    records = citations.where(F.size(fields.INVESTIGATORS) > 0).withColumn("authors", authors)
     investigator = F.col("investigator")
-    rows = unnest_values(records.withColumn("authors", authors), fields.INVESTIGATORS, "investigator", "investigator_no")
-    return rows.select(
+    return unnest_values(records, fields.INVESTIGATORS, "investigator", "investigator_no").select(
         "record_id",
         "investigator_no",
         "pmid",

@@ -21,6 +21,8 @@ _ENTRIES = f"(SELECT *, {sql.numbered(sql.AUTHORS, 'author', 'author_no')} FROM
 
 AUTHOR_ROWS = f"SELECT {_AUTHOR_COLUMNS} FROM {_ENTRIES} WHERE author IS NOT NULL"
 
+AUTHOR_ROWS_WITH_ORIGIN = f"SELECT record_id, file_no, {_AUTHOR_COLUMNS} FROM {_ENTRIES} WHERE author IS NOT NULL"
+
 EXTENDED_AUTHOR_ROWS = f"""
     SELECT record_id, author_no, {_AUTHOR_COLUMNS},
         author.collectivename AS collective_name,
@@ -45,7 +47,7 @@ ASCII_ABSTRACTS = f"""
         regexp_replace(title, '[^[:ascii:]]', '', 'g') AS ascii_title,
         regexp_replace(abstract, '[^[:ascii:]]', '', 'g') AS ascii_abstract,
         len(regexp_extract_all(concat(title, abstract), '[^[:ascii:]]'))::INT AS removed
-    FROM (SELECT record_id, article.articletitle AS title, {sql.joined(sql.ABSTRACT_TEXTS)} AS abstract FROM citations)"""
+    FROM (SELECT *, article.articletitle AS title, {sql.joined(sql.ABSTRACT_TEXTS)} AS abstract FROM citations)"""
 
 INVESTIGATOR_ROWS = f"""
     SELECT record_id, investigator_no, pmid, i.lastname, i.forename, i.suffix, i.initials,

@@ -21,7 +21,7 @@ from citeflow.operators.versions import RECENCY, only_current
 from citeflow.scratch import materialize, materialize_measuring, scratch_path
 from citeflow.sinks.publish import set_aside, store
 from citeflow.sources import xml
-from citeflow.sources.tables import read_table, table_path
+from citeflow.sources.tables import inline_table, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def search_delivery(
 
     Both dates are inclusive and written ``yyyy`` or ``yyyy/MM/dd``.
     """
-    given = spark.createDataFrame([(term,) for term in terms], "term string")
+    given = inline_table(spark, [(term,) for term in terms], "term string")
     return _matching_author_rows(xml_path, given.select(fold("term").alias("term")).dropna(), start_date, end_date)
 
 
@@ -50,7 +50,8 @@ def _matching_author_rows(xml_path: str, terms: DataFrame, start_date: str, end_
     if terms.isEmpty():
         raise ValueError("a search needs at least one term")
     records = xml.read_citations(terms.sparkSession, xml_path, [*AUTHOR_ROW_PATHS, xml.HEADING_NAME_PATH])
-    matches = subjects.match_headings(xml.readable(records), terms).drop("term").where(in_period)
+    dated = xml.readable(records).withColumns(dates.year_and_date())
+    matches = subjects.match_headings(dated.where(in_period), terms, "*").drop("term", "year", "calendar_date")
     found, count = materialize_measuring(matches.distinct(), F.count("*"))
     logger.info("%d records match the search", count)
     return author_rows(found)
@@ -79,7 +80,7 @@ def count_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved searches with AND instead of OR: the citations that have every one of a search's headings."""
     citations = read_table(spark, data_dir, "citations")
-    hits = subjects.search_hits(citations, _saved_searches(spark, data_dir), article_title=fields.TITLE)
+    hits = subjects.search_hits(citations, _saved_searches(spark, data_dir), fields.article_title())
     return hits.where(F.col("matched_terms") == F.col("term_count")).select("search_id", "pmid", "article_title")
 
 
@@ -90,7 +91,7 @@ def search_top20(spark: SparkSession, data_dir: str, page_size: int = 20) -> Dat
     hits = subjects.search_hits(citations, _saved_searches(spark, data_dir))
     pages = materialize(top_per_group(hits, ["search_id"], best_first, page_size))
     # Titles are fetched for the page alone rather than shuffled with every hit.
-    titled = lookup(citations.select("record_id", F.col(fields.TITLE).alias("article_title")), pages, ["record_id"])
+    titled = lookup(citations.select("record_id", fields.article_title()), pages, ["record_id"])
     return titled.select("search_id", "rank", "pmid", "matched_terms", "calendar_date", "article_title")
 
 
@@ -104,14 +105,10 @@ def search_recent(
     """Find the citations on the target diseases that appeared on ``as_of`` or at most ``days`` days before."""
     citations = read_table(spark, data_dir, "citations")
     terms = subjects.terms_of_list(read_table(spark, data_dir, "search_terms"), list_name)
-    matches = subjects.match_headings(citations, terms).select(
-        "record_id",
-        "pmid",
-        dates.calendar_date().alias("calendar_date"),
-        F.datediff(F.lit(datetime.date.fromisoformat(as_of)), "calendar_date").alias("days_ago"),
-        F.col(fields.TITLE).alias("article_title"),
-    )
-    return only_current(matches.where(F.col("days_ago").between(0, days)), citations).distinct().drop("record_id")
+    matches = subjects.match_dated_headings(citations, terms, fields.article_title())
+    dated = matches.withColumn("days_ago", F.datediff(F.lit(datetime.date.fromisoformat(as_of)), "calendar_date"))
+    recent = only_current(dated.where(F.col("days_ago").between(0, days)).drop("term"), citations).distinct()
+    return recent.select("pmid", "calendar_date", "days_ago", "article_title")
 
 
 def search_any_field(
@@ -120,7 +117,8 @@ def search_any_field(
     """Find the citations that mention a target drug in title, abstract, headings or keywords, and tell where."""
     citations = read_table(spark, data_dir, "citations")
     terms = subjects.terms_of_list(read_table(spark, data_dir, "search_terms"), list_name)
-    texts = stack_lists(citations.where(dates.published_between(start_date, end_date)), fields.searchable_texts())
+    in_period = citations.withColumns(dates.year_and_date()).where(dates.published_between(start_date, end_date))
+    texts = stack_lists(in_period, fields.searchable_texts())
     return (
         only_current(find_mentions(texts, terms), citations)
         .groupBy("record_id", "term", "pmid")
@@ -174,7 +172,7 @@ def fetch_by_ids(spark: SparkSession, data_dir: str, output_dir: str | None = No
         "pmid",
         "record_id",
         "version",
-        F.col(fields.TITLE).alias("article_title"),
+        fields.article_title(),
         F.col(fields.JOURNAL_TITLE).alias("journal_title"),
     )
     answers = salted_join(requests.distinct(), summaries, ["pmid"], "left")

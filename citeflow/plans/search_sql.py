@@ -41,10 +41,10 @@ HIT_COUNTS = f"""
 HITS_WITH_ALL_TERMS = f"SELECT search_id, pmid, article_title FROM {_HITS} WHERE matched_terms = term_count"
 
 FIRST_PAGES = f"""
-    SELECT search_id,
-        row_number() OVER (PARTITION BY search_id ORDER BY matched_terms DESC, calendar_date DESC, pmid DESC)::INT AS rank,
-        pmid, matched_terms, calendar_date, article_title
-    FROM {_HITS} QUALIFY rank <= 20"""
+    SELECT search_id, (row_number() OVER best_first)::INT AS rank, pmid, matched_terms, calendar_date, article_title
+    FROM {_HITS}
+    WINDOW best_first AS (PARTITION BY search_id ORDER BY matched_terms DESC, calendar_date DESC, pmid DESC)
+    QUALIFY rank <= 20"""
 
 RECENT_DISEASE_CITATIONS = f"""
     SELECT DISTINCT pmid, calendar_date, (DATE '2018-04-30' - calendar_date)::INT AS days_ago, article_title
@@ -80,7 +80,7 @@ TERM_COVERAGE = f"""
         count(DISTINCT pmid) AS by_any
     FROM {_TERMS} LEFT JOIN (
         SELECT *, 'heading' AS kind FROM {_folded_labels(sql.HEADING_NAMES)}
-        UNION ALL SELECT *, 'chemical' FROM {_folded_labels(sql.pluck("chemicallist.chemical", "nameofsubstance._value"))}
+        UNION ALL SELECT *, 'chemical' FROM {_folded_labels(sql.CHEMICAL_NAMES)}
         UNION ALL SELECT *, 'keyword' FROM {_folded_labels(sql.KEYWORDS)}) USING (term)
     GROUP BY list_name, term"""
 

@@ -87,10 +87,8 @@ def approx_authors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     names = records.select("year", F.explode(fields.author_names()).alias("name")).dropna()
     sketches = names.groupBy("year").agg(F.hll_sketch_agg("name", SKETCH_BITS).alias("sketch"))
     # This window sees one sketch per year.
-    to_date = F.hll_union_agg("sketch").over(Window.orderBy("year"))
-    return sketches.select(
-        "year", F.hll_sketch_estimate("sketch").alias("authors"), F.hll_sketch_estimate(to_date).alias("authors_to_date")
-    )
+    to_date = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.orderBy("year")))
+    return sketches.select("year", F.hll_sketch_estimate("sketch").alias("authors"), to_date.alias("authors_to_date"))
 
 
 def team_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from citeflow.functions import fields
 from citeflow.functions.arrays import join_if_any
 from citeflow.operators.grouping import latest_per_key
-from citeflow.scratch import cached, scratch_path
+from citeflow.operators.joins import lookup
+from citeflow.scratch import cached, materialize, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
 from citeflow.sinks.publish import set_aside_once
 from citeflow.sources import delivery, xml
 from citeflow.sources.schemas import DELETION_SCHEMA
-from citeflow.sources.tables import read_table, table_path
+from citeflow.sources.tables import table_path
 from citeflow.sources.updates import CITATION_KEY, FIRST_VERSION, cut_updates, last_changes, parse_updates
 
 
@@ -36,39 +37,51 @@ def _deleted_ids(notices: DataFrame) -> DataFrame:
 def apply_update_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update files into the archive; one row per citation and version that is left."""
     citations = merge_updates(
-        read_table(spark, data_dir, "citations"),
+        spark,
+        table_path(data_dir, "citations"),
         table_path(data_dir, "update_files"),
         output_dir or scratch_path(spark, "current-citations"),
     )
     return citations.select(
         *CITATION_KEY,
         "update_file_no",
-        F.col(fields.TITLE).alias("article_title"),
+        fields.article_title(),
         join_if_any(fields.HEADING_IDS).alias("mesh_headings"),
     )
 
 
-def merge_updates(archive: DataFrame, xml_path: str, output_dir: str) -> DataFrame:
+def merge_updates(spark: SparkSession, archive_path: str, xml_path: str, output_dir: str) -> DataFrame:
     """Merge update files into the citation table in ``output_dir`` and return its whole, nested records.
 
-    The first run fills the table from ``archive``; later runs write only what their files change. Each row knows the
+    The first run fills the table from the archive; later runs write only what their files change. Each row knows the
     ``update_file_no`` it came from, and deletions are kept as rows, so files may be applied twice or out of order.
     Unreadable records and those without an id go to ``rejects``.
     """
-    spark = archive.sparkSession
-    initial = _initial_state(archive)
+    archive = _as_unchanged(spark.read.parquet(archive_path))
+    schema = archive.drop("record_id").schema
     newest = functools.partial(latest_per_key, keys=CITATION_KEY, order=["update_file_no", "is_deleted"])
-    table = KeyedTable(spark, f"{output_dir}/citations", initial.schema, CITATION_KEY, newest)
+    table = KeyedTable(spark, f"{output_dir}/citations", schema, CITATION_KEY, newest)
     if not table.exists():
-        table.merge(initial)
+        table.merge(_last_loaded(archive).select(*schema.names))
     with cached(parse_updates(xml.read_record_texts(spark, xml_path, cut=cut_updates))) as updates:
         rejects_path = f"{output_dir}/rejects/delivery={delivery.fingerprint(spark, xml_path)}"
         set_aside_once(xml.rejects(updates), rejects_path, "unusable updates")
-        table.merge(last_changes(updates).withColumnRenamed("file_no", "update_file_no").select(*initial.columns))
+        table.merge(last_changes(updates).withColumnRenamed("file_no", "update_file_no").select(*schema.names))
     return table.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 
-def _initial_state(archive: DataFrame) -> DataFrame:
-    versioned = archive.withColumn("version", F.coalesce("version", F.lit(FIRST_VERSION))).drop("file_no")
-    last_loaded = latest_per_key(versioned, CITATION_KEY, ["record_id"]).drop("record_id")
-    return last_loaded.withColumns({"update_file_no": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)})
+def _as_unchanged(archive: DataFrame) -> DataFrame:
+    return archive.drop("file_no").withColumns(
+        {
+            "version": F.coalesce("version", F.lit(FIRST_VERSION)),
+            "update_file_no": F.lit(None).cast("bigint"),
+            "is_deleted": F.lit(False),
+        }
+    )
+
+
+def _last_loaded(archive: DataFrame) -> DataFrame:
+    # Few records are superseded, and finding them takes only the ids.
+    last_ids = archive.groupBy(*CITATION_KEY).agg(F.max("record_id").alias("record_id"))
+    superseded = materialize(archive.select("record_id").join(last_ids, "record_id", "left_anti"))
+    return lookup(archive, superseded, ["record_id"], "left_anti")

@@ -1,6 +1,8 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting the partition of a hot key is worth the extra shuffle that it may cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Iterative jobs leave a checkpoint per pass; Spark drops those that nothing reads any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -25,3 +25,21 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The value in bytes of a setting that may be written with a unit, such as ``128m``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Have readers that are opened in this block list their paths with a task per core, not a task per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from citeflow.functions.text import ColumnOrName
-from citeflow.sources.tables import is_table
+from citeflow.session import size_setting
+from citeflow.sources.tables import inline_table, is_table
 
 Paths = str | Sequence[str]
 
 PACKED_SCHEMA = "file_no bigint, file_name string, published_at timestamp, content string"
 
 _GZIP_RATIO = 8
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_TOLERATED_SHARES = 1.5
 
 
 def is_packed(path: Paths) -> bool:
@@ -90,7 +91,7 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(PACKED_SCHEMA).parquet(path).select("file_no", "file_name")
     # Scans skip empty files, so the names come from the listing that Spark plans its scans by.
     names = {(location.rpartition("/")[2],) for location in _locations(spark, path)}
-    files = spark.createDataFrame(sorted(names), "file_name string")
+    files = inline_table(spark, sorted(names), "file_name string")
     return files.select(file_number("file_name").alias("file_no"), "file_name")
 
 
@@ -105,15 +106,18 @@ def fingerprint(spark: SparkSession, path: str, *settings: str) -> str:
 
 
 def splits_unevenly(spark: SparkSession, path: Paths) -> bool:
-    """Whether a piece that only one task can read, a gzip file or a row group, may exceed a core's share."""
-    size = F.col("length")
-    if is_packed(path):
-        piece = F.least(size, F.lit(_ROW_GROUP_BYTES))
-    else:
-        piece = F.when(F.col("path").endswith(".gz"), size * _GZIP_RATIO)
-        size = F.coalesce(piece, size)
-    share = F.sum(size) / spark.sparkContext.defaultParallelism
-    return bool(_listing(spark, path).agg(F.max(piece) > share).first()[0])
+    """Tell from the sizes of the files whether one task of a scan may get far more than a core's share."""
+    cores, length, is_gzip = spark.sparkContext.defaultParallelism, F.col("length"), F.col("path").endswith(".gz")
+    limit = F.lit(size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    largest_split = F.least(F.max(F.when(~is_gzip, length).otherwise(0)), limit)
+    if not is_packed(path):
+        # Spark makes smaller splits of a few small files. That is no help to a table with large row groups.
+        padded = length + size_setting(spark, "spark.sql.files.openCostInBytes")
+        largest_split = F.least(largest_split, F.sum(padded) / cores)
+    unzipped = F.when(is_gzip, length * _GZIP_RATIO)
+    share = F.sum(unzipped.otherwise(length)) / cores
+    is_uneven = F.greatest(largest_split, F.max(unzipped)) > _TOLERATED_SHARES * share
+    return bool(_listing(spark, path).agg(is_uneven).first()[0])
 
 
 def _listing(spark: SparkSession, path: Paths) -> DataFrame:

@@ -59,7 +59,7 @@ def _prune(data_type: DataType, paths: list[list[str]], depth: int) -> DataType:
             if path[depth] not in children:
                 raise ValueError(f"the schema has no path {'.'.join(path)}")
             below[path[depth]].append(path)
-    kept = [StructField(name, _prune(child, below[name], depth + 1)) for name, child in children.items() if name in below]
+    kept = [StructField(name, _prune(children[name], below[name], depth + 1)) for name in children if name in below]
     return data_type if any(len(path) == depth for path in paths) else StructType(kept)
 
 

@@ -1,8 +1,10 @@
 """The warehouse: a folder with one Parquet table, a file or a folder of files, per name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citeflow.sources.schemas import prune_schema
 
@@ -27,3 +29,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, paths: Iterable[st
     if paths is None:
         return table
     return spark.read.schema(prune_schema(table.schema, paths)).parquet(table_path(data_dir, name))
+
+
+def inline_table(spark: SparkSession, rows: Sequence[Sequence[object]], columns: str) -> DataFrame:
+    """A small table from Python rows and a DDL list of ``columns``; as Arrow, it needs no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)

@@ -41,7 +41,7 @@ def parse_updates(texts: DataFrame, paths: Iterable[str] | None = None) -> DataF
         .withColumn("parsed", evaluate_once(either))
         .withColumn("fault", syntax_fault)
         .withColumn("deleted", F.when(fault.isNull(), xml.typed(notice, notice_schema)["PMID"]))
-        .withColumn("record", F.when(fault.isNull(), xml.typed(record, record_schema)))
+        .withColumn("record", evaluate_once(F.when(fault.isNull(), xml.typed(record, record_schema))))
         .drop("parsed")
         .transform(xml.as_archive_columns)
         .withColumn("fault", F.coalesce(fault, F.when(~is_notice & F.col("pmid").isNull(), "no_pmid")))

@@ -70,13 +70,14 @@ def read_record_texts(
     path: Paths,
     row_tag: str = RECORD_TAG,
     cut: Callable[[DataFrame], DataFrame] | None = None,
+    **reader_options: str | bool,
 ) -> DataFrame:
     """The records of a delivery as text, ready to be parsed; ``cut`` replaces ``cut_records`` for ``row_tag``.
 
     Parsing costs far more than reading. If the files alone would leave it to a few tasks the texts are dealt out
     first; a delivery of many comparable files is not shuffled.
     """
-    chunks = scan_delivery(spark.read, path, row_tag)
+    chunks = scan_delivery(spark.read.options(**reader_options), path, row_tag)
     texts = cut(chunks) if cut else cut_records(chunks, [row_tag])
     return deal_out(texts) if splits_unevenly(spark, path) else texts
 
@@ -121,7 +122,7 @@ def parse_records(texts: DataFrame, schema: StructType, row_tag: str = RECORD_TA
     return (
         texts.withColumn("record", evaluate_once(parse_leaves_as_text(schema)))
         .withColumn("fault", fault_of(F.col("record"), row_tag))
-        .withColumn("record", F.when(F.col("fault").isNull(), typed(F.col("record"), schema)))
+        .withColumn("record", evaluate_once(F.when(F.col("fault").isNull(), typed(F.col("record"), schema))))
     )
 
 

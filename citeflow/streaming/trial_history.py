@@ -38,7 +38,8 @@ def follow_trial_status(spark: SparkSession, pages_path: str, output_dir: str, p
         batch_folder = f"{output_dir}/sightings/batch={batch_id}"
         with cached(trial_pages.parse_pages(pages)) as parsed:
             entries = trial_pages.page_entries(parsed).withColumn("status", fold("overall_status"))
-            store_once(entries.select("nct_id", *ENTRY_ORDER, "status").dropna(subset=["nct_id", "status"]), batch_folder)
+            usable = entries.dropna(subset=["nct_id", "status"])
+            store_once(usable.select("nct_id", *ENTRY_ORDER, "status"), batch_folder)
             set_aside_once(trial_pages.bad_pages(parsed), f"{output_dir}/rejects/batch={batch_id}", "bad pages")
         timeline = read_batches(spark, batch_folder, _SIGHTING_SCHEMA).withColumn("change_no", F.lit(None).cast("int"))
         with scratch_scope(spark):

@@ -37,8 +37,7 @@ def follow_changes(spark: SparkSession, xml_path: str, output_dir: str, pace: Pa
 
     def upsert(chunks: DataFrame, batch_id: int) -> None:
         with cached(parse_updates(xml.deal_out(cut_updates(chunks)), ["PMID", "Article.ArticleTitle"])) as updates:
-            title = F.col(fields.TITLE).alias("article_title")
-            table.merge(last_changes(updates).select(*CITATION_KEY, "file_no", "is_deleted", title))
+            table.merge(last_changes(updates).select(*CITATION_KEY, "file_no", "is_deleted", fields.article_title()))
             set_aside_once(xml.rejects(updates), f"{output_dir}/rejects/batch={batch_id}", "unusable updates")
 
     follow(spark, xml_path, scan_xml, upsert, output_dir, pace)
@@ -65,7 +64,7 @@ def follow_alerts(
 
     def alert(chunks: DataFrame, _batch_id: int) -> None:
         records = xml.readable(xml.parse_citations(xml.deal_out(xml.cut_records(chunks)), schema))
-        matches = subjects.match_headings(records.dropna(subset="pmid"), terms)
+        matches = subjects.match_headings(records.dropna(subset="pmid"), terms, "pmid", "file_no")
         table.merge(_first_alerts(matches.withColumnRenamed("file_no", "first_file_no")))
 
     follow(spark, xml_path, scan_xml, alert, output_dir, pace)
