@@ -7,7 +7,7 @@ put nearly all such sparse vectors into one cluster.
 import logging
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +48,8 @@ def topic_clusters(
     if not count:
         return inline_table(spark, [], "pmid bigint, cluster int")
     rarities = _word_rarities(documents, count)
-    means = KMeans(k=clusters, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed, predictionCol="cluster")
     with cached(_as_vectors(documents, rarities)) as vectors:
-        model = means.fit(vectors)
+        model = _fit(vectors, clusters, seed)
         assigned = materialize(model.transform(vectors).select("pmid", "cluster"))
     telling = _telling_words(np.array(model.clusterCenters()), list(rarities))
     _report(assigned, telling, report_path or scratch_path(spark, "topic-report"))
@@ -72,6 +71,13 @@ def _as_vectors(documents: DataFrame, rarities: dict[str, float]) -> DataFrame:
     return weigh.transform(presence.transform(padded)).select("pmid", "features")
 
 
+def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    # The default start is itself found by Euclidean k-means, so random texts do better. Equal texts become one weighted
+    # point, or a text with very many copies would be drawn again and again.
+    means = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=seed)
+    return means.setWeightCol("count").setPredictionCol("cluster").fit(vectors.groupBy("features").count())
+
+
 def _telling_words(centres: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
     above_average = (centres - centres.mean(axis=0))[:, : len(vocabulary)]
     return [[vocabulary[index] for index in np.argsort(-excess)[:_TELLING_WORDS]] for excess in above_average]

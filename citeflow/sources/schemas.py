@@ -63,6 +63,14 @@ def _prune(data_type: DataType, paths: list[list[str]], depth: int) -> DataType:
     return data_type if any(len(path) == depth for path in paths) else StructType(kept)
 
 
+def field_names(data_type: DataType) -> set[str]:
+    """The names of the fields at all depths."""
+    if isinstance(data_type, ArrayType):
+        return field_names(data_type.elementType)
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    return {name for field in fields for name in (field.name, *field_names(field.dataType))}
+
+
 def with_text_leaves(schema: StructType) -> StructType:
     """The same tree with every leaf a string."""
     return _rebuild(schema, name=str, leaf=lambda _: StringType())

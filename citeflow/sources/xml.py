@@ -30,9 +30,8 @@ _MALFORMED = "_malformed_record"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": _MALFORMED, "nullValue": ""}
 _RECORDS_PER_RUN = 64
 
-# Typographic elements that publishers put inside titles and abstracts.
-_MARKUP_TAGS = "i|b|u|sub|sup"
-_MARKUP_DEPTH = 3
+# Patterns for the elements of typography and formulas that publishers put inside titles and abstracts.
+_MARKUP_TAGS = ("i", "b", "u", "sub", "sup", r"mml:\w+")
 
 
 def cut_records(chunks: DataFrame, row_tags: Sequence[str] = (RECORD_TAG,), keep_empty: bool = False) -> DataFrame:
@@ -94,17 +93,16 @@ def parse_leaves_as_text(schema: StructType) -> Column:
     afterwards, by ``typed``.
     """
     text_schema = schemas.with_text_leaves(schema).add(_MALFORMED, StringType())
-    return F.from_xml(_without_markup(F.col("xml")), text_schema, _PARSER_OPTIONS)
+    return F.from_xml(_without_markup(F.col("xml"), keep=schemas.field_names(schema)), text_schema, _PARSER_OPTIONS)
 
 
-def _without_markup(xml: Column) -> Column:
-    # Of text that child elements interrupt, the parser keeps only the last piece. Balanced pairs can be dropped
-    # without making a malformed record well-formed; CDATA sections are matched first, to leave them as they are.
-    pair = rf"(?s)(<!\[CDATA\[.*?\]\]>)|<({_MARKUP_TAGS})>([^<]*)</\2>"
-    plain = xml
-    for _ in range(_MARKUP_DEPTH):
-        plain = F.regexp_replace(plain, pair, "$1$3")
-    return F.when(xml.rlike(f"</(?:{_MARKUP_TAGS})>"), plain).otherwise(xml)
+def _without_markup(xml: Column, keep: set[str]) -> Column:
+    # Of text that a comment or child element interrupts, the parser keeps only the last piece. Dropping tags could
+    # mend a malformed record, so the few records that have any are checked first. CDATA sections stay as they are.
+    tags = "|".join(tag for tag in _MARKUP_TAGS if tag not in keep)
+    is_well_formed = F.from_xml(xml, f"{_MALFORMED} string", _PARSER_OPTIONS)[_MALFORMED].isNull()
+    plain = F.regexp_replace(xml, rf"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|</?(?:{tags})(?:\s[^>]*)?/?>", "$1")
+    return F.when(xml.rlike(f"<(?:!--|/(?:{tags})>)") & is_well_formed, plain).otherwise(xml)
 
 
 def fault_of(parsed: Column, row_tag: str) -> Column:

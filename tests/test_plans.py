@@ -62,7 +62,7 @@ def test_even_delivery_is_parsed_once_without_a_shuffle(spark, odd, plan_of, tmp
     folder = land([{"file_name": f"base{number}.xml.gz", "content": content} for number in range(100)], tmp_path)
     plan = plan_of(loading.load_author_rows(spark, folder))
     assert "Exchange" not in plan
-    assert plan.count("from_xml") == 1
+    assert plan.count("from_xml(StructField(PMID") == 1
 
 
 @pytest.mark.parametrize(

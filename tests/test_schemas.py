@@ -41,3 +41,19 @@ def test_any_row_tag_schema_and_post_processing(spark, tmp_path):
     schemas.save_schema(spark, StructType.fromDDL("_Id int, Pages int, Tag array<string>"), schema_file)
     books = xml.read_xml(spark, folder, schema_file, "Book", lambda rows: rows.select("_Id", "Pages", "Tag"))
     assert_same_rows(books, [(1, 10, ["a"]), (2, None, ["b", "c"])])
+
+
+def test_markup_and_comments_inside_a_text_cost_none_of_it(spark, tmp_path):
+    # Made-up notes; the markup of the last one is left open on purpose.
+    notes = {
+        "a <i>b <sub>c</sub></i> d": "a b c d",
+        "a<!-- <i> --> b": "a b",
+        'x <mml:math xmlns:mml="m"><mml:mi>y</mml:mi><mml:none/></mml:math> z': "x y z",
+        "<i>a</i> <![CDATA[<i>b</i>]]>": "a <i>b</i>",
+        "<i>a</i> <i>b": None,
+    }
+    content = "".join(f'<Note><Text Kind="x">{text}</Text><b>field</b></Note>' for text in notes)
+    folder, schema_file = land([{"file_name": "notes.xml", "content": content}], tmp_path / "in"), f"{tmp_path}/n.json"
+    schemas.save_schema(spark, StructType.fromDDL("Text struct<_Kind: string, _VALUE: string>, b string"), schema_file)
+    read = xml.read_xml(spark, folder, schema_file, "Note").select("Text._VALUE", "b")
+    assert_same_rows(read, [(plain, "field") for plain in notes.values() if plain])
