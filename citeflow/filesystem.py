@@ -3,11 +3,13 @@
 These are for folders and short documents such as schemas. Data always goes through Spark's readers and writers.
 """
 
+import functools
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -19,13 +21,19 @@ class Entry(NamedTuple):
     size: int
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+@functools.cache
+def _path_class(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path")
+
+
+@functools.cache
+def _configuration(context: SparkContext):
+    return context._jsc.hadoopConfiguration()
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = _hadoop_path(spark, path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = _path_class(spark.sparkContext)(path)
+    return location.getFileSystem(_configuration(spark.sparkContext)), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -78,16 +86,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, target)
     if system.exists(location):
         raise FileExistsError(f"{target} exists already")
-    if not system.rename(_hadoop_path(spark, source), location):
+    if not system.rename(_path_class(spark.sparkContext)(source), location):
         raise OSError(f"could not move {source} to {target}")
 
 
 def join_blocks(spark: SparkSession, first: str, others: Sequence[str]) -> None:
     """Have the file system attach the blocks of ``others`` to ``first``; HDFS does so without moving data."""
     system, location = _resolve(spark, first)
-    sources = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(others))
+    hadoop_path = _path_class(spark.sparkContext)
+    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(others))
     for index, path in enumerate(others):
-        sources[index] = _hadoop_path(spark, path)
+        sources[index] = hadoop_path(path)
     system.concat(location, sources)
 
 

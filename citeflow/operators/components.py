@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +39,7 @@ def connected_components(lists: DataFrame, nodes_per_merge: int = NODES_PER_MERG
     is_link = F.size("blocks") > 1
     for level in itertools.count():
         # A node is in at most one block per merge, however many lists hold it.
-        placed = _merge_in_tasks(lists, nodes_per_merge).groupBy("node")
+        placed = _merge_in_tasks(lists, nodes_per_merge, seed=level).groupBy("node")
         blocks, linked = materialize_measuring(
             placed.agg(F.sort_array(F.collect_set("block")).alias("blocks")), F.sum(F.when(is_link, F.size("blocks")))
         )
@@ -47,11 +47,15 @@ def connected_components(lists: DataFrame, nodes_per_merge: int = NODES_PER_MERG
         if not linked:
             return _follow_levels(levels)
         links = blocks.where(is_link).select(F.col("blocks").alias("nodes"))
-        lists = _bring_neighbours_together(links, math.ceil(linked / nodes_per_merge), seed=level)
+        lists = _bring_neighbours_together(links, math.ceil(linked / nodes_per_merge), seed=level + 1)
+
+
+def _pivot(seed: int) -> Column:
+    return F.array_min(F.transform("nodes", lambda node: F.xxhash64(F.lit(seed), node)))
 
 
 def _bring_neighbours_together(lists: DataFrame, tasks: int, seed: int) -> DataFrame:
-    pivots = lists.withColumn("pivot", F.array_min(F.transform("nodes", lambda node: F.xxhash64(F.lit(seed), node))))
+    pivots = lists.withColumn("pivot", _pivot(seed))
     parts = salt_count(pivots, ["pivot"]) if tasks > 1 else F.lit(1)
     return pivots.repartition(tasks, "pivot", salt(pivots, parts))
 
@@ -64,7 +68,7 @@ def _follow_levels(levels: list[DataFrame]) -> DataFrame:
     return resolved
 
 
-def _merge_in_tasks(lists: DataFrame, nodes_per_merge: int) -> DataFrame:
+def _merge_in_tasks(lists: DataFrame, nodes_per_merge: int, seed: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -77,7 +81,9 @@ def _merge_in_tasks(lists: DataFrame, nodes_per_merge: int) -> DataFrame:
             yield _blocks(pa.concat_arrays(held))
 
     node_type = lists.schema["nodes"].dataType.elementType
-    return lists.select("nodes").mapInArrow(merge, StructType().add("node", node_type).add("block", node_type))
+    # A task that is repeated after an executor was lost must cut its lists into the same merges as before.
+    in_fixed_order = lists.select("nodes", _pivot(seed).alias("pivot")).sortWithinPartitions("pivot", "nodes")
+    return in_fixed_order.mapInArrow(merge, StructType().add("node", node_type).add("block", node_type))
 
 
 def _blocks(lists: pa.ListArray) -> pa.RecordBatch:

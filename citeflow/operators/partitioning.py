@@ -20,10 +20,9 @@ def core_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Shuffle by near-unique ``keys`` ahead of work that costs far more than the rows weigh.
 
-    Adaptive execution goes by bytes and would leave such work to a few tasks, so their number is stated.
+    Adaptive execution goes by bytes and would leave such work to a few tasks, so every core is given one.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(core_count(rows), min(shuffle_partitions, 2 * core_count(rows))), *keys)
+    return rows.repartition(core_count(rows), *keys)
 
 
 def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -38,4 +37,4 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def salt(rows: DataFrame, count: Column) -> Column:
     """A part number below ``count`` for each row. It depends on the row alone, so a repeated task agrees."""
-    return F.pmod(F.hash(*rows.columns), count)
+    return F.when(count > 1, F.pmod(F.hash(*rows.columns), count)).otherwise(0)

@@ -1,5 +1,7 @@
 """Looking at an XML delivery before it is loaded: its faults, its structure and its order in time."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,24 +32,23 @@ def validate_xml_files(spark: SparkSession, data_dir: str, faults_path: str | No
     return validate_delivery(spark, table_path(data_dir, "baseline_files"), faults_path).drop("file_name")
 
 
-def validate_delivery(spark: SparkSession, xml_path: str, faults_path: str) -> DataFrame:
+def validate_delivery(spark: SparkSession, xml_path: str, faults_path: str, root_tag: str = xml.ROOT_TAG) -> DataFrame:
     """Count each file's records that are unreadable, lack an integer id or have a date part that is no integer.
 
     ``is_complete`` tells whether the file ends with the root's end tag. Every faulty record is written to
     ``faults_path`` with its file and its ``reasons``.
     """
+
+    def cut_and_note_endings(chunks: DataFrame) -> DataFrame:
+        closes_root = F.col("content").rlike(rf"</{re.escape(root_tag)}>\s*\z")
+        return xml.cut_records(chunks.withColumn("closes_root", closes_root), keep_empty=True)
+
     schema = schemas.with_text_leaves(xml.citation_schema(spark, ["PMID._VALUE", *_NUMERIC_DATE_PATHS]))
     # A damaged gzip file fails a load. Here it is read as far as it goes, and shows as incomplete.
-    texts = xml.read_record_texts(spark, xml_path, cut=_cut_and_note_endings, ignoreCorruptFiles=True)
+    texts = xml.read_record_texts(spark, xml_path, cut=cut_and_note_endings, ignoreCorruptFiles=True)
     parsed = xml.parse_records(texts, schema)
-    date_parts = F.array(*(f"record.{path}" for path in _NUMERIC_DATE_PATHS))
-    reasons = F.array(
-        "fault",
-        F.when(F.col("record").isNotNull() & _is_no_integer(F.col("record.PMID._VALUE")), "no_pmid"),
-        F.when(F.exists(F.array_compact(date_parts), _is_no_integer), "bad_date"),
-    )
     checked = materialize(
-        parsed.withColumns({"reasons": F.array_compact(reasons), "is_record": F.col("xml").isNotNull()})
+        parsed.withColumns({"reasons": _reasons(), "is_record": F.col("xml").isNotNull()})
         .withColumn("xml", F.when(F.size("reasons") > 0, F.col("xml")))
         .drop("record")
     )
@@ -64,9 +65,10 @@ def validate_delivery(spark: SparkSession, xml_path: str, faults_path: str) -> D
     return _for_every_file(spark, xml_path, per_file).fillna(blank)
 
 
-def _cut_and_note_endings(chunks: DataFrame) -> DataFrame:
-    closes_root = F.col("content").rlike(rf"</{xml.ROOT_TAG}>\s*\z")
-    return xml.cut_records(chunks.withColumn("closes_root", closes_root), keep_empty=True)
+def _reasons() -> Column:
+    date_parts = F.array_compact(F.array(*(f"record.{path}" for path in _NUMERIC_DATE_PATHS)))
+    no_pmid = F.when(F.col("record").isNotNull() & _is_no_integer(F.col("record.PMID._VALUE")), "no_pmid")
+    return F.array_compact(F.array("fault", no_pmid, F.when(F.exists(date_parts, _is_no_integer), "bad_date")))
 
 
 def _is_no_integer(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeflow import filesystem
+from citeflow import __version__, filesystem
 from citeflow.config import DEFAULT_START_YEAR, RunConfig
 from citeflow.functions import dates, fields
 from citeflow.functions.arrays import count_elements, flatten_lists, join_if_any
@@ -84,7 +84,7 @@ def _load_once(
     *settings: str,
 ) -> str:
     # Each state of the input and settings has a folder of its own, which a later run finds and reuses.
-    folder = f"{output_dir}/edition-{delivery.fingerprint(spark, xml_path, schema.json(), *settings)}"
+    folder = f"{output_dir}/edition-{delivery.fingerprint(spark, xml_path, __version__, schema.json(), *settings)}"
     if filesystem.exists(spark, folder):
         logger.info("input and settings are unchanged; reusing %s", folder)
         return folder

@@ -18,6 +18,11 @@ def profile_author_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text(author_rows(read_table(spark, data_dir, "citations")))
 
 
+def profile_table(spark: SparkSession, path: str, column: str | None = None) -> DataFrame:
+    """Profile all columns of any Parquet table, or one of them, read as text."""
+    return profile_text(spark.read.parquet(path), column and [column])
+
+
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the ids and numeric date fields of the archive in one pass, with estimated distinct counts."""
     columns = {name: name for name in ("pmid", "version", "journal_id")}

@@ -6,8 +6,9 @@ guesses types, such as dates and decimals, that the next delivery breaks.
 
 import re
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 # The functions below travel with their tasks, so executors need not have this package installed.
@@ -24,7 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_VALUE, INTEGER, TEXT = range(3)
 
 _INTEGER_TEXT = re.compile(r"([+-]?)0*([0-9]{1,19})")
-_TALLY_SCHEMA = "file_no bigint, file_name string, xpath string, records bigint, max_repeats bigint, kind bigint"
+_TALLY_SCHEMA = pa.schema(
+    {"file_no": pa.int64(), "file_name": pa.string(), "xpath": pa.string()}
+    | {"records": pa.int64(), "max_repeats": pa.int64(), "kind": pa.int64()}
+)
 
 
 def paths_per_file(texts: DataFrame) -> DataFrame:
@@ -35,49 +40,58 @@ def paths_per_file(texts: DataFrame) -> DataFrame:
     """
     return (
         texts.select("file_no", "file_name", "xml")
-        .mapInArrow(_tally_batches, _TALLY_SCHEMA)
+        .mapInArrow(_tally_batches, from_arrow_schema(_TALLY_SCHEMA))
         .groupBy("xpath", "file_no", "file_name")
         .agg(F.sum("records").alias("records"), F.max("max_repeats").alias("max_repeats"), F.max("kind").alias("kind"))
     )
 
 
+@dataclass(slots=True)
+class _Tally:
+    records: int = 0
+    max_repeats: int = 1
+    kind: int = NO_VALUE
+    last_record: int = -1
+
+    def note(self, record: int, repeats: int, value: str | None) -> None:
+        if record != self.last_record:
+            self.records, self.last_record = self.records + 1, record
+        if repeats > self.max_repeats:
+            self.max_repeats = repeats
+        if value and self.kind != TEXT:
+            self.kind = max(self.kind, _kind_of(value))
+
+
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tally = Counter()
-        first_row_of_file = {}
-        for row, (file_no, file_name, text) in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
-            file = first_row_of_file.setdefault((file_no, file_name), row)
-            tally.update((file, xpath, *shape) for xpath, shape in _record_shape(text).items())
-        if tally:
-            files, xpaths, repeats, kinds = (pa.array(column) for column in zip(*tally))
-            origin = batch.select(["file_no", "file_name"]).take(files)
-            yield pa.record_batch(
-                [*origin.columns, xpaths, pa.array(tally.values()), repeats, kinds],
-                [*origin.column_names, "xpath", "records", "max_repeats", "kind"],
-            )
-
-
-def _record_shape(text: str) -> dict[str, tuple[int, int]]:
-    shape = {}
-
-    def note(xpath: str, repeats: int, value: str) -> None:
-        most, kind = shape.get(xpath, (0, NO_VALUE))
-        shape[xpath] = max(most, repeats), kind if kind == TEXT else max(kind, _kind_of(value))
-
-    record = _parse(text)
-    pending = [] if record is None else [("", record)]
+        files = defaultdict(lambda: defaultdict(_Tally))
+        for number, (*file, text) in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
+            if (record := _parse(text)) is not None:
+                _tally_record(record, number, files[tuple(file)])
+        rows = [
+            (*file, xpath, tally.records, tally.max_repeats, tally.kind)
+            for file, tallies in files.items()
+            for xpath, tally in tallies.items()
+        ]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=_TALLY_SCHEMA)
+
+
+def _tally_record(record: Element, number: int, tallies: defaultdict[str, _Tally]) -> None:
+    pending = [("", record)]
     while pending:
         prefix, element = pending.pop()
         for name, value in element.items():
-            note(f"{prefix}@{name}", 1, value)
+            tallies[f"{prefix}@{name}"].note(number, 1, value)
         siblings = {}
         for child in element:
-            siblings[child.tag] = siblings.get(child.tag, 0) + 1
-            own_text = "".join([child.text or "", *[inner.tail or "" for inner in child]])
-            note(prefix + child.tag, siblings[child.tag], own_text)
-            if len(child) or child.attrib:
-                pending.append((f"{prefix}{child.tag}/", child))
-    return shape
+            xpath, own_text = prefix + child.tag, child.text
+            if len(child):
+                own_text = "".join([own_text or "", *[inner.tail or "" for inner in child]])
+            siblings[xpath] = repeats = siblings.get(xpath, 0) + 1
+            tallies[xpath].note(number, repeats, own_text)
+            if len(child) or child.keys():
+                pending.append((f"{xpath}/", child))
 
 
 def _parse(text: str) -> Element | None:

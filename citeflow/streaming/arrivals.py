@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from citeflow import filesystem
+from citeflow.scratch import scratch_scope
 from citeflow.sources import delivery, xml
 
 
@@ -30,11 +31,16 @@ def follow(
     pace: Pace,
 ) -> None:
     """Run ``handle_batch`` on the files at ``path`` that the checkpoint in ``output_dir`` does not know yet."""
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            handle_batch(batch, batch_id)
+
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = scan(reader, _as_stream_source(spark, path)).writeStream.foreachBatch(handle_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
+    writer = scan(reader, _as_stream_source(spark, path)).writeStream.foreachBatch(handle_and_tidy_up)
+    query = writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

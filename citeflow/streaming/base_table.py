@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeflow.config import DEFAULT_START_YEAR
+from citeflow.config import DEFAULT_START_YEAR, RunConfig
 from citeflow.operators.normalize import AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA, author_rows, since_year
 from citeflow.scratch import cached, scratch_path
 from citeflow.sinks.publish import set_aside_once, store_once
@@ -11,23 +11,24 @@ from citeflow.sources.tables import table_path
 from citeflow.streaming.arrivals import CATCH_UP, Pace, follow, read_batches, scan_xml
 
 
-def stream_base_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_base_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_year: str = DEFAULT_START_YEAR
+) -> DataFrame:
     """Follow the warehouse's baseline files and append their author rows to the base table."""
     output_dir = output_dir or scratch_path(spark, "base-table-stream")
-    return follow_baseline(spark, table_path(data_dir, "baseline_files"), output_dir)
+    return follow_baseline(spark, RunConfig(table_path(data_dir, "baseline_files"), output_dir, start_year))
 
 
-def follow_baseline(
-    spark: SparkSession, xml_path: str, output_dir: str, start_year: str = DEFAULT_START_YEAR, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Append the author rows of each new XML file, from ``start_year`` on, and return the whole table."""
-    schema = xml.citation_schema(spark, AUTHOR_ROW_PATHS)
+def follow_baseline(spark: SparkSession, config: RunConfig, pace: Pace = CATCH_UP) -> DataFrame:
+    """Append the author rows of each new XML file, from the start year on, and return the whole table."""
+    schema = xml.citation_schema(spark, AUTHOR_ROW_PATHS, config.schema_file)
+    table, rejects = f"{config.output_dir}/author_rows", f"{config.output_dir}/rejects"
 
     def append(chunks: DataFrame, batch_id: int) -> None:
         with cached(xml.parse_citations(xml.deal_out(xml.cut_records(chunks)), schema)) as parsed:
-            rows = since_year(author_rows(xml.readable(parsed), keep=["file_no"]), start_year)
-            store_once(rows, f"{output_dir}/author_rows/batch={batch_id}")
-            set_aside_once(xml.rejects(parsed), f"{output_dir}/rejects/batch={batch_id}", "unreadable records")
+            rows = since_year(author_rows(xml.readable(parsed), keep=["file_no"]), config.start_year)
+            store_once(rows, f"{table}/batch={batch_id}")
+            set_aside_once(xml.rejects(parsed), f"{rejects}/batch={batch_id}", "unreadable records")
 
-    follow(spark, xml_path, scan_xml, append, output_dir, pace)
-    return read_batches(spark, f"{output_dir}/author_rows", f"file_no bigint, {AUTHOR_ROW_SCHEMA}")
+    follow(spark, config.xml_path, scan_xml, append, config.output_dir, pace)
+    return read_batches(spark, table, f"file_no bigint, {AUTHOR_ROW_SCHEMA}")

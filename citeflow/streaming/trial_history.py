@@ -7,7 +7,7 @@ from citeflow.functions.text import fold
 from citeflow.operators.grouping import latest_per_key
 from citeflow.operators.joins import salted_join, union_all
 from citeflow.operators.ordered import SegmentedWindow
-from citeflow.scratch import cached, scratch_path, scratch_scope
+from citeflow.scratch import cached, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
 from citeflow.sinks.publish import set_aside_once, store_once
 from citeflow.sources import trial_pages
@@ -42,11 +42,10 @@ def follow_trial_status(spark: SparkSession, pages_path: str, output_dir: str, p
             store_once(usable.select("nct_id", *ENTRY_ORDER, "status"), batch_folder)
             set_aside_once(trial_pages.bad_pages(parsed), f"{output_dir}/rejects/batch={batch_id}", "bad pages")
         timeline = read_batches(spark, batch_folder, _SIGHTING_SCHEMA).withColumn("change_no", F.lit(None).cast("int"))
-        with scratch_scope(spark):
-            if history.exists():
-                sightings = read_batches(spark, f"{output_dir}/sightings", _SIGHTING_SCHEMA)
-                timeline = _affected_timeline(timeline, sightings, history.read())
-            history.merge(_status_changes(timeline).withColumn("batch", F.lit(batch_id).cast("bigint")))
+        if history.exists():
+            sightings = read_batches(spark, f"{output_dir}/sightings", _SIGHTING_SCHEMA)
+            timeline = _affected_timeline(timeline, sightings, history.read())
+        history.merge(_status_changes(timeline).withColumn("batch", F.lit(batch_id).cast("bigint")))
 
     follow(spark, pages_path, trial_pages.scan_pages, revise, output_dir, pace)
     return history.read().drop("batch")
@@ -62,6 +61,7 @@ def _affected_timeline(arrived: DataFrame, sightings: DataFrame, history: DataFr
 
 
 def _status_changes(timeline: DataFrame) -> DataFrame:
+    # A settled change has a number already. It counts as that many, so that the new ones go on from it.
     in_time = SegmentedWindow(["nct_id"], ENTRY_ORDER)
     steps = in_time.with_previous(in_time.split(timeline), "previous_status", "status")
     changes = steps.where(~F.col("status").eqNullSafe(F.col("previous_status")))

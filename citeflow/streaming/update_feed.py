@@ -8,7 +8,8 @@ from citeflow.functions.arrays import count_elements
 from citeflow.functions.dates import utc_day
 from citeflow.operators import subjects
 from citeflow.operators.grouping import latest_per_key
-from citeflow.scratch import cached, scratch_path
+from citeflow.operators.joins import lookup
+from citeflow.scratch import cached, materialize, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
 from citeflow.sinks.publish import set_aside_once
 from citeflow.sources import delivery, xml
@@ -83,15 +84,18 @@ def stream_daily_update_counts(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def follow_daily_counts(spark: SparkSession, xml_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the counts of arriving update files per UTC day of publication; a file that comes again counts once."""
+    """Keep the counts of arriving update files per UTC day of publication; a file that comes again counts once.
+
+    Empty files count too, except loose ones of zero bytes, which Spark's readers never report.
+    """
     files = KeyedTable(spark, f"{output_dir}/files", f"file string, day date, {_COUNT_SCHEMA}", ["file"], _first_copies)
     days = KeyedTable(spark, f"{output_dir}/days", f"day date, files bigint, {_COUNT_SCHEMA}", ["day"], _fullest_days)
 
     def count(chunks: DataFrame, _batch_id: int) -> None:
-        with cached(_first_copies(_count_per_copy(chunks))) as arrived:
-            files.merge(arrived.join(files.read(), "file", "left_anti"))
-            affected = files.read().join(arrived.select("day").distinct(), "day", "left_semi").groupBy("day")
-            days.merge(affected.agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in _COUNTS)))
+        arrived = materialize(_first_copies(_count_per_copy(chunks)))
+        files.merge(arrived.join(files.read(), "file", "left_anti"))
+        affected = lookup(files.read(), arrived.select("day").distinct(), ["day"], "left_semi").groupBy("day")
+        days.merge(affected.agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in _COUNTS)))
 
     follow(spark, xml_path, scan_xml, count, output_dir, pace)
     return days.read()

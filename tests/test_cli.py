@@ -18,6 +18,11 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, odd, tmp_path):
     assert {row.rank for row in read_csv_with_schema(spark, str(tmp_path / "out")).collect()} == {1}
 
 
+def test_result_is_printed_by_default(spark, odd, capsys):
+    assert cli.main(["profile-table", odd.path("drugs"), "--column", "generic"]) == 0
+    assert "|generic|6|2|2|3||aspirin,β-blocker|0|17|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_switches_and_grouped_options_are_parsed():
     parse = cli.build_parser().parse_args
     assert parse(["keyword-rows-keep-null", "data", "--keep-empty"]).keep_empty is True

@@ -70,7 +70,8 @@ def test_segmented_window_equals_the_plain_one(skewed, as_if_large):
     assert_same_rows(result.select(*expected.columns), rows_of(expected))
 
 
-def test_components_of_a_long_chain_a_hub_and_loners_over_many_levels(spark, as_if_large):
+def test_components_of_a_long_chain_a_hub_and_loners_over_many_levels(spark, as_if_large, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     draw = random.Random(5)
     chain = draw.sample(range(1000, 2000), 300)
     lists = [*map(list, itertools.pairwise(chain)), *([7, node] for node in range(100, 250)), [3], [], [5, 5]]

@@ -1,11 +1,13 @@
 """Each stream ends in the same table however its files are batched, ordered, repeated or interrupted."""
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from citeflow import filesystem
+from citeflow.config import RunConfig
 from citeflow.streaming import base_table, trial_history, trial_history_sql, update_feed
 from citeflow.streaming.arrivals import Pace
 from tests.support import plain_xml
@@ -97,17 +99,23 @@ def test_written_but_uncommitted_batch_is_repeated_without_effect(spark, odd, ma
     assert_same_rows(stream(spark, odd.dir, str(tmp_path)), STREAMS[stream][1](odd, make_warehouse))
 
 
-@pytest.mark.parametrize(
-    ("follow", "table", "plain"),
-    [
-        (base_table.follow_baseline, "baseline_files", plain_base_table),
-        (update_feed.follow_changes, "update_files", plain_changes),
-    ],
-)
-def test_loose_files_in_small_batches(spark, odd, make_warehouse, tmp_path, follow, table, plain):
-    result = follow(spark, land(odd.rows(table), tmp_path / "in"), str(tmp_path / "out"), pace=Pace(files_per_batch=5))
-    assert_same_rows(result, plain(odd, make_warehouse))
+def test_loose_baseline_files_in_small_batches(spark, odd, make_warehouse, tmp_path):
+    files = odd.rows("baseline_files")
+    config = RunConfig(land(files, tmp_path / "in"), str(tmp_path / "out"))
+    result = base_table.follow_baseline(spark, config, Pace(files_per_batch=5))
+    assert_same_rows(result, plain_base_table(odd, make_warehouse))
     assert len(list((tmp_path / "out" / "rejects").iterdir())) == 3
+    unreadable = sum(plain_xml.elements(file["content"]).count(None) for file in files)
+    assert spark.read.parquet(f"{tmp_path}/out/rejects").count() == unreadable
+
+
+def test_loose_update_file_is_not_dropped_for_being_years_late(spark, odd, tmp_path):
+    late, *others = plain_xml.each_once(odd.rows("update_files"))
+    folder, output = land(others, tmp_path / "in"), str(tmp_path / "out")
+    update_feed.follow_changes(spark, folder, output, Pace(files_per_batch=5))
+    os.utime(f"{land([late], tmp_path / 'in')}/{late['file_name']}", (1000, 1000))
+    assert_same_rows(update_feed.follow_changes(spark, folder, output), plain_changes(odd, None))
+    assert len(list((tmp_path / "out" / "rejects").iterdir())) == 4
 
 
 def test_history_goes_on_from_settled_changes_when_pages_come_in_order(spark, odd, as_if_large, tmp_path):
@@ -120,5 +128,5 @@ def test_history_goes_on_from_settled_changes_when_pages_come_in_order(spark, od
 
 def test_stream_over_an_empty_folder_gives_an_empty_table(spark, tmp_path):
     folder = land([], tmp_path / "in")
-    assert base_table.follow_baseline(spark, folder, str(tmp_path / "rows")).count() == 0
+    assert base_table.follow_baseline(spark, RunConfig(folder, str(tmp_path / "rows"))).count() == 0
     assert update_feed.follow_changes(spark, folder, str(tmp_path / "changes")).count() == 0
