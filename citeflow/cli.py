@@ -130,4 +130,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (AnalysisException, OSError, ValueError) as error:
         print(f"citeflow: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        return 130
     return 0

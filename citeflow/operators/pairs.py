@@ -7,25 +7,34 @@ on a third of all records costs no more per record than any other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.joins import salted_join
+from citeflow.operators.joins import lookup, salted_join
 from citeflow.operators.partitioning import spread
 from citeflow.scratch import materialize
 
 _ITEMS_PER_STRIP = 64
 
 
-def in_strips(lists: DataFrame) -> DataFrame:
-    """Split the work on each sorted list of ``items`` into rows for ``pair_up``; a short list stays one row."""
-    starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_ITEMS_PER_STRIP))
-    strips = lists.where(F.size("items") > 1).withColumn("strip", F.explode(starts))
-    return strips.withColumn("items", F.slice("items", F.col("strip"), F.size("items")))
-
+def frequent_pairs(lists: DataFrame, min_lists: int) -> DataFrame:
+    """The pairs ``item_a < item_b`` that share enough ``lists``, with the ``lists_a`` and ``lists_b`` of each alone.
 
-def pair_up(strips: DataFrame) -> DataFrame:
-    """Pair each item of a strip, as ``first``, with each item after it, as ``second``."""
-    firsts = strips.select("*", F.posexplode(F.slice("items", 1, _ITEMS_PER_STRIP)).alias("place", "first"))
-    later = F.slice("items", F.col("place") + 2, F.size("items"))
-    return firsts.withColumn("second", F.explode(later)).drop("items", "strip", "place")
+    ``lists`` is a stored table with a unique ``list_id`` and different non-null ``items`` from a limited vocabulary.
+    Pairs are counted within each task, so what is shuffled depends on that vocabulary and not on the number of lists.
+    A long list is first cut down to the items that are frequent enough by themselves, and then shared among tasks.
+    """
+    counts = lists.select(F.explode("items").alias("item")).groupBy("item").count()
+    frequent = materialize(counts.where(F.col("count") >= min_lists))
+    is_long = F.size("items") > _ITEMS_PER_STRIP
+    long_entries = lists.where(is_long).select("list_id", F.explode("items").alias("item"))
+    kept = lookup(long_entries, frequent, ["item"], "left_semi").groupBy("list_id")
+    long_strips = spread(_in_strips(kept.agg(F.collect_list("item").alias("items"))), "list_id", "strip")
+    return (
+        _pair_up(_in_strips(lists.where(~is_long)).unionByName(long_strips))
+        .groupBy(F.col("first").alias("item_a"), F.col("second").alias("item_b"))
+        .agg(F.count("*").alias("lists"))
+        .where(F.col("lists") >= min_lists)
+        .join(frequent.toDF("item_a", "lists_a"), "item_a")
+        .join(frequent.toDF("item_b", "lists_b"), "item_b")
+    )
 
 
 def repeated_pairs(lists: DataFrame) -> DataFrame:
@@ -59,12 +68,26 @@ def _meet_in_shorter_lists(entries: DataFrame) -> DataFrame:
         salted_join(entries, longest, ["item"])
         .where(F.col("list_id") != F.col("longest.list_id"))
         .groupBy("list_id", "value")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "longest"))).alias("items"))
+        .agg(F.collect_list(F.struct("item", "longest")).alias("items"))
     )
-    meetings = pair_up(spread(in_strips(shortened), "list_id", "strip"))
+    meetings = _pair_up(spread(_in_strips(shortened), "list_id", "strip"))
     return meetings.groupBy(
         F.col("first.item").alias("item_a"),
         F.col("second.item").alias("item_b"),
         (F.col("first.longest") < F.col("second.longest")).alias("a_sat_out"),
         F.least("first.longest", "second.longest")["list_id"].alias("list_id"),
     ).agg(F.count("*").alias("lists"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
+def _in_strips(lists: DataFrame) -> DataFrame:
+    # A row for every so many items of a list, holding the list from there on; a short list stays one row.
+    starts = F.sequence(F.lit(1), F.size("items") - 1, F.lit(_ITEMS_PER_STRIP))
+    ordered = lists.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
+    strips = ordered.withColumn("strip", F.explode(starts))
+    return strips.withColumn("items", F.slice("items", F.col("strip"), F.size("items")))
+
+
+def _pair_up(strips: DataFrame) -> DataFrame:
+    firsts = strips.select("*", F.posexplode(F.slice("items", 1, _ITEMS_PER_STRIP)).alias("place", "first"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.withColumn("second", F.explode(later)).drop("items", "strip", "place")

@@ -7,32 +7,19 @@ from citeflow.functions import fields
 from citeflow.functions.arrays import distinct_values
 from citeflow.operators.hierarchy import heading_closure
 from citeflow.operators.joins import join_by_key, lookup
-from citeflow.operators.pairs import in_strips, pair_up
+from citeflow.operators.pairs import frequent_pairs
 from citeflow.operators.versions import current_records
 from citeflow.scratch import materialize_measuring
 from citeflow.sources.tables import read_table
 
 
 def heading_cooccurrence(spark: SparkSession, data_dir: str, min_citations: int = 5) -> DataFrame:
-    """Find the pairs of headings that share citations, and their ``lift``: how much more often than by chance.
-
-    Pairs are counted within each task, so what is shuffled depends on the vocabulary and not on the corpus.
-    """
-    lists = _heading_lists(spark, data_dir).where(F.size("items") > 0).select(F.sort_array("items").alias("items"))
+    """Find the pairs of headings that share citations, and their ``lift``: how much more often than by chance."""
+    lists = _heading_lists(spark, data_dir).where(F.size("items") > 0).withColumnRenamed("pmid", "list_id")
     indexed, total = materialize_measuring(lists, F.count("*"))
-    alone = indexed.select(F.explode("items").alias("heading")).groupBy("heading").count()
-    together = (
-        pair_up(in_strips(indexed))
-        .groupBy(F.col("first").alias("heading_a"), F.col("second").alias("heading_b"))
-        .agg(F.count("*").alias("citations"))
-        .where(F.col("citations") >= min_citations)
-    )
-    lift = F.col("citations").cast("double") * total / (F.col("with_a").cast("double") * F.col("with_b"))
-    return (
-        together.join(alone.toDF("heading_a", "with_a"), "heading_a")
-        .join(alone.toDF("heading_b", "with_b"), "heading_b")
-        .select("heading_a", "heading_b", "citations", lift.alias("lift"))
-    )
+    lift = F.col("lists").cast("double") * total / (F.col("lists_a").cast("double") * F.col("lists_b"))
+    pairs = frequent_pairs(indexed, min_citations).select("item_a", "item_b", "lists", lift)
+    return pairs.toDF("heading_a", "heading_b", "citations", "lift")
 
 
 def heading_rollup_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def validate_delivery(spark: SparkSession, xml_path: str, faults_path: str, root
 
     schema = schemas.with_text_leaves(xml.citation_schema(spark, ["PMID._VALUE", *_NUMERIC_DATE_PATHS]))
     # A damaged gzip file fails a load. Here it is read as far as it goes, and shows as incomplete.
-    texts = xml.read_record_texts(spark, xml_path, cut=cut_and_note_endings, ignoreCorruptFiles=True)
+    is_loose = not delivery.is_packed(xml_path)
+    texts = xml.read_record_texts(spark, xml_path, cut=cut_and_note_endings, ignoreCorruptFiles=is_loose)
     parsed = xml.parse_records(texts, schema)
     checked = materialize(
         parsed.withColumns({"reasons": _reasons(), "is_record": F.col("xml").isNotNull()})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from citeflow import filesystem
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -42,10 +42,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = filesystem.application_folder(spark, shared_folder(spark))
-    return _application_folders[application]
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _application_folders:
+        _application_folders[application, parent] = filesystem.application_folder(spark, parent)
+    return _application_folders[application, parent]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting the partition of a hot key is worth the extra shuffle that it may cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default type, this one has statistics by which scans skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,5 +1,6 @@
 """Handing the files that arrive at a path to a job, batch by batch."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -42,6 +43,9 @@ def follow(
     writer = scan(reader, _as_stream_source(spark, path)).writeStream.foreachBatch(handle_and_tidy_up)
     query = writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/checkpoint").start()
     try:
+        # Waiting here rather than in the JVM lets an interrupt end an endless stream cleanly.
+        while pace.poll_seconds and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()

@@ -12,7 +12,7 @@ from citeflow.operators import joins
 from citeflow.operators.components import connected_components
 from citeflow.operators.mentions import find_mentions
 from citeflow.operators.ordered import SEGMENT, SegmentedWindow
-from citeflow.operators.pairs import repeated_pairs
+from citeflow.operators.pairs import frequent_pairs, repeated_pairs
 from tests.support.plain import least_connected
 from tests.support.warehouse import assert_same_rows, rows_of
 
@@ -81,10 +81,25 @@ def test_components_of_a_long_chain_a_hub_and_loners_over_many_levels(spark, as_
     assert_same_rows(connected_components(frame, nodes_per_merge=100), least_connected(lists).items())
 
 
-def test_repeated_pairs_equal_all_pairs_counted(spark):
+@pytest.fixture
+def lists():
+    """A few long lists and many short ones, each with an id and a value."""
     draw = random.Random(3)
     sizes = [200, 200, 130, 65, 64, 1, 0] + [draw.randrange(2, 7) for _ in range(150)]
-    lists = [(number, draw.sample(range(400), size), draw.choice([1, 2, 3, None])) for number, size in enumerate(sizes)]
+    return [(number, draw.sample(range(400), size), draw.choice([1, 2, 3, None])) for number, size in enumerate(sizes)]
+
+
+def test_frequent_pairs_equal_all_pairs_counted(spark, lists):
+    alone = Counter(item for _, items, _ in lists for item in items)
+    together = Counter(pair for _, items, _ in lists for pair in itertools.combinations(sorted(items), 2))
+    pairs = frequent_pairs(spark.createDataFrame([row[:2] for row in lists], "list_id int, items array<int>"), 3)
+    assert_same_rows(
+        pairs.select("item_a", "item_b", "lists", "lists_a", "lists_b"),
+        [(a, b, count, alone[a], alone[b]) for (a, b), count in together.items() if count >= 3],
+    )
+
+
+def test_repeated_pairs_equal_all_pairs_counted(spark, lists):
     shared = defaultdict(list)
     for _, items, value in lists:
         for pair in itertools.combinations(sorted(items), 2):
