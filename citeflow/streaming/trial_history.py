@@ -30,7 +30,7 @@ def follow_trial_status(spark: SparkSession, pages_path: str, output_dir: str, p
     """Keep one row for each trial's first status and for every change of it, and return that history.
 
     A late page can fall between any two earlier ones, so all sightings are kept, and a batch replays those of its
-    trials from its own earliest time on. A sighting never removes a change, so the new rows replace all stale ones.
+    trials from its own earliest time on. More sightings never mean fewer changes, so new rows replace all stale ones.
     """
     history = KeyedTable(spark, f"{output_dir}/history", _HISTORY_SCHEMA, _HISTORY_KEY, _latest_revisions)
 
