@@ -39,9 +39,17 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched table rows")
-    parts = salt_count(rows, keys)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return rows.withColumn("_salt", salt(rows, parts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    parts, part = salt_count(rows, keys), free_name(rows, "salt")
+    copies = table.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return rows.withColumn(part, salt(parts)).join(copies, [*keys, part], how).drop(part)
+
+
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that none of the columns of ``rows`` has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def join_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

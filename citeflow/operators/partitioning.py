@@ -35,6 +35,9 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(digest.isin(hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
 
 
-def salt(rows: DataFrame, count: Column) -> Column:
-    """A part number below ``count`` for each row. It depends on the row alone, so a repeated task agrees."""
-    return F.when(count > 1, F.pmod(F.hash(*rows.columns), count)).otherwise(0)
+def salt(count: Column) -> Column:
+    """A part number below ``count`` for each row, by the partition that it comes from.
+
+    That reads no column, splits a key even if its rows are all equal, and is the same when a task is repeated.
+    """
+    return F.pmod(F.spark_partition_id(), count)
