@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +36,17 @@ def size_setting(spark: SparkSession, name: str) -> int:
 
 
 @contextmanager
-def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """Have readers that are opened in this block list their paths with a task per core, not a task per path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers that are opened in this block list their paths with a task per core, not a task per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
