@@ -1,9 +1,12 @@
 """One Spark session and three warehouses: the sample, a made-up one full of odd rows, and an empty one."""
 
+import contextlib
+import io
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from citeflow.session import build_session
 from tests.support.odd_tables import odd_tables
@@ -78,3 +81,19 @@ def empty(make_warehouse):
 @pytest.fixture(params=["odd", "sample"])
 def warehouse(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, configure):
+    """The physical plans of all tables that are written during a test, intermediate ones too."""
+    configure({"spark.sql.maxMetadataStringLength": "100000"})
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        plans.append(plan.getvalue())
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
