@@ -1,5 +1,16 @@
 """What the licence classifier learns from by default."""
 
+_CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+
+def _creative_commons(*codes: str) -> list[str]:
+    names = ("-".join(_CREATIVE_COMMONS_TERMS[term] for term in code.split("-")) for code in codes)
+    return [
+        *(f"Licensed under CC {code}" for code in codes),
+        *(f"Licensed under a Creative Commons {name} International License" for name in names),
+    ]
+
+
 # The wordings by which works are commonly put under each family of licences, with opening lines of the licences.
 NOTICES = {
     "AGPL": [
@@ -24,28 +35,13 @@ NOTICES = {
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "CC-BY": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        *_creative_commons("BY"),
         "This is an open access article distributed under the terms of the Creative Commons Attribution License, which "
         "permits unrestricted use, distribution, and reproduction in any medium",
-        "Licensed under CC BY 4.0",
-    ],
-    "CC-BY-NC": [
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-        "Licensed under CC BY-NC 4.0",
-        "Licensed under CC BY-NC-SA 4.0",
-        "Licensed under CC BY-NC-ND 4.0",
-    ],
-    "CC-BY-ND": [
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
-        "Licensed under CC BY-ND 4.0",
-    ],
-    "CC-BY-SA": [
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "Text is available under the Creative Commons Attribution-ShareAlike License",
-        "Licensed under CC BY-SA 4.0",
     ],
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
     "GPL": [
         "Licensed under the GNU General Public License",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "

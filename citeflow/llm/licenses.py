@@ -24,7 +24,8 @@ BACKGROUND_PARAGRAPHS = 2_000
 MIN_TEMPLATE_SHARE = 0.6
 
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?][ \r]\n)|[ \t\r]*+\n)"
-_WORD = r"[\p{L}\p{N}]+"
+# Numbers are no words, because the version of a licence does not change its family.
+_WORD = r"\p{L}[\p{L}\p{N}]*+"
 _VARIANTS = 40
 _WORD_LOSS_PERCENT = 8
 _FOLDS = 5
@@ -143,9 +144,9 @@ def _ngrams(words: Column) -> Column:
 
 
 def _is_telling(ngram: Column) -> Column:
-    """Whether an n-gram holds anything but stop words and numbers."""
+    """Whether an n-gram holds anything but stop words."""
     stop_words = "|".join(word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha())
-    return ~ngram.rlike(rf"\A(?:(?:{stop_words}|[0-9]+)(?: |\z))+\z")
+    return ~ngram.rlike(rf"\A(?:(?:{stop_words})(?: |\z))+\z")
 
 
 def _paragraphs(documents: DataFrame, text: Column) -> DataFrame:
