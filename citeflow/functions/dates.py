@@ -96,6 +96,11 @@ def strict_date(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
 
 
+def from_parts(date: ColumnOrName) -> Column:
+    """A struct of the numbers ``year``, ``month`` and ``day`` as a date; null unless that is a day in the years 1 to 9999."""
+    return strict_date(F.format_string("%04d-%02d-%02d", *(as_column(date)[part] for part in ("year", "month", "day"))))
+
+
 def parse_timestamp(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:
     """Read text as a timestamp by a pattern; null if it does not fit."""
     return F.try_to_timestamp(text, F.lit(pattern))
@@ -132,11 +137,17 @@ def published_between(start: str, end: str) -> Column:
 
 
 def _measure_against(bound: str) -> tuple[Column, int | datetime.date]:
-    if re.fullmatch(r"[0-9]{4}", bound):
-        return F.col("year"), int(bound)
-    if re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", bound):
-        with contextlib.suppress(ValueError):
-            return F.col("calendar_date"), datetime.date.fromisoformat(bound.replace("/", "-"))
+    first, last = bound_days(bound)
+    return (F.col("calendar_date"), first) if first == last else (F.col("year"), first.year)
+
+
+def bound_days(bound: str) -> tuple[datetime.date, datetime.date]:
+    """The first and last day of a search bound written ``yyyy`` or ``yyyy/MM/dd``; anything else is a ``ValueError``."""
+    with contextlib.suppress(ValueError):
+        if re.fullmatch(r"[0-9]{4}", bound):
+            return datetime.date(int(bound), 1, 1), datetime.date(int(bound), 12, 31)
+        if re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", bound):
+            return (datetime.date.fromisoformat(bound.replace("/", "-")),) * 2
     raise ValueError(f"a date bound must be a year yyyy or a real day yyyy/MM/dd, not {bound!r}")
 
 

@@ -73,6 +73,33 @@ def author_rows(
     return entries.withColumns(per_author).select(*order)
 
 
+def author_row_lists(citations: DataFrame, start_year: str | int, keep: Sequence[str]) -> DataFrame:
+    """The author rows from ``start_year`` on, still packed into one row per record beside the columns to ``keep``.
+
+    ``citation`` has the columns that a record's rows share, and ``authors`` the rest of each row with its
+    ``author_no``. Years are compared as text, so a record without one has no rows. ``unpack_author_rows`` flattens the
+    result.
+    """
+
+    def entry(author: Column, index: Column) -> Column:
+        columns = _author_columns(author) | {"author_no": index + 1}
+        return F.when(author.isNotNull(), F.struct(*(value.alias(name) for name, value in columns.items())))
+
+    per_record = _record_columns(numeric_months=False)
+    authors = F.when(per_record["year"] >= str(start_year), F.array_compact(F.transform(fields.AUTHORS, entry)))
+    citation = F.struct(*(value.alias(name) for name, value in per_record.items()))
+    return citations.select(*keep, citation.alias("citation"), authors.alias("authors"))
+
+
+def unpack_author_rows(lists: DataFrame, keep: Sequence[str] = (), keep_empty: Column | None = None) -> DataFrame:
+    """The 15 columns and those to ``keep``. A record without rows gives none, unless it meets ``keep_empty``."""
+    entries = lists.select("*", F.inline_outer("authors"))
+    has_author = F.col("author_no").isNotNull()
+    shared = lists.schema["citation"].dataType.names
+    columns = (f"citation.{name}" if name in shared else name for name in AUTHOR_ROW_COLUMNS)
+    return entries.where(has_author if keep_empty is None else has_author | keep_empty).select(*columns, *keep)
+
+
 def _record_columns(numeric_months: bool) -> dict[str, Column]:
     issn = F.col(fields.JOURNAL_ISSN)
     return {
@@ -99,8 +126,3 @@ def _author_columns(author: Column) -> dict[str, Column]:
 def with_topic(citations: DataFrame) -> DataFrame:
     """Keep the citations that have a keyword list or a heading list, even an empty one."""
     return citations.where(F.col("keywordlist").isNotNull() | F.col("meshheadinglist").isNotNull())
-
-
-def since_year(rows: DataFrame, start_year: str | int) -> DataFrame:
-    """Keep the author rows from ``start_year`` on. Years are compared as text, so rows without one drop out."""
-    return rows.where(F.col("year") >= str(start_year))

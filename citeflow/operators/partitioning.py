@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.text import ColumnOrName
+from citeflow.session import size_setting
 
 # A key with more than this share of all rows is salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.01
 _SALTS_PER_CORE = 4
+_INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
 def core_count(rows: DataFrame) -> int:
@@ -20,9 +22,19 @@ def core_count(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Shuffle by near-unique ``keys`` ahead of work that costs far more than the rows weigh.
 
-    Adaptive execution goes by bytes and would leave such work to a few tasks, so every core is given one.
+    Adaptive execution would leave such work to a few tasks. Here every core is given one, and there are more as the
+    input grows.
     """
-    return rows.repartition(core_count(rows), *keys)
+    return rows.repartition(max(core_count(rows), _partitions_for_input(rows)), *keys)
+
+
+def _partitions_for_input(rows: DataFrame) -> int:
+    """A partition count by the size of the tables that ``rows`` are made from; the session's own if that is unknown."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+    if size >= size_setting(spark, "spark.sql.defaultSizeInBytes"):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return size // _INPUT_BYTES_PER_PARTITION
 
 
 def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:

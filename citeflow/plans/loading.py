@@ -3,6 +3,7 @@
 ``xml_path`` is a file, folder or glob of plain and gzip XML files, or a Parquet table of such files.
 """
 
+import functools
 import logging
 from collections.abc import Callable, Sequence
 
@@ -17,12 +18,13 @@ from citeflow.functions.arrays import count_elements, flatten_lists, join_if_any
 from citeflow.operators import normalize
 from citeflow.operators.joins import lookup
 from citeflow.operators.normalize import AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA
-from citeflow.operators.ordered import SegmentedWindow
-from citeflow.scratch import cached, materialize, scratch_path
-from citeflow.sinks.publish import publishing, set_aside
+from citeflow.plans.inspection import infer_schema
+from citeflow.scratch import materialize, scratch_path
+from citeflow.sinks.publish import REJECT, publishing, set_aside, store_with_rejects
 from citeflow.sinks.single_file import write_single_file
-from citeflow.sources import delivery, xml
-from citeflow.sources.schemas import CITATION_SCHEMA, SchemaFile, save_schema
+from citeflow.sinks.xml import DOCUMENT_HEAD, DOCUMENT_TAIL
+from citeflow.sources import delivery, schemas, xml
+from citeflow.sources.schemas import CITATION_SCHEMA, FULL_CITATION_SCHEMA, SchemaFile, load_schema, save_schema
 from citeflow.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -33,6 +35,8 @@ FUNDING_PATHS = (
     "Article.GrantList.Grant.Agency",
     "MeshHeadingList.MeshHeading.QualifierName._UI",
 )
+# Spark numbers the rows of a partition in this many bits.
+_ROW_BITS = 33
 
 
 def load_author_rows(
@@ -50,6 +54,36 @@ def load_author_rows(
     return normalize.author_rows(xml.readable(parsed))
 
 
+def infer_prune_and_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Infer the schema of the warehouse's baseline files, prune it, and load their author rows under the result."""
+    output_dir = output_dir or scratch_path(spark, "inferred-load")
+    xml_path = table_path(data_dir, "baseline_files")
+    return load_under_inferred_schema(spark, xml_path, f"{output_dir}/schema", table_path(output_dir, "rejects"))
+
+
+def load_under_inferred_schema(
+    spark: SparkSession, xml_path: str, schema_dir: str, rejects_path: str | None = None
+) -> DataFrame:
+    """Load author rows under a delivery's own schema, cut down to the paths that they need.
+
+    The first load stores ``schema.json`` and ``author_rows.json`` in ``schema_dir``, and later ones only read those.
+    The rows do not depend on the types and shapes that were inferred.
+    """
+    pruned_file = f"{schema_dir}/author_rows.json"
+    if not filesystem.exists(spark, pruned_file):
+        inferred = load_schema(spark, _inferred_schema_file(spark, xml_path, schema_dir))
+        paths = schemas.present_paths(inferred, AUTHOR_ROW_PATHS)
+        with publishing(spark, pruned_file) as draft:
+            save_schema(spark, schemas.prune_schema(inferred, paths) if paths else StructType(), draft)
+    return load_author_rows(spark, xml_path, rejects_path, pruned_file)
+
+
+def _inferred_schema_file(spark: SparkSession, xml_path: str, schema_dir: str) -> str:
+    if not filesystem.exists(spark, schema_dir):
+        infer_schema(spark, xml_path, schema_dir)
+    return f"{schema_dir}/schema.json"
+
+
 def build_base_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, start_year: str = DEFAULT_START_YEAR
 ) -> DataFrame:
@@ -65,22 +99,25 @@ def build_configured_table(spark: SparkSession, config_file: str) -> DataFrame:
 
 def run_base_table(spark: SparkSession, config: RunConfig) -> DataFrame:
     """Store the author rows from the configured start year on, unless they are stored already, and return them."""
-
-    def write(citations: DataFrame, folder: str) -> None:
-        rows = normalize.since_year(normalize.author_rows(citations), config.start_year)
-        rows.write.parquet(table_path(folder, "author_rows"))
-
     schema = xml.citation_schema(spark, AUTHOR_ROW_PATHS, config.schema_file)
-    folder = _load_once(spark, config.xml_path, schema, config.output_dir, write, str(config.start_year))
+    shape = functools.partial(base_table_rows, start_year=config.start_year)
+    folder = _load_once(spark, config.xml_path, schema, config.output_dir, "author_rows", shape, str(config.start_year))
     return spark.read.schema(AUTHOR_ROW_SCHEMA).parquet(table_path(folder, "author_rows"))
 
 
+def base_table_rows(records: DataFrame, start_year: str | int, keep: Sequence[str] = ()) -> DataFrame:
+    """The author rows of parsed records from ``start_year`` on, and a row for each record that is a ``reject``."""
+    lists = normalize.author_row_lists(records, start_year, [*keep, REJECT])
+    return normalize.unpack_author_rows(lists, [*keep, REJECT], keep_empty=F.col(REJECT).isNotNull())
+
+
 def _load_once(
     spark: SparkSession,
     xml_path: str,
     schema: StructType,
     output_dir: str,
-    write: Callable[[DataFrame, str], None],
+    table: str,
+    shape: Callable[[DataFrame], DataFrame],
     *settings: str,
 ) -> str:
     # Each state of the input and settings has a folder of its own, which a later run finds and reuses.
@@ -88,41 +125,83 @@ def _load_once(
     if filesystem.exists(spark, folder):
         logger.info("input and settings are unchanged; reusing %s", folder)
         return folder
-    texts = xml.read_record_texts(spark, xml_path)
-    with publishing(spark, folder) as draft, cached(xml.parse_citations(texts, schema)) as parsed:
-        write(xml.readable(parsed), draft)
-        set_aside(xml.rejects(parsed), table_path(draft, "rejects"), "unreadable records")
+    records = xml.with_reject(xml.parse_citations(xml.read_record_texts(spark, xml_path), schema))
+    with publishing(spark, folder) as draft:
+        store_with_rejects(shape(records), table_path(draft, table), table_path(draft, "rejects"), "unreadable records")
     logger.info("stored %s", folder)
     return folder
 
 
-def nested_corpus_folder(spark: SparkSession, xml_path: str, output_dir: str) -> str:
+def nested_corpus_folder(
+    spark: SparkSession, xml_path: str, output_dir: str, schema_file: SchemaFile = CITATION_SCHEMA
+) -> str:
     """Parse a delivery into a typed, nested ``citations`` table, unless that was done before, and return its folder.
 
-    The jobs over citations accept this folder as their ``data_dir``. A ``rejects`` table lies in it too.
+    The table has every field of the schema. The jobs over citations accept the folder as their ``data_dir``, and a
+    ``rejects`` table lies in it too.
     """
+    return _store_corpus(spark, xml_path, output_dir, xml.citation_schema(spark, schema_file=schema_file))
 
-    def write(citations: DataFrame, folder: str) -> None:
-        _with_record_ids(citations).write.parquet(table_path(folder, "citations"))
 
-    return _load_once(spark, xml_path, xml.citation_schema(spark), output_dir, write)
+def _store_corpus(spark: SparkSession, xml_path: str, output_dir: str, schema: StructType) -> str:
+    def with_record_ids(records: DataFrame) -> DataFrame:
+        # An id is the place of the record's split in the listing, followed by the record's place in its task.
+        located = lookup(records, materialize(delivery.first_slots(spark, xml_path)), ["copy_id"], "left")
+        slot = F.col("first_slot") + delivery.slot_in_file(spark, F.col("position.block_start"))
+        record_id = slot * 2**_ROW_BITS + F.col("position.serial") % 2**_ROW_BITS
+        columns = records.drop("file_name", "published_at", "copy_id", "position").columns
+        return located.select(record_id.alias("record_id"), *(f"`{name}`" for name in columns))
 
+    return _load_once(spark, xml_path, schema, output_dir, "citations", with_record_ids)
 
-def _with_record_ids(citations: DataFrame) -> DataFrame:
-    # Ids follow the order of the files. Only one row per split is sorted to get them; the records stay where they are.
-    located = citations.withColumn("split", F.struct("file_no", "file_name", "copy_id", "position.block_start"))
-    first, last = F.min("position.serial"), F.max("position.serial")
-    splits = located.groupBy("split").agg(last.alias("last"), (last - first + 1).alias("span"))
-    load_order = SegmentedWindow(keys=[], order=["split"])
-    ends = load_order.with_running_sum(load_order.split(splits), "end", "span")
-    shifts = materialize(ends.select("split", (F.col("end") - F.col("last")).alias("shift")))
-    numbered = lookup(located, shifts, ["split"]).withColumn("record_id", F.col("position.serial") + F.col("shift"))
-    return numbered.select("record_id", *citations.drop("file_name", "published_at", "copy_id", "position").columns)
 
+def store_full_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the warehouse's baseline files with every field that they have; returns the rarer fields of each record."""
+    output_dir = output_dir or scratch_path(spark, "full-records")
+    return store_whole_delivery(spark, table_path(data_dir, "baseline_files"), output_dir)
 
-def store_nested_corpus(spark: SparkSession, xml_path: str, output_dir: str) -> DataFrame:
+
+def store_whole_delivery(
+    spark: SparkSession, xml_path: str, output_dir: str, schema_file: str | None = None
+) -> DataFrame:
+    """Store a delivery as a nested table that loses no field, and return the fields that the archive leaves out.
+
+    Without a ``schema_file`` that covers the delivery, one is inferred from it and stored in ``output_dir``.
+    """
+    schema_file = schema_file or _inferred_schema_file(
+        spark, xml_path, f"{output_dir}/schema-{delivery.fingerprint(spark, xml_path)}"
+    )
+    own_fields = xml.citation_schema(spark, schema_file=schema_file)
+    schema = schemas.completed(own_fields, load_schema(spark, FULL_CITATION_SCHEMA))
+    lists = {
+        "publication_types": "article.publicationtypelist.publicationtype._value",
+        "publication_type_ids": "article.publicationtypelist.publicationtype._ui",
+        "citation_subsets": "citationsubset",
+        "other_ids": "otherid._value",
+        "gene_symbols": "genesymbollist.genesymbol",
+        "space_flight_missions": "spaceflightmission",
+        "languages": "article.language",
+        "abstract": fields.ABSTRACT_TEXTS,
+    }
+    return read_table(spark, _store_corpus(spark, xml_path, output_dir, schema), "citations").select(
+        "file_no",
+        "pmid",
+        "version",
+        F.col("_status").alias("status"),
+        F.col("article._pubmodel").alias("pub_model"),
+        F.col("article.pagination.medlinepgn").alias("pages"),
+        dates.from_parts("daterevised").alias("date_revised"),
+        F.col("numberofreferences").alias("number_of_references"),
+        *(join_if_any(path).alias(name) for name, path in lists.items()),
+        count_elements(f"{fields.AUTHORS}.lastname").alias("authors"),
+    )
+
+
+def store_nested_corpus(
+    spark: SparkSession, xml_path: str, output_dir: str, schema_file: SchemaFile = CITATION_SCHEMA
+) -> DataFrame:
     """Parse a delivery once into a nested table, and return each stored record's ids, year, title and list lengths."""
-    return read_table(spark, nested_corpus_folder(spark, xml_path, output_dir), "citations").select(
+    return read_table(spark, nested_corpus_folder(spark, xml_path, output_dir, schema_file), "citations").select(
         "file_no",
         "pmid",
         "version",
@@ -161,12 +240,7 @@ def read_with_pruned_schema(spark: SparkSession, data_dir: str, pruned_schema_fi
 def merge_delivery(spark: SparkSession, xml_path: str, merged_file: str) -> None:
     """Write every record of a delivery that has its end tag into one uncompressed XML file, in any order."""
     texts = xml.cut_records(delivery.scan_delivery(spark.read, xml_path, xml.RECORD_TAG))
-    write_single_file(
-        texts.where(xml.has_end_tag()).select("xml"),
-        merged_file,
-        head=f'<?xml version="1.0" encoding="UTF-8"?>\n<{xml.ROOT_TAG}>\n',
-        tail=f"</{xml.ROOT_TAG}>\n",
-    )
+    write_single_file(texts.where(xml.has_end_tag()).select("xml"), merged_file, DOCUMENT_HEAD, DOCUMENT_TAIL)
 
 
 def read_merged_file(spark: SparkSession, data_dir: str, merged_file: str | None = None) -> DataFrame:

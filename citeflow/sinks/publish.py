@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow import filesystem
+from citeflow.session import temporary_setting
 
 logger = logging.getLogger(__name__)
 
+REJECT = "reject"
+
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
@@ -53,6 +56,29 @@ def set_aside_once(rows: DataFrame, path: str, what: str) -> None:
         set_aside(rows, path, what)
 
 
+def store_with_rejects(rows: DataFrame, path: str, rejects_path: str, what: str) -> None:
+    """Store the usable rows and set the others aside, from one pass that caches nothing.
+
+    A row is unusable if its struct ``reject`` is set, and that is all that is kept of it. The table appears last, so a
+    repeated attempt finds either everything done or the table missing.
+    """
+    spark = rows.sparkSession
+    if filesystem.exists(spark, path):
+        return
+    with publishing(spark, path) as draft:
+        usable, unusable = (f"{draft}-parts/usable={flag}" for flag in ("true", "false"))
+        # With a writer open for each part, tasks need not sort their rows.
+        with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+            rows.withColumn("usable", F.col(REJECT).isNull()).write.partitionBy("usable").parquet(f"{draft}-parts")
+        rejected = spark.read.schema(rows.schema).parquet(*[unusable] * filesystem.exists(spark, unusable))
+        set_aside_once(rejected.select(f"{REJECT}.*"), rejects_path, what)
+        # Readers take a table's columns from this file, so they do not see the empty column of the rejects.
+        rows.drop(REJECT).limit(0).write.parquet(f"{draft}-schema")
+        filesystem.write_text(spark, f"{usable}/_SUCCESS", "")
+        filesystem.move(spark, filesystem.list_folder(spark, f"{draft}-schema")[0].path, f"{usable}/_common_metadata")
+        filesystem.move(spark, usable, draft)
+
+
 def _write(rows: DataFrame, path: str) -> None:
     with publishing(rows.sparkSession, path) as draft:
         rows.write.parquet(draft)

@@ -12,15 +12,18 @@ Loose files are never held whole in memory, and a large plain file is read by ma
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from citeflow.functions.text import ColumnOrName
+from citeflow.operators.ordered import SegmentedWindow
 from citeflow.session import size_setting
+from citeflow.sources import markup
 from citeflow.sources.tables import inline_table, is_table
 
 Paths = str | Sequence[str]
@@ -44,14 +47,60 @@ def scan_delivery(reader: DataFrameReader | DataStreamReader, path: Paths, row_t
     # Splitting at start tags leaves each record its end tag, which is what tells it from a cut-off one.
     start = f"<{row_tag}"
     is_preamble = F.col("value").rlike(r"^\s*(<|\z)")
-    return reader.text(path, lineSep=start).select(
+    chunks = reader.text(path, lineSep=start).select(
         file_number(scanned_file_name()).alias("file_no"),
         scanned_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("published_at"),
         F.when(is_preamble, F.col("value")).otherwise(F.concat(F.lit(start), "value")).alias("content"),
-        F.xxhash64("_metadata.file_path").alias("path_id"),
+        path_id().alias("path_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
+    return _rejoin_sections(chunks, f"</{row_tag}>")
+
+
+def _rejoin_sections(chunks: DataFrame, end_tag: str) -> DataFrame:
+    """Undo the splits at start tags that stand within a CDATA section, comment or instruction of a record.
+
+    Such records are very rare, and a batch without any passes through untouched.
+    """
+    unclosed = markup.unclosed_section_pattern()
+
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            if waiting or batch["is_open"].true_count:
+                waiting += batch.to_pylist()
+                batch = pa.RecordBatch.from_pylist(list(take_settled(waiting, is_last=False)), batch.schema)
+            yield batch
+        if waiting:
+            yield pa.RecordBatch.from_pylist(list(take_settled(waiting, is_last=True)), batch.schema)
+
+    def take_settled(waiting: list[dict], is_last: bool) -> Iterator[dict]:
+        while waiting and (count := chunks_of_first_record(waiting) or int(is_last)):
+            yield waiting[0] | {"content": "".join(chunk["content"] for chunk in waiting[:count])}
+            del waiting[:count]
+
+    def chunks_of_first_record(waiting: list[dict]) -> int | None:
+        """How many chunks it takes to close the first one's section: 1 if that never happens, None if it still may."""
+        text = ""
+        for count, chunk in enumerate(waiting, start=1):
+            if not waiting[0]["is_open"] or any(chunk[name] != waiting[0][name] for name in ("path_id", "block_start")):
+                return 1
+            text, reached_end, _ = (text + chunk["content"]).partition(end_tag)
+            if not re.match(unclosed, text):
+                return count
+            if reached_end:
+                return 1
+        return None
+
+    is_open = ~F.col("content").contains(end_tag) & F.col("content").rlike(unclosed)
+    flagged = chunks.withColumn("is_open", is_open)
+    return flagged.mapInArrow(rejoin, flagged.schema.toDDL()).drop("is_open")
+
+
+def path_id() -> Column:
+    """A digest of the path of the file that a row was read from."""
+    return F.xxhash64("_metadata.file_path")
 
 
 def scanned_file_name() -> Column:
@@ -99,9 +148,34 @@ def _locations(spark: SparkSession, path: str) -> list[str]:
     return sorted(map(unquote, spark.read.text(path).inputFiles()))
 
 
+def first_slots(spark: SparkSession, path: str) -> DataFrame:
+    """Number the stretches of a delivery in load order, from its listing: each ``copy_id`` with its ``first_slot``.
+
+    A file has as many slots as it can have splits, and ``slot_in_file`` tells which one a chunk is in.
+    """
+    if is_packed(path):
+        files = file_inventory(spark, path).withColumns({"copy_id": F.monotonically_increasing_id(), "slots": F.lit(1)})
+    else:
+        files = listing(spark, path).select(
+            file_number(scanned_file_name()).alias("file_no"),
+            scanned_file_name().alias("file_name"),
+            path_id().alias("copy_id"),
+            (slot_in_file(spark, F.col("length")) + 1).alias("slots"),
+        )
+    load_order = SegmentedWindow(keys=[], order=["file_no", "file_name", "copy_id"])
+    ends = load_order.with_running_sum(load_order.split(files), "end", "slots")
+    return ends.select("copy_id", (F.col("end") - F.col("slots")).alias("first_slot"))
+
+
+def slot_in_file(spark: SparkSession, offset: Column) -> Column:
+    """How many of the smallest splits that Spark makes fit before an offset."""
+    smallest = min(size_setting(spark, f"spark.sql.files.{name}") for name in ("maxPartitionBytes", "openCostInBytes"))
+    return F.floor(offset / max(smallest, 1))
+
+
 def fingerprint(spark: SparkSession, path: str, *settings: str) -> str:
     """A name for this state of a delivery and of ``settings``, taken from file names, sizes and times alone."""
-    files = _listing(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    files = listing(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return hashlib.sha256(repr((*files.first(), *settings)).encode()).hexdigest()[:20]
 
 
@@ -117,8 +191,9 @@ def splits_unevenly(spark: SparkSession, path: Paths) -> bool:
     unzipped = F.when(is_gzip, length * _GZIP_RATIO)
     share = F.sum(unzipped.otherwise(length)) / cores
     is_uneven = F.greatest(largest_split, F.max(unzipped)) > _TOLERATED_SHARES * share
-    return bool(_listing(spark, path).agg(is_uneven).first()[0])
+    return bool(listing(spark, path).agg(is_uneven).first()[0])
 
 
-def _listing(spark: SparkSession, path: Paths) -> DataFrame:
+def listing(spark: SparkSession, path: Paths) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files that are not empty; none of them is opened."""
     return spark.read.format("binaryFile").load(path).drop("content")

@@ -17,9 +17,15 @@ from citeflow import filesystem
 
 SchemaFile = str | Traversable
 
+# The fields of the archive, and every field that a citation record is known to have.
 CITATION_SCHEMA = resources.files(__package__) / "stored_schemas" / "citation.json"
+FULL_CITATION_SCHEMA = resources.files(__package__) / "stored_schemas" / "full_citation.json"
 DELETION_SCHEMA = resources.files(__package__) / "stored_schemas" / "deletion.json"
 
+_TEXT = "_VALUE"
+# Marks a field that a reader fills with null instead of looking for it.
+_UNREAD = "unread"
+
 
 def load_schema(spark: SparkSession, file: SchemaFile) -> StructType:
     """Load a schema in Spark's JSON format from a path on any file system, or from a file of this package."""
@@ -52,38 +58,108 @@ def prune_schema(schema: StructType, paths: Iterable[str]) -> StructType:
 def _prune(data_type: DataType, paths: list[list[str]], depth: int) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_prune(data_type.elementType, paths, depth))
-    children = {field.name: field.dataType for field in data_type} if isinstance(data_type, StructType) else {}
+    children = _fields(data_type)
     below = defaultdict(list)
     for path in paths:
         if len(path) > depth:
             if path[depth] not in children:
                 raise ValueError(f"the schema has no path {'.'.join(path)}")
             below[path[depth]].append(path)
-    kept = [StructField(name, _prune(children[name], below[name], depth + 1)) for name in children if name in below]
+    kept = [
+        StructField(name, _prune(child.dataType, below[name], depth + 1), metadata=child.metadata)
+        for name, child in children.items()
+        if name in below
+    ]
     return data_type if any(len(path) == depth for path in paths) else StructType(kept)
 
 
-def field_names(data_type: DataType) -> set[str]:
-    """The names of the fields at all depths."""
-    if isinstance(data_type, ArrayType):
-        return field_names(data_type.elementType)
-    fields = data_type.fields if isinstance(data_type, StructType) else []
-    return {name for field in fields for name in (field.name, *field_names(field.dataType))}
+def present_paths(schema: StructType, paths: Iterable[str]) -> list[str]:
+    """Each path as far as the schema has it, so that ``prune_schema`` accepts it; those it has nothing of are left out.
+
+    A path into an element that the schema knows only as text ends at that element. A path that an element lacks gives
+    one of the element's other fields instead, which is enough to tell where the element occurs.
+    """
+
+    def within(data_type: DataType, steps: list[str]) -> list[str]:
+        children = _fields(_single(data_type))
+        if not steps or not children:
+            return []
+        name = steps[0] if steps[0] in children else min(children)
+        return [name, *within(children[name].dataType, steps[1:] if name == steps[0] else steps)]
+
+    known = (steps for path in paths if (steps := path.split("."))[0] in schema.names)
+    return [".".join(within(schema, steps)) for steps in known]
+
+
+def reshaped(stored: DataType, layout: DataType) -> DataType:
+    """The fields of ``stored``, with the types and shapes that ``layout`` gives those it knows.
+
+    An inferred schema follows the accidents of one delivery: a list that never repeated is no list, an element that had
+    no attribute is a plain value, and one bad year makes all years text. Jobs cannot work with such surprises.
+    """
+    if isinstance(layout, ArrayType):
+        return ArrayType(reshaped(stored, layout.elementType))
+    stored = _single(stored)
+    if not isinstance(layout, StructType):
+        return layout
+    own, known = _fields(stored) or {_TEXT: StructField(_TEXT, stored)}, _fields(layout)
+    shared = [StructField(name, reshaped(own[name].dataType, known[name].dataType)) for name in known if name in own]
+    others = [field for name, field in _fields(stored).items() if name not in known]
+    return StructType(shared + others) if shared or others else completed(StructType(), layout)
+
+
+def completed(schema: DataType, layout: DataType) -> DataType:
+    """A ``reshaped`` schema with all fields of ``layout``; those that it lacked are read as null."""
+    if isinstance(layout, ArrayType):
+        return ArrayType(completed(schema.elementType, layout.elementType))
+    if not isinstance(layout, StructType):
+        return schema
+    own = _fields(schema)
+    wanted = [
+        StructField(name, completed(own[name].dataType, field.dataType), metadata=own[name].metadata)
+        if name in own
+        else StructField(name, field.dataType, metadata={_UNREAD: True})
+        for name, field in _fields(layout).items()
+    ]
+    return StructType(wanted + [field for field in schema if field.name not in layout.names])
+
+
+def text_elements(schema: StructType) -> set[str]:
+    """The names of the elements that the schema reads as text wherever it has them."""
+    texts, containers, pending = set(), set(), list(schema)
+    while pending:
+        field = pending.pop()
+        inner = _fields(_single(field.dataType))
+        children = [child for name, child in inner.items() if not name.startswith("_")]
+        if children:
+            containers.add(field.name)
+        elif not field.name.startswith("_") and (not inner or _TEXT in inner):
+            texts.add(field.name)
+        pending += children
+    return texts - containers
 
 
 def with_text_leaves(schema: StructType) -> StructType:
-    """The same tree with every leaf a string."""
-    return _rebuild(schema, name=str, leaf=lambda _: StringType())
+    """The same tree with every leaf a string. A field that is to be read as null gets a name that XML cannot have."""
+    return _rebuild(schema, lambda field: field.name + " " * (_UNREAD in field.metadata), leaf=lambda _: StringType())
 
 
 def with_lower_case_names(schema: StructType) -> StructType:
     """The same tree with every name in lower case."""
-    return _rebuild(schema, name=str.lower, leaf=lambda data_type: data_type)
+    return _rebuild(schema, lambda field: field.name.lower(), leaf=lambda data_type: data_type)
 
 
-def _rebuild(data_type: DataType, name: Callable[[str], str], leaf: Callable[[DataType], DataType]) -> DataType:
+def _rebuild(data_type: DataType, name: Callable[[StructField], str], leaf: Callable[[DataType], DataType]) -> DataType:
     if isinstance(data_type, StructType):
-        return StructType([StructField(name(field.name), _rebuild(field.dataType, name, leaf)) for field in data_type])
+        return StructType([StructField(name(field), _rebuild(field.dataType, name, leaf)) for field in data_type])
     if isinstance(data_type, ArrayType):
         return ArrayType(_rebuild(data_type.elementType, name, leaf))
     return leaf(data_type)
+
+
+def _fields(data_type: DataType) -> dict[str, StructField]:
+    return {field.name: field for field in data_type} if isinstance(data_type, StructType) else {}
+
+
+def _single(data_type: DataType) -> DataType:
+    return data_type.elementType if isinstance(data_type, ArrayType) else data_type

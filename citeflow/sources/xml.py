@@ -5,10 +5,9 @@ Records are cut out of a file as text and parsed one by one, so a fault costs on
 a bad record.
 
 A record runs from its start tag to its end tag, and is readable if that text is well-formed. Values are decoded and
-stripped of outer white space; an empty one is null.
+stripped of outer white space; an empty one is null. Tags within a value are dropped and their text is kept.
 """
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +16,10 @@ from pyspark.sql.types import StringType, StructType
 
 from citeflow.functions.arrays import evaluate_once
 from citeflow.operators.partitioning import spread
-from citeflow.sources import schemas
+from citeflow.sinks.publish import REJECT
+from citeflow.sources import markup, schemas
 from citeflow.sources.delivery import Paths, scan_delivery, splits_unevenly
-from citeflow.sources.schemas import CITATION_SCHEMA, SchemaFile
+from citeflow.sources.schemas import CITATION_SCHEMA, FULL_CITATION_SCHEMA, SchemaFile
 
 ROOT_TAG = "MedlineCitationSet"
 RECORD_TAG = "MedlineCitation"
@@ -29,9 +29,7 @@ HEADING_NAME_PATH = "MeshHeadingList.MeshHeading.DescriptorName._VALUE"
 _MALFORMED = "_malformed_record"
 _PARSER_OPTIONS = {"columnNameOfCorruptRecord": _MALFORMED, "nullValue": ""}
 _RECORDS_PER_RUN = 64
-
-# Patterns for the elements of typography and formulas that publishers put inside titles and abstracts.
-_MARKUP_TAGS = ("i", "b", "u", "sub", "sup", r"mml:\w+")
+_REJECT_COLUMNS = ("file_no", "file_name", "fault", "xml")
 
 
 def cut_records(chunks: DataFrame, row_tags: Sequence[str] = (RECORD_TAG,), keep_empty: bool = False) -> DataFrame:
@@ -40,7 +38,7 @@ def cut_records(chunks: DataFrame, row_tags: Sequence[str] = (RECORD_TAG,), keep
     ``copy_id`` tells apart the copies of a file that was delivered twice, and ``position`` orders the records of one
     copy and row tag. With ``keep_empty`` a chunk without a record gives a row whose ``xml`` is null.
     """
-    texts = F.concat(*(_element_texts(F.col("content"), tag) for tag in row_tags))
+    texts = F.concat(*(F.regexp_extract_all("content", F.lit(markup.record_pattern(tag)), 0) for tag in row_tags))
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
         chunks.withColumn("chunk_no", F.monotonically_increasing_id())
@@ -50,15 +48,6 @@ def cut_records(chunks: DataFrame, row_tags: Sequence[str] = (RECORD_TAG,), keep
     )
 
 
-def _element_texts(content: Column, tag: str) -> Column:
-    start, end = f"<{tag}", f"</{tag}>"
-    tails = F.filter(F.split(content, re.escape(start) + r"(?=[\s>])"), lambda _, index: index > 0)
-    return F.transform(
-        tails,
-        lambda tail: F.concat_ws("", F.lit(start), F.substring_index(tail, end, 1), F.when(tail.contains(end), end)),
-    )
-
-
 def deal_out(texts: DataFrame) -> DataFrame:
     """Shuffle record texts over all cores in short runs, so that a small file stays together."""
     return spread(texts, "copy_id", F.floor(F.col("position.serial") / _RECORDS_PER_RUN))
@@ -93,16 +82,19 @@ def parse_leaves_as_text(schema: StructType) -> Column:
     afterwards, by ``typed``.
     """
     text_schema = schemas.with_text_leaves(schema).add(_MALFORMED, StringType())
-    return F.from_xml(_without_markup(F.col("xml"), keep=schemas.field_names(schema)), text_schema, _PARSER_OPTIONS)
+    return F.from_xml(_without_markup(F.col("xml"), schemas.text_elements(schema)), text_schema, _PARSER_OPTIONS)
+
 
+def is_well_formed(xml: Column) -> Column:
+    """Whether a record text is well-formed by itself."""
+    return F.from_xml(xml, f"{_MALFORMED} string", _PARSER_OPTIONS)[_MALFORMED].isNull()
 
-def _without_markup(xml: Column, keep: set[str]) -> Column:
-    # Of text that a comment or child element interrupts, the parser keeps only the last piece. Dropping tags could
-    # mend a malformed record, so the few records that have any are checked first. CDATA sections stay as they are.
-    tags = "|".join(tag for tag in _MARKUP_TAGS if tag not in keep)
-    is_well_formed = F.from_xml(xml, f"{_MALFORMED} string", _PARSER_OPTIONS)[_MALFORMED].isNull()
-    plain = F.regexp_replace(xml, rf"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|</?(?:{tags})(?:\s[^>]*)?/?>", "$1")
-    return F.when(xml.rlike(f"<(?:!--|/(?:{tags})>)") & is_well_formed, plain).otherwise(xml)
+
+def _without_markup(xml: Column, text_elements: set[str]) -> Column:
+    # Of text that anything interrupts, the parser keeps only the last piece. Dropping tags could mend a malformed
+    # record, so the few records that need it are checked first.
+    needs_it = markup.may_interrupt_text(xml, text_elements) & is_well_formed(xml)
+    return F.when(needs_it, markup.with_plain_text(xml, text_elements)).otherwise(xml)
 
 
 def fault_of(parsed: Column, row_tag: str) -> Column:
@@ -131,7 +123,13 @@ def readable(parsed: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """The parsed records that have a fault, with their file and text."""
-    return parsed.where(F.col("fault").isNotNull()).select("file_no", "file_name", "fault", "xml")
+    return parsed.where(F.col("fault").isNotNull()).select(*_REJECT_COLUMNS)
+
+
+def with_reject(parsed: DataFrame) -> DataFrame:
+    """All parsed records, with a struct ``reject`` that is set for those with a fault and holds their file and text."""
+    reject = F.when(F.col("fault").isNotNull(), F.struct(*_REJECT_COLUMNS))
+    return parsed.withColumn(REJECT, reject).drop("fault", "xml")
 
 
 def read_xml(
@@ -153,9 +151,16 @@ def read_xml(
 def citation_schema(
     spark: SparkSession, paths: Iterable[str] | None = None, schema_file: SchemaFile = CITATION_SCHEMA
 ) -> StructType:
-    """The stored citation schema, cut down to ``paths`` if any are given."""
-    schema = schemas.load_schema(spark, schema_file)
-    return schema if paths is None else schemas.prune_schema(schema, paths)
+    """The given ``paths`` of a stored citation schema, or all of it, in the types and shapes of the archive.
+
+    So a schema that was inferred or pruned reads like the shipped one. What it lacks of the paths, or else of the
+    archive's fields, is null.
+    """
+    layout = schemas.load_schema(spark, FULL_CITATION_SCHEMA)
+    schema = schemas.reshaped(schemas.load_schema(spark, schema_file), layout)
+    if paths is None:
+        return schemas.completed(schema, schemas.load_schema(spark, CITATION_SCHEMA))
+    return schemas.prune_schema(schemas.completed(schema, layout), paths)
 
 
 def as_archive_columns(parsed: DataFrame) -> DataFrame:

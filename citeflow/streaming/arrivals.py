@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from citeflow import filesystem
+from citeflow.operators.partitioning import core_count
 from citeflow.scratch import scratch_scope
 from citeflow.sources import delivery, xml
 
@@ -64,7 +65,13 @@ def scan_xml(reader: DataStreamReader, path: str) -> DataFrame:
     return delivery.scan_delivery(reader, path, xml.RECORD_TAG)
 
 
+def shared_out(texts: DataFrame, batch: DataFrame, path: str) -> DataFrame:
+    """The record texts of a batch, dealt out only if it has too few files, or too unequal ones, to occupy every core."""
+    too_few = 2 * batch.rdd.getNumPartitions() <= core_count(batch)
+    return xml.deal_out(texts) if too_few or delivery.splits_unevenly(batch.sparkSession, path) else texts
+
+
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All rows that the batches appended to ``folder``; none if no batch has run."""
     paths = [folder] if filesystem.exists(spark, folder) else []
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")

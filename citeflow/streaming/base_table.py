@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.config import DEFAULT_START_YEAR, RunConfig
-from citeflow.operators.normalize import AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA, author_rows, since_year
-from citeflow.scratch import cached, scratch_path
-from citeflow.sinks.publish import set_aside_once, store_once
+from citeflow.operators.normalize import AUTHOR_ROW_PATHS, AUTHOR_ROW_SCHEMA
+from citeflow.plans.loading import base_table_rows
+from citeflow.scratch import scratch_path
+from citeflow.sinks.publish import store_with_rejects
 from citeflow.sources import xml
 from citeflow.sources.tables import table_path
-from citeflow.streaming.arrivals import CATCH_UP, Pace, follow, read_batches, scan_xml
+from citeflow.streaming.arrivals import CATCH_UP, Pace, follow, read_batches, scan_xml, shared_out
 
 
 def stream_base_table(
@@ -25,10 +26,9 @@ def follow_baseline(spark: SparkSession, config: RunConfig, pace: Pace = CATCH_U
     table, rejects = f"{config.output_dir}/author_rows", f"{config.output_dir}/rejects"
 
     def append(chunks: DataFrame, batch_id: int) -> None:
-        with cached(xml.parse_citations(xml.deal_out(xml.cut_records(chunks)), schema)) as parsed:
-            rows = since_year(author_rows(xml.readable(parsed), keep=["file_no"]), config.start_year)
-            store_once(rows, f"{table}/batch={batch_id}")
-            set_aside_once(xml.rejects(parsed), f"{rejects}/batch={batch_id}", "unreadable records")
+        parsed = xml.parse_citations(shared_out(xml.cut_records(chunks), chunks, config.xml_path), schema)
+        rows = base_table_rows(xml.with_reject(parsed), config.start_year, keep=["file_no"])
+        store_with_rejects(rows, f"{table}/batch={batch_id}", f"{rejects}/batch={batch_id}", "unreadable records")
 
     follow(spark, config.xml_path, scan_xml, append, config.output_dir, pace)
     return read_batches(spark, table, f"file_no bigint, {AUTHOR_ROW_SCHEMA}")

@@ -9,13 +9,13 @@ from citeflow.functions.dates import utc_day
 from citeflow.operators import subjects
 from citeflow.operators.grouping import latest_per_key
 from citeflow.operators.joins import lookup
-from citeflow.scratch import cached, materialize, scratch_path
+from citeflow.scratch import materialize, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
 from citeflow.sinks.publish import set_aside_once
 from citeflow.sources import delivery, xml
 from citeflow.sources.tables import table_path
 from citeflow.sources.updates import CITATION_KEY, cut_updates, last_changes, parse_updates
-from citeflow.streaming.arrivals import CATCH_UP, Pace, follow, scan_xml
+from citeflow.streaming.arrivals import CATCH_UP, Pace, follow, scan_xml, shared_out
 
 _CHANGE_SCHEMA = "pmid bigint, version bigint, file_no bigint, is_deleted boolean, article_title string"
 _ALERT_SCHEMA = "list_name string, pmid bigint, first_file_no bigint, term string"
@@ -37,9 +37,10 @@ def follow_changes(spark: SparkSession, xml_path: str, output_dir: str, pace: Pa
     table = KeyedTable(spark, f"{output_dir}/changes", _CHANGE_SCHEMA, CITATION_KEY, _latest_changes)
 
     def upsert(chunks: DataFrame, batch_id: int) -> None:
-        with cached(parse_updates(xml.deal_out(cut_updates(chunks)), ["PMID", "Article.ArticleTitle"])) as updates:
-            table.merge(last_changes(updates).select(*CITATION_KEY, "file_no", "is_deleted", fields.article_title()))
-            set_aside_once(xml.rejects(updates), f"{output_dir}/rejects/batch={batch_id}", "unusable updates")
+        texts = shared_out(cut_updates(chunks), chunks, xml_path)
+        updates = materialize(parse_updates(texts, ["PMID", "Article.ArticleTitle"]))
+        table.merge(last_changes(updates).select(*CITATION_KEY, "file_no", "is_deleted", fields.article_title()))
+        set_aside_once(xml.rejects(updates), f"{output_dir}/rejects/batch={batch_id}", "unusable updates")
 
     follow(spark, xml_path, scan_xml, upsert, output_dir, pace)
     return table.read()
@@ -64,7 +65,7 @@ def follow_alerts(
     terms = subjects.listed_terms(spark.read.parquet(terms_path))
 
     def alert(chunks: DataFrame, _batch_id: int) -> None:
-        records = xml.readable(xml.parse_citations(xml.deal_out(xml.cut_records(chunks)), schema))
+        records = xml.readable(xml.parse_citations(shared_out(xml.cut_records(chunks), chunks, xml_path), schema))
         matches = subjects.match_headings(records.dropna(subset="pmid"), terms, "pmid", "file_no")
         table.merge(_first_alerts(matches.withColumnRenamed("file_no", "first_file_no")))
 
@@ -92,7 +93,8 @@ def follow_daily_counts(spark: SparkSession, xml_path: str, output_dir: str, pac
     days = KeyedTable(spark, f"{output_dir}/days", f"day date, files bigint, {_COUNT_SCHEMA}", ["day"], _fullest_days)
 
     def count(chunks: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(_first_copies(_count_per_copy(chunks)))
+        texts = shared_out(cut_updates(chunks, keep_empty=True), chunks, xml_path)
+        arrived = materialize(_first_copies(_count_per_copy(texts)))
         files.merge(arrived.join(files.read(), "file", "left_anti"))
         affected = lookup(files.read(), arrived.select("day").distinct(), ["day"], "left_semi").groupBy("day")
         days.merge(affected.agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in _COUNTS)))
@@ -101,8 +103,8 @@ def follow_daily_counts(spark: SparkSession, xml_path: str, output_dir: str, pac
     return days.read()
 
 
-def _count_per_copy(chunks: DataFrame) -> DataFrame:
-    updates = parse_updates(xml.deal_out(cut_updates(chunks, keep_empty=True)), ["PMID"])
+def _count_per_copy(texts: DataFrame) -> DataFrame:
+    updates = parse_updates(texts, ["PMID"])
     is_record, is_well_formed = ~F.col("is_notice"), F.col("fault").isNull() | (F.col("fault") == "no_pmid")
     return updates.groupBy(delivery.file_identity().alias("file"), utc_day("published_at").alias("day"), "copy_id").agg(
         F.count_if(is_record & is_well_formed).alias("readable"),

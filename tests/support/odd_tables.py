@@ -67,12 +67,12 @@ def odd_tables():
         "id_requests": [{"request_id": n % 4, "pmid": draw.choice([7, 7, 1, 2, 3, 999, None])} for n in range(40)],
         "heading_tree": _heading_tree(),
         "drugs": _table(
-            "drug brand generic mesh",
-            ("ASPIRIN", "Aspro, , AG-221 ", "aspirin,β-blocker", "D1"),
-            ("ASPIRIN", None, "", "C1"),
-            ("ASPIRIN", None, "", "C1"),
-            ("aspirin", "aspro", None, "D1"),
-            ("C++", "heart attack", "a.b", "C2"),
+            "drug brand generic mesh hcpcs drug_type form filter_b filter_d show_b",
+            ("ASPIRIN", "Aspro, , AG-221 ", "aspirin,β-blocker", "D1", "j01, ,007", "Old", "IV/ oral", True, False),
+            ("ASPIRIN", None, "", "C1", "J01", " old", "/Oral", False, None),
+            ("ASPIRIN", None, "", "C1", "J01", " old", "/Oral", False, None),
+            ("aspirin", "aspro", None, "D1", "007", " ", None, None, None, True),
+            ("C++", "heart attack", "a.b", "C2", ","),
             (" ", None, None, None),
         ),
         "search_terms": _table(
@@ -82,6 +82,14 @@ def odd_tables():
             ("procedure", None),
         ),
         "saved_searches": _saved_searches(),
+        "query_texts": _table(
+            "query_id text reldate",
+            (1, "aspirin OR 0001:9999[pdat]"),
+            (2, "stroke[mh] NOT heart[ti]", 1000),
+            (3, "unheard"),
+            (4, "heart[tiab]"),
+            (5, None),
+        ),
     }
 
 

@@ -13,11 +13,14 @@ RECORD_SCHEMA = StructType.fromJson(json.loads(CITATION_SCHEMA.read_text()))
 
 def elements(content, tag="MedlineCitation"):
     """Each element of a file in order, or ``None`` for one that isn't well-formed."""
-    found = []
+    found, read_to = [], 0
     for start in re.finditer(rf"<{tag}[\s>]", content or ""):
+        if start.start() < read_to:
+            continue
         text, end_tag, _ = content[start.start() :].partition(f"</{tag}>")
         try:
             found.append(ElementTree.fromstring(text + end_tag))
+            read_to = start.start() + len(text)
         except ElementTree.ParseError:
             found.append(None)
     return found
@@ -40,7 +43,7 @@ def _value(element, name, data_type):
     if isinstance(data_type, ArrayType):
         return [_convert(child, data_type.elementType) for child in element.findall(name)] or None
     if name.startswith("_"):
-        return _leaf(element.text if name == "_VALUE" else element.get(name[1:]), data_type)
+        return _leaf("".join(element.itertext()) if name == "_VALUE" else element.get(name[1:]), data_type)
     child = element.find(name)
     return None if child is None else _convert(child, data_type)
 
@@ -48,7 +51,7 @@ def _value(element, name, data_type):
 def _convert(element, data_type):
     if isinstance(data_type, StructType):
         return {field.name.lower(): _value(element, field.name, field.dataType) for field in data_type}
-    return _leaf(element.text, data_type)
+    return _leaf("".join(element.itertext()), data_type)
 
 
 def _leaf(text, data_type):

@@ -19,6 +19,8 @@ TABLES = (
     "drugs",
     "search_terms",
     "saved_searches",
+    "query_texts",
+    "publisher_affiliations",
 )
 
 

@@ -1,19 +1,22 @@
 """Loading XML, compared with the standard library's parser."""
 
+import datetime
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from citeflow.config import RunConfig
-from citeflow.plans import loading, search
+from citeflow.plans import inspection, loading, search
 from citeflow.plans.common_sql import RECORDS
 from citeflow.plans.records import normalize_citations
+from citeflow.sinks import publish
 from citeflow.sources import xml
 from citeflow.sources.schemas import load_schema
 from tests.support import plain_xml
 from tests.support.plain import delivered_author_rows, fold, without
-from tests.support.plain_xml import dig, gather
+from tests.support.plain_xml import dig, gather, integer_value, text_value
 from tests.support.warehouse import assert_same_rows, land, rows_of
 
 # A made-up record.
@@ -106,6 +109,96 @@ def test_record_without_end_tag_does_not_cost_the_next(spark, tmp_path):
     assert_same_rows(loaded.select("pmid"), [("4711_1",)] * 3)
 
 
+@pytest.mark.parametrize("is_packed", [True, False])
+def test_nothing_within_a_text_costs_text_or_record(spark, make_warehouse, tmp_path, is_packed):
+    # Made-up values, and after them a record whose comment is left open on purpose.
+    values = {
+        "a <sc>b</sc> c": "a b c",
+        "a<br/> c": "a c",
+        "a <?pi x?>c": "a c",
+        "a <i/>c": "a c",
+        "<x y='>'>a</x>": "a",
+        "a <Year>1</Year> <Keyword>b</Keyword> c": "a 1 b c",
+        "a <![CDATA[<MedlineCitation> <MedlineCitation x>]]> c": "a <MedlineCitation> <MedlineCitation x> c",
+        "a<!-- <MedlineCitation Owner='x'> --> c": "a c",
+    }
+    records = [
+        f"<MedlineCitation><Article><ArticleTitle>{text}</ArticleTitle><AuthorList><Author/></AuthorList></Article>"
+        f'<KeywordList><Keyword MajorTopicYN="N">{text}</Keyword></KeywordList></MedlineCitation>'
+        for text in values
+    ]
+    content = "".join([*records[:-1], "<MedlineCitation><![CDATA[ ", records[-1]])
+    files = [{"file_no": 1, "file_name": "base1.xml", "content": content}]
+    path = make_warehouse(baseline_files=files).path("baseline_files") if is_packed else land(files, tmp_path / "in")
+    loaded = loading.load_author_rows(spark, path).select("article_title", "keywords")
+    assert_same_rows(loaded, [(value, value) for value in values.values()])
+    report = inspection.validate_delivery(spark, path, str(tmp_path / "faults"))
+    assert_same_rows(report.select("records", "unreadable"), [(len(values) + 1, 1)])
+
+
+def test_inferred_schema_loads_the_same_rows_as_the_shipped_one(spark, warehouse, author_rows, tmp_path):
+    assert_same_rows(loading.infer_prune_and_load(spark, warehouse.dir, str(tmp_path)), author_rows)
+    assert "GrantList" not in (tmp_path / "schema" / "author_rows.json").read_text()
+    whole = loading.load_author_rows(spark, warehouse.path("baseline_files"), schema_file=f"{tmp_path}/schema/schema.json")
+    assert_same_rows(whole, author_rows)
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<ArticleTitle>007</ArticleTitle><AuthorList><Author><Identifier>01</Identifier></Author></AuthorList>",
+        "<ArticleDate><Year>19xx</Year><Day>05</Day></ArticleDate><AuthorList><Author/></AuthorList>",
+        "<AuthorList><Author><CollectiveName>G</CollectiveName></Author></AuthorList>",
+    ],
+)
+def test_inferred_shapes_and_types_change_no_row(spark, make_warehouse, tmp_path, monkeypatch, article):
+    topics = "<KeywordList><Keyword>1</Keyword></KeywordList><MeshHeadingList><MeshHeading/></MeshHeadingList>"
+    content = f"<MedlineCitation><PMID>05</PMID><Article>{article}</Article>{topics}</MedlineCitation>"
+    files = [{"file_no": 1, "file_name": "base1.xml.gz", "content": content}]
+    folder, expected = land(files, tmp_path / "in"), without(delivered_author_rows(make_warehouse, files), "file_no")
+    for _ in range(2):
+        assert_same_rows(loading.load_under_inferred_schema(spark, folder, str(tmp_path / "schema")), expected)
+        monkeypatch.setattr(loading, "infer_schema", None)
+
+
+def test_full_records_keep_the_rare_fields(spark, warehouse, files, tmp_path):
+    def joined(values):
+        return "|".join(filter(None, map(text_value, values))) or None
+
+    def day(record):
+        try:
+            return datetime.date(*(integer_value(record.findtext(f"DateRevised/{part}")) for part in ("Year", "Month", "Day")))
+        except (TypeError, ValueError):
+            return None
+
+    types = "Article/PublicationTypeList/PublicationType"
+    lists = "CitationSubset OtherID */GeneSymbol SpaceFlightMission Article/Language Article/Abstract/AbstractText".split()
+    expected = [
+        (
+            file["file_no"],
+            integer_value(record.findtext("PMID")),
+            integer_value(joined(child.get("Version") for child in record.findall("PMID"))),
+            text_value(record.get("Status")),
+            joined(child.get("PubModel") for child in record.findall("Article")),
+            text_value(record.findtext("Article/Pagination/MedlinePgn")),
+            day(record),
+            integer_value(record.findtext("NumberOfReferences")),
+            joined(child.text for child in record.findall(types)),
+            joined(child.get("UI") for child in record.findall(types)),
+            *(joined(child.text for child in record.findall(path)) for path in lists),
+            len(record.findall("Article/AuthorList/Author")),
+        )
+        for file in files
+        for record in plain_xml.readable(file["content"])
+    ]
+    for _ in range(2):
+        assert_same_rows(loading.store_full_records(spark, warehouse.dir, str(tmp_path)), expected)
+    [stored] = tmp_path.glob("edition-*/citations.parquet")
+    names = {element.tag.lower() for file in files for record in plain_xml.readable(file["content"]) for element in record.iter()}
+    columns = set(re.findall(r"\w+", spark.read.parquet(str(stored)).schema.simpleString()))
+    assert names - columns == {"medlinecitation", "nlmuniqueid"} and "journal_id" in columns
+
+
 def test_base_table_keeps_the_years_from_the_start(spark, warehouse, author_rows):
     expected = [row for row in author_rows if (row["year"] or "") >= "2000"]
     assert_same_rows(loading.build_base_table(spark, warehouse.dir), expected)
@@ -132,7 +225,7 @@ def test_stopped_run_leaves_no_table(spark, one_record, tmp_path, monkeypatch):
 
     config = RunConfig(one_record, str(tmp_path / "out"), 1990)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(loading, "set_aside", stop)
+        patch.setattr(publish, "set_aside", stop)
         loading.run_base_table(spark, config)
     assert not list((tmp_path / "out").iterdir())
     assert loading.run_base_table(spark, config).count() == 3
