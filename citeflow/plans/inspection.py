@@ -10,10 +10,7 @@ from citeflow.functions.arrays import count_values
 from citeflow.scratch import materialize, scratch_path
 from citeflow.sinks.publish import publishing, set_aside
 from citeflow.sources import delivery, schemas, structure, xml
-from citeflow.sources.tables import table_path
-
-# A schema is built in memory. More paths than this mean that the XML has data in its element names.
-MAX_SCHEMA_PATHS = 100_000
+from citeflow.sources.tables import read_table, table_path
 
 _ISSUE_DATE = "Article.Journal.JournalIssue.PubDate"
 _ARTICLE_DATE = "Article.ArticleDate"
@@ -124,8 +121,9 @@ def infer_schema(
 ) -> DataFrame:
     """Infer the record schema of a delivery and store it as ``schema.json`` and ``schema.txt`` in ``output_dir``.
 
-    Returns each ``path`` with ``is_list`` and its ``value_type``: ``long`` if all its values are 64-bit integers,
-    else ``string``, and null if it never has a value. Records outside the sample are not parsed.
+    A table ``paths`` with the tallies lies beside them. Returns each ``path`` with ``is_list`` and its ``value_type``:
+    ``long`` if all its values are 64-bit integers, else ``string``, and null if it never has a value. Records outside
+    the sample are not parsed.
     """
     if not 0 < sampling_ratio <= 1:
         raise ValueError(f"sampling_ratio must be above 0 and at most 1, not {sampling_ratio}")
@@ -134,28 +132,23 @@ def infer_schema(
         return xml.cut_records(chunks, [row_tag]).sample(fraction=float(sampling_ratio), seed=seed)
 
     per_file = structure.paths_per_file(xml.read_record_texts(spark, xml_path, row_tag, cut_sample))
-    paths = materialize(
-        per_file.groupBy("xpath").agg(F.max("max_repeats").alias("max_repeats"), F.max("kind").alias("kind"))
-    )
-    _store_schema(paths, output_dir)
+    with publishing(spark, output_dir) as draft:
+        per_file.groupBy("xpath").agg(*structure.totals()).write.parquet(table_path(draft, "paths"))
+        _store_schema(read_table(spark, draft, "paths"), draft)
     kind = F.col("kind")
-    return paths.select(
+    return read_table(spark, output_dir, "paths").select(
         _dotted_path(),
         (F.col("max_repeats") > 1).alias("is_list"),
         F.when(kind == structure.INTEGER, "long").when(kind == structure.TEXT, "string").alias("value_type"),
     )
 
 
-def _store_schema(paths: DataFrame, output_dir: str) -> None:
-    spark = paths.sparkSession
-    if paths.count() > MAX_SCHEMA_PATHS:
-        raise ValueError(f"the records have more than {MAX_SCHEMA_PATHS} different paths")
-    schema = structure.schema_from_paths(paths.collect())
-    with publishing(spark, output_dir) as draft:
-        schemas.save_schema(spark, schema, f"{draft}/schema.json")
-        schemas.save_schema_tree(spark, schema, f"{draft}/schema.txt")
-        if schemas.load_schema(spark, f"{draft}/schema.json") != schema:
-            raise OSError(f"the schema for {output_dir} does not load back as it was inferred")
+def _store_schema(paths: DataFrame, folder: str) -> None:
+    spark, schema = paths.sparkSession, structure.schema_from_paths(paths.toLocalIterator())
+    schemas.save_schema(spark, schema, f"{folder}/schema.json")
+    schemas.save_schema_tree(spark, schema, f"{folder}/schema.txt")
+    if schemas.load_schema(spark, f"{folder}/schema.json") != schema:
+        raise OSError("the stored schema does not load back as it was inferred")
 
 
 def _dotted_path() -> Column:

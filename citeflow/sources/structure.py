@@ -2,23 +2,26 @@
 
 Spark's own inference returns a schema and nothing else. It cannot tell in how many files a path occurs, and it
 guesses types, such as dates and decimals, that the next delivery breaks.
+
+Spark reduces each record to a skeleton in which texts and numbers all look alike. A batch of skeletons has few different
+tags, and only those are read one by one. Nesting, paths and repeats then follow from array operations on the whole batch.
 """
 
 import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
+from citeflow.sources import markup, xml
+
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,110 +29,148 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_VALUE, INTEGER, TEXT = range(3)
 
 _INTEGER_TEXT = re.compile(r"([+-]?)0*([0-9]{1,19})")
-_TALLY_SCHEMA = pa.schema(
-    {"file_no": pa.int64(), "file_name": pa.string(), "xpath": pa.string()}
-    | {"records": pa.int64(), "max_repeats": pa.int64(), "kind": pa.int64()}
+_CHARACTER_REFERENCE = re.compile(r"&#(x?)0*([0-9a-fA-F]+);")
+_TAG_AND_TEXT = re.compile(rf"(/?)([^\s/>]+)({markup.REST_OF_TAG})(.*)", re.DOTALL | re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s=]+)\s*=\s*(["'])(.*?)\2""", re.DOTALL | re.ASCII)
+_TALLY_COLUMNS = {"file_no": "long", "file_name": "string", "xpath": "string"} | dict.fromkeys(
+    ("records", "max_repeats", "kind", "occurrences", "with_value"), "long"
 )
+_RECORDS_AT_ONCE = 2000
 
 
 def paths_per_file(texts: DataFrame) -> DataFrame:
     """Tally the readable records by file and path.
 
     ``xpath`` is relative to the record, as in ``PMID/@Version``. ``records`` hold the path at least once,
-    ``max_repeats`` is the most times it comes under one parent, and ``kind`` is the widest kind of its values.
+    ``max_repeats`` is the most times it comes under one parent, and ``kind`` is the widest kind of its values. Of its
+    ``occurrences``, ``with_value`` have text of their own.
     """
     return (
-        texts.select("file_no", "file_name", "xml")
-        .mapInArrow(_tally_batches, from_arrow_schema(_TALLY_SCHEMA))
+        texts.where(xml.is_well_formed(F.col("xml")))
+        .select("file_no", "file_name", _skeleton(F.col("xml")).alias("skeleton"))
+        .mapInArrow(_tally_batches, ", ".join(map(" ".join, _TALLY_COLUMNS.items())))
         .groupBy("xpath", "file_no", "file_name")
-        .agg(F.sum("records").alias("records"), F.max("max_repeats").alias("max_repeats"), F.max("kind").alias("kind"))
+        .agg(*totals())
     )
 
 
-@dataclass(slots=True)
-class _Tally:
-    records: int = 0
-    max_repeats: int = 1
-    kind: int = NO_VALUE
-    last_record: int = -1
+def totals() -> list[Column]:
+    """Aggregate several tallies of one path."""
+    sums = (F.sum(name).alias(name) for name in ("records", "occurrences", "with_value"))
+    return [*sums, *(F.max(name).alias(name) for name in ("max_repeats", "kind"))]
+
 
-    def note(self, record: int, repeats: int, value: str | None) -> None:
-        if record != self.last_record:
-            self.records, self.last_record = self.records + 1, record
-        if repeats > self.max_repeats:
-            self.max_repeats = repeats
-        if value and self.kind != TEXT:
-            self.kind = max(self.kind, _kind_of(value))
+def _skeleton(record: Column) -> Column:
+    """A well-formed record with each text as ``x`` and each short number as ``0``, and without sections."""
+    numeric = r"[\s0-9+-]"
+    without_remarks = F.regexp_replace(record, f"(?s)({markup.CDATA})|{markup.REMARK}", "$1")
+    numbers_unwrapped = F.regexp_replace(without_remarks, rf"(?s)<!\[CDATA\[({numeric}*+)\]\]>|({markup.CDATA})", "$1$2")
+    has_sections = record.contains("<!") | record.contains("<?")
+    plain = F.when(has_sections, F.regexp_replace(numbers_unwrapped, f"(?s){markup.CDATA}", "x")).otherwise(record)
+    # The last ">" before a "<" is never inside a tag.
+    without_texts = F.regexp_replace(plain, rf">(?:{numeric}++|&#\w++;)*+[^<>]++<", ">x<")
+    return F.regexp_replace(without_texts, ">[0-9]{1,18}+<", ">0<")
 
 
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files = defaultdict(lambda: defaultdict(_Tally))
-        for number, (*file, text) in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
-            if (record := _parse(text)) is not None:
-                _tally_record(record, number, files[tuple(file)])
-        rows = [
-            (*file, xpath, tally.records, tally.max_repeats, tally.kind)
-            for file, tallies in files.items()
-            for xpath, tally in tallies.items()
-        ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=_TALLY_SCHEMA)
-
-
-def _tally_record(record: Element, number: int, tallies: defaultdict[str, _Tally]) -> None:
-    pending = [("", record)]
-    while pending:
-        prefix, element = pending.pop()
-        for name, value in element.items():
-            tallies[f"{prefix}@{name}"].note(number, 1, value)
-        siblings = {}
-        for child in element:
-            xpath, own_text = prefix + child.tag, child.text
-            if len(child):
-                own_text = "".join([own_text or "", *[inner.tail or "" for inner in child]])
-            siblings[xpath] = repeats = siblings.get(xpath, 0) + 1
-            tallies[xpath].note(number, repeats, own_text)
-            if len(child) or child.keys():
-                pending.append((f"{xpath}/", child))
-
-
-def _parse(text: str) -> Element | None:
-    # Like Spark's parser, and unlike ElementTree's own, plain expat accepts a prefix declared outside the record.
-    builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
-    parser.CharacterDataHandler = builder.data
-    try:
-        parser.Parse(text, True)
-    except expat.ExpatError:
-        return None
-    return builder.close()
+        for start in range(0, len(batch), _RECORDS_AT_ONCE):
+            yield from _tally(batch.slice(start, _RECORDS_AT_ONCE)).to_batches()
+
+
+def _tally(records: pa.RecordBatch) -> pa.Table:
+    names, name_nos, steps, kinds = _events(records["skeleton"])
+    depths, opens = np.cumsum(steps), np.flatnonzero(steps > 0)
+    # A node is numbered by its opening. What happens at a depth belongs to the node last opened at that depth.
+    by_depth = np.argsort(depths[opens], kind="stable")
+    sorted_places = (depths[opens] * len(steps) + opens)[by_depth]
+
+    def node_at(depth: np.ndarray, event: np.ndarray) -> np.ndarray:
+        return by_depth[np.searchsorted(sorted_places, depth * len(steps) + event, "right") - 1]
+
+    node_kinds, valued = np.zeros(len(opens), np.int64), np.flatnonzero(kinds)
+    np.maximum.at(node_kinds, node_at(depths[valued], valued), kinds[valued])
+    parents, record_nos = node_at(depths[opens] - 1, opens), np.cumsum(depths[opens] == 1) - 1
+
+    xpaths, path_nos = [""], np.zeros(len(opens), np.int64)
+    for level in np.split(by_depth, np.flatnonzero(np.diff(depths[opens][by_depth])) + 1)[1:]:
+        steps_down, numbers = np.unique(path_nos[parents[level]] * len(names) + name_nos[opens[level]], return_inverse=True)
+        path_nos[level] = len(xpaths) + numbers
+        xpaths += [f"{xpaths[step // len(names)]}/{names[step % len(names)]}" for step in steps_down.tolist()]
+
+    nodes = pa.table({"record": record_nos, "path": path_nos, "parent": parents, "kind": node_kinds})
+    per_record = _per_record(nodes.filter(path_nos > 0))
+    file = records.select(["file_no", "file_name"]).take(per_record["record"].combine_chunks())
+    xpath = pa.array([path[1:] for path in xpaths]).take(per_record["path"])
+    located = pa.table([*file.columns, xpath, *per_record.columns], [*list(_TALLY_COLUMNS)[:3], *per_record.column_names])
+    figures = [("record", "count"), ("repeats", "max"), ("kind", "max"), ("occurrences", "sum"), ("with_value", "sum")]
+    return located.group_by(list(_TALLY_COLUMNS)[:3], False).aggregate(figures).rename_columns(list(_TALLY_COLUMNS))
+
+
+def _per_record(nodes: pa.Table) -> pa.Table:
+    flagged = nodes.append_column("valued", pc.sign(nodes["kind"]))
+    siblings = flagged.group_by(["record", "path", "parent"], False).aggregate(
+        [("kind", "count"), ("kind", "max"), ("valued", "sum")]
+    )
+    figures = [("kind_count", "max"), ("kind_max", "max"), ("kind_count", "sum"), ("valued_sum", "sum")]
+    per_record = siblings.group_by(["record", "path"], False).aggregate(figures)
+    return per_record.rename_columns(["record", "path", "repeats", "kind", "occurrences", "with_value"])
+
+
+def _events(skeletons: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The skeletons as openings (step 1) and closings (step -1) of elements and attributes.
+
+    Returns the names, and for each event the number of its name, its step, and the kind of the text that follows it.
+    """
+    tokens = pc.split_pattern(skeletons, "<").flatten().dictionary_encode()
+    event_lists = pa.list_(pa.struct({"name": pa.string(), "step": pa.int64(), "kind": pa.int64()}))
+    meanings = pa.array(map(_read_token, tokens.dictionary.to_pylist()), event_lists)
+    names, steps, kinds = meanings.values.flatten()
+    in_order = pa.ListArray.from_arrays(meanings.offsets, np.arange(len(steps))).take(tokens.indices).flatten().to_numpy()
+    numbered = names.dictionary_encode()
+    return numbered.dictionary.to_pylist(), *(part.to_numpy()[in_order] for part in (numbered.indices, steps, kinds))
+
+
+def _read_token(token: str) -> list[tuple[str, int, int]]:
+    if not token:
+        return []
+    is_end_tag, name, rest, text = _TAG_AND_TEXT.fullmatch(token).groups()
+    if is_end_tag:
+        return [(name, -1, _kind_of(text))]
+    is_empty = rest.endswith("/>")
+    events = [(name, 1, NO_VALUE if is_empty else _kind_of(text))]
+    for attribute, _, value in _ATTRIBUTE.findall(rest):
+        events += [(f"@{attribute}", 1, _kind_of(value)), (name, -1, NO_VALUE)]
+    return events + [(name, -1, _kind_of(text))] * is_empty
 
 
 def _kind_of(value: str) -> int:
-    value = value.strip(" \t\r\n")
-    if not value:
+    decoded = _CHARACTER_REFERENCE.sub(lambda reference: chr(int(reference[2], 16 if reference[1] else 10)), value)
+    if not (stripped := decoded.strip(" \t\r\n")):
         return NO_VALUE
-    number = _INTEGER_TEXT.fullmatch(value)
+    number = _INTEGER_TEXT.fullmatch(stripped)
     return INTEGER if number and -(2**63) <= int(number[1] + number[2]) < 2**63 else TEXT
 
 
 def schema_from_paths(paths: Iterable[Row]) -> StructType:
-    """Build the record schema from one row per path with ``xpath``, ``max_repeats`` and ``kind``."""
+    """Build the record schema from one tally per path.
+
+    An element that mostly has text of its own is a text, and elements within it are taken for typography.
+    """
     children = defaultdict(dict)
     for path in paths:
         parent, _, name = path.xpath.rpartition("/")
-        children[parent][name.replace("@", "_")] = path
+        children[parent][name] = path
 
     def struct(types: dict[str, DataType]) -> StructType:
         return StructType([StructField(name, types[name]) for name in sorted(types)])
 
-    def types_below(xpath: str) -> dict[str, DataType]:
-        return {name: type_of(child) for name, child in children[xpath].items()}
+    def types_below(xpath: str, prefix: str = "") -> dict[str, DataType]:
+        return {name.replace("@", "_"): type_of(child) for name, child in children[xpath].items() if name.startswith(prefix)}
 
     def type_of(path: Row) -> DataType:
         data_type = LongType() if path.kind == INTEGER else StringType()
-        if below := types_below(path.xpath):
+        if below := types_below(path.xpath, "@" if 2 * path.with_value > path.occurrences else ""):
             data_type = struct(below if path.kind == NO_VALUE else below | {"_VALUE": data_type})
         return ArrayType(data_type) if path.max_repeats > 1 else data_type
 

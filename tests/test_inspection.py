@@ -22,12 +22,16 @@ DATE_PARTS = (
 )
 
 
+def own_text(element):
+    return "".join([element.text or "", *(child.tail or "" for child in element)])
+
+
 def occurrences(element, prefix=""):
     """Yield path, number of namesakes under the parent and text of everything below an element."""
     for name, value in element.items():
         yield f"{prefix}_{name}", 1, text_value(value)
     for child in element:
-        yield prefix + child.tag, len(element.findall(child.tag)), text_value(child.text)
+        yield prefix + child.tag, len(element.findall(child.tag)), text_value(own_text(child))
         yield from occurrences(child, f"{prefix}{child.tag}.")
 
 
@@ -101,6 +105,18 @@ def test_inferred_schema_is_stored_and_reads_the_delivery(spark, warehouse, tmp_
     assert_same_rows(records.select("Article.ArticleTitle"), titles)
 
 
+def test_inference_sees_through_sections_references_and_nesting(spark, make_warehouse, tmp_path):
+    # A made-up record.
+    content = """<MedlineCitation a="1>2" b = '3' c=""><A>1<!-- <B> -->2</A><B><![CDATA[<C>]]></B><C><![CDATA[ 7]]></C>
+        <D>&#49;&#x32;&#10;</D><E x="/>"/>junk<F><F><F>x</F><F/></F></F><G>x <i>1</i> y</G><H>1 > 0</H><I>1<j/>2</I>
+        <K y=">5">5</K><L>99999999999999999999</L><M><?pi <N>?></M></MedlineCitation>"""
+    files = [{"file_no": 1, "file_name": "base1.xml", "content": content}]
+    repeats, kinds = plain_schema(files)
+    inferred = inspection.infer_xml_schema(spark, make_warehouse(baseline_files=files).dir, str(tmp_path / "out"))
+    assert_same_rows(inferred, [(path, count > 1, max(kinds[path], default=None)) for path, count in repeats.items()])
+    assert load_schema(spark, f"{tmp_path}/out/schema.json")["G"].dataType.simpleString() == "string"
+
+
 def test_sampled_schema_has_the_common_paths_and_invents_nothing(spark, warehouse):
     repeats, kinds = plain_schema(warehouse.rows("baseline_files"))
     inferred = {row["path"]: row for row in rows_of(inspection.infer_schema_from_sample(spark, warehouse.dir))}
