@@ -90,6 +90,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def can_join_blocks(spark: SparkSession, path: str) -> bool:
+    """Ask the file system of ``path`` whether it offers ``join_blocks``."""
+    system, location = _resolve(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
 def join_blocks(spark: SparkSession, first: str, others: Sequence[str]) -> None:
     """Have the file system attach the blocks of ``others`` to ``first``; HDFS does so without moving data."""
     system, location = _resolve(spark, first)

@@ -1,11 +1,12 @@
 """The normalised table as CSV, for tools that read nothing else."""
 
-import hashlib
+import itertools
+import json
 import logging
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow import filesystem
@@ -13,11 +14,16 @@ from citeflow.operators.normalize import AUTHOR_ROW_COLUMNS, AUTHOR_ROW_PATHS, A
 from citeflow.scratch import scratch_path
 from citeflow.session import listing_in_bulk
 from citeflow.sinks.csv import read_csv, read_csv_with_schema, write_csv, write_csv_with_schema
+from citeflow.sinks.publish import publishing
 from citeflow.sources import delivery, xml
-from citeflow.sources.tables import read_table
+from citeflow.sources.tables import inline_table, read_table
 
 logger = logging.getLogger(__name__)
 
+_EXTENSION = r"(\.xml)?(\.gz)?$"
+_WAVE_INDEX = "_inputs.json"
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def export_csv_with_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the author rows with their ``record_id`` as CSV plus a schema file, and return them as loaded from it."""
@@ -29,43 +35,43 @@ def export_csv_with_schema(spark: SparkSession, data_dir: str, output_dir: str |
 def convert_files_to_csv(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_wave: int = 20_000
 ) -> DataFrame:
-    """Convert each XML file to normalised CSV, ``base0012.xml.gz`` to the folder ``base0012.csv``.
+    """Convert each XML file to normalised CSV, ``base0012.xml.gz`` to the folder ``wave-N/input=base0012``.
 
-    An output gets its name only when it is complete, so a restart skips the files that have one and redoes the rest.
-    Each wave of files is one Spark job, and a stop loses at most the wave under way. Returns the rows of all outputs.
+    A wave of files is one Spark job, and its outputs appear together by one rename. So a restart skips the finished
+    waves, and a stop loses at most the one under way. Returns the rows of all outputs.
     """
     files = delivery.list_files(spark, input_dir)
-    if len({_output_name(name) for name in files}) < len(files):
+    by_output = {re.sub(_EXTENSION, "", name, count=1): path for name, path in files.items()}
+    if len(by_output) < len(files):
         raise ValueError(f"{input_dir} holds files that differ only in their extension and would share an output")
-    finished = {entry.name for entry in filesystem.list_folder(spark, output_dir)}
-    pending = [name for name in files if _output_name(name) not in finished]
+    waves = [entry.path for entry in filesystem.list_folder(spark, output_dir) if entry.name.startswith("wave-")]
+    finished = {name for wave in waves for name in json.loads(filesystem.read_text(spark, f"{wave}/{_WAVE_INDEX}"))}
+    pending = sorted(by_output.keys() - finished)
     logger.info("%d of %d files are still to be converted", len(pending), len(files))
-    for start in range(0, len(pending), files_per_wave):
-        _convert_wave(spark, {name: files[name] for name in pending[start : start + files_per_wave]}, output_dir)
+    first_wave = int(waves[-1].rpartition("-")[2]) + 1 if waves else 1
+    for number, names in enumerate(itertools.batched(pending, files_per_wave), start=first_wave):
+        _convert_wave(spark, {name: by_output[name] for name in names}, f"{output_dir}/wave-{number:06}")
     return read_converted_files(spark, output_dir)
 
 
-def _output_name(file_name: str) -> str:
-    return re.sub(r"(\.xml)?(\.gz)?$", ".csv", file_name, count=1)
-
-
-def _convert_wave(spark: SparkSession, files: Mapping[str, str], output_dir: str) -> None:
+def _convert_wave(spark: SparkSession, files: Mapping[str, str], folder: str) -> None:
     with listing_in_bulk(spark):
         records = xml.readable(xml.read_citations(spark, list(files.values()), AUTHOR_ROW_PATHS))
-    # Partitioning by a digest avoids having to mirror how Spark escapes names in partition folders.
-    rows = author_rows(records.withColumn("source", F.sha2("file_name", 256)), keep=["source"])
-    with filesystem.staging_folder(spark, output_dir) as staging:
-        write_csv(rows, f"{staging}/rows", partition_by=["source"])
-        for name in files:
-            draft = f"{staging}/rows/source={hashlib.sha256(name.encode()).hexdigest()}"
-            if not filesystem.exists(spark, draft):
-                filesystem.write_text(spark, f"{draft}/part-00000.csv", ",".join(AUTHOR_ROW_COLUMNS) + "\n")
-            filesystem.move(spark, draft, f"{output_dir}/{_output_name(name)}")
+    rows = author_rows(records.withColumn("input", F.regexp_replace("file_name", _EXTENSION, "")), keep=["input"])
+    written = Observation()
+    # The wave is hidden until it is complete, so each task may move its own files into place.
+    with publishing(spark, folder) as draft:
+        write_csv(rows.observe(written, F.collect_set("input").alias("inputs")), draft, ["input"], **_COMMIT_IN_TASKS)
+        if empty := files.keys() - written.get["inputs"]:
+            headers = inline_table(spark, [(name, ",".join(AUTHOR_ROW_COLUMNS)) for name in empty], "input string, value string")
+            headers.write.options(**_COMMIT_IN_TASKS).mode("append").partitionBy("input").text(draft)
+        filesystem.write_text(spark, f"{draft}/{_WAVE_INDEX}", json.dumps(list(files), indent=0))
 
 
 def read_converted_files(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read all outputs of ``convert_files_to_csv``, each row with the ``file_no`` of the input it came from."""
-    output_name = delivery.percent_decoded(F.element_at(F.split("_metadata.file_path", "/"), -2))
+    folder = delivery.percent_decoded(F.element_at(F.split("_metadata.file_path", "/"), -2))
     with listing_in_bulk(spark):
         rows = read_csv(spark, output_dir, AUTHOR_ROW_SCHEMA)
-    return rows.select(delivery.file_number(output_name).alias("file_no"), *AUTHOR_ROW_COLUMNS)
+    # Spark escapes a value once more when it names a partition's folder.
+    return rows.select(delivery.file_number(delivery.percent_decoded(folder)).alias("file_no"), *AUTHOR_ROW_COLUMNS)

@@ -24,9 +24,9 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **writer_options: str) -> None:
     """Write a new folder of CSV files, each with a header."""
-    options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
+    options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE, **writer_options}
     rows.write.options(**options).partitionBy(*partition_by).csv(path)
 
 

@@ -16,10 +16,13 @@ _MOUNTED = "file:"
 def write_single_file(lines: DataFrame, path: str, head: str = "", tail: str = "") -> None:
     """Write ``head``, the one text column of ``lines`` in any order, and ``tail`` to one new file.
 
-    Tasks write parts in parallel. On a mounted file system each part is then copied to its offset by a task of its
-    own; on HDFS the parts' blocks are chained. Object stores offer neither and are not supported.
+    Tasks write parts in parallel. A file system that can, such as HDFS, chains their blocks; on a mounted one each part
+    is copied to its offset by a task of its own. Object stores offer neither, and are refused before any work is done.
     """
     spark = lines.sparkSession
+    can_join = filesystem.can_join_blocks(spark, path)
+    if not can_join and not filesystem.qualify(spark, path).startswith(_MOUNTED):
+        raise ValueError(f"the file system of {path} cannot join parts into one file; use HDFS or a shared mount")
     with publishing(spark, path) as draft:
         folder = f"{draft}-parts"
         lines.write.text(folder)
@@ -27,11 +30,12 @@ def write_single_file(lines: DataFrame, path: str, head: str = "", tail: str = "
         filesystem.write_text(spark, f"{folder}/tail", tail)
         # By name, "head" comes before Spark's "part-..." files and "tail" after them.
         parts = filesystem.list_folder(spark, folder)
-        if draft.startswith(_MOUNTED):
-            _copy_to_offsets(spark, parts, draft.removeprefix(_MOUNTED))
+        if can_join:
+            filesystem.write_text(spark, f"{folder}/whole", "")
+            filesystem.join_blocks(spark, f"{folder}/whole", [part.path for part in parts if part.size])
+            filesystem.move(spark, f"{folder}/whole", draft)
         else:
-            filesystem.join_blocks(spark, parts[0].path, [part.path for part in parts[1:] if part.size])
-            filesystem.move(spark, parts[0].path, draft)
+            _copy_to_offsets(spark, parts, draft.removeprefix(_MOUNTED))
 
 
 def _copy_to_offsets(spark: SparkSession, parts: list[Entry], target: str) -> None:
