@@ -11,9 +11,9 @@ from citeflow.functions.arrays import distinct_folded
 from citeflow.functions.text import fold, fold_or_unknown
 from citeflow.operators.joins import join_by_key, union_all
 from citeflow.operators.versions import only_current
-from citeflow.scratch import cached, materialize, scratch_path
+from citeflow.scratch import materialize, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
-from citeflow.sinks.publish import publishing, set_aside, set_aside_once
+from citeflow.sinks.publish import publishing, set_aside_once, store_with_rejects
 from citeflow.sources import trial_pages
 from citeflow.sources.delivery import fingerprint
 from citeflow.sources.tables import read_table, table_path
@@ -31,9 +31,9 @@ def load_trial_pages(spark: SparkSession, data_dir: str, output_dir: str | None
 def store_trial_entries(spark: SparkSession, pages_path: str, output_dir: str) -> DataFrame:
     """Store the entries of the good pages as ``trial_entries`` and the other pages as ``rejects`` in a new folder."""
     parsed = trial_pages.parse_pages(trial_pages.scan_pages(spark.read, pages_path))
-    with publishing(spark, output_dir) as draft, cached(parsed):
-        trial_pages.page_entries(parsed).drop("fetched_at").write.parquet(table_path(draft, "trial_entries"))
-        set_aside(trial_pages.bad_pages(parsed), table_path(draft, "rejects"), "bad pages")
+    entries = trial_pages.entries_and_rejects(parsed).drop("fetched_at")
+    with publishing(spark, output_dir) as draft:
+        store_with_rejects(entries, table_path(draft, "trial_entries"), table_path(draft, "rejects"), "bad pages")
     return read_table(spark, output_dir, "trial_entries")
 
 
@@ -48,17 +48,17 @@ def merge_trial_pages(spark: SparkSession, pages_path: str, output_dir: str) ->
     Each row remembers the entry it came from, so pages may be merged twice or in any order. Bad pages and entries
     without an id go to ``rejects``.
     """
-    with cached(trial_pages.parse_pages(trial_pages.scan_pages(spark.read, pages_path))) as parsed:
-        entries = trial_pages.page_entries(parsed)
-        bad_pages = trial_pages.bad_pages(parsed).withColumn("fault", F.lit("bad_page"))
-        without_id = entries.where(F.col("nct_id").isNull()).withColumn("fault", F.lit("no_nct_id"))
-        rejects_path = f"{output_dir}/rejects/delivery={fingerprint(spark, pages_path)}"
-        set_aside_once(union_all([bad_pages, without_id]), rejects_path, "bad pages and entries without an id")
-        states = entries.dropna(subset="nct_id").select("nct_id", *ENTRY_ORDER, *_TRIAL_STATE)
-        typed = {name: dates.strict_date(name) for name in ("start_date", "completion_date")}
-        latest = _latest_states(states.withColumns({**typed, "first_seen": F.col("fetched_at")}))
-        table = KeyedTable(spark, f"{output_dir}/trials", latest.schema, ["nct_id"], _latest_states)
-        table.merge(latest)
+    parsed = materialize(trial_pages.parse_pages(trial_pages.scan_pages(spark.read, pages_path)))
+    entries = trial_pages.page_entries(parsed)
+    bad_pages = trial_pages.bad_pages(parsed).withColumn("fault", F.lit("bad_page"))
+    without_id = entries.where(F.col("nct_id").isNull()).withColumn("fault", F.lit("no_nct_id"))
+    rejects_path = f"{output_dir}/rejects/delivery={fingerprint(spark, pages_path)}"
+    set_aside_once(union_all([bad_pages, without_id]), rejects_path, "bad pages and entries without an id")
+    states = entries.dropna(subset="nct_id").select("nct_id", *ENTRY_ORDER, *_TRIAL_STATE)
+    typed = {name: dates.strict_date(name) for name in ("start_date", "completion_date")}
+    latest = _latest_states(states.withColumns({**typed, "first_seen": F.col("fetched_at")}))
+    table = KeyedTable(spark, f"{output_dir}/trials", latest.schema, ["nct_id"], _latest_states)
+    table.merge(latest)
     return table.read().select("nct_id", *_TRIAL_STATE, "first_seen", F.col("fetched_at").alias("last_seen"))
 
 

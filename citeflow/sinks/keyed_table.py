@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet."""
+"""Upserts of narrow rows on plain Parquet. Wide ones, which should not be shuffled, go in a ``RangedTable``."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -43,14 +43,14 @@ class KeyedTable:
         if len(live) >= self.merges_per_snapshot:
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of those that ``only`` picks from any of the table's rows."""
         paths = [folder.path for folder in self._live_folders()]
         reader = self.spark.read.schema(self.schema)
-        snapshot = reader.parquet(*paths[:1])
+        snapshot = only(reader.parquet(*paths[:1]))
         if len(paths) <= 1:
             return snapshot
-        changes = reader.parquet(*paths[1:])
+        changes = only(reader.parquet(*paths[1:]))
         keys = list(self.keys)
         touched = snapshot.join(changes, keys, "left_semi")
         untouched = snapshot.join(changes, keys, "left_anti")

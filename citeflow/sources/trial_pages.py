@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from citeflow.functions.arrays import evaluate_once
 from citeflow.operators.grouping import latest_per_key
-from citeflow.operators.nested import unnest
+from citeflow.operators.nested import unnest_values
+from citeflow.sinks.publish import REJECT
 from citeflow.sources.delivery import file_number, scanned_file_name
 from citeflow.sources.tables import is_table
 
@@ -21,6 +22,7 @@ ENTRY_SCHEMA = """
 """
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def scan_pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -38,16 +40,24 @@ def scan_pages(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``trials``, the JSON text of each list element. It is null for a bad page, which alone keeps its ``body``.
+    """Add ``trials``, the JSON text of each list element that is an object, and null in place of any other.
 
-    A page is good if its body is a valid JSON object whose ``trials`` is a list.
+    A page is good if its body is a valid JSON object whose ``trials`` is a list. For a bad page, which alone keeps its
+    ``body``, ``trials`` is null.
     """
-    # Spark's parser stops at the end of the first value. A field after the body makes it check the whole text.
-    enclosed = F.concat(F.lit('{"page": '), "body", F.lit(', "complete": true}'))
-    envelope = F.from_json(enclosed, "page struct<trials: array<string>>, complete boolean", _STRICT_JSON)
+    # Spark's parser stops at the end of the first value. A seal after the body, which the body cannot forge, makes it
+    # check the whole text.
+    body, seal = F.col("body"), F.xxhash64("body").cast("string")
+    enclosed = F.concat(F.lit("["), body, F.lit(', {"seal": "'), seal, F.lit('"}]'))
+    envelope = F.from_json(enclosed, "array<struct<trials: array<string>, seal: string>>", _STRICT_JSON)
+    elements = F.when(F.get("envelope", 1)["seal"] == seal, F.get("envelope", 0)["trials"])
+    # An element that is a string comes without its quotes, so one that begins with a brace is defaced to tell it.
+    defaced = F.from_json(F.regexp_replace(body, _STRING_WITH_BRACE, '"x'), "trials array<string>")["trials"]
+    openings = F.when(body.rlike(_STRING_WITH_BRACE), defaced).otherwise(elements)
+    objects = F.zip_with(elements, openings, lambda text, opening: F.when(opening.startswith("{"), text))
     return (
         pages.withColumn("envelope", evaluate_once(envelope))
-        .withColumn("trials", F.when(F.col("envelope.complete"), F.col("envelope.page.trials")))
+        .withColumn("trials", evaluate_once(objects))
         .withColumn("body", F.when(F.col("trials").isNull(), F.col("body")))
         .drop("envelope")
     )
@@ -65,10 +75,20 @@ def trial_ids() -> Column:
 
 def page_entries(parsed: DataFrame) -> DataFrame:
     """One row per object in the list of a good page, with its position ``entry_no``. Dates stay text."""
-    objects = unnest(parsed, "trials", "json", "entry_no").where(F.col("json").startswith("{"))
+    return _read_entries(unnest_values(parsed, "trials", "json", "entry_no"))
+
+
+def entries_and_rejects(parsed: DataFrame) -> DataFrame:
+    """The ``page_entries``, and for each bad page a row whose struct ``reject`` holds the page."""
+    is_bad = F.col("trials").isNull()
+    pages = parsed.withColumn(REJECT, F.when(is_bad, F.struct(*parsed.drop("trials").columns)))
+    return _read_entries(unnest_values(pages, F.coalesce("trials", F.lit(["{}"])), "json", "entry_no"), REJECT)
+
+
+def _read_entries(objects: DataFrame, *keep: str) -> DataFrame:
     return (
         objects.withColumn("entry", evaluate_once(F.from_json("json", ENTRY_SCHEMA)))
-        .select("page_id", "fetched_at", "entry_no", "entry.*")
+        .select("page_id", "fetched_at", "entry_no", "entry.*", *keep)
         .withColumn("intervention_names", F.col("interventions.intervention_name"))
         .drop("interventions")
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.text import fold
 from citeflow.operators.grouping import latest_per_key
-from citeflow.operators.joins import salted_join, union_all
+from citeflow.operators.joins import lookup, union_all
 from citeflow.operators.ordered import SegmentedWindow
-from citeflow.scratch import cached, scratch_path
+from citeflow.scratch import materialize, materialize_measuring, scratch_path
 from citeflow.sinks.keyed_table import KeyedTable
-from citeflow.sinks.publish import set_aside_once, store_once
+from citeflow.sinks.publish import REJECT, store_with_rejects
 from citeflow.sources import trial_pages
 from citeflow.sources.tables import table_path
 from citeflow.sources.trial_pages import ENTRY_ORDER
@@ -29,35 +29,39 @@ def stream_trial_status_changes(spark: SparkSession, data_dir: str, output_dir:
 def follow_trial_status(spark: SparkSession, pages_path: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep one row for each trial's first status and for every change of it, and return that history.
 
-    A late page can fall between any two earlier ones, so all sightings are kept, and a batch replays those of its
-    trials from its own earliest time on. More sightings never mean fewer changes, so new rows replace all stale ones.
+    A late page can fall between any two earlier ones, so all sightings are kept, and a batch replays each of its
+    trials from its earliest new one on. More sightings never mean fewer changes, so new rows replace all stale ones.
     """
     history = KeyedTable(spark, f"{output_dir}/history", _HISTORY_SCHEMA, _HISTORY_KEY, _latest_revisions)
 
     def revise(pages: DataFrame, batch_id: int) -> None:
         batch_folder = f"{output_dir}/sightings/batch={batch_id}"
-        with cached(trial_pages.parse_pages(pages)) as parsed:
-            entries = trial_pages.page_entries(parsed).withColumn("status", fold("overall_status"))
-            usable = entries.dropna(subset=["nct_id", "status"])
-            store_once(usable.select("nct_id", *ENTRY_ORDER, "status"), batch_folder)
-            set_aside_once(trial_pages.bad_pages(parsed), f"{output_dir}/rejects/batch={batch_id}", "bad pages")
+        entries = trial_pages.entries_and_rejects(trial_pages.parse_pages(pages))
+        seen = entries.select("nct_id", *ENTRY_ORDER, fold("overall_status").alias("status"), REJECT)
+        wanted = seen.where((F.col("nct_id").isNotNull() & F.col("status").isNotNull()) | F.col(REJECT).isNotNull())
+        store_with_rejects(wanted, batch_folder, f"{output_dir}/rejects/batch={batch_id}", "bad pages")
         timeline = read_batches(spark, batch_folder, _SIGHTING_SCHEMA).withColumn("change_no", F.lit(None).cast("int"))
         if history.exists():
             sightings = read_batches(spark, f"{output_dir}/sightings", _SIGHTING_SCHEMA)
-            timeline = _affected_timeline(timeline, sightings, history.read())
+            timeline = _affected_timeline(timeline, sightings, history)
         history.merge(_status_changes(timeline).withColumn("batch", F.lit(batch_id).cast("bigint")))
 
     follow(spark, pages_path, trial_pages.scan_pages, revise, output_dir, pace)
     return history.read().drop("batch")
 
 
-def _affected_timeline(arrived: DataFrame, sightings: DataFrame, history: DataFrame) -> DataFrame:
-    # Everything before the batch's earliest time is settled, and is represented by each trial's last change so far.
-    since = F.timestamp_micros(F.lit(arrived.agg(F.min(F.unix_micros("fetched_at"))).first()[0]).cast("bigint"))
-    settled = latest_per_key(history.where(F.col("seen_at") < since), ["nct_id"], ["change_no"])
+def _affected_timeline(arrived: DataFrame, sightings: DataFrame, history: KeyedTable) -> DataFrame:
+    # For each trial of the batch, all before its earliest new sighting is settled and represented by its last change.
+    trials, earliest = materialize_measuring(
+        arrived.groupBy("nct_id").agg(F.min("fetched_at").alias("since")), F.min(F.unix_micros("since"))
+    )
+    own_history = materialize(history.read(only=lambda rows: lookup(rows, trials, ["nct_id"])))
+    settled = latest_per_key(own_history.where(F.col("seen_at") < F.col("since")), ["nct_id"], ["change_no"])
     starts = settled.select("nct_id", F.col("seen_at").alias("fetched_at"), "status", "change_no")
-    timeline = union_all([sightings.where(F.col("fetched_at") >= since), starts])
-    return salted_join(timeline, arrived.select("nct_id").distinct(), ["nct_id"], "left_semi")
+    # The constant bound lets the scan skip old files.
+    recent = sightings.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    replayed = lookup(recent, trials, ["nct_id"]).where(F.col("fetched_at") >= F.col("since"))
+    return union_all([replayed.drop("since"), starts])
 
 
 def _status_changes(timeline: DataFrame) -> DataFrame:
