@@ -1,22 +1,26 @@
-"""Keeping the loaded archive current with the daily update files."""
+"""Keeping the loaded archive and the base table current with the daily update files."""
 
-import functools
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citeflow.config import DEFAULT_START_YEAR, RunConfig
 from citeflow.functions import fields
 from citeflow.functions.arrays import join_if_any
-from citeflow.operators.grouping import latest_per_key
-from citeflow.operators.joins import lookup
-from citeflow.scratch import cached, materialize, scratch_path
-from citeflow.sinks.keyed_table import KeyedTable
+from citeflow.operators.normalize import AUTHOR_ROW_PATHS, author_row_lists, unpack_author_rows
+from citeflow.scratch import materialize, scratch_path
 from citeflow.sinks.publish import set_aside_once
+from citeflow.sinks.ranged_table import DELETED, RangedTable
 from citeflow.sources import delivery, xml
-from citeflow.sources.schemas import DELETION_SCHEMA
+from citeflow.sources.schemas import CITATION_SCHEMA, DELETION_SCHEMA, SchemaFile
 from citeflow.sources.tables import table_path
 from citeflow.sources.updates import CITATION_KEY, FIRST_VERSION, cut_updates, last_changes, parse_updates
 
+_PRECEDENCE = ("update_file_no", DELETED, "record_id")
+_FIRST_UPDATE_ID = 2**62
+_PMID_BITS, _VERSION_BITS = 49, 12
+
 
 def read_deletion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that the warehouse's update files delete."""
@@ -50,38 +54,71 @@ def apply_update_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def merge_updates(spark: SparkSession, archive_path: str, xml_path: str, output_dir: str) -> DataFrame:
-    """Merge update files into the citation table in ``output_dir`` and return its whole, nested records.
+def merge_updates(
+    spark: SparkSession, archive_path: str, xml_path: str, output_dir: str, schema_file: SchemaFile = CITATION_SCHEMA
+) -> DataFrame:
+    """Merge update files into the ``citations`` table of the warehouse ``output_dir``, and return its whole records.
+
+    All jobs over citations can read that table. The first run fills it from the archive; later runs write only what
+    their files change. Each row knows the ``update_file_no`` it came from, so files may be applied twice or out of
+    order. Unreadable records and those without an id go to ``rejects``.
+    """
+    table = _open_or_fill(_as_unchanged(spark.read.parquet(archive_path)), table_path(output_dir, "citations"))
+    table.merge(_changes(spark, xml_path, output_dir, None, schema_file))
+    return table.read()
+
+
+def refresh_base_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_year: str = DEFAULT_START_YEAR
+) -> DataFrame:
+    """Keep the author rows of the warehouse's archive, from ``start_year`` on, current under its update files."""
+    output_dir = output_dir or scratch_path(spark, "current-base-table")
+    config = RunConfig(table_path(data_dir, "update_files"), output_dir, start_year)
+    return merge_into_base_table(spark, table_path(data_dir, "citations"), config)
+
+
+def merge_into_base_table(spark: SparkSession, archive_path: str, config: RunConfig) -> DataFrame:
+    """Merge update files into a stored base table, and return its rows with ``author_no`` and ``update_file_no``.
 
-    The first run fills the table from the archive; later runs write only what their files change. Each row knows the
-    ``update_file_no`` it came from, and deletions are kept as rows, so files may be applied twice or out of order.
-    Unreadable records and those without an id go to ``rejects``.
+    The first run normalises the archive, and later runs only the records of their files. A citation's rows are stored
+    together, so a replacement exchanges them all at once. Each start year has a table of its own.
     """
-    archive = _as_unchanged(spark.read.parquet(archive_path))
-    schema = archive.drop("record_id").schema
-    newest = functools.partial(latest_per_key, keys=CITATION_KEY, order=["update_file_no", "is_deleted"])
-    table = KeyedTable(spark, f"{output_dir}/citations", schema, CITATION_KEY, newest)
-    if not table.exists():
-        table.merge(_last_loaded(archive).select(*schema.names))
-    with cached(parse_updates(xml.read_record_texts(spark, xml_path, cut=cut_updates))) as updates:
-        rejects_path = f"{output_dir}/rejects/delivery={delivery.fingerprint(spark, xml_path)}"
-        set_aside_once(xml.rejects(updates), rejects_path, "unusable updates")
-        table.merge(last_changes(updates).withColumnRenamed("file_no", "update_file_no").select(*schema.names))
-    return table.read().where(~F.col("is_deleted")).drop("is_deleted")
+
+    def normalised(citations: DataFrame) -> DataFrame:
+        return author_row_lists(citations, config.start_year, [*CITATION_KEY, *_PRECEDENCE])
+
+    path = table_path(config.output_dir, f"author_rows_since_{config.start_year}")
+    table = _open_or_fill(normalised(_as_unchanged(spark.read.parquet(archive_path))), path)
+    table.merge(normalised(_changes(spark, config.xml_path, config.output_dir, AUTHOR_ROW_PATHS, config.schema_file)))
+    return unpack_author_rows(table.read(), ["author_no", "update_file_no"])
+
+
+def _open_or_fill(archive: DataFrame, path: str) -> RangedTable:
+    return RangedTable.open(archive.sparkSession, path) or RangedTable.create(archive, path, CITATION_KEY, _PRECEDENCE)
 
 
 def _as_unchanged(archive: DataFrame) -> DataFrame:
-    return archive.drop("file_no").withColumns(
+    return archive.withColumns(
         {
             "version": F.coalesce("version", F.lit(FIRST_VERSION)),
             "update_file_no": F.lit(None).cast("bigint"),
-            "is_deleted": F.lit(False),
+            DELETED: F.lit(False),
         }
     )
 
 
-def _last_loaded(archive: DataFrame) -> DataFrame:
-    # Few records are superseded, and finding them takes only the ids.
-    last_ids = archive.groupBy(*CITATION_KEY).agg(F.max("record_id").alias("record_id"))
-    superseded = materialize(archive.select("record_id").join(last_ids, "record_id", "left_anti"))
-    return lookup(archive, superseded, ["record_id"], "left_anti")
+def _changes(
+    spark: SparkSession, xml_path: str, output_dir: str, paths: Iterable[str] | None, schema_file: SchemaFile
+) -> DataFrame:
+    updates = materialize(parse_updates(xml.read_record_texts(spark, xml_path, cut=cut_updates), paths, schema_file))
+    rejects_path = f"{output_dir}/rejects/delivery={delivery.fingerprint(spark, xml_path)}"
+    set_aside_once(xml.rejects(updates), rejects_path, "unusable updates")
+    return last_changes(updates).withColumns({"update_file_no": F.col("file_no"), "record_id": _updated_record_id()})
+
+
+def _updated_record_id() -> Column:
+    """An id above all of the archive that follows from the key alone, so that every run gives a record the same one."""
+    pmid, version, key_bits = F.col("pmid"), F.col("version"), _PMID_BITS + _VERSION_BITS
+    fits = pmid.between(0, 2**_PMID_BITS - 1) & version.between(0, 2**_VERSION_BITS - 1)
+    by_digest = 2**key_bits + F.shiftrightunsigned(F.xxhash64(pmid, version), 64 - key_bits)
+    return _FIRST_UPDATE_ID + F.when(fits, pmid * 2**_VERSION_BITS + version).otherwise(by_digest)

@@ -1,11 +1,16 @@
-"""The warehouse: a folder with one Parquet table, a file or a folder of files, per name."""
+"""The warehouse: a folder with one Parquet table, a file or a folder of files, per name.
+
+A table that updates are merged into is a ``RangedTable``, and is read like any other.
+"""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from citeflow.sinks.ranged_table import RangedTable
 from citeflow.sources.schemas import prune_schema
 
 
@@ -25,6 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, paths: Iterable[st
     Spark prunes by itself except where a job looks at whole list elements, as it does to count those that are not
     null. Such a job names its paths.
     """
+    if updated := RangedTable.open(spark, table_path(data_dir, name)):
+        return updated.read(paths)
     table = spark.read.parquet(table_path(data_dir, name))
     if paths is None:
         return table
@@ -35,4 +42,4 @@ def inline_table(spark: SparkSession, rows: Sequence[Sequence[object]], columns:
     """A small table from Python rows and a DDL list of ``columns``; as Arrow, it needs no Python worker to be read."""
     schema = StructType.fromDDL(columns)
     values = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(values), schema)
+    return spark.createDataFrame(pa.table(values, to_arrow_schema(schema)), schema)

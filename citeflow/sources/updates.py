@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.arrays import evaluate_once
 from citeflow.operators.grouping import latest_per_key
 from citeflow.sources import xml
-from citeflow.sources.schemas import DELETION_SCHEMA, load_schema
+from citeflow.sources.schemas import CITATION_SCHEMA, DELETION_SCHEMA, SchemaFile, load_schema
 
 CITATION_KEY = ("pmid", "version")
 FIRST_VERSION = 1
@@ -19,13 +19,15 @@ def cut_updates(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return xml.cut_records(chunks, [xml.RECORD_TAG, xml.DELETION_TAG], keep_empty)
 
 
-def parse_updates(texts: DataFrame, paths: Iterable[str] | None = None) -> DataFrame:
+def parse_updates(
+    texts: DataFrame, paths: Iterable[str] | None = None, schema_file: SchemaFile = CITATION_SCHEMA
+) -> DataFrame:
     """Parse the result of ``cut_updates``: a record fills the archive columns, a notice the list ``deleted``.
 
     A well-formed record without an integer id cannot change anything and gets the fault ``no_pmid``. Only rows with
     a fault keep their ``xml``.
     """
-    record_schema = xml.citation_schema(texts.sparkSession, paths)
+    record_schema = xml.citation_schema(texts.sparkSession, paths, schema_file)
     notice_schema = load_schema(texts.sparkSession, DELETION_SCHEMA)
     is_notice, fault = F.col("is_notice"), F.col("fault")
     record, notice = F.col("parsed.record"), F.col("parsed.notice")

@@ -8,6 +8,7 @@ from citeflow import filesystem, scratch
 from citeflow.operators.grouping import latest_per_key
 from citeflow.sinks.keyed_table import KeyedTable
 from citeflow.sinks.publish import publishing
+from citeflow.sinks.ranged_table import RangedTable
 from citeflow.sinks.single_file import write_single_file
 from tests.support.warehouse import assert_same_rows
 
@@ -34,7 +35,33 @@ def test_failed_write_leaves_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_single_file_is_assembled_from_parallel_parts(spark, tmp_path):
+@pytest.fixture
+def file_systems(spark):
+    """Change the settings of file systems for one test."""
+    configuration, changed = spark.sparkContext._jsc.hadoopConfiguration(), {}
+
+    def apply(settings):
+        changed.update(settings)
+        for key, value in settings.items():
+            configuration.set(key, value)
+
+    yield apply
+    for key in changed:
+        configuration.unset(key)
+
+
+def test_single_file_is_refused_at_once_where_parts_cannot_be_joined(spark, tmp_path, file_systems):
+    file_systems({"fs.viewfs.mounttable.store.link./out": tmp_path.as_uri()})
+    with pytest.raises(ValueError, match="cannot join"):
+        write_single_file(spark.range(3).selectExpr("string(id)"), "viewfs://store/out/all.txt")
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("can_join", [False, True])
+def test_single_file_is_assembled_from_parallel_parts(spark, tmp_path, file_systems, can_join):
+    if can_join:
+        file_systems({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
+    assert filesystem.can_join_blocks(spark, str(tmp_path)) == can_join
     numbered = spark.range(500, numPartitions=5).selectExpr("concat('é', id)")
     write_single_file(numbered, f"{tmp_path}/a b.txt", "top\n", "end")
     top, *lines, end = (tmp_path / "a b.txt").read_text(encoding="utf-8").split("\n")
@@ -55,3 +82,23 @@ def test_keyed_table_keeps_the_newest_row_across_compaction(spark, tmp_path):
     superseded = table.superseded_folders()
     assert superseded
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_ranged_table_rewrites_only_touched_ranges_and_never_shuffles_the_rest(spark, tmp_path, request, stored_plans, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    schema = "key long, edition int, is_deleted boolean, bulk string"
+    first = [(key, 1, False, "old") for key in range(-10, 30)] + [(25, -edition, False, "older") for edition in range(200)]
+    table = RangedTable.create(spark.createDataFrame(first, schema), str(tmp_path / "t"), ["key"], ["edition"], 10)
+    expected = {key: (key, 1, "old") for key in range(-10, 30) if key != 12} | {11: (11, 3, "new"), 45: (45, 1, "new")}
+    for batch in ([(11, 3, False, "new"), (12, 2, True, None), (45, 1, False, "new")], [(11, 2, False, "late"), (12, 1, False, "late")]):
+        table.merge(spark.createDataFrame(batch, schema))
+        assert_same_rows(table.read(), expected.values())
+    table.read().write.format("noop").mode("overwrite").save()
+    above_the_settled_rows = stored_plans[-1].partition("FileScan")[0]
+    assert "Exchange" not in above_the_settled_rows
+    table.compact()
+    assert_same_rows(RangedTable.open(spark, table.path).read(), expected.values())
+    rewritten = {folder.name for folder in (tmp_path / "t").glob("*[2-9]-ranges/key_range=*")}
+    assert rewritten == {"key_range=1", "key_range=4"}

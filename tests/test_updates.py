@@ -3,9 +3,9 @@
 import json
 import os
 
-from citeflow.plans import trials, trials_sql, updates
+from citeflow.plans import records_sql, search, search_sql, trials, trials_sql, updates
 from tests.support import plain_xml
-from tests.support.plain import in_batches
+from tests.support.plain import in_batches, without
 from tests.support.plain_xml import dig, gather
 from tests.support.warehouse import assert_same_rows, land, rows_of
 
@@ -61,6 +61,44 @@ def test_late_and_repeated_deliveries_give_the_same_whole_records(spark, odd, tm
     assert faults.count("no_pmid") == ids.count(None)
 
 
+def merged_warehouse(warehouse, make_warehouse):
+    """A warehouse with the plainly merged citations, and the update file of each by its record id."""
+    left = list(plain_merge(warehouse).items())
+    citations = [record | {"record_id": number, "version": key[1]} for number, (key, (_, record)) in enumerate(left)]
+    merged = make_warehouse(citations=citations, saved_searches=warehouse.rows("saved_searches"))
+    return merged, [file_no for _, (file_no, _) in left]
+
+
+def test_searches_run_on_the_merged_table(spark, odd, make_warehouse, tmp_path):
+    odd.write_part("saved_searches", odd.rows("saved_searches"), tmp_path / "saved_searches.parquet")
+    merged = updates.merge_updates(spark, odd.path("citations"), odd.path("update_files"), str(tmp_path))
+    assert merged.select("record_id").distinct().count() == merged.count()
+    expected = merged_warehouse(odd, make_warehouse)[0].query(search_sql.SAVED_SEARCH_HITS)
+    assert any(hit not in expected for hit in odd.query(search_sql.SAVED_SEARCH_HITS))
+    assert_same_rows(search.run_saved_searches(spark, str(tmp_path)), expected)
+
+
+def test_base_table_follows_updates_that_come_late_and_twice(spark, warehouse, make_warehouse, tmp_path):
+    merged, file_nos = merged_warehouse(warehouse, make_warehouse)
+    rows = merged.query(f"SELECT * EXCLUDE author_no, author_no FROM ({records_sql.NUMBERED_AUTHOR_ROWS}) WHERE year >= '2000'")
+    expected = without([row | {"update_file_no": file_nos[row["record_id"]]} for row in rows], "record_id")
+    late = plain_xml.each_once(warehouse.rows("update_files"))[3:]
+    for source in (make_warehouse(citations=warehouse.rows("citations"), update_files=late), warehouse):
+        refreshed = updates.refresh_base_table(spark, source.dir, str(tmp_path))
+    assert_same_rows(refreshed, expected)
+
+
+def test_pages_that_only_look_good_give_no_entries(spark, tmp_path):
+    # Made-up pages: three are no JSON object, and the last has strings that hold objects.
+    page = '{"trials": [{"nct_id": "X"}]}'
+    bodies = [f'{page}, "x": 1', f"{page}, {page}", f'{page}, {{"seal": "1"}}]']
+    bodies.append(r'{"trials": ["{\"nct_id\": \"X\"}", "\u007b}", {"nct_id": "{Y"}]}')
+    folder = land([{"file_name": f"page{n}.json", "content": body} for n, body in enumerate(bodies)], tmp_path / "in")
+    entries = trials.store_trial_entries(spark, folder, f"{tmp_path}/out")
+    assert_same_rows(entries.select("page_id", "entry_no", "nct_id"), [(3, 3, "{Y")])
+    assert spark.read.parquet(f"{tmp_path}/out/rejects.parquet").count() == 3
+
+
 def test_pages_merge_to_the_same_trials_in_any_order(spark, odd, tmp_path):
     for number, pages in enumerate(in_batches(odd.rows("trial_pages"), 3)):
         odd.write_part("trial_pages", pages, tmp_path / f"{number}.parquet")
