@@ -5,16 +5,19 @@ chance over its base rate, shrunk for rare words. It is learned by counting and
 fit on one machine.
 """
 
+import itertools
 import logging
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import fields
 from citeflow.functions.arrays import distinct_values
 from citeflow.functions.text import words
 from citeflow.operators.grouping import top_per_group
-from citeflow.operators.joins import lookup
+from citeflow.operators.joins import lookup, union_all
 from citeflow.operators.versions import current_records
 from citeflow.scratch import materialize, scratch_path
 from citeflow.sinks.publish import publishing
@@ -25,12 +28,24 @@ logger = logging.getLogger(__name__)
 SUGGESTIONS = 5
 HOLD_OUT_EVERY = 5
 
+_COLUMNS = ("pmid", "rank", "heading_id")
 _MIN_RULE_CITATIONS = 2
 _MAX_WORD_SHARE = 0.5
-_SHRINKAGE = 2
-_MIN_GAIN = 0.2
-# Gains are added at this power, so that one telling word outweighs many that merely go with the topic.
-_SHARPNESS = 4
+
+
+class Tuning(NamedTuple):
+    """The model's constants. The defaults are the best that ``tune_heading_model`` found on a sample corpus.
+
+    A word counts as ``shrinkage`` citations more frequent than it is, and a rule needs ``min_gain``. Gains are added at
+    the power ``sharpness``, so that one telling word outweighs many that merely go with the topic.
+    """
+
+    shrinkage: int = 3
+    min_gain: float = 0.3
+    sharpness: int = 6
+
+
+_CANDIDATES = [Tuning(*values) for values in itertools.product((1, 3, 9), (0.1, 0.3), (1, 3, 6))]
 
 
 def suggest_headings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -45,7 +60,7 @@ def suggest_headings(spark: SparkSession, data_dir: str, model_dir: str | None =
     trains = is_indexed & (F.col("pmid") % HOLD_OUT_EVERY != 0)
     with publishing(spark, model_dir) as draft:
         _train(examples.where(trains), draft)
-        suggestions = materialize(_suggest(examples.where(~trains).drop("labels"), draft))
+        suggestions = materialize(_suggest(examples.where(~trains).drop("labels"), draft).select(*_COLUMNS))
         _evaluate(suggestions, examples.where(is_indexed & ~trains), draft)
     return suggestions
 
@@ -53,7 +68,24 @@ def suggest_headings(spark: SparkSession, data_dir: str, model_dir: str | None =
 def apply_heading_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Suggest headings for the citations of a later delivery that have none, by a stored model."""
     unindexed = _examples(read_table(spark, data_dir, "citations")).where(F.size("labels") == 0)
-    return _suggest(materialize(unindexed.drop("labels")), model_dir)
+    return _suggest(materialize(unindexed.drop("labels")), model_dir).select(*_COLUMNS)
+
+
+def tune_heading_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``precision`` of each candidate ``Tuning`` on a split of the training citations; held-out ones play no part."""
+    fold, model_dir = F.pmod("pmid", F.lit(HOLD_OUT_EVERY)), scratch_path(spark, "heading-model")
+    examples = materialize(_examples(read_table(spark, data_dir, "citations")).where((F.size("labels") > 0) & (fold != 0)))
+    _train(examples.where(fold != 1), model_dir, min(_CANDIDATES))
+    judged = _suggest(examples.where(fold == 1).drop("labels"), model_dir, _CANDIDATES).join(examples, "pmid")
+    return judged.groupBy(*Tuning._fields).agg(_precision())
+
+
+def _precision() -> Column:
+    return F.avg(F.array_contains("labels", F.col("heading_id")).cast("int")).alias("precision")
+
+
+def _gain(shrinkage: Column | int) -> Column:
+    return (F.col("with_both") - F.col("with_word") * F.col("rate")) / (F.col("with_word") + shrinkage)
 
 
 def _examples(citations: DataFrame) -> DataFrame:
@@ -62,7 +94,7 @@ def _examples(citations: DataFrame) -> DataFrame:
     return current.select("pmid", F.array_distinct(words("text")).alias("words"), "labels")
 
 
-def _train(examples: DataFrame, model_dir: str) -> None:
+def _train(examples: DataFrame, model_dir: str, tuning: Tuning = Tuning()) -> None:
     total = examples.count()
     labels = examples.select(F.explode("labels").alias("heading_id"))
     labels.groupBy("heading_id").agg((F.count("*") / total).alias("rate")).write.parquet(table_path(model_dir, "rates"))
@@ -77,28 +109,29 @@ def _train(examples: DataFrame, model_dir: str) -> None:
         .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= _MIN_RULE_CITATIONS)
     )
-    gain = (F.col("with_both") - F.col("with_word") * F.col("rate")) / (F.col("with_word") + _SHRINKAGE)
-    rated = lookup(together, read_table(examples.sparkSession, model_dir, "rates"), ["heading_id"])
-    rules = rated.select("word", "heading_id", gain.alias("gain"), "rate")
-    rules.where(F.col("gain") >= _MIN_GAIN).write.parquet(table_path(model_dir, "rules"))
+    rules = lookup(together, read_table(examples.sparkSession, model_dir, "rates"), ["heading_id"])
+    rules.where(_gain(tuning.shrinkage) >= tuning.min_gain).write.parquet(table_path(model_dir, "rules"))
 
 
 def _most_frequent(spark: SparkSession, model_dir: str) -> DataFrame:
     return read_table(spark, model_dir, "rates").orderBy(F.desc("rate"), "heading_id").limit(SUGGESTIONS)
 
 
-def _suggest(texts: DataFrame, model_dir: str) -> DataFrame:
+def _suggest(texts: DataFrame, model_dir: str, tunings: Sequence[Tuning] = (Tuning(),)) -> DataFrame:
+    """The best headings for each text under each of the tunings."""
     spark = texts.sparkSession
+    each_tuning = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in one._asdict().items())) for one in tunings))
     uses = texts.select("pmid", F.explode("words").alias("word"))
-    by_rule = lookup(uses, read_table(spark, model_dir, "rules"), ["word"]).drop("word")
+    matched = lookup(uses, read_table(spark, model_dir, "rules"), ["word"]).select("*", F.inline(each_tuning))
+    by_rule = matched.withColumn("gain", _gain(F.col("shrinkage"))).where(F.col("gain") >= F.col("min_gain"))
     # The most frequent headings always compete, which also serves a citation without a known word.
     frequent = _most_frequent(spark, model_dir).agg(F.collect_list(F.struct("heading_id", "rate"))).scalar()
     by_rate = texts.withColumn("frequent", frequent).select("pmid", F.lit(0.0).alias("gain"), F.inline("frequent"))
-    score = F.sum(F.col("gain") ** _SHARPNESS) + F.max("rate") ** _SHARPNESS
+    score = F.sum(F.col("gain") ** F.col("sharpness")) + F.max(F.col("rate") ** F.col("sharpness"))
+    offers = union_all([by_rule, by_rate.select("*", F.inline(each_tuning))]).groupBy("pmid", *Tuning._fields, "heading_id")
     # Rounding keeps ties from depending on the order of the sum.
-    scored = by_rule.unionByName(by_rate).groupBy("pmid", "heading_id").agg(F.rint(score * 1e12).alias("score"))
-    best = top_per_group(scored, ["pmid"], [F.desc("score"), "heading_id"], SUGGESTIONS)
-    return best.select("pmid", "rank", "heading_id")
+    scored = offers.agg(F.round(F.log(score), 9).alias("score"))
+    return top_per_group(scored, ["pmid", *Tuning._fields], [F.desc("score"), "heading_id"], SUGGESTIONS)
 
 
 def _evaluate(suggestions: DataFrame, held_out: DataFrame, model_dir: str) -> None:
@@ -107,7 +140,7 @@ def _evaluate(suggestions: DataFrame, held_out: DataFrame, model_dir: str) -> No
     judged = suggestions.join(held_out, "pmid").withColumn("frequent", frequent)
     judged.agg(
         F.count_if(F.col("rank") == 1).alias("held_out"),
-        F.avg(F.array_contains("labels", F.col("heading_id")).cast("int")).alias("precision"),
+        _precision(),
         F.avg(F.size(F.array_intersect("labels", "frequent")) / F.size("frequent")).alias("baseline_precision"),
     ).write.parquet(table_path(model_dir, "evaluation"))
     evaluation = read_table(spark, model_dir, "evaluation").first()

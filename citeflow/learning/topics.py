@@ -1,35 +1,39 @@
 """Grouping citations into research topics by the words of their titles and abstracts.
 
 Texts become vectors of word rarities and are clustered by the angle between them. Plain Euclidean k-means tends to
-put nearly all such sparse vectors into one cluster.
+put nearly all such sparse vectors into one cluster. Words are hashed to their place in a vector, so there is no
+vocabulary to hold and no word is too rare to count.
 """
 
 import logging
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions import fields
 from citeflow.functions.text import words
+from citeflow.operators.grouping import collect_in_order, top_per_group
+from citeflow.operators.joins import lookup
 from citeflow.operators.versions import current_records
-from citeflow.scratch import cached, materialize, materialize_measuring, scratch_path
+from citeflow.scratch import materialize, materialize_measuring, scratch_path
 from citeflow.sinks.publish import store
 from citeflow.sources.tables import inline_table, read_table
 
 logger = logging.getLogger(__name__)
 
-# The model, which every task gets a copy of, has one number per cluster and word of the vocabulary.
-VOCABULARY_SIZE = 2**15
-_MIN_WORD_CITATIONS = 3
-_MAX_WORD_SHARE = 0.5
-_ITERATIONS = 10
+# The model, which every task gets a copy of, has one number per cluster and place. Beyond this, words share places.
+_MAX_PLACES = 2**20
+_PLACES_PER_WORD = 2
+# The search ends when no centre moves by more than this cosine distance.
+_TOLERANCE = 1e-4
+_UNTIL_CONVERGED = 2**31 - 1
 _TELLING_WORDS = 10
 
-# Every text gets this faint extra word, so that even one without a word of the vocabulary has a direction.
+# Every text gets this faint extra word, so that even one that shares no word with any other has a direction.
 _PLACEHOLDER = "*"
 _PLACEHOLDER_WEIGHT = 0.001
 
@@ -47,44 +51,39 @@ def topic_clusters(
     documents, count = materialize_measuring(word_sets, F.count("*"))
     if not count:
         return inline_table(spark, [], "pmid bigint, cluster int")
-    rarities = _word_rarities(documents, count)
-    with cached(_as_vectors(documents, rarities)) as vectors:
-        model = _fit(vectors, clusters, seed)
-        assigned = materialize(model.transform(vectors).select("pmid", "cluster"))
-    telling = _telling_words(np.array(model.clusterCenters()), list(rarities))
-    _report(assigned, telling, report_path or scratch_path(spark, "topic-report"))
-    return assigned
+    vectors = _as_vectors(documents)
+    assigned = materialize(_fit(vectors, clusters, seed).transform(vectors).drop("features"))
+    _report(assigned, count, report_path or scratch_path(spark, "topic-report"))
+    return assigned.select("pmid", "cluster")
 
 
-def _word_rarities(documents: DataFrame, count: int) -> dict[str, float]:
-    uses = documents.select(F.explode("words").alias("word")).groupBy("word").count()
-    usable = uses.where(F.col("count").between(_MIN_WORD_CITATIONS, _MAX_WORD_SHARE * count))
-    vocabulary = usable.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
-    return dict(vocabulary.select("word", F.log(count / F.col("count"))).collect())
-
-
-def _as_vectors(documents: DataFrame, rarities: dict[str, float]) -> DataFrame:
-    weights = rarities | {_PLACEHOLDER: _PLACEHOLDER_WEIGHT}
-    presence = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="presence")
-    weigh = ElementwiseProduct(scalingVec=Vectors.dense([*weights.values()]), inputCol="presence", outputCol="features")
-    padded = documents.withColumn("words", F.array_append("words", _PLACEHOLDER))
-    return weigh.transform(presence.transform(padded)).select("pmid", "features")
+def _as_vectors(documents: DataFrame) -> DataFrame:
+    [word_count] = documents.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()
+    places = min(1 << (_PLACES_PER_WORD * word_count + 1000).bit_length(), _MAX_PLACES)
+    hashing = HashingTF(numFeatures=places, binary=True, inputCol="padded", outputCol="presence")
+    hashed = hashing.transform(documents.withColumn("padded", F.array_append("words", _PLACEHOLDER)))
+    # A word that only one text has cannot link it to another.
+    rarities = np.array(IDF(minDocFreq=2, inputCol="presence", outputCol="features").fit(hashed).idf.toArray())
+    rarities[hashing.indexOf(_PLACEHOLDER)] = _PLACEHOLDER_WEIGHT
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="presence", outputCol="features")
+    return weigh.transform(hashed).select("pmid", "words", "features")
 
 
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
     # The default start is itself found by Euclidean k-means, so random texts do better. Equal texts become one weighted
     # point, or a text with very many copies would be drawn again and again.
-    means = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=seed)
-    return means.setWeightCol("count").setPredictionCol("cluster").fit(vectors.groupBy("features").count())
-
-
-def _telling_words(centres: np.ndarray, vocabulary: list[str]) -> list[list[str]]:
-    above_average = (centres - centres.mean(axis=0))[:, : len(vocabulary)]
-    return [[vocabulary[index] for index in np.argsort(-excess)[:_TELLING_WORDS]] for excess in above_average]
-
-
-def _report(assigned: DataFrame, telling: list[list[str]], path: str) -> None:
-    labels = inline_table(assigned.sparkSession, list(enumerate(telling)), "cluster int, words array<string>")
-    report = store(assigned.groupBy("cluster").agg(F.count("*").alias("citations")).join(labels, "cluster"), path)
+    means = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", tol=_TOLERANCE, seed=seed)
+    means.setParams(maxIter=_UNTIL_CONVERGED, weightCol="count", predictionCol="cluster")
+    return means.fit(vectors.groupBy("features").count())
+
+
+def _report(assigned: DataFrame, total: int, path: str) -> None:
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("citations"))
+    uses = assigned.select("cluster", F.explode("words").alias("word")).groupBy("word", "cluster").count()
+    overall = uses.groupBy("word").agg((F.sum("count") / total).alias("share"))
+    excess = (F.col("count") / F.col("citations") - F.col("share")) * -F.log("share")
+    rated = lookup(uses.join(overall, "word"), sizes, ["cluster"])
+    telling = top_per_group(rated, ["cluster"], [excess.desc(), "word"], _TELLING_WORDS)
+    report = store(telling.groupBy("cluster", "citations").agg(collect_in_order("word", "rank").alias("words")), path)
     for row in sorted(report.collect()):
         logger.info("cluster %d, %d citations: %s", row.cluster, row.citations, " ".join(row.words))

@@ -64,13 +64,3 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"] or 0
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block reads them several times; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,11 +1,12 @@
 """The learned jobs, judged on what they were not shown."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
-from citeflow.learning import disambiguation, indexing, topics
+from citeflow.learning import author_clues, disambiguation, indexing, topics
 from citeflow.plans import common_sql as sql
 from tests.support.plain import author, citation, pair_count
 from tests.support.plain_xml import dig, gather
@@ -62,9 +63,11 @@ def test_topics_go_with_journals_that_they_never_saw(spark, sample, tmp_path):
     assert max(sizes.values()) <= len(clusters) / 2
     rows = sample.query(f"SELECT pmid, journal_id FROM {sql.CURRENT} WHERE journal_id IS NOT NULL")
     placed = [(clusters[row["pmid"]], row["journal_id"]) for row in rows if row["pmid"] in clusters]
+    journal_sizes = Counter(journal for _, journal in placed)
+    placed = [(cluster, journal) for cluster, journal in placed if journal_sizes[journal] <= len(clusters) / 20]
     within = pair_count(placed) / pair_count(cluster for cluster, _ in placed)
     overall = pair_count(journal for _, journal in placed) / pair_count([0] * len(placed))
-    assert within > 2 * overall
+    assert within > 3 * overall
     assert_same_rows(
         spark.read.parquet(report_path).selectExpr("cluster", "citations", "size(words)"),
         [(cluster, size, 10) for cluster, size in sizes.items()],
@@ -79,6 +82,32 @@ def test_equal_texts_share_a_topic_and_texts_without_letters_have_none(spark, od
     assert len({(row["text"], clusters[row["pmid"]]) for row in texts}) == len({row["text"] for row in texts})
 
 
+def test_topics_that_differ_only_in_the_rarest_of_very_many_words(spark, make_warehouse):
+    draw, common = random.Random(1), " ".join(f"all{number}" for number in range(33_000))
+    own_words = [[f"topic{pmid % 2}word{number}" for number in draw.sample(range(200), 60)] for pmid in range(40)]
+    corpus = make_warehouse(citations=[citation(pmid, title=" ".join(own), abstract=common) for pmid, own in enumerate(own_words)])
+    clusters = dict(topics.topic_clusters(spark, corpus.dir, clusters=2).collect())
+    assert len({(pmid % 2, cluster) for pmid, cluster in clusters.items()}) == len(set(clusters.values())) == 2
+
+
+def test_one_shared_coauthor_or_heading_among_many_is_a_clue(spark, make_warehouse):
+    def paper(pmid, letter):
+        others = [author(f"{letter}{'x' * number}", "B") for number in range(18)]
+        headings = [*(f"{letter}{number}" for number in range(12)), "SHARED"]
+        return citation(pmid, [author("Lee", "A"), *others, author("Roy", "C")], headings=headings)
+
+    entries = author_clues.entries_with_clues(spark.read.parquet(make_warehouse(citations=[paper(1, "p"), paper(2, "q")]).path("citations")))
+    shared = author_clues.memberships(entries).where("author_no = 1").groupBy("kind", "clue").count().where("count = 2")
+    assert sorted(author_clues.CLUE_KINDS[row.kind] for row in shared.collect()) == ["block", "coauthors", "headings", "initials"]
+
+
+def test_tuning_never_sees_held_out_citations(spark, odd, make_warehouse):
+    training = make_warehouse(citations=[row for row in odd.rows("citations") if row["pmid"] % 5])
+    expected = rows_of(indexing.tune_heading_model(spark, training.dir))
+    assert len(expected) > 1
+    assert_same_rows(indexing.tune_heading_model(spark, odd.dir), expected)
+
+
 def test_topics_of_too_few_texts_for_a_vocabulary(spark, make_warehouse):
     tiny = make_warehouse(citations=[citation(1, title="One"), citation(2, title="two"), citation(3, title="3")])
     assert_same_rows(topics.topic_clusters(spark, tiny.dir), [(1, 0), (2, 0)])
