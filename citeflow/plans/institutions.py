@@ -2,23 +2,44 @@
 
 Each different affiliation is read once. A *site* is a name, in a form that ignores case, accents, word order and
 abbreviations, at a city and country. Sites are one institution if their names are a typing error apart at the same
-place, or if one of them leaves out a place that the name has only one of.
+place, or if one of them leaves out a place that the name has only one of. A number is never a typing error.
+
+The affiliations are the authors', and those of a table ``publisher_affiliations`` if the warehouse has one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeflow import filesystem
 from citeflow.functions import affiliations, dates, fields
-from citeflow.functions.arrays import distinct_values
+from citeflow.functions.arrays import distinct_values, evaluate_once
 from citeflow.operators.components import connected_components
-from citeflow.operators.joins import salted_join
+from citeflow.operators.joins import lookup, salted_join
+from citeflow.operators.partitioning import spread
 from citeflow.operators.versions import current_records
 from citeflow.scratch import materialize
-from citeflow.sources.tables import read_table
+from citeflow.sources.tables import inline_table, read_table, table_path
+
+# Other names of countries than those of ISO 3166.
+COUNTRY_ALIASES = {
+    "China": ("PR China", "People's Republic of China"),
+    "Czechia": ("Czech Republic",),
+    "Germany": ("Deutschland",),
+    "Russia": ("Russian Federation",),
+    "South Korea": ("Korea", "Republic of Korea"),
+    "United Kingdom": ("UK", "Great Britain", "England", "Northern Ireland", "Scotland", "Wales"),
+    "United States": ("US", "USA", "United States of America"),
+}
+_ALSO_A_STATE = {"Georgia"}
 
 _NAMING = ("institution", "city", "country")
 # Shorter names, such as acronyms, that differ in a letter are different names.
-_MIN_LENGTH_FOR_TYPOS = 12
+_MIN_LENGTH_FOR_TYPOS = {"institution": 12, "city": 5}
+# A city is taken for a typing error if a city spelt nearly alike is named this many times as often with the institution.
+_TYPO_RATIO = 4
+_SHORT_COUNTRY_LETTERS = 3
 
 
 def resolve_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +48,13 @@ def resolve_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``institution``, ``city`` and ``country`` are the institution's most used spelling. A text that names nothing keeps
     one row with nulls.
     """
-    mentions = _affiliations(spark, data_dir).groupBy("affiliation").agg(F.count("*").alias("citations"))
-    return _resolve(mentions)
+    return _resolve(_affiliations(spark, data_dir), _countries(spark, data_dir))
 
 
 def institution_output_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each institution's citations per year; one with several authors from there counts once."""
     mentions = materialize(_affiliations(spark, data_dir))
-    institutions = _resolve(mentions.groupBy("affiliation").agg(F.count("*").alias("citations"))).drop("citations")
+    institutions = _resolve(mentions, _countries(spark, data_dir)).drop("citations")
     return (
         salted_join(mentions.dropna(subset="year"), institutions.dropna(subset="institution_id"), ["affiliation"])
         .groupBy("institution_id", *_NAMING, "year")
@@ -45,22 +65,49 @@ def institution_output_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def _affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = distinct_values(fields.affiliations())
     citations = current_records(read_table(spark, data_dir, "citations"), year=dates.publication_year(), texts=texts)
-    return citations.select("pmid", "year", F.explode("texts").alias("affiliation"))
+    mentions = citations.select("pmid", "year", F.explode("texts").alias("affiliation"))
+    if not filesystem.exists(spark, table_path(data_dir, "publisher_affiliations")):
+        return mentions
+    further = read_table(spark, data_dir, "publisher_affiliations").select("pmid", "affiliation").dropna()
+    return mentions.unionByName(salted_join(further, citations.select("pmid", "year"), ["pmid"])).distinct()
+
 
+def _countries(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The name of each country by the ``name_key`` of its spellings.
 
-def _resolve(mentions: DataFrame) -> DataFrame:
-    site = F.struct(*(F.array_join(affiliations.name_words(name), " ").alias(name) for name in _NAMING))
+    Countries are those of ISO 3166 and those that the archive's journals appear in. The latter may also be shortened to
+    their first letters, where that leaves no doubt.
+    """
+    locale = spark._jvm.java.util.Locale
+    standard = {locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()}
+    spellings = [(name, name) for name in standard] + [(alias, name) for name in COUNTRY_ALIASES for alias in COUNTRY_ALIASES[name]]
+    known = inline_table(spark, spellings, "spelling string, name string").select(affiliations.name_key("spelling"), "name")
+    names = read_table(spark, data_dir, "citations").select(F.initcap(F.trim(fields.JOURNAL_COUNTRY)).alias("name"))
+    of_journals = names.distinct().groupBy(affiliations.name_key("name").alias("key")).agg(F.min("name"))
+    publishing = dict(of_journals.where(F.col("key") != "").collect())
+    shortened = {name: name[:_SHORT_COUNTRY_LETTERS].lower() for name in publishing.values()}
+    sharing = Counter(shortened.values())
+    countries = {short: name for name, short in shortened.items() if sharing[short] == 1} | publishing | dict(known.collect())
+    return {key: name for key, name in countries.items() if name not in _ALSO_A_STATE}
+
+
+def _resolve(mentions: DataFrame, countries: dict[str, str]) -> DataFrame:
+    texts = spread(mentions.groupBy("affiliation").agg(F.count("*").alias("citations")), "affiliation")
+    site = F.struct(*(affiliations.name_key(name).alias(name) for name in _NAMING))
+    is_named = affiliations.names_an_institution(F.col("levels"), F.col("city"))
     addresses = materialize(
-        mentions.withColumn("parts", F.explode_outer(affiliations.addresses("affiliation")))
-        .withColumn("levels", F.transform("parts", affiliations.organisation_level))
-        .withColumns(affiliations.institution_and_place(F.col("parts"), F.col("levels")))
+        texts.withColumn("parts", F.explode_outer(affiliations.addresses("affiliation")))
+        .withColumn("levels", evaluate_once(F.transform("parts", affiliations.organisation_level)))
+        .withColumns(affiliations.institution_and_places(F.col("parts"), F.col("levels")))
+        .withColumns(affiliations.city_and_country(F.col("places"), countries))
+        .withColumn("institution", F.when(is_named, F.col("institution")))
         .withColumn("site", site)
-        .drop("parts", "levels")
+        .drop("parts", "levels", "places")
     )
     spellings = addresses.dropna(subset="institution").groupBy("site", *_NAMING).agg(F.sum("citations").alias("uses"))
-    sites = materialize(_merge_sites(spellings.select("site").distinct()))
-    # A spelling with its place is preferred to a more frequent one without.
-    preference = F.struct(F.col("country").isNull(), F.col("city").isNull(), -F.col("uses"), *_NAMING)
+    sites = materialize(_merge_sites(materialize(spellings.groupBy("site").agg(F.sum("uses").alias("uses")))))
+    # A spelling with its place is preferred to a more frequent one without, and on a tie a name that is spelt out.
+    preference = F.struct(F.isnull("country"), F.isnull("city"), -F.col("uses"), -F.length("institution"), *_NAMING)
     names = spellings.join(sites, "site").groupBy("institution_id").agg(F.min(preference).alias("best"))
     named = sites.join(names.select("institution_id", *(f"best.{name}" for name in _NAMING)), "institution_id")
     resolved = salted_join(addresses.select("affiliation", "citations", "site"), named, ["site"], "left")
@@ -68,24 +115,37 @@ def _resolve(mentions: DataFrame) -> DataFrame:
 
 
 def _merge_sites(sites: DataFrame) -> DataFrame:
-    placed = (
-        sites.select("site", "site.*")
-        .withColumn("city", _or_the_only_one("city", Window.partitionBy("institution")))
-        .withColumn("country", _or_the_only_one("country", Window.partitionBy("institution", "city")))
-    )
-    # Two names are one typing error apart if they are equal after dropping at most one letter from each.
-    name = F.col("institution")
-    droppable = F.when(F.length(name) >= _MIN_LENGTH_FOR_TYPOS, F.length(name)).otherwise(0)
-    variants = F.transform(
-        F.sequence(F.lit(0), droppable),
-        lambda at: F.xxhash64(F.when(at == 0, name).otherwise(F.overlay(name, F.lit(""), at, 1)), "city", "country"),
-    )
-    lists = materialize(placed.select("site", variants.alias("nodes")))
+    placed = _with_cities_corrected(sites.select("site", "site.*", "uses"))
+    placed = _or_the_only_one(placed, "city", among=["institution", "country"])
+    placed = _or_the_only_one(placed, "city", among=["institution"])
+    placed = _or_the_only_one(placed, "country", among=["institution", "city"])
+    placed = _or_the_only_one(placed, "country", among=["city"])
+    nodes = F.transform(_near_spellings("institution"), lambda name: F.xxhash64(name, "city", F.lit(","), "country"))
+    lists = materialize(placed.select("site", nodes.alias("nodes")))
     merged = lists.withColumn("node", F.col("nodes")[0]).join(connected_components(lists), "node")
     return merged.select("site", F.col("component").alias("institution_id"))
 
 
-def _or_the_only_one(place: str, namesakes: WindowSpec) -> Column:
-    # The window holds one row per different place of a name.
-    least, greatest = F.min(place).over(namesakes), F.max(place).over(namesakes)
-    return F.coalesce(place, F.when(least == greatest, least))
+def _near_spellings(column: str) -> Column:
+    """A name, followed by it without each of its letters in turn. Names one typing error apart share one of these."""
+    name = F.col(column)
+    places = F.sequence(F.lit(0), F.when(F.length(name) >= _MIN_LENGTH_FOR_TYPOS[column], F.length(name)).otherwise(0))
+    letters = F.filter(places, lambda at: (at > 0) & ~F.substring(name, at, 1).rlike(r"\d"))
+    return F.array_prepend(F.transform(letters, lambda at: F.overlay(name, F.lit(""), at, 1)), name)
+
+
+def _with_cities_corrected(sites: DataFrame) -> DataFrame:
+    cities = sites.dropna(subset="city").groupBy("institution", "city").agg(F.sum("uses").alias("uses"))
+    variants = cities.withColumn("variant", F.explode(_near_spellings("city")))
+    leading = variants.groupBy("institution", "variant").agg(F.max(F.struct("uses", "city")).alias("usual"))
+    errors = variants.join(leading, ["institution", "variant"]).where(F.col("usual.uses") >= _TYPO_RATIO * F.col("uses"))
+    corrections = errors.groupBy("institution", "city").agg(F.max("usual")["city"].alias("meant"))
+    corrected = sites.join(corrections, ["institution", "city"], "left").withColumn("city", F.coalesce("meant", "city"))
+    return materialize(corrected.drop("meant"))
+
+
+def _or_the_only_one(sites: DataFrame, place: str, among: list[str]) -> DataFrame:
+    """Fill in a missing ``place`` if all sites that agree in the columns ``among`` and have one have the same."""
+    ranges = sites.groupBy(*among).agg(F.min(place).alias("only"), F.max(place).alias("greatest"))
+    certain = ranges.where(F.col("only") == F.col("greatest")).drop("greatest")
+    return materialize(lookup(sites, certain, among, "left").withColumn(place, F.coalesce(place, "only")).drop("only"))

@@ -14,6 +14,7 @@ from tests.support.warehouse import assert_same_rows, rows_of
 ARDEN = ("University of Arden", "Arden", "Norland")
 BIRCH = ("General Hospital", "Birchville", "Norland")
 CEDAR = ("General Hospital", "Cedarton", "Norland")
+HARVARD = ("Harvard Medical School", "Boston", "United States")
 AFFILIATIONS = {
     "Department of Surgery, University of Arden, Arden, Norland.": [ARDEN],
     "School of Medicine, University of Arden, Arden, Norland. Electronic address: ab@arden.example": [ARDEN],
@@ -28,6 +29,19 @@ AFFILIATIONS = {
     "General Hospital": [("General Hospital", None, None)],
     "Laboratory of Optics, ABC, Arden, Norland": [("ABC", "Arden", "Norland")],
     "ABD, Arden, Norland": [("ABD", "Arden", "Norland")],
+    "Harvard Medical School, Boston, MA": [HARVARD],
+    "Harvard Medical School, Boston, MA 02115, USA": [HARVARD],
+    "Harvard Medical School, Boston, Massachusetts": [HARVARD],
+    "Harvard\xa0Med. Sch.,\nBoston, U.S.A.": [HARVARD],
+    "Elm College, Atlanta, Georgia": [("Elm College", "Atlanta", None)],
+    "Elm College, Perth, Scotland": [("Elm College", "Perth", "United Kingdom")],
+    "Elm College, Perth, Australia": [("Elm College", "Perth", "Australia")],
+    "University of Paris 5": [("University of Paris 5", None, None)],
+    "University of Paris V": [("University of Paris 5", None, None)],
+    "University of Paris 6": [("University of Paris 6", None, None)],
+    "University of Lyon I": [("University of Lyon I", None, None)],
+    "University of Lyon II": [("University of Lyon II", None, None)],
+    "University of Arde\u0301n, Ardne, NOR": [ARDEN],
     "cd@mail.example": [(None, None, None)],
     " ": [(None, None, None)],
 }
@@ -37,7 +51,9 @@ AFFILIATIONS = {
 def spelt_variously(make_warehouse):
     citations = [citation(pmid, [author("Lee", "A", text)] * 2) for pmid, text in enumerate(AFFILIATIONS)]
     team = [author("Ito", "B", text) for text in list(AFFILIATIONS)[:2]]
-    return make_warehouse(citations=[*citations, citation(100, [*team, None, author("Roy")], year=2018)])
+    joint = citation(100, [*team, None, author("Roy")], year=2018, medlinejournalinfo={"country": "NORLAND"})
+    further = [{"affiliation_id": pmid, "pmid": pmid, "affiliation": "General Hospital, Cedarton, Norland"} for pmid in (100, 999)]
+    return make_warehouse(citations=[*citations, joint], publisher_affiliations=further)
 
 
 def test_spellings_merge_and_namesakes_stay_apart(spark, spelt_variously):
@@ -49,18 +65,19 @@ def test_spellings_merge_and_namesakes_stay_apart(spark, spelt_variously):
 def test_a_citation_counts_once_for_an_institution(spark, spelt_variously):
     output = institutions.institution_output_by_year(spark, spelt_variously.dir)
     assert_same_rows(
-        output.where("length(institution) > 3 AND city IS NOT NULL").drop("institution_id"),
-        [(*ARDEN, 2017, 7), (*ARDEN, 2018, 1), (*BIRCH, 2017, 3), (*CEDAR, 2017, 1)],
+        output.where("length(institution) > 3 AND country = 'Norland'").drop("institution_id"),
+        [(*ARDEN, 2017, 8), (*ARDEN, 2018, 1), (*BIRCH, 2017, 3), (*CEDAR, 2017, 1), (*CEDAR, 2018, 1)],
     )
 
 
-def test_every_text_of_the_sample_resolves_to_the_institution_it_names(spark, sample):
+def test_every_text_of_the_sample_resolves_to_the_institution_it_names(spark, sample, make_warehouse):
     citing = defaultdict(set)
     for record in sample.query(f"SELECT pmid, article FROM {CURRENT}"):
         for text in gather(record, f"{AUTHORS}.affiliationinfo.affiliation"):
             citing[text].add(record["pmid"])
     expected = [(text, *re.split(r", |\.", text)[1:4], len(citing[text])) for text in citing]
-    assert_same_rows(institutions.resolve_institutions(spark, sample.dir).drop("institution_id"), expected)
+    archive = make_warehouse(citations=sample.rows("citations"))
+    assert_same_rows(institutions.resolve_institutions(spark, archive.dir).drop("institution_id"), expected)
 
 
 def test_no_odd_text_is_lost(spark, odd):
