@@ -1,112 +1,139 @@
-"""The notation of free-form queries, such as ``(aspirin[tiab] OR "Stroke"[mh]) AND 2016:2018[pdat]``.
+"""The notation of free-form queries, such as ``(aspirin[ti] OR "Stroke"[mh]) AND 2016:2018[pdat]``.
 
 ``AND`` (also ``&`` or nothing), ``OR`` and ``NOT`` apply from left to right unless parentheses say otherwise. A tag
-applies to the words before it, as one phrase. Words without a tag must all occur in some field, or be the name of a
-heading.
+applies to the quoted phrase or the whole run of words before it, except that a date tag takes only the last word. Each
+word or phrase without a tag is a term of its own, which may occur in any field or name a heading.
 """
 
-import functools
+import itertools
 import re
-from collections import deque
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+from citeflow.functions.dates import bound_days
+
 SUBJECT = "subject"
 EXACT_SUBJECT = "exact_subject"
+_DATE = ("date",)
+_ANY_FIELD = ("title", "abstract", "headings", "keywords")
 
 # The fields that each tag searches. A subject includes its narrower headings; the other fields are searched for words.
-TAG_FIELDS = {
-    "all": ("title", "abstract", "headings", "keywords"),
+STANDARD_TAGS = {
+    "mh": (SUBJECT,),
+    "mesh": (SUBJECT,),
     "ti": ("title",),
     "ab": ("abstract",),
+    "au": ("authors",),
+    "pdat": _DATE,
+}
+ALL_TAGS = STANDARD_TAGS | {
+    "all": _ANY_FIELD,
     "tiab": ("title", "abstract"),
     "ot": ("keywords",),
-    "au": ("authors",),
     "ta": ("journal",),
-    "mh": (SUBJECT,),
-    "mesh": (SUBJECT,),
     "mh:noexp": (EXACT_SUBJECT,),
+    "dp": _DATE,
 }
-DATE_TAGS = ("pdat", "dp")
 
 _OPERATORS = {"AND": "AND", "&": "AND", "OR": "OR", "NOT": "NOT"}
-_TOKEN = re.compile(r'\b(?:AND|OR|NOT)\b|(?:"[^"]*"\s*|(?:(?!\b(?:AND|OR|NOT)\b)[^()&"\[\]])+)(?:\[[^\]]*\])?|\S')
-_CONDITION = re.compile(r'(?P<quote>"?)(?P<phrase>[^"\[\]]+)(?P=quote)\s*(?:\[(?P<tag>.*)\])?', re.DOTALL)
+_TOKEN = re.compile(r'"(?P<phrase>[^"]*)"|\[(?P<tag>[^\]]*)\]|(?P<word>[^()\[\]" \t\r\n]+)|(?P<mark>[^ \t\r\n])')
+
+Tags = Mapping[str, tuple[str, ...]]
 
 
 class Term(NamedTuple):
-    """A phrase to find in any of some fields."""
+    """A folded phrase to find in any of some fields."""
 
     phrase: str
     fields: tuple[str, ...]
 
 
 class Period(NamedTuple):
-    """Inclusive bounds of the publication date."""
-
-    start: str
-    end: str
+    """Inclusive bounds of the publication date, as numbers ``yyyyMMdd``."""
 
+    first_day: int
+    last_day: int
 
-class Combination(NamedTuple):
-    """Two queries joined by ``AND``, ``OR`` or ``NOT``."""
 
-    operator: str
-    left: "Query"
-    right: "Query"
+# A query in postfix order: each operator, ``AND``, ``OR`` or ``NOT``, follows its two operands.
+Query = list[Term | Period | str]
 
 
-Query = Term | Period | Combination
-
-
-def parse_query(text: str) -> Query:
+def parse_query(text: str | None, tags: Tags = ALL_TAGS) -> Query:
     """Read a query; a ``ValueError`` says what is wrong with it."""
-    tokens = deque(token.strip() for token in _TOKEN.findall(text) if token.strip())
-    try:
-        query = _chain(tokens)
-    except IndexError:
-        raise ValueError(f"a search term or a closing parenthesis is missing at the end of {text!r}") from None
-    if tokens:
-        raise ValueError(f"a parenthesis is not opened in {text!r}")
-    return query
-
-
-def terms_of(query: Query, excluded_too: bool = True) -> set[Term]:
-    """The terms of a query, with or without those after a ``NOT``."""
-    if not isinstance(query, Combination):
-        return {query} if isinstance(query, Term) else set()
-    right = terms_of(query.right, excluded_too) if excluded_too or query.operator != "NOT" else set()
-    return terms_of(query.left, excluded_too) | right
-
-
-def _chain(tokens: deque[str]) -> Query:
-    query = _operand(tokens)
-    while tokens and tokens[0] != ")":
-        operator = _OPERATORS[tokens.popleft()] if tokens[0] in _OPERATORS else "AND"
-        query = Combination(operator, query, _operand(tokens))
-    return query
-
-
-def _operand(tokens: deque[str]) -> Query:
-    if (token := tokens.popleft()) != "(":
-        return _condition(token)
-    query = _chain(tokens)
-    tokens.popleft()
+    # For each open parenthesis, the operator that waits for its right operand.
+    query, waiting, has_operand = [], [None], False
+    for item in _items(text or "", tags):
+        if item in ("AND", "OR", "NOT", ")"):
+            if not has_operand:
+                raise ValueError(f"a search term is missing before {item}")
+        elif has_operand:
+            waiting[-1] = "AND"
+        if item == "(":
+            waiting.append(None)
+        elif item == ")":
+            waiting.pop()
+            if not waiting:
+                raise ValueError("a parenthesis is not opened")
+        elif isinstance(item, str):
+            waiting[-1] = item
+        else:
+            query.append(item)
+        has_operand = item == ")" or not isinstance(item, str)
+        if has_operand and waiting[-1]:
+            query.append(waiting[-1])
+    if len(waiting) > 1 or not has_operand:
+        raise ValueError("a parenthesis is not closed" if has_operand else "a search term is missing at the end")
     return query
 
 
-def _condition(token: str) -> Query:
-    found = _CONDITION.fullmatch(token)
-    if token in (*_OPERATORS, ")") or not found or not found["phrase"].strip():
-        raise ValueError(f"expected a search term, not {token!r}")
-    phrase = " ".join(found["phrase"].lower().split())
-    if found["tag"] is None:
-        wanted = [Term(part, TAG_FIELDS["all"]) for part in ([phrase] if found["quote"] else phrase.split())]
-        all_words = functools.reduce(functools.partial(Combination, "AND"), wanted)
-        return Combination("OR", Term(phrase, (SUBJECT,)), all_words)
-    tag = found["tag"].strip().lower()
-    if tag in DATE_TAGS:
-        start, _, end = phrase.replace(" ", "").partition(":")
-        return Period(start, end or start)
-    if tag not in TAG_FIELDS:
-        raise ValueError(f"unknown tag [{tag}]; expected one of {', '.join([*TAG_FIELDS, *DATE_TAGS])}")
-    return Term(phrase, TAG_FIELDS[tag])
+def sought_terms(query: Query) -> tuple[set[Term], bool]:
+    """The terms that make a citation relevant, which are those not excluded by ``NOT``, and whether every hit has one."""
+    operands = []
+    for item in query:
+        if not isinstance(item, str):
+            operands.append(({item}, True) if isinstance(item, Term) else (set(), False))
+            continue
+        (right, in_every_right), (left, in_every_left) = operands.pop(), operands[-1]
+        if item != "NOT":
+            operands[-1] = left | right, (any if item == "AND" else all)((in_every_left, in_every_right))
+    return operands[0]
+
+
+def _items(text: str, tags: Tags) -> Iterator[Term | Period | str]:
+    """The terms, periods, operators and parentheses of a text."""
+    run, run_kind = [], None
+    for kind, token in itertools.chain(((found.lastgroup, found[found.lastgroup]) for found in _TOKEN.finditer(text)), [("end", "")]):
+        if kind == "word" and token in _OPERATORS:
+            kind = "operator"
+        if kind == "tag":
+            yield from _tagged(run, token.strip(" ").lower(), tags)
+            run = []
+        elif (run_kind, kind) != ("word", "word"):
+            yield from map(_term, run)
+            run = []
+        if kind in ("word", "phrase"):
+            run.append(token)
+        elif kind == "mark" and token not in "()":
+            raise ValueError(f"the {token} has no partner")
+        elif kind in ("operator", "mark"):
+            yield _OPERATORS.get(token, token)
+        run_kind = kind
+
+
+def _tagged(run: list[str], tag: str, tags: Tags) -> list[Term | Period]:
+    if tag not in tags:
+        raise ValueError(f"unknown tag [{tag}]; expected one of {', '.join(tags)}")
+    if not run:
+        raise ValueError(f"the tag [{tag}] follows no term")
+    if tags[tag] != _DATE:
+        return [_term(" ".join(run), tags[tag])]
+    start, colon, end = run[-1].strip(" ").partition(":")
+    days = bound_days(start)[0], bound_days(end if colon else start)[1]
+    return [*map(_term, run[:-1]), Period(*(day.year * 10_000 + day.month * 100 + day.day for day in days))]
+
+
+def _term(text: str, fields: tuple[str, ...] = (*_ANY_FIELD, SUBJECT)) -> Term:
+    if not (phrase := text.strip(" ").lower()):
+        raise ValueError("a phrase is empty")
+    return Term(phrase, fields)

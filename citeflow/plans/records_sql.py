@@ -23,6 +23,8 @@ AUTHOR_ROWS = f"SELECT {_AUTHOR_COLUMNS} FROM {_ENTRIES} WHERE author IS NOT NUL
 
 AUTHOR_ROWS_WITH_ORIGIN = f"SELECT record_id, file_no, {_AUTHOR_COLUMNS} FROM {_ENTRIES} WHERE author IS NOT NULL"
 
+NUMBERED_AUTHOR_ROWS = f"SELECT record_id, author_no, {_AUTHOR_COLUMNS} FROM {_ENTRIES} WHERE author IS NOT NULL"
+
 EXTENDED_AUTHOR_ROWS = f"""
     SELECT record_id, author_no, {_AUTHOR_COLUMNS},
         author.collectivename AS collective_name,

@@ -19,7 +19,8 @@ from citeflow.operators.nested import stack_lists
 from citeflow.operators.normalize import AUTHOR_ROW_PATHS, author_rows
 from citeflow.operators.versions import RECENCY, only_current
 from citeflow.scratch import materialize, materialize_measuring, scratch_path
-from citeflow.sinks.publish import set_aside, store
+from citeflow.session import listing_in_bulk
+from citeflow.sinks.publish import publishing, set_aside, store
 from citeflow.sources import xml
 from citeflow.sources.tables import inline_table, read_table, table_path
 
@@ -63,12 +64,41 @@ def run_saved_searches(spark: SparkSession, data_dir: str, invalid_path: str | N
     Invalid searches are written to ``invalid_path`` with their ``status`` as the reason; the others still run.
     """
     searches = _saved_searches(spark, data_dir)
-    invalid = searches.where(F.col("status") != "ok").select("search_id", "status", "terms", "start_date", "end_date")
-    set_aside(invalid, invalid_path or scratch_path(spark, "invalid-searches"), "invalid searches")
+    set_aside(_invalid(searches), invalid_path or scratch_path(spark, "invalid-searches"), "invalid searches")
     hits = subjects.search_hits(read_table(spark, data_dir, "citations"), searches)
     return hits.select("search_id", "pmid", "matched_terms", "calendar_date")
 
 
+def archive_search_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, searches_path: str | None = None
+) -> DataFrame:
+    """Deliver every saved search, or those in ``searches_path``, as a dataset of author rows from the stored archive.
+
+    ``output_dir`` gets the table ``author_rows``, in which the folder ``search_id=N`` is one search's dataset, the
+    ``hit_counts`` of the valid searches, hits without authors included, and the ``invalid`` ones with the reason.
+    """
+    citations = read_table(spark, data_dir, "citations")
+    searches = subjects.check_searches(spark.read.parquet(searches_path or table_path(data_dir, "saved_searches")))
+    per_record = subjects.search_hits(citations, searches).groupBy("record_id")
+    hits = materialize(per_record.agg(F.collect_list("search_id").alias("search_id")))
+    # A citation is normalised once, however many searches find it.
+    rows = author_rows(lookup(citations, hits, ["record_id"]), keep=["search_id", "record_id", "author_no"])
+    rows = rows.withColumn("search_id", F.explode("search_id"))
+    found = hits.select(F.explode("search_id").alias("search_id")).groupBy("search_id").agg(F.count("*").alias("hits"))
+    counts = join_by_key(searches.where(F.col("status") == "ok").select("search_id"), found, ["search_id"]).fillna(0)
+    output_dir = output_dir or scratch_path(spark, "search-datasets")
+    with publishing(spark, output_dir) as draft:
+        rows.hint("rebalance", "search_id").write.partitionBy("search_id").parquet(table_path(draft, "author_rows"))
+        counts.write.parquet(table_path(draft, "hit_counts"))
+        set_aside(_invalid(searches), table_path(draft, "invalid"), "invalid searches")
+    with listing_in_bulk(spark):
+        return spark.read.schema(rows.schema).parquet(table_path(output_dir, "author_rows")).select(*rows.columns)
+
+
+def _invalid(searches: DataFrame) -> DataFrame:
+    return searches.where(F.col("status") != "ok").select("search_id", "status", "terms", "start_date", "end_date")
+
+
 def count_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many citations each saved search would return; ``hits`` is null for an invalid search."""
     searches = _saved_searches(spark, data_dir)

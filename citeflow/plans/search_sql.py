@@ -1,6 +1,7 @@
 """The results of ``search`` over the archive, stated in DuckDB's SQL."""
 
 from citeflow.plans import common_sql as sql
+from citeflow.plans.records_sql import NUMBERED_AUTHOR_ROWS
 
 
 def _bound(text: str, day_of_year: str) -> str:
@@ -34,6 +35,11 @@ _HITS = f"""(
 
 SAVED_SEARCH_HITS = f"SELECT search_id, pmid, matched_terms, calendar_date FROM {_HITS}"
 
+SEARCH_DATASETS = f"""
+    SELECT search_id, author_rows.*
+    FROM {_HITS} JOIN (SELECT pmid, record_id FROM {sql.CURRENT}) USING (pmid)
+    JOIN ({NUMBERED_AUTHOR_ROWS}) AS author_rows USING (record_id)"""
+
 HIT_COUNTS = f"""
     SELECT search_id, status, CASE WHEN status = 'ok' THEN count(pmid) END AS hits
     FROM {_SEARCHES} LEFT JOIN {_HITS} USING (search_id) GROUP BY search_id, status"""

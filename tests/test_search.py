@@ -1,11 +1,15 @@
 """Free-form queries, and what the other searches deliver besides their rows."""
 
+from xml.etree import ElementTree
+
 import pytest
 
-from citeflow.plans import search, search_sql
-from citeflow.plans.query_text import Combination, Period, Term, parse_query
-from citeflow.plans.text_search import search_by_query_text
+from citeflow.plans import search, search_sql, text_search
+from citeflow.plans.query_text import Period, Term, parse_query
+from citeflow.plans.text_search import answer_queries
+from tests.support import plain_xml
 from tests.support.plain import author, citation
+from tests.support.plain_xml import gather, text_value
 from tests.support.warehouse import assert_same_rows, rows_of
 
 # Each query with its hits in the made-up corpus below, best first.
@@ -15,12 +19,15 @@ ANSWERS = {
     "aspirin & dose": [2],
     "aspirin NOT stroke[mh]": [4],
     "aspirin AND 2016:2018[pdat]": [1, 4],
-    "Heart Disease": [3, 1, 2],
+    '"Heart Disease"': [3, 1, 2],
     "heart disease[mh:noexp]": [3],
     '"low dose"[tiab] OR (lee a[au] AND rest[ti])': [3, 2],
     '"dose low"': [],
     "2010[dp]": [2],
     "superseded": [],
+    "rest OR aspirin dose": [2],
+    "asthma OR 2010/01/01[pdat]": [4, 2],
+    "2017[pdat] NOT (aspirin)": [3],
 }
 
 
@@ -39,9 +46,55 @@ def test_queries_find_and_rank_their_citations(spark, make_warehouse, as_if_larg
             {"heading_ui": "D2", "heading_name": "Stroke", "parent_ui": "D1"},
         ],
     )
-    hits = search_by_query_text(spark, corpus.dir, list(ANSWERS))
-    expected = [(query, rank, pmid) for query in ANSWERS for rank, pmid in enumerate(ANSWERS[query], start=1)]
-    assert_same_rows(hits.select("query", "rank", "pmid"), expected)
+    hits = answer_queries(spark, corpus.dir, list(ANSWERS))
+    expected = [(number, *hit) for number, ids in enumerate(ANSWERS.values(), 1) for hit in enumerate(ids, 1)]
+    assert_same_rows(hits.select("query_id", "rank", "pmid"), expected)
+
+
+def test_superseded_records_change_no_rank_and_reldate_includes_both_ends(spark, make_warehouse):
+    current = [citation(2000 + n, title=title, year=2000 + n, version=2) for n, title in enumerate(["rare", *["usual"] * 3])]
+    copies = [citation(2000, title="rare", version=1, record_id=number) for number in range(5)]
+    queries = [{"query_id": number, "text": "rare OR usual", "reldate": days} for number, days in enumerate([None, 365, -1])]
+    alone, crowded = (
+        text_search.search_by_query_text(spark, make_warehouse(citations=rows, query_texts=queries).dir, "2002-01-01")
+        for rows in (current, current + copies)
+    )
+    assert_same_rows(crowded, rows_of(alone))
+    expected = [(0, 1, 2000), (0, 2, 2003), (0, 3, 2002), (0, 4, 2001), (1, 1, 2002), (1, 2, 2001)]
+    assert_same_rows(alone.select("query_id", "rank", "pmid"), expected)
+
+
+def as_delivered(value):
+    """What is left of a value in XML: its non-null leaves in order, with their paths."""
+    if isinstance(value, dict):
+        return [(f"{name}.{path}", leaf) for name in sorted(value) for path, leaf in as_delivered(value[name])]
+    if isinstance(value, list):
+        return [found for element in value for found in as_delivered(element)]
+    leaf = text_value(value) if isinstance(value, str) else value
+    return [] if leaf is None else [("", leaf)]
+
+
+def test_hits_are_stored_and_fetched_as_whole_records(spark, odd, tmp_path):
+    fetched = text_search.fetch_query_hits(spark, odd.dir, output_dir=str(tmp_path))
+    hits, counts, invalid = (rows_of(spark.read.parquet(f"{tmp_path}/history/{name}.parquet")) for name in ("hits", "counts", "invalid"))
+    assert {row["query_id"] for row in invalid} == {4, 5}
+    assert {row["query_id"]: row["hits"] > 0 for row in counts} == {1: True, 2: True, 3: False}
+    archive = {record["record_id"]: record | {"record_id": None, "file_no": None} for record in odd.rows("citations")}
+    [document] = (path.read_text(encoding="utf-8") for path in tmp_path.glob("xml/query_id=1/part-*"))
+    assert ElementTree.fromstring(document).tag == "MedlineCitationSet"
+    best_first = [archive[hit["record_id"]] for hit in sorted(hits, key=lambda hit: hit["rank"]) if hit["query_id"] == 1]
+    assert as_delivered(plain_xml.records({"file_no": None, "content": document})) == as_delivered(best_first)
+    keywords = {key: map(text_value, gather(record, "keywordlist.keyword._value")) for key, record in archive.items()}
+    joined = {key: "|".join(filter(None, values)) or None for key, values in keywords.items()}
+    expected = [(hit["query_id"], hit["pmid"], joined[hit["record_id"]]) for hit in hits]
+    assert_same_rows(fetched.select("query_id", "pmid", "keywords"), expected)
+
+
+def test_only_what_xml_forbids_is_lost_in_a_fetch(spark, make_warehouse):
+    title = ' a\x01\x02\x03\ufffe <i>&amp;</i> ]]> "b"\r\nc </MedlineCitation>\n'
+    corpus = make_warehouse(citations=[citation(1, title=title)], query_texts=[{"query_id": 7, "text": "2017[pdat]"}])
+    fetched = text_search.fetch_query_hits(spark, corpus.dir).select("query_id", "article_title")
+    assert_same_rows(fetched, [(7, 'a <i>&amp;</i> ]]> "b"\r\nc </MedlineCitation>')])
 
 
 def test_queries_agree_with_the_searches_by_term_list(spark, warehouse):
@@ -54,18 +107,24 @@ def test_queries_agree_with_the_searches_by_term_list(spark, warehouse):
         f"({any_term('all')}) AND 2016:2018[pdat]": f"SELECT DISTINCT pmid FROM ({search_sql.DRUG_MENTIONS})",
         any_term("mh"): f"SELECT pmid FROM ({search_sql.HITS_WITH_NARROWER_HEADINGS}) WHERE list_name = 'drug'",
     }
-    expected = [(query, row["pmid"]) for query in queries for row in warehouse.query(queries[query])]
-    assert_same_rows(search_by_query_text(spark, warehouse.dir, list(queries)).select("query", "pmid"), expected)
+    expected = [(number, row["pmid"]) for number, sql in enumerate(queries.values(), 1) for row in warehouse.query(sql)]
+    assert_same_rows(answer_queries(spark, warehouse.dir, list(queries)).select("query_id", "pmid"), expected)
 
 
 def test_operators_apply_from_left_to_right():
-    either = Combination("OR", Term("a b", ("title",)), Term("c or (d)", ("abstract",)))
-    assert parse_query('A  b[TI] OR "c OR (d)" [ab] 2001 : 2002/03/04[dp]') == Combination(
-        "AND", either, Period("2001", "2002/03/04")
-    )
-
-
-@pytest.mark.parametrize("text", ["", "a AND", "OR a", "(a", "a)", "a) OR (b", "a[colour]", '"a', "[ti]", "a AND ()"])
+    either = [Term("a b", ("title",)), Term("c or (d)", ("abstract",)), "OR"]
+    assert parse_query('A  b[TI] OR "c OR (d)" [ab] 2001:2002/03/04[pdat]') == [*either, Period(20010101, 20020304), "AND"]
+    assert parse_query("a OR b c") == parse_query("(a OR b) AND c") != parse_query("a OR (b c)")
+    assert parse_query("a b 2001[pdat]") == parse_query("(" * 5000 + "a" + ")" * 5000 + "& b(2001:2001/12/31[ PDAT ])")
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        *("", None, "a AND", "OR a", "(a", "a)", "a) OR (b", "a[colour]", '"a', "[ti]", "a AND ()", "a AND NOT b"),
+        *("(a)[ti]", "a[ti][ab]", "a[ti", "a]", '" "', "a AND[ti]", "0000[pdat]", "2001:[pdat]", "2014/02/30[pdat]"),
+    ],
+)
 def test_malformed_queries_are_refused(text):
     with pytest.raises(ValueError):
         parse_query(text)
@@ -92,3 +151,11 @@ def test_fetched_records_are_delivered_whole(spark, odd, tmp_path):
     expected = [record for record in odd.rows("citations") if record["record_id"] in found]
     assert expected
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
+def test_each_dataset_loads_alone_and_hits_are_counted(spark, odd, tmp_path):
+    search.archive_search_datasets(spark, odd.dir, f"{tmp_path}/out")
+    expected = odd.query(f"SELECT * EXCLUDE search_id FROM ({search_sql.SEARCH_DATASETS}) WHERE search_id = 1")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/author_rows.parquet/search_id=1"), expected)
+    counts = odd.query(f"SELECT search_id, hits FROM ({search_sql.HIT_COUNTS}) WHERE status = 'ok'")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/hit_counts.parquet"), counts)
