@@ -1,15 +1,23 @@
 """Column profiles for checking a table after a load."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citeflow.functions.text import ColumnOrName, as_column
+from citeflow.operators.joins import union_all
+from citeflow.sources.tables import inline_table
 
 # Distinct-count sketches have 2**14 registers: a standard error of 0.8% in 8 KB.
 SKETCH_BITS = 14
 
+# The kinds of leaf by their stored types; any other type is profiled as text.
+_KINDS = {"number": T.NumericType, "time": (T.DateType, T.TimestampType, T.TimestampNTZType), "boolean": T.BooleanType}
+# What is measured of a value of each kind, as SQL.
+_MEASURES = {"number": "double({})", "time": "timestamp({})", "text": "length(string({}))", "boolean": "int({})"}
+
 
 def profile_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column, read as text, with exact counts and the range of its values and lengths.
@@ -55,3 +63,58 @@ def profile_integers(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> Da
         for name, value in columns.items()
     ]
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def profile_by_type(rows: DataFrame) -> DataFrame:
+    """One row per leaf field at any depth, with the figures that suit its ``kind``: number, time, text or boolean.
+
+    A leaf has a slot for each row, or within lists for each element of the innermost one; a map is a list of keys and
+    values. Each list is scanned by itself, and only one summary per leaf and task is shuffled.
+    """
+    slots, leaves = [], []
+    pending = [(rows.select(F.struct("*").alias("item")), rows.schema, ())]
+    while pending:
+        items, data_type, above = pending.pop()
+        described = []
+        for path, value, found in _up_to_lists("item", data_type, above):
+            if isinstance(found, T.ArrayType):
+                pending.append((items.selectExpr(f"explode({value}) AS item"), found.elementType, path))
+                continue
+            kind = next((kind for kind, types in _KINDS.items() if isinstance(found, types)), "text")
+            measures = (f"{sql.format(value if name == kind else 'NULL')} AS {name}" for name, sql in _MEASURES.items())
+            digest = f"if({value} IS NULL, NULL, xxhash64({value})) AS digest"
+            described.append(f"struct({len(leaves)} AS leaf_no, {digest}, {', '.join(measures)})")
+            leaves.append((len(leaves), ".".join(path), kind))
+        if described:
+            slots.append(items.selectExpr(f"inline(array({', '.join(described)}))"))
+    counts = {
+        "value_count": F.count("digest"),
+        "null_count": F.count_if(F.col("digest").isNull()),
+        "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg("digest", SKETCH_BITS)),
+    }
+    figures = counts | {
+        "min_number": F.min("number"),
+        "max_number": F.max("number"),
+        "mean": F.avg("number"),
+        "stddev": F.stddev_samp("number"),
+        "min_time": F.min("time"),
+        "max_time": F.max("time"),
+        "min_length": F.min("text"),
+        "max_length": F.max("text"),
+        "true_count": F.sum("boolean"),
+    }
+    measured = union_all(slots).groupBy("leaf_no").agg(*(figure.alias(name) for name, figure in figures.items()))
+    named = inline_table(rows.sparkSession, leaves, "leaf_no int, column_name string, kind string")
+    return named.join(measured, "leaf_no", "left").drop("leaf_no").fillna(0, list(counts))
+
+
+def _up_to_lists(value: str, data_type: T.DataType, path: tuple[str, ...]) -> Iterator[tuple[tuple, str, T.DataType]]:
+    """The path, SQL and type of each leaf and list that is reached from a value through structs alone."""
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from _up_to_lists(f"{value}.`{field.name.replace('`', '``')}`", field.dataType, (*path, field.name))
+    elif isinstance(data_type, T.MapType):
+        entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        yield path, f"map_entries({value})", T.ArrayType(entry)
+    else:
+        yield path, value, data_type

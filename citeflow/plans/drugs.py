@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.functions import dates, fields
-from citeflow.functions.arrays import distinct_values, includes
+from citeflow.functions.arrays import distinct_folded, distinct_values, includes, join_if_any
 from citeflow.functions.text import fold
 from citeflow.operators.grouping import top_per_group
 from citeflow.operators.joins import join_by_key, lookup
@@ -14,6 +14,8 @@ from citeflow.operators.versions import current_records, only_current
 from citeflow.sources.tables import read_table
 from citeflow.sources.trial_pages import latest_entries
 
+REPORT_SWITCHES = ("filter_b", "filter_d", "filter_pm", "filter_ct", "show_b", "show_d", "show_op")
+
 
 def drug_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per drug and each name it goes by: its label and the items of its brand and generic lists."""
@@ -27,6 +29,31 @@ def drug_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drug_billing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per drug and billing ``code``, ``''`` if it has none, with the drug's types, forms and report switches.
+
+    A switch is on if any of the drug's rows has it on. ``drugs_sharing`` counts the drugs that are billed under the code.
+    """
+
+    def listing(values: Column) -> Column:
+        return join_if_any(F.sort_array(F.array_distinct(F.flatten(F.collect_set(distinct_folded(values))))))
+
+    codes = F.array_remove(F.transform(F.split("hcpcs", ","), lambda code: F.upper(F.trim(code))), "")
+    per_drug = (
+        read_table(spark, data_dir, "drugs")
+        .groupBy("drug")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set(codes))).alias("codes"),
+            listing(F.array("drug_type")).alias("drug_types"),
+            listing(F.split("form", "/")).alias("forms"),
+            *(F.bool_or(switch).alias(switch) for switch in REPORT_SWITCHES),
+        )
+    )
+    billed = per_drug.withColumn("code", F.explode_outer("codes"))
+    sharing = F.count("code").over(Window.partitionBy("code")).alias("drugs_sharing")
+    return billed.select("drug", "code", sharing, "drug_types", "forms", *REPORT_SWITCHES).fillna({"code": ""})
+
+
 def drug_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link citations to the drugs whose id they carry as a heading or as a chemical."""
     mesh = F.col("mesh")

@@ -53,3 +53,19 @@ EVIDENCE_SUMMARY = f"""
     SELECT DISTINCT drug, coalesce(citations, 0) AS citations, coalesce(journals, 0) AS journals, first_year, last_year,
         coalesce(trials, 0) AS trials, coalesce(recruiting, 0) AS recruiting_trials
     FROM drugs LEFT JOIN literature USING (drug) LEFT JOIN tested USING (drug)"""
+
+BILLING_CODES = f"""
+    WITH codes AS (
+        SELECT DISTINCT drug, upper(trim(item, ' ')) AS code
+        FROM (SELECT drug, unnest(string_split(hcpcs, ',')) AS item FROM drugs) WHERE code <> '')
+    SELECT drug, coalesce(code, '') AS code, count(code) OVER (PARTITION BY code) AS drugs_sharing, * EXCLUDE (drug, code)
+    FROM (
+        SELECT drug,
+            string_agg(DISTINCT folded_type, '|' ORDER BY folded_type) AS drug_types,
+            string_agg(DISTINCT {sql.fold("item")}, '|' ORDER BY {sql.fold("item")}) AS forms,
+            bool_or(COLUMNS('^(filter|show)_'))
+        FROM (
+            SELECT *, {sql.fold("drug_type")} AS folded_type, unnest(string_split(coalesce(form, ''), '/')) AS item
+            FROM drugs)
+        GROUP BY drug)
+    LEFT JOIN codes USING (drug)"""

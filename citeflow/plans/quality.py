@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from citeflow.functions import dates, fields
 from citeflow.functions.arrays import count_values, has_value
-from citeflow.operators.joins import salted_join
+from citeflow.operators.joins import salted_join, union_all
 from citeflow.operators.nested import unnest_values
 from citeflow.operators.normalize import author_rows
-from citeflow.operators.profile import profile_integers, profile_text
+from citeflow.operators.profile import profile_by_type, profile_integers, profile_text
 from citeflow.operators.versions import current_record_id
+from citeflow.sources.schemas import prune_schema
 from citeflow.sources.tables import read_table
 
 
@@ -23,6 +24,27 @@ def profile_table(spark: SparkSession, path: str, column: str | None = None) ->
     return profile_text(spark.read.parquet(path), column and [column])
 
 
+def profile_typed_tables(spark: SparkSession, data_dir: str, tables: str = "citations,trial_pages,drugs") -> DataFrame:
+    """Profile every leaf field of the named tables by its type: numbers, times, texts by length, switches by count."""
+    return union_all(
+        profile_by_type(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in tables.split(",")
+    )
+
+
+def profile_typed_table(
+    spark: SparkSession, path: str, columns: str | None = None, date_column: str | None = None
+) -> DataFrame:
+    """Profile any Parquet table, flat or nested, by the types of its fields.
+
+    ``columns`` is a comma list of the dotted paths to profile. A ``date_column`` of text is read as ``yyyy-MM-dd`` first.
+    """
+    table = spark.read.parquet(path)
+    if columns:
+        table = spark.read.schema(prune_schema(table.schema, columns.split(","))).parquet(path)
+    return profile_by_type(table.withColumn(date_column, dates.parse_timestamp(date_column)) if date_column else table)
+
+
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the ids and numeric date fields of the archive in one pass, with estimated distinct counts."""
     columns = {name: name for name in ("pmid", "version", "journal_id")}

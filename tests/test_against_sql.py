@@ -31,6 +31,7 @@ STATEMENTS = {
     authors.author_identifier_conflicts: authors_sql.IDENTIFIER_CONFLICTS,
     authors.author_profiles: authors_sql.AUTHOR_PROFILES,
     drugs.drug_aliases: drugs_sql.DRUG_ALIASES,
+    drugs.drug_billing_codes: drugs_sql.BILLING_CODES,
     drugs.drug_citations: drugs_sql.DRUG_CITATIONS,
     drugs.drug_evidence_summary: drugs_sql.EVIDENCE_SUMMARY,
     drugs.drug_leading_authors: drugs_sql.LEADING_AUTHORS,
@@ -58,6 +59,7 @@ STATEMENTS = {
     records.normalize_citations: records_sql.AUTHOR_ROWS,
     records.normalize_extended: records_sql.EXTENDED_AUTHOR_ROWS,
     records.publication_dates: records_sql.PUBLICATION_DATES,
+    search.archive_search_datasets: search_sql.SEARCH_DATASETS,
     search.count_search_hits: search_sql.HIT_COUNTS,
     search.fetch_by_ids: search_sql.FETCHED_CITATIONS,
     search.run_saved_searches: search_sql.SAVED_SEARCH_HITS,

@@ -6,7 +6,9 @@ import re
 import pytest
 
 from citeflow import cli
+from citeflow.config import RunConfig
 from citeflow.plans import drugs, keywords, loading, networks, quality, records, search, trends
+from citeflow.streaming import base_table
 from tests.support.warehouse import land
 
 WAREHOUSE_JOBS = [
@@ -15,7 +17,7 @@ WAREHOUSE_JOBS = [
     if [name for name, given in inspect.signature(job).parameters.items() if given.default is given.empty]
     == ["spark", "data_dir"]
 ]
-ROWS_FROM_NOTHING = {quality.profile_author_rows: 15, quality.profile_numeric_columns: 8}
+ROWS_FROM_NOTHING = {quality.profile_author_rows: 15, quality.profile_numeric_columns: 8, quality.profile_typed_tables: 87}
 
 
 @pytest.fixture
@@ -36,9 +38,9 @@ def test_drug_search_refuses_a_warehouse_without_terms(spark, empty):
 
 
 @pytest.mark.parametrize("job", [job for job in WAREHOUSE_JOBS if job is not search.drug_search_dataset])
-def test_job_takes_empty_tables_and_has_no_product_or_row_wise_python(spark, empty, plan_of, job):
+def test_job_takes_empty_tables_and_has_no_product_or_row_wise_python(spark, empty, plan_of, stored_plans, job):
     result = job(spark, empty.dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([plan_of(result), *stored_plans]))
     assert len(result.collect()) == ROWS_FROM_NOTHING.get(job, 0)
 
 
@@ -90,3 +92,19 @@ def test_bulky_fields_are_not_read_unless_needed(spark, odd, plan_of, job):
 @pytest.mark.parametrize("job", [drugs.drug_leading_authors, keywords.rising_keywords])
 def test_top_lists_are_cut_before_the_shuffle(spark, odd, plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, odd.dir)))
+
+
+@pytest.mark.parametrize("job", [drugs.drug_citations, search.search_any_field])
+def test_salted_joins_read_no_more_than_broadcast_ones(spark, odd, plan_of, as_if_large, job):
+    read = " ".join(re.findall(r"ReadSchema: (\S+)", plan_of(job(spark, odd.dir))))
+    assert not re.search("affiliation|qualifiername|grantlist", read)
+
+
+def test_rows_and_rejects_come_from_one_parse_and_an_even_stream_is_not_shuffled(spark, odd, stored_plans, tmp_path):
+    content = odd.rows("baseline_files")[1]["content"]
+    folder = land([{"file_name": f"base{number}.xml", "content": content} for number in range(40)], tmp_path / "in")
+    for job in (loading.run_base_table, base_table.follow_baseline):
+        stored_plans.clear()
+        job(spark, RunConfig(folder, str(tmp_path / job.__name__)))
+        [parsing] = (plan for plan in stored_plans if "from_xml" in plan)
+        assert not re.search("Exchange|InMemory", parsing)
