@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -43,11 +44,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., Any]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., Any]]:
     """The jobs by command name: the public functions of the job modules that start from a session."""
     return {
         name.replace("_", "-"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,7 +57,7 @@ def jobs() -> dict[str, Callable[..., Any]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="where Spark runs; by default spark-submit decides")
@@ -67,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     outcome.add_argument("--show", metavar="ROWS", type=int, default=20, help="print this many rows (default 20)")
     parser = argparse.ArgumentParser(prog="citeflow", description="Load, search and analyse citations and trials.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
@@ -117,9 +118,9 @@ def _deliver(result: DataFrame | str | None, options: argparse.Namespace) -> Non
         result.show(options.show)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citeflow").setLevel(logging.INFO)
     try:

@@ -97,7 +97,7 @@ def strict_date(text: ColumnOrName) -> Column:
 
 
 def from_parts(date: ColumnOrName) -> Column:
-    """A struct of the numbers ``year``, ``month`` and ``day`` as a date; null unless that is a day in the years 1 to 9999."""
+    """A struct of ``year``, ``month`` and ``day`` as a date; null unless that is a day in the years 1 to 9999."""
     return strict_date(F.format_string("%04d-%02d-%02d", *(as_column(date)[part] for part in ("year", "month", "day"))))
 
 
@@ -142,7 +142,7 @@ def _measure_against(bound: str) -> tuple[Column, int | datetime.date]:
 
 
 def bound_days(bound: str) -> tuple[datetime.date, datetime.date]:
-    """The first and last day of a search bound written ``yyyy`` or ``yyyy/MM/dd``; anything else is a ``ValueError``."""
+    """The first and last day of a search bound written ``yyyy`` or ``yyyy/MM/dd``; anything else is an error."""
     with contextlib.suppress(ValueError):
         if re.fullmatch(r"[0-9]{4}", bound):
             return datetime.date(int(bound), 1, 1), datetime.date(int(bound), 12, 31)

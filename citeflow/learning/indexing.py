@@ -72,9 +72,11 @@ def apply_heading_model(spark: SparkSession, data_dir: str, model_dir: str) -> D
 
 
 def tune_heading_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``precision`` of each candidate ``Tuning`` on a split of the training citations; held-out ones play no part."""
+    """The ``precision`` of each candidate ``Tuning`` on a split of the training citations alone."""
     fold, model_dir = F.pmod("pmid", F.lit(HOLD_OUT_EVERY)), scratch_path(spark, "heading-model")
-    examples = materialize(_examples(read_table(spark, data_dir, "citations")).where((F.size("labels") > 0) & (fold != 0)))
+    examples = materialize(
+        _examples(read_table(spark, data_dir, "citations")).where((F.size("labels") > 0) & (fold != 0))
+    )
     _train(examples.where(fold != 1), model_dir, min(_CANDIDATES))
     judged = _suggest(examples.where(fold == 1).drop("labels"), model_dir, _CANDIDATES).join(examples, "pmid")
     return judged.groupBy(*Tuning._fields).agg(_precision())
@@ -120,7 +122,9 @@ def _most_frequent(spark: SparkSession, model_dir: str) -> DataFrame:
 def _suggest(texts: DataFrame, model_dir: str, tunings: Sequence[Tuning] = (Tuning(),)) -> DataFrame:
     """The best headings for each text under each of the tunings."""
     spark = texts.sparkSession
-    each_tuning = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in one._asdict().items())) for one in tunings))
+    each_tuning = F.array(
+        *(F.struct(*(F.lit(value).alias(name) for name, value in one._asdict().items())) for one in tunings)
+    )
     uses = texts.select("pmid", F.explode("words").alias("word"))
     matched = lookup(uses, read_table(spark, model_dir, "rules"), ["word"]).select("*", F.inline(each_tuning))
     by_rule = matched.withColumn("gain", _gain(F.col("shrinkage"))).where(F.col("gain") >= F.col("min_gain"))
@@ -128,7 +132,9 @@ def _suggest(texts: DataFrame, model_dir: str, tunings: Sequence[Tuning] = (Tuni
     frequent = _most_frequent(spark, model_dir).agg(F.collect_list(F.struct("heading_id", "rate"))).scalar()
     by_rate = texts.withColumn("frequent", frequent).select("pmid", F.lit(0.0).alias("gain"), F.inline("frequent"))
     score = F.sum(F.col("gain") ** F.col("sharpness")) + F.max(F.col("rate") ** F.col("sharpness"))
-    offers = union_all([by_rule, by_rate.select("*", F.inline(each_tuning))]).groupBy("pmid", *Tuning._fields, "heading_id")
+    offers = union_all([by_rule, by_rate.select("*", F.inline(each_tuning))]).groupBy(
+        "pmid", *Tuning._fields, "heading_id"
+    )
     # Rounding keeps ties from depending on the order of the sum.
     scored = offers.agg(F.round(F.log(score), 9).alias("score"))
     return top_per_group(scored, ["pmid", *Tuning._fields], [F.desc("score"), "heading_id"], SUGGESTIONS)

@@ -32,7 +32,8 @@ def drug_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_billing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per drug and billing ``code``, ``''`` if it has none, with the drug's types, forms and report switches.
 
-    A switch is on if any of the drug's rows has it on. ``drugs_sharing`` counts the drugs that are billed under the code.
+    A switch is on if any of the drug's rows has it on. ``drugs_sharing`` counts the drugs that are billed under the
+    code.
     """
 
     def listing(values: Column) -> Column:

@@ -58,7 +58,8 @@ BILLING_CODES = f"""
     WITH codes AS (
         SELECT DISTINCT drug, upper(trim(item, ' ')) AS code
         FROM (SELECT drug, unnest(string_split(hcpcs, ',')) AS item FROM drugs) WHERE code <> '')
-    SELECT drug, coalesce(code, '') AS code, count(code) OVER (PARTITION BY code) AS drugs_sharing, * EXCLUDE (drug, code)
+    SELECT drug, coalesce(code, '') AS code, count(code) OVER (PARTITION BY code) AS drugs_sharing,
+        * EXCLUDE (drug, code)
     FROM (
         SELECT drug,
             string_agg(DISTINCT folded_type, '|' ORDER BY folded_type) AS drug_types,

@@ -63,7 +63,9 @@ def _convert_wave(spark: SparkSession, files: Mapping[str, str], folder: str) ->
     with publishing(spark, folder) as draft:
         write_csv(rows.observe(written, F.collect_set("input").alias("inputs")), draft, ["input"], **_COMMIT_IN_TASKS)
         if empty := files.keys() - written.get["inputs"]:
-            headers = inline_table(spark, [(name, ",".join(AUTHOR_ROW_COLUMNS)) for name in empty], "input string, value string")
+            headers = inline_table(
+                spark, [(name, ",".join(AUTHOR_ROW_COLUMNS)) for name in empty], "input string, value string"
+            )
             headers.write.options(**_COMMIT_IN_TASKS).mode("append").partitionBy("input").text(draft)
         filesystem.write_text(spark, f"{draft}/{_WAVE_INDEX}", json.dumps(list(files), indent=0))
 

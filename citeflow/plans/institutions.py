@@ -37,7 +37,8 @@ _ALSO_A_STATE = {"Georgia"}
 _NAMING = ("institution", "city", "country")
 # Shorter names, such as acronyms, that differ in a letter are different names.
 _MIN_LENGTH_FOR_TYPOS = {"institution": 12, "city": 5}
-# A city is taken for a typing error if a city spelt nearly alike is named this many times as often with the institution.
+# A city is taken for a typing error if a city spelt nearly alike is named this many times as often with the
+# institution.
 _TYPO_RATIO = 4
 _SHORT_COUNTRY_LETTERS = 3
 
@@ -80,14 +81,15 @@ def _countries(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """
     locale = spark._jvm.java.util.Locale
     standard = {locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()}
-    spellings = [(name, name) for name in standard] + [(alias, name) for name in COUNTRY_ALIASES for alias in COUNTRY_ALIASES[name]]
-    known = inline_table(spark, spellings, "spelling string, name string").select(affiliations.name_key("spelling"), "name")
+    spellings = [(spelling, name) for name in standard for spelling in (name, *COUNTRY_ALIASES.get(name, ()))]
+    known = inline_table(spark, spellings, "key string, name string").withColumn("key", affiliations.name_key("key"))
     names = read_table(spark, data_dir, "citations").select(F.initcap(F.trim(fields.JOURNAL_COUNTRY)).alias("name"))
     of_journals = names.distinct().groupBy(affiliations.name_key("name").alias("key")).agg(F.min("name"))
     publishing = dict(of_journals.where(F.col("key") != "").collect())
     shortened = {name: name[:_SHORT_COUNTRY_LETTERS].lower() for name in publishing.values()}
     sharing = Counter(shortened.values())
-    countries = {short: name for name, short in shortened.items() if sharing[short] == 1} | publishing | dict(known.collect())
+    unambiguous = {short: name for name, short in shortened.items() if sharing[short] == 1}
+    countries = unambiguous | publishing | dict(known.collect())
     return {key: name for key, name in countries.items() if name not in _ALSO_A_STATE}
 
 
@@ -138,7 +140,9 @@ def _with_cities_corrected(sites: DataFrame) -> DataFrame:
     cities = sites.dropna(subset="city").groupBy("institution", "city").agg(F.sum("uses").alias("uses"))
     variants = cities.withColumn("variant", F.explode(_near_spellings("city")))
     leading = variants.groupBy("institution", "variant").agg(F.max(F.struct("uses", "city")).alias("usual"))
-    errors = variants.join(leading, ["institution", "variant"]).where(F.col("usual.uses") >= _TYPO_RATIO * F.col("uses"))
+    errors = variants.join(leading, ["institution", "variant"]).where(
+        F.col("usual.uses") >= _TYPO_RATIO * F.col("uses")
+    )
     corrections = errors.groupBy("institution", "city").agg(F.max("usual")["city"].alias("meant"))
     corrected = sites.join(corrections, ["institution", "city"], "left").withColumn("city", F.coalesce("meant", "city"))
     return materialize(corrected.drop("meant"))

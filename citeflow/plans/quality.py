@@ -37,7 +37,8 @@ def profile_typed_table(
 ) -> DataFrame:
     """Profile any Parquet table, flat or nested, by the types of its fields.
 
-    ``columns`` is a comma list of the dotted paths to profile. A ``date_column`` of text is read as ``yyyy-MM-dd`` first.
+    ``columns`` is a comma list of the dotted paths to profile. A ``date_column`` of text is read as ``yyyy-MM-dd``
+    first.
     """
     table = spark.read.parquet(path)
     if columns:

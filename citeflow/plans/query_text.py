@@ -5,7 +5,6 @@ applies to the quoted phrase or the whole run of words before it, except that a
 word or phrase without a tag is a term of its own, which may occur in any field or name a heading.
 """
 
-import itertools
 import re
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -88,7 +87,7 @@ def parse_query(text: str | None, tags: Tags = ALL_TAGS) -> Query:
 
 
 def sought_terms(query: Query) -> tuple[set[Term], bool]:
-    """The terms that make a citation relevant, which are those not excluded by ``NOT``, and whether every hit has one."""
+    """The terms that make a citation relevant, which are all but those after ``NOT``, and if every hit has one."""
     operands = []
     for item in query:
         if not isinstance(item, str):
@@ -102,8 +101,9 @@ def sought_terms(query: Query) -> tuple[set[Term], bool]:
 
 def _items(text: str, tags: Tags) -> Iterator[Term | Period | str]:
     """The terms, periods, operators and parentheses of a text."""
+    tokens = [(found.lastgroup, found[found.lastgroup]) for found in _TOKEN.finditer(text)]
     run, run_kind = [], None
-    for kind, token in itertools.chain(((found.lastgroup, found[found.lastgroup]) for found in _TOKEN.finditer(text)), [("end", "")]):
+    for kind, token in [*tokens, ("end", "")]:
         if kind == "word" and token in _OPERATORS:
             kind = "operator"
         if kind == "tag":

@@ -37,9 +37,10 @@ _CROWDED_KEY_ROWS = 100
 
 @dataclass(frozen=True)
 class RangedTable:
-    """One row per value of the non-null ``keys``, the first an integer: the greatest in ``order``, unless ``is_deleted``.
+    """One row per value of the ``keys``: the greatest in ``order``, unless that ``is_deleted``.
 
-    Deletions are kept, so rows may be merged in any order and any number of times.
+    Keys are not null, and the first is an integer. Deletions are kept, so rows may be merged in any order and any
+    number of times.
     """
 
     spark: SparkSession
@@ -70,7 +71,9 @@ class RangedTable:
         thinned = lookup(rows, crowded, keys, "left").where(F.col("_last").isNull() | (rank == F.col("_last")))
         with publishing(spark, path) as draft:
             table._write_ranges(thinned.drop("_last"), f"{draft}/{1:010}-{_RANGES}")
-            filesystem.write_text(spark, f"{draft}/{_LAYOUT_FILE}", json.dumps(layout | {"schema": rows.schema.jsonValue()}))
+            filesystem.write_text(
+                spark, f"{draft}/{_LAYOUT_FILE}", json.dumps(layout | {"schema": rows.schema.jsonValue()})
+            )
         return table
 
     def read(self, paths: Iterable[str] | None = None) -> DataFrame:
@@ -84,7 +87,9 @@ class RangedTable:
         narrow = self._with_deletions(prune_schema(self.schema, [*self.keys, *self.order]), self._ranges_of(arrived))
         held = narrow.select(*self.keys, F.struct(*self.order).alias("held"))
         offered = arrived.select(*self.keys, F.struct(*self.order).alias("offered"))
-        stale = materialize(lookup(held, offered, self.keys).where(F.col("held") >= F.col("offered")).select(*self.keys))
+        stale = materialize(
+            lookup(held, offered, self.keys).where(F.col("held") >= F.col("offered")).select(*self.keys)
+        )
         store(lookup(arrived, stale, self.keys, "left_anti"), self._next_folder(_CHANGES))
         if not fits_broadcast(self._scan(self._folders()[1], self.schema).select(*self.keys)):
             self.compact()

@@ -15,7 +15,7 @@ REST_OF_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 
 def record_pattern(tag: str) -> str:
-    """From a start tag to the next end tag; without one, up to the next start tag outside any section, or to the end."""
+    """From a start tag to the next end tag; without one, to the next start tag outside any section or the end."""
     name = re.escape(tag)
     sections = "|".join(f"{opening}(?:(?!</{name}>).)*?{closing}" for opening, closing in SECTIONS)
     return rf"(?s)<{name}[\s>](?:[^<]++|<(?![!?]|{name}[\s>]|/{name}>)|{sections}|<[!?])*+(?:</{name}>)?"

@@ -3,8 +3,9 @@
 Spark's own inference returns a schema and nothing else. It cannot tell in how many files a path occurs, and it
 guesses types, such as dates and decimals, that the next delivery breaks.
 
-Spark reduces each record to a skeleton in which texts and numbers all look alike. A batch of skeletons has few different
-tags, and only those are read one by one. Nesting, paths and repeats then follow from array operations on the whole batch.
+Spark reduces each record to a skeleton in which texts and numbers all look alike. A batch of skeletons has few
+different tags, and only those are read one by one. Nesting, paths and repeats then follow from array operations on the
+whole batch.
 """
 
 import re
@@ -64,7 +65,9 @@ def _skeleton(record: Column) -> Column:
     """A well-formed record with each text as ``x`` and each short number as ``0``, and without sections."""
     numeric = r"[\s0-9+-]"
     without_remarks = F.regexp_replace(record, f"(?s)({markup.CDATA})|{markup.REMARK}", "$1")
-    numbers_unwrapped = F.regexp_replace(without_remarks, rf"(?s)<!\[CDATA\[({numeric}*+)\]\]>|({markup.CDATA})", "$1$2")
+    numbers_unwrapped = F.regexp_replace(
+        without_remarks, rf"(?s)<!\[CDATA\[({numeric}*+)\]\]>|({markup.CDATA})", "$1$2"
+    )
     has_sections = record.contains("<!") | record.contains("<?")
     plain = F.when(has_sections, F.regexp_replace(numbers_unwrapped, f"(?s){markup.CDATA}", "x")).otherwise(record)
     # The last ">" before a "<" is never inside a tag.
@@ -94,7 +97,9 @@ def _tally(records: pa.RecordBatch) -> pa.Table:
 
     xpaths, path_nos = [""], np.zeros(len(opens), np.int64)
     for level in np.split(by_depth, np.flatnonzero(np.diff(depths[opens][by_depth])) + 1)[1:]:
-        steps_down, numbers = np.unique(path_nos[parents[level]] * len(names) + name_nos[opens[level]], return_inverse=True)
+        steps_down, numbers = np.unique(
+            path_nos[parents[level]] * len(names) + name_nos[opens[level]], return_inverse=True
+        )
         path_nos[level] = len(xpaths) + numbers
         xpaths += [f"{xpaths[step // len(names)]}/{names[step % len(names)]}" for step in steps_down.tolist()]
 
@@ -102,7 +107,9 @@ def _tally(records: pa.RecordBatch) -> pa.Table:
     per_record = _per_record(nodes.filter(path_nos > 0))
     file = records.select(["file_no", "file_name"]).take(per_record["record"].combine_chunks())
     xpath = pa.array([path[1:] for path in xpaths]).take(per_record["path"])
-    located = pa.table([*file.columns, xpath, *per_record.columns], [*list(_TALLY_COLUMNS)[:3], *per_record.column_names])
+    located = pa.table(
+        [*file.columns, xpath, *per_record.columns], [*list(_TALLY_COLUMNS)[:3], *per_record.column_names]
+    )
     figures = [("record", "count"), ("repeats", "max"), ("kind", "max"), ("occurrences", "sum"), ("with_value", "sum")]
     return located.group_by(list(_TALLY_COLUMNS)[:3], False).aggregate(figures).rename_columns(list(_TALLY_COLUMNS))
 
@@ -126,7 +133,8 @@ def _events(skeletons: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.
     event_lists = pa.list_(pa.struct({"name": pa.string(), "step": pa.int64(), "kind": pa.int64()}))
     meanings = pa.array(map(_read_token, tokens.dictionary.to_pylist()), event_lists)
     names, steps, kinds = meanings.values.flatten()
-    in_order = pa.ListArray.from_arrays(meanings.offsets, np.arange(len(steps))).take(tokens.indices).flatten().to_numpy()
+    event_numbers = pa.ListArray.from_arrays(meanings.offsets, np.arange(len(steps)))
+    in_order = event_numbers.take(tokens.indices).flatten().to_numpy()
     numbered = names.dictionary_encode()
     return numbered.dictionary.to_pylist(), *(part.to_numpy()[in_order] for part in (numbered.indices, steps, kinds))
 
@@ -166,7 +174,9 @@ def schema_from_paths(paths: Iterable[Row]) -> StructType:
         return StructType([StructField(name, types[name]) for name in sorted(types)])
 
     def types_below(xpath: str, prefix: str = "") -> dict[str, DataType]:
-        return {name.replace("@", "_"): type_of(child) for name, child in children[xpath].items() if name.startswith(prefix)}
+        return {
+            name.replace("@", "_"): type_of(child) for name, child in children[xpath].items() if name.startswith(prefix)
+        }
 
     def type_of(path: Row) -> DataType:
         data_type = LongType() if path.kind == INTEGER else StringType()

@@ -66,7 +66,7 @@ def scan_xml(reader: DataStreamReader, path: str) -> DataFrame:
 
 
 def shared_out(texts: DataFrame, batch: DataFrame, path: str) -> DataFrame:
-    """The record texts of a batch, dealt out only if it has too few files, or too unequal ones, to occupy every core."""
+    """The record texts of a batch, dealt out only if its files are too few or too unequal to occupy every core."""
     too_few = 2 * batch.rdd.getNumPartitions() <= core_count(batch)
     return xml.deal_out(texts) if too_few or delivery.splits_unevenly(batch.sparkSession, path) else texts
 

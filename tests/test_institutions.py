@@ -52,7 +52,10 @@ def spelt_variously(make_warehouse):
     citations = [citation(pmid, [author("Lee", "A", text)] * 2) for pmid, text in enumerate(AFFILIATIONS)]
     team = [author("Ito", "B", text) for text in list(AFFILIATIONS)[:2]]
     joint = citation(100, [*team, None, author("Roy")], year=2018, medlinejournalinfo={"country": "NORLAND"})
-    further = [{"affiliation_id": pmid, "pmid": pmid, "affiliation": "General Hospital, Cedarton, Norland"} for pmid in (100, 999)]
+    further = [
+        {"affiliation_id": pmid, "pmid": pmid, "affiliation": "General Hospital, Cedarton, Norland"}
+        for pmid in (100, 999)
+    ]
     return make_warehouse(citations=[*citations, joint], publisher_affiliations=further)
 
 

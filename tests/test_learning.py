@@ -85,7 +85,9 @@ def test_equal_texts_share_a_topic_and_texts_without_letters_have_none(spark, od
 def test_topics_that_differ_only_in_the_rarest_of_very_many_words(spark, make_warehouse):
     draw, common = random.Random(1), " ".join(f"all{number}" for number in range(33_000))
     own_words = [[f"topic{pmid % 2}word{number}" for number in draw.sample(range(200), 60)] for pmid in range(40)]
-    corpus = make_warehouse(citations=[citation(pmid, title=" ".join(own), abstract=common) for pmid, own in enumerate(own_words)])
+    corpus = make_warehouse(
+        citations=[citation(pmid, title=" ".join(own), abstract=common) for pmid, own in enumerate(own_words)]
+    )
     clusters = dict(topics.topic_clusters(spark, corpus.dir, clusters=2).collect())
     assert len({(pmid % 2, cluster) for pmid, cluster in clusters.items()}) == len(set(clusters.values())) == 2
 
@@ -96,9 +98,13 @@ def test_one_shared_coauthor_or_heading_among_many_is_a_clue(spark, make_warehou
         headings = [*(f"{letter}{number}" for number in range(12)), "SHARED"]
         return citation(pmid, [author("Lee", "A"), *others, author("Roy", "C")], headings=headings)
 
-    entries = author_clues.entries_with_clues(spark.read.parquet(make_warehouse(citations=[paper(1, "p"), paper(2, "q")]).path("citations")))
+    entries = author_clues.entries_with_clues(
+        spark.read.parquet(make_warehouse(citations=[paper(1, "p"), paper(2, "q")]).path("citations"))
+    )
     shared = author_clues.memberships(entries).where("author_no = 1").groupBy("kind", "clue").count().where("count = 2")
-    assert sorted(author_clues.CLUE_KINDS[row.kind] for row in shared.collect()) == ["block", "coauthors", "headings", "initials"]
+    assert sorted(author_clues.CLUE_KINDS[row.kind] for row in shared.collect()) == [
+        "block", "coauthors", "headings", "initials"
+    ]
 
 
 def test_tuning_never_sees_held_out_citations(spark, odd, make_warehouse):

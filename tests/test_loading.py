@@ -139,7 +139,9 @@ def test_nothing_within_a_text_costs_text_or_record(spark, make_warehouse, tmp_p
 def test_inferred_schema_loads_the_same_rows_as_the_shipped_one(spark, warehouse, author_rows, tmp_path):
     assert_same_rows(loading.infer_prune_and_load(spark, warehouse.dir, str(tmp_path)), author_rows)
     assert "GrantList" not in (tmp_path / "schema" / "author_rows.json").read_text()
-    whole = loading.load_author_rows(spark, warehouse.path("baseline_files"), schema_file=f"{tmp_path}/schema/schema.json")
+    whole = loading.load_author_rows(
+        spark, warehouse.path("baseline_files"), schema_file=f"{tmp_path}/schema/schema.json"
+    )
     assert_same_rows(whole, author_rows)
 
 
@@ -167,12 +169,14 @@ def test_full_records_keep_the_rare_fields(spark, warehouse, files, tmp_path):
 
     def day(record):
         try:
-            return datetime.date(*(integer_value(record.findtext(f"DateRevised/{part}")) for part in ("Year", "Month", "Day")))
+            return datetime.date(
+                *(integer_value(record.findtext(f"DateRevised/{part}")) for part in ("Year", "Month", "Day"))
+            )
         except (TypeError, ValueError):
             return None
 
     types = "Article/PublicationTypeList/PublicationType"
-    lists = "CitationSubset OtherID */GeneSymbol SpaceFlightMission Article/Language Article/Abstract/AbstractText".split()
+    lists = "CitationSubset OtherID */GeneSymbol SpaceFlightMission Article/Language */Abstract/AbstractText".split()
     expected = [
         (
             file["file_no"],
@@ -194,7 +198,12 @@ def test_full_records_keep_the_rare_fields(spark, warehouse, files, tmp_path):
     for _ in range(2):
         assert_same_rows(loading.store_full_records(spark, warehouse.dir, str(tmp_path)), expected)
     [stored] = tmp_path.glob("edition-*/citations.parquet")
-    names = {element.tag.lower() for file in files for record in plain_xml.readable(file["content"]) for element in record.iter()}
+    names = {
+        element.tag.lower()
+        for file in files
+        for record in plain_xml.readable(file["content"])
+        for element in record.iter()
+    }
     columns = set(re.findall(r"\w+", spark.read.parquet(str(stored)).schema.simpleString()))
     assert names - columns == {"medlinecitation", "nlmuniqueid"} and "journal_id" in columns
 

@@ -17,7 +17,11 @@ WAREHOUSE_JOBS = [
     if [name for name, given in inspect.signature(job).parameters.items() if given.default is given.empty]
     == ["spark", "data_dir"]
 ]
-ROWS_FROM_NOTHING = {quality.profile_author_rows: 15, quality.profile_numeric_columns: 8, quality.profile_typed_tables: 87}
+ROWS_FROM_NOTHING = {
+    quality.profile_author_rows: 15,
+    quality.profile_numeric_columns: 8,
+    quality.profile_typed_tables: 87,
+}
 
 
 @pytest.fixture

@@ -52,9 +52,13 @@ def test_queries_find_and_rank_their_citations(spark, make_warehouse, as_if_larg
 
 
 def test_superseded_records_change_no_rank_and_reldate_includes_both_ends(spark, make_warehouse):
-    current = [citation(2000 + n, title=title, year=2000 + n, version=2) for n, title in enumerate(["rare", *["usual"] * 3])]
+    current = [
+        citation(2000 + n, title=title, year=2000 + n, version=2) for n, title in enumerate(["rare", *["usual"] * 3])
+    ]
     copies = [citation(2000, title="rare", version=1, record_id=number) for number in range(5)]
-    queries = [{"query_id": number, "text": "rare OR usual", "reldate": days} for number, days in enumerate([None, 365, -1])]
+    queries = [
+        {"query_id": number, "text": "rare OR usual", "reldate": days} for number, days in enumerate([None, 365, -1])
+    ]
     alone, crowded = (
         text_search.search_by_query_text(spark, make_warehouse(citations=rows, query_texts=queries).dir, "2002-01-01")
         for rows in (current, current + copies)
@@ -76,13 +80,17 @@ def as_delivered(value):
 
 def test_hits_are_stored_and_fetched_as_whole_records(spark, odd, tmp_path):
     fetched = text_search.fetch_query_hits(spark, odd.dir, output_dir=str(tmp_path))
-    hits, counts, invalid = (rows_of(spark.read.parquet(f"{tmp_path}/history/{name}.parquet")) for name in ("hits", "counts", "invalid"))
+    hits, counts, invalid = (
+        rows_of(spark.read.parquet(f"{tmp_path}/history/{name}.parquet")) for name in ("hits", "counts", "invalid")
+    )
     assert {row["query_id"] for row in invalid} == {4, 5}
     assert {row["query_id"]: row["hits"] > 0 for row in counts} == {1: True, 2: True, 3: False}
     archive = {record["record_id"]: record | {"record_id": None, "file_no": None} for record in odd.rows("citations")}
     [document] = (path.read_text(encoding="utf-8") for path in tmp_path.glob("xml/query_id=1/part-*"))
     assert ElementTree.fromstring(document).tag == "MedlineCitationSet"
-    best_first = [archive[hit["record_id"]] for hit in sorted(hits, key=lambda hit: hit["rank"]) if hit["query_id"] == 1]
+    best_first = [
+        archive[hit["record_id"]] for hit in sorted(hits, key=lambda hit: hit["rank"]) if hit["query_id"] == 1
+    ]
     assert as_delivered(plain_xml.records({"file_no": None, "content": document})) == as_delivered(best_first)
     keywords = {key: map(text_value, gather(record, "keywordlist.keyword._value")) for key, record in archive.items()}
     joined = {key: "|".join(filter(None, values)) or None for key, values in keywords.items()}
@@ -113,7 +121,8 @@ def test_queries_agree_with_the_searches_by_term_list(spark, warehouse):
 
 def test_operators_apply_from_left_to_right():
     either = [Term("a b", ("title",)), Term("c or (d)", ("abstract",)), "OR"]
-    assert parse_query('A  b[TI] OR "c OR (d)" [ab] 2001:2002/03/04[pdat]') == [*either, Period(20010101, 20020304), "AND"]
+    expected = [*either, Period(20010101, 20020304), "AND"]
+    assert parse_query('A  b[TI] OR "c OR (d)" [ab] 2001:2002/03/04[pdat]') == expected
     assert parse_query("a OR b c") == parse_query("(a OR b) AND c") != parse_query("a OR (b c)")
     assert parse_query("a b 2001[pdat]") == parse_query("(" * 5000 + "a" + ")" * 5000 + "& b(2001:2001/12/31[ PDAT ])")
 

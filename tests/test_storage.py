@@ -85,14 +85,21 @@ def test_keyed_table_keeps_the_newest_row_across_compaction(spark, tmp_path):
 
 
 @pytest.mark.parametrize("is_large", [False, True])
-def test_ranged_table_rewrites_only_touched_ranges_and_never_shuffles_the_rest(spark, tmp_path, request, stored_plans, is_large):
+def test_ranged_table_rewrites_only_touched_ranges_and_never_shuffles_the_rest(
+    spark, tmp_path, request, stored_plans, is_large
+):
     if is_large:
         request.getfixturevalue("as_if_large")
     schema = "key long, edition int, is_deleted boolean, bulk string"
-    first = [(key, 1, False, "old") for key in range(-10, 30)] + [(25, -edition, False, "older") for edition in range(200)]
+    first = [(key, 1, False, "old") for key in range(-10, 30)] + [
+        (25, -edition, False, "older") for edition in range(200)
+    ]
     table = RangedTable.create(spark.createDataFrame(first, schema), str(tmp_path / "t"), ["key"], ["edition"], 10)
     expected = {key: (key, 1, "old") for key in range(-10, 30) if key != 12} | {11: (11, 3, "new"), 45: (45, 1, "new")}
-    for batch in ([(11, 3, False, "new"), (12, 2, True, None), (45, 1, False, "new")], [(11, 2, False, "late"), (12, 1, False, "late")]):
+    for batch in (
+        [(11, 3, False, "new"), (12, 2, True, None), (45, 1, False, "new")],
+        [(11, 2, False, "late"), (12, 1, False, "late")],
+    ):
         table.merge(spark.createDataFrame(batch, schema))
         assert_same_rows(table.read(), expected.values())
     table.read().write.format("noop").mode("overwrite").save()

@@ -80,7 +80,9 @@ def test_searches_run_on_the_merged_table(spark, odd, make_warehouse, tmp_path):
 
 def test_base_table_follows_updates_that_come_late_and_twice(spark, warehouse, make_warehouse, tmp_path):
     merged, file_nos = merged_warehouse(warehouse, make_warehouse)
-    rows = merged.query(f"SELECT * EXCLUDE author_no, author_no FROM ({records_sql.NUMBERED_AUTHOR_ROWS}) WHERE year >= '2000'")
+    rows = merged.query(
+        f"SELECT * EXCLUDE author_no, author_no FROM ({records_sql.NUMBERED_AUTHOR_ROWS}) WHERE year >= '2000'"
+    )
     expected = without([row | {"update_file_no": file_nos[row["record_id"]]} for row in rows], "record_id")
     late = plain_xml.each_once(warehouse.rows("update_files"))[3:]
     for source in (make_warehouse(citations=warehouse.rows("citations"), update_files=late), warehouse):
