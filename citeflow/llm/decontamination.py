@@ -31,8 +31,10 @@ _WORD_BYTES = bytes(
 ).lower()
 _FOREIGN_WORD = 0
 _SPANS = "array<struct<start:long,end:long>>"
+_HITS = f"n_words long, n_hit long, spans {_SPANS}, items array<string>"
 
-# For the windows of one length: their tables, the items that hold them in their order, and where each one's items start.
+# For the windows of one length: their tables, the items that hold them in their order, and where each one's items
+# start.
 _Windows = tuple[Tables, np.ndarray, np.ndarray]
 # The items' ids, a number for each of their words, and their windows by length.
 _Index = tuple[list[str | None], dict[bytes, int], dict[int, _Windows]]
@@ -95,7 +97,7 @@ def _search(text: Column, earlier_spans: Column, items: DataFrame, window_words:
     def find_windows(texts: pa.Array, known: pa.Array) -> list[tuple]:
         return _find_windows(texts, [spans or [] for spans in known.to_pylist()], index.value)
 
-    return sliced_udf(find_windows, f"n_words long, n_hit long, spans {_SPANS}, items array<string>")(text, earlier_spans)
+    return sliced_udf(find_windows, _HITS)(text, earlier_spans)
 
 
 def _split(texts: pa.Array | pa.ChunkedArray) -> list[list[bytes]]:

@@ -45,10 +45,10 @@ _GAIN_BY_ONE_MORE = np.diff(_entropy_shares())
 
 
 def rank_by_rarity(documents: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The rank of each entropy score among all windows of all texts, the rarest first; ``UNRANKED`` if it is not telling.
+    """The rank of each entropy score among all windows of all texts, the rarest first.
 
-    Ties, and so all scores if there are no windows, go by the score. Only digests made with one ranking can be compared,
-    so keep it to fingerprint later documents.
+    A score that is not telling is ``UNRANKED``. Ties, and so all scores if there are no windows, go by the score. Only
+    digests made with one ranking can be compared, so keep it to fingerprint later documents.
     """
 
     def count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def with_fingerprints(documents: DataFrame, ranks: np.ndarray | None = None, tex
 
 
 class _Windows:
-    """Texts end to end between margins, with the score of the window at each byte; ``UNRANKED`` if it leaves its text."""
+    """Texts end to end, with the score of the window at each byte; ``UNRANKED`` if that leaves its text."""
 
     def __init__(self, column: pa.Array):
         self.texts = column.cast(pa.binary()).to_pylist()
@@ -154,7 +154,8 @@ def _chain(hashes: np.ndarray) -> bytes:
     features = np.fromiter(dict.fromkeys(hashes.tolist()), np.uint64)
     shifts = np.arange(BITS_PER_FEATURE, dtype=np.uint64) * (FILTER_BITS.bit_length() - 1)
     filters = np.zeros((-(-len(features) // FEATURES_PER_FILTER), FILTER_BITS), bool)
-    filters[np.arange(len(features))[:, None] // FEATURES_PER_FILTER, (features[:, None] >> shifts) % FILTER_BITS] = True
+    filter_nos = np.arange(len(features)) // FEATURES_PER_FILTER
+    filters[filter_nos[:, None], (features[:, None] >> shifts) % FILTER_BITS] = True
     return np.packbits(filters).tobytes()
 
 
@@ -167,7 +168,9 @@ def _likeness(left: bytes, right: bytes) -> float:
     density, matched_in_short, matched_in_long = long_bits / FILTER_BITS, 0.0, np.zeros(len(long))
     for bloom, bits in zip(short, short_bits):
         overlap, chance, most = np.bitwise_count(long & bloom).sum(axis=1), bits * density, np.minimum(bits, long_bits)
-        noise = np.maximum(_SIGNIFICANCE * np.sqrt(chance * (1 - density) * (1 - bits / FILTER_BITS)), BITS_PER_FEATURE - 1)
+        noise = np.maximum(
+            _SIGNIFICANCE * np.sqrt(chance * (1 - density) * (1 - bits / FILTER_BITS)), BITS_PER_FEATURE - 1
+        )
         shared = np.where(overlap - chance > noise, (overlap - chance) / (most - chance) * most, 0)
         matched_in_short += shared.max()
         np.maximum(matched_in_long, shared, out=matched_in_long)

@@ -19,6 +19,7 @@ MAX_COLUMN_WIDTH = 80
 _WITH_MARGINS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _ON_OWN_LINES = BLOCKS | {"caption", "legend", "option"}
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
+_INPUTS_WITH_TEXT = frozenset("button reset submit text".split())
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
 _MAX_COLSPAN = 1000
@@ -154,7 +155,7 @@ def _flowing_children(element: Element) -> list[Element | str]:
         return [child for child in children if isinstance(child, str) or child.name not in ROW_GROUPS]
     if element.name == "details" and "open" not in element.attributes:
         return _shown(element, {"summary"})[:1]
-    if element.name == "input" and element.attributes.get("type", "text").lower() in ("text", "submit", "button", "reset"):
+    if element.name == "input" and element.attributes.get("type", "text").lower() in _INPUTS_WITH_TEXT:
         return [f" {element.attributes.get('value', '')} "]
     if element.name in _PREFORMATTED and children and isinstance(children[0], str):
         return [children[0].removeprefix("\n"), *children[1:]]
@@ -162,7 +163,9 @@ def _flowing_children(element: Element) -> list[Element | str]:
 
 
 def _shown(parent: Element, names: frozenset[str] | set[str]) -> list[Element]:
-    return [child for child in parent.children if not isinstance(child, str) and child.name in names and not child.is_hidden]
+    return [
+        child for child in parent.children if not isinstance(child, str) and child.name in names and not child.is_hidden
+    ]
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

@@ -18,7 +18,8 @@ BLOCKS = HEADINGS.union(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _NEVER_SHOWN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
+    "video".split()
 )
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FOREIGN = frozenset("math svg".split())
@@ -139,7 +140,7 @@ class _TreeBuilder:
         return depth > 0
 
     def _end_around_blocks(self, name: str) -> None:
-        """End a formatting element such as ``b`` while blocks that began in it stay open. Only hiding makes it matter."""
+        """End a formatting element such as ``b`` while blocks in it stay open. It only matters if it hides them."""
         depth = self._find({name}, _SCOPE)
         if depth and self.open[depth].is_hidden:
             inner = self.open[depth + 1 :]

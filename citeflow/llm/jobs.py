@@ -28,7 +28,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return sanitised.select(
         "doc_id",
@@ -59,7 +61,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document. The labels of a fifth of them are ``held_out``, to judge the scores by."""
     documents, is_held_out = _documents(spark, data_dir), _fold(5) == 0
     model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out))
-    return toxicity.score_toxicity(documents, model).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

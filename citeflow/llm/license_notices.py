@@ -50,8 +50,8 @@ NOTICES = {
         "SPDX-License-Identifier: GPL-3.0",
     ],
     "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
         "Licensed under the ISC License",
         "SPDX-License-Identifier: ISC",
     ],

@@ -58,7 +58,9 @@ def fit_licenses(
     """
     spark = documents.sparkSession
     templates = _templates(spark, notices)
-    wordings = templates.select("family", "words").union(_templates(spark, {UNKNOWN: LOOKALIKES}).select("family", "words"))
+    wordings = templates.select("family", "words").union(
+        _templates(spark, {UNKNOWN: LOOKALIKES}).select("family", "words")
+    )
     background = _background(documents, text_col, templates, background_paragraphs)
     labelled = _variants(wordings).union(background)
     classes = [UNKNOWN, *sorted(notices)]
@@ -98,7 +100,9 @@ def scan_licenses(
     paragraphs = _paragraphs(documents, text)
     # Each feature holds one of these words, so a paragraph without any gets the intercepts, which say unknown.
     telling = F.exists("words", lambda word: word.isin([ngram for ngram in model.weights if " " not in ngram]))
-    candidates = paragraphs.select("key", "paragraph", F.explode(F.when(telling, _ngrams(F.col("words")))).alias("ngram"))
+    candidates = paragraphs.select(
+        "key", "paragraph", F.explode(F.when(telling, _ngrams(F.col("words")))).alias("ngram")
+    )
     scored = _with_logits(candidates, ["key", "paragraph"], model)
     judged = scored.withColumn("chances", _softmax(F.col("logits"), F.lit(model.temperature)))
     best = F.array_max("chances")
@@ -127,7 +131,9 @@ def scan_licenses(
 
 
 def _constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>"))
+    )
 
 
 def _words(text: Column) -> Column:
@@ -136,7 +142,9 @@ def _words(text: Column) -> Column:
 
 def _pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda one, two: F.concat(one, F.lit(" "), two))))
+    return F.array_distinct(
+        F.array_compact(F.zip_with(words, following, lambda one, two: F.concat(one, F.lit(" "), two)))
+    )
 
 
 def _ngrams(words: Column) -> Column:
@@ -157,7 +165,9 @@ def _paragraphs(documents: DataFrame, text: Column) -> DataFrame:
 
 def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
     rows = [{"family": family, "notice": notice} for family, own in notices.items() for notice in own]
-    worded = _constant_table(spark, rows, "family:string,notice:string").select("family", _words(F.col("notice")).alias("words"))
+    worded = _constant_table(spark, rows, "family:string,notice:string").select(
+        "family", _words(F.col("notice")).alias("words")
+    )
     return worded.withColumn("pairs", F.filter(_pairs(F.col("words")), _is_telling)).where(F.size("pairs") > 0)
 
 
@@ -183,7 +193,9 @@ def _background(documents: DataFrame, text_col: str, templates: DataFrame, limit
     drawn = texts.where(F.col("example") <= last_drawn).withColumn("parts", F.split("text", _PARAGRAPH_BREAK))
     paragraph = F.col("parts")[F.pmod("example", F.size("parts"))]
     sample = materialize(drawn.select("example", _words(paragraph).alias("words")).dropDuplicates(["example"]))
-    template_pairs = templates.select(F.xxhash64("words").alias("template"), F.size("pairs").alias("size"), F.explode("pairs"))
+    template_pairs = templates.select(
+        F.xxhash64("words").alias("template"), F.size("pairs").alias("size"), F.explode("pairs")
+    )
     shared = lookup(sample.select("example", F.explode(_pairs(F.col("words")))), template_pairs, ["col"])
     resembling = shared.groupBy("example", "template", "size").count().where(2 * F.col("count") >= F.col("size"))
     return sample.join(resembling, "example", "left_anti").select("example", F.lit(UNKNOWN).alias("family"), "words")

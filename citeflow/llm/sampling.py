@@ -43,7 +43,9 @@ def labelled_sample(
     drawn = thinned.withColumn("place", place).where(F.col("place") <= rows_each).drop("count")
 
     texts = documents.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(drawn), "id")
-    different = materialize(texts.where(F.col("text") != "").groupBy("label", "text").agg(F.min("place").alias("place")))
+    different = materialize(
+        texts.where(F.col("text") != "").groupBy("label", "text").agg(F.min("place").alias("place"))
+    )
     keyed = different.withColumn("key", F.xxhash64("label", "text"))
     lengths = keyed.select("label", "place", "key", F.length("text").alias("length"))
     before = F.sum("length").over(Window.partitionBy("label").orderBy("place", "key")) - F.col("length")

@@ -163,7 +163,9 @@ def _document_frequencies(documents: DataFrame, text: Column, policy: Policy) ->
     return partial.groupBy("term").agg(F.sum("documents").alias("n_term")).where(F.col("n_term") >= policy.min_texts)
 
 
-def _rewrite(text: str, identifiers: list[Identifier], risky: set[str], policy: Policy) -> tuple[list[_Span], str | None]:
+def _rewrite(
+    text: str, identifiers: list[Identifier], risky: set[str], policy: Policy
+) -> tuple[list[_Span], str | None]:
     """The spans of a text and its sanitised form, or None for that if nothing changes."""
     spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in identifiers]
     if risky or policy.protected_terms:

@@ -89,7 +89,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
 
     The input is read several times and must hold no fingerprint twice.
     """
-    entries = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("bucket"), F.col("fingerprint").alias("rest"))
+    entries = fingerprints.select(
+        "fingerprint", F.lit(0).cast("long").alias("bucket"), F.col("fingerprint").alias("rest")
+    )
     probes = entries.withColumn("allowance", F.lit(max_distance))
     links, width = [], _BITS
     while True:

@@ -86,7 +86,9 @@ def fit_toxicity(
     pairs = counterfactual_pairs(sample, identity_terms)
     gaps = pairs.select("share", _vector(F.col("sentence"), F.col("swapped"), features).alias("vector")).toArrow()
     penalties = counterfactual_weight * gaps["share"].to_numpy()
-    solution = _minimise(_Rows(vectors["vector"]), vectors["label"].to_numpy(), _Rows(gaps["vector"]), penalties, len(features))
+    solution = _minimise(
+        _Rows(vectors["vector"]), vectors["label"].to_numpy(), _Rows(gaps["vector"]), penalties, len(features)
+    )
     return ToxicityModel(features, *solution)
 
 
@@ -109,7 +111,9 @@ def counterfactual_pairs(texts: DataFrame, identity_terms: Sequence[Sequence[str
 
     A sentence's versions have equal parts in it, and ``share`` sums these over the sentence's occurrences.
     """
-    others = {term: [*group[place + 1 :], *group[:place]] for group in identity_terms for place, term in enumerate(group)}
+    others = {
+        term: [*group[place + 1 :], *group[:place]] for group in identity_terms for place, term in enumerate(group)
+    }
     any_term = rf"\b(?:{'|'.join(map(re.escape, others)) or '(?!)'})\b"
 
     def swap_terms(sentences: pa.Array) -> list[list[str]]:
@@ -159,7 +163,9 @@ def _vector(text: Column, subtracted: Column, features: np.ndarray) -> Column:
     """The features of one text less those of another, as a sparse vector."""
 
     def differences(texts: pa.Array, others: pa.Array) -> pa.Array:
-        (rows, columns, values), (less_rows, less_columns, less) = (_feature_values(side, features) for side in (texts, others))
+        (rows, columns, values), (less_rows, less_columns, less) = (
+            _feature_values(side, features) for side in (texts, others)
+        )
         cells, slots = np.unique(np.append(rows << 32 | columns, less_rows << 32 | less_columns), return_inverse=True)
         sums = np.bincount(slots, np.append(values, -less)).astype(np.float32)
         cells, sums = cells[sums != 0], sums[sums != 0]
@@ -215,7 +221,9 @@ class _Rows:
         return np.bincount(self.columns, np.abs(self.values) * (factors * sizes)[self.rows], width)
 
 
-def _minimise(texts: _Rows, labels: np.ndarray, gaps: _Rows, penalties: np.ndarray, width: int) -> tuple[np.ndarray, float]:
+def _minimise(
+    texts: _Rows, labels: np.ndarray, gaps: _Rows, penalties: np.ndarray, width: int
+) -> tuple[np.ndarray, float]:
     """The weights and intercept with the least log loss plus squared counterfactual gaps plus elastic net.
 
     Weights are not negative, so harmless padding cannot hide abuse. One imagined clean text without features keeps the
@@ -229,7 +237,8 @@ def _minimise(texts: _Rows, labels: np.ndarray, gaps: _Rows, penalties: np.ndarr
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, intercept = point[:-1], point[-1]
         errors = _sigmoid(texts.times(weights) + intercept) - labels
-        slopes = texts.transposed_times(errors, width) + gaps.transposed_times(2 * penalties * gaps.times(weights), width)
+        unfairness = 2 * penalties * gaps.times(weights)
+        slopes = texts.transposed_times(errors, width) + gaps.transposed_times(unfairness, width)
         return np.append(slopes + _LASSO, errors.sum() + _sigmoid(intercept)) + _RIDGE * point
 
     point, ahead, run = np.zeros(width + 1), np.zeros(width + 1), 0

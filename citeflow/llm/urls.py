@@ -57,7 +57,8 @@ def listed_verdicts(pages: DataFrame, listed: DataFrame, url_col: str = "url") -
     """The different ``url`` values that a ``listed`` rule fits, with the longest such ``rule`` and its ``verdict``.
 
     A rule's ``host`` fits itself and its subdomains if the URL's path starts with the rule's ``path``, which may be
-    null for all. Of equally long rules the longer host wins, and then ``block``. Rules without host or verdict are void.
+    null for all. Of equally long rules the longer host wins, and then ``block``. Rules without host or verdict are
+    void.
     """
     rules = listed.dropna(subset=["host", "verdict"]).select(
         ascii_lower(F.col("host")).alias("suffix"), text_of("path").alias("prefix"), "verdict"
@@ -65,12 +66,14 @@ def listed_verdicts(pages: DataFrame, listed: DataFrame, url_col: str = "url") -
     rules, most_labels = materialize_measuring(rules, F.max(F.size(F.split("suffix", r"\."))))
     url = text_of(url_col)
     parts = pages.select(url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -count) for count in range(1, most_labels + 2))))
+    suffixes = F.array_distinct(
+        F.array(*(F.substring_index("host", ".", -count) for count in range(1, most_labels + 2)))
+    )
     candidates = lookup(parts.withColumn("suffix", F.explode(suffixes)), rules, ["suffix"])
     rule = F.concat("suffix", "prefix")
     precedence = F.struct(F.length(rule), F.length("suffix"), F.col("verdict") == BLOCK, rule.alias("rule"), "verdict")
-    longest = candidates.where(F.col("path").startswith(F.col("prefix"))).groupBy("url").agg(F.max(precedence).alias("best"))
-    return longest.select("url", "best.rule", "best.verdict")
+    fitting = candidates.where(F.col("path").startswith(F.col("prefix")))
+    return fitting.groupBy("url").agg(F.max(precedence).alias("best")).select("url", "best.rule", "best.verdict")
 
 
 def seed_labels(
@@ -89,20 +92,28 @@ def seed_labels(
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_urls: int = MIN_URLS
+    labelled: DataFrame,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_urls: int = MIN_URLS,
 ) -> DataFrame:
     """Mine all ``url`` and ``verdict`` rows for rules of up to ``MAX_RULE_TOKENS`` tokens.
 
     A rule has its sorted ``tokens``, the rarest of them as ``anchor``, a ``verdict``, as ``support`` the number of URLs
-    with those tokens and that verdict, and as ``confidence`` their share of all URLs with the tokens. Support must reach
-    both ``min_urls`` and the share ``min_support``. Repeated rows count once, and rows with a null count not at all.
+    with those tokens and that verdict, and as ``confidence`` their share of all URLs with the tokens. Support must
+    reach both ``min_urls`` and the share ``min_support``. Repeated rows count once, and rows with a null count not at
+    all.
     """
     different = labelled.select("url", "verdict").dropna().distinct()
-    urls, total = materialize_measuring(different.select(tokens_of(F.col("url")).alias("held"), "verdict"), F.count("*"))
+    urls, total = materialize_measuring(
+        different.select(tokens_of(F.col("url")).alias("held"), "verdict"), F.count("*")
+    )
     least = max(min_urls, min_support * total)
     counts = urls.select(F.explode("held").alias("token")).groupBy("token").count()
     frequent = dict(counts.where(F.col("count") >= least).collect())
-    candidates = materialize(_frequent_combinations(urls, sorted(frequent, key=lambda token: (frequent[token], token)), least))
+    candidates = materialize(
+        _frequent_combinations(urls, sorted(frequent, key=lambda token: (frequent[token], token)), least)
+    )
 
     tally = _matches(urls, candidates).groupBy("tokens", "anchor", "verdict").agg(F.count("*").alias("support"))
     leading = tally.groupBy("tokens", "anchor").agg(
@@ -125,7 +136,9 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url_col:
     undecided = pages.select(url.alias("url")).distinct().join(by_list, "url", "left_anti")
     matches = _matches(undecided.withColumn("held", tokens_of(F.col("url"))), mined)
     best = matches.groupBy("url").agg(F.max(F.struct("confidence", "support", "verdict", "tokens")).alias("best"))
-    by_mining = best.select("url", "best.verdict", F.array_join("best.tokens", " ").alias("mined_rule"), "best.confidence")
+    by_mining = best.select(
+        "url", "best.verdict", F.array_join("best.tokens", " ").alias("mined_rule"), "best.confidence"
+    )
     rows, found = attach(pages, url, materialize(by_list.unionByName(by_mining, allowMissingColumns=True)))
     results = {
         "host": host_of(url),
@@ -147,9 +160,9 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _frequent_combinations(urls: DataFrame, rarest_first: list[str], least: float) -> DataFrame:
     """The ``tokens`` and ``anchor`` of every combination that may be frequent under one verdict.
 
-    FP-growth lists all subsets of what is frequent, which for long, similar URLs are too many. So a long URL is cut into
-    chunks, and gives a basket for each choice of as many chunks as a rule has tokens. Every combination is still in a
-    basket; it may be counted too often, which the exact count afterwards makes good.
+    FP-growth lists all subsets of what is frequent, which for long, similar URLs are too many. So a long URL is cut
+    into chunks, and gives a basket for each choice of as many chunks as a rule has tokens. Every combination is still
+    in a basket; it may be counted too often, which the exact count afterwards makes good.
     """
     kept = urls.select("verdict", F.sort_array(F.filter("held", lambda token: token.isin(rarest_first))).alias("held"))
     chunk_count = F.greatest(F.ceil(F.size("held") / _TOKENS_PER_CHUNK).cast("int"), F.lit(MAX_RULE_TOKENS))
@@ -169,7 +182,9 @@ def _frequent_combinations(urls: DataFrame, rarest_first: list[str], least: floa
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Leave out the rules that are no more confident than one with the same verdict and only some of their tokens."""
-    choices = (places for size in range(1, MAX_RULE_TOKENS) for places in itertools.combinations(range(MAX_RULE_TOKENS), size))
+    choices = (
+        places for size in range(1, MAX_RULE_TOKENS) for places in itertools.combinations(range(MAX_RULE_TOKENS), size)
+    )
     parts = F.array(*(F.array_compact(F.array(*(F.get("tokens", place) for place in places))) for places in choices))
     wider = rules.withColumn("part", F.explode(parts)).where(F.size("part") < F.size("tokens"))
     simpler = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("part_confidence"))

@@ -49,7 +49,9 @@ def test_hits_are_the_same_in_one_block_or_many(spark, documents, block_bytes):
         f"{prose(4, 100_000)} {prose(2, 13, 'east')} solo solo",
         None,
     ]
-    rows = by_id(find_contamination(documents(texts), inline_table(spark, items, ITEM_COLUMNS), block_bytes=block_bytes))
+    rows = by_id(
+        find_contamination(documents(texts), inline_table(spark, items, ITEM_COLUMNS), block_bytes=block_bytes)
+    )
     for number, (n_words, hit, names) in enumerate(plain.contamination(texts, items)):
         row = rows[number]
         assert [at for span in row["hit_spans"] for at in range(span["start"], span["end"])] == hit

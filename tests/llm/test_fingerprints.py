@@ -33,7 +33,9 @@ def test_features_are_the_windows_that_win_enough_votes(ranks, monkeypatch):
         exact = entropy_scores(text.encode())
         scores = windows.scores[first : first + len(exact)]
         assert scores == pytest.approx(np.array(exact) - 0.5, abs=0.501)
-        runs = (range(max(start, 0), min(start + WINDOW_BYTES, len(exact))) for start in range(1 - WINDOW_BYTES, len(exact)))
+        runs = (
+            range(max(start, 0), min(start + WINDOW_BYTES, len(exact))) for start in range(1 - WINDOW_BYTES, len(exact))
+        )
         votes = Counter(min(run, key=ranks[scores].__getitem__) for run in runs if run)
         expected += [first + at for at in sorted(votes) if votes[at] >= MIN_VOTES and ranks[scores[at]] < UNRANKED]
     assert fingerprints._popular_windows(windows.scores, ranks).tolist() == expected
@@ -60,7 +62,9 @@ def test_likeness_follows_the_share_of_common_text(spark, ranks):
         (one + other, other + one, 0.45, 1),
         (huge, f"{huge} {prose(4)}", 0.99, 0.99999),
     ]
-    pairs = inline_table(spark, [(number, *case[:2]) for number, case in enumerate(cases)], "doc_id int, a string, b string")
+    pairs = inline_table(
+        spark, [(number, *case[:2]) for number, case in enumerate(cases)], "doc_id int, a string, b string"
+    )
     left, right = (fingerprints.digest(name, ranks) for name in "ab")
     both_ways = fingerprints.likeness(left, right).alias("there"), fingerprints.likeness(right, left).alias("back")
     rows = by_id(pairs.select("doc_id", *both_ways))

@@ -39,15 +39,27 @@ def test_page_texts_hold_all_words_of_the_body(spark, sample):
 
 
 def test_license_scan(spark, sample, texts):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
-    expected = [(doc_id, ",".join(family for family in marks if marks[family] in text)) for doc_id, text in texts.items()]
+    marks = {
+        "Apache": "Apache",
+        "CC-BY-NC": "CC BY-NC",
+        "GPL": "GNU",
+        "MIT": "MIT License",
+        "proprietary": "All rights",
+    }
+    expected = [
+        (doc_id, ",".join(family for family in marks if marks[family] in text)) for doc_id, text in texts.items()
+    ]
     assert_same_rows(jobs.license_scan(spark, sample.dir).select("doc_id", "licenses"), expected)
 
 
 def test_toxicity_on_held_out_labels(spark, sample):
     rows = by_id(jobs.toxicity_scores(spark, sample.dir))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
-    judged = [(label["toxic"], row["predicted"]) for label in sample.rows("labels") if (row := rows[label["doc_id"]])["held_out"]]
+    judged = [
+        (label["toxic"], row["predicted"])
+        for label in sample.rows("labels")
+        if (row := rows[label["doc_id"]])["held_out"]
+    ]
     assert judged.count((1, 1)) > judged.count((1, 0)) + judged.count((0, 1))
 
 

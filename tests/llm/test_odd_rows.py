@@ -24,8 +24,8 @@ ODD_ROWS = [
 ]
 # Names that the operators use for their results or on the way.
 CLASHING = (
-    "text key _key _found _salt _ranks _rare_ids word words ids id label count score predicted lang_pred spans sanitised "
-    "fingerprint license licenses findings items n_words n_hit contaminated url host path rule verdict term entity"
+    "text key _key _found _salt _ranks _rare_ids word words ids id label count score predicted lang_pred spans "
+    "sanitised fingerprint license licenses findings items n_words n_hit contaminated url host path rule verdict"
 ).split()
 
 

@@ -52,7 +52,9 @@ def test_disclosing_terms_are_generalised_or_removed(documents, as_if_large):
 
 
 def test_terms_are_those_that_the_formula_names(documents):
-    texts = [f"{prose(number, 12)} {'secret' * (number % 7 == 0)} {'cure' * (number % 14 == 0)}" for number in range(120)]
+    texts = [
+        f"{prose(number, 12)} {'secret' * (number % 7 == 0)} {'cure' * (number % 14 == 0)}" for number in range(120)
+    ]
     holders = {}
     for number, text in enumerate(texts):
         for word in text.split():

@@ -31,10 +31,14 @@ ODD_URLS = [
 
 
 def test_the_longest_listed_rule_decides(spark, documents, as_if_large):
-    listed, mined = inline_table(spark, URL_RULES, RULE_COLUMNS), urls.mine_rules(inline_table(spark, [], LABEL_COLUMNS))
+    listed, mined = inline_table(spark, URL_RULES, RULE_COLUMNS), urls.mine_rules(
+        inline_table(spark, [], LABEL_COLUMNS)
+    )
     judged = urls.filter_urls(documents(ODD_URLS * 2), listed, mined, url_col="text")
     expected = [plain.listed_verdict(url, URL_RULES) for url in ODD_URLS * 2]
-    assert_same_rows(judged.select("host", "path", "rule", "verdict"), [(*row[:3], row[3] or "allow") for row in expected])
+    assert_same_rows(
+        judged.select("host", "path", "rule", "verdict"), [(*row[:3], row[3] or "allow") for row in expected]
+    )
 
 
 def test_mined_rules_are_those_of_counting_every_combination(spark):
@@ -43,7 +47,9 @@ def test_mined_rules_are_those_of_counting_every_combination(spark):
         words = sorted(draw.sample(letters, draw.choice([2, 5, 9, 17])))
         examples.append((words, "block" if {"a", "h", "r"} <= set(words) or draw.random() < 0.1 else "allow"))
     counts = Counter(
-        (tokens, verdict) for words, verdict in examples for size in (1, 2, 3) for tokens in itertools.combinations(words, size)
+        (
+            tokens, verdict
+        ) for words, verdict in examples for size in (1, 2, 3) for tokens in itertools.combinations(words, size)
     )
     confidence = {rule: count / (counts[rule[0], "allow"] + counts[rule[0], "block"]) for rule, count in counts.items()}
     strong = {rule for rule in counts if counts[rule] >= 8 and confidence[rule] >= 0.8}
@@ -64,7 +70,9 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark, documents):
     kinds = {"free-chips": "block", "free-books": "allow", "potato-chips": "allow"}
     labels = [(f"http://{name}.org/{number}", verdict) for name, verdict in kinds.items() for number in range(10)]
     mined = urls.mine_rules(inline_table(spark, labels, LABEL_COLUMNS))
-    pages = documents(["http://chips.for.free.info/", "http://free.info/", "http://chips.info/", "http://free-chips.com/"])
+    pages = documents(
+        ["http://chips.for.free.info/", "http://free.info/", "http://chips.info/", "http://free-chips.com/"]
+    )
     rows = by_id(urls.filter_urls(pages, inline_table(spark, URL_RULES, RULE_COLUMNS), mined, url_col="text"))
     assert [rows[number]["verdict"] for number in range(4)] == ["block", "allow", "allow", "allow"]
     assert (rows[0]["mined_rule"], rows[3]["rule"]) == ("host:chips host:free", "com/")
