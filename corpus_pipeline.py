@@ -40,14 +40,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that disclose them, and measure ``n_chars`` anew. A null text stays null."""
-    return _unwrapped(sanitisation.sanitise(_wrapped(docs)), text=F.col("sanitised"), n_chars=F.length("sanitised").cast("long"))
+    sanitised = sanitisation.sanitise(_wrapped(docs))
+    return _unwrapped(sanitised, text=F.col("sanitised"), n_chars=F.length("sanitised").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``n_tokens``, its ``token_ids`` and the text ``decoded`` from them; a null text has no tokens."""
     tokenizer = bpe.WordTokenizer()
     encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    tokens = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"), "ids")
+    tokens = encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"), "ids"
+    )
     return bpe.decode(tokens, tokenizer)
 
 
