@@ -57,7 +57,7 @@ def _pivot(seed: int) -> Column:
 def _bring_neighbours_together(lists: DataFrame, tasks: int, seed: int) -> DataFrame:
     pivots = lists.withColumn("pivot", _pivot(seed))
     parts = salt_count(pivots, ["pivot"]) if tasks > 1 else F.lit(1)
-    return pivots.withColumn("part", salt(parts)).repartition(tasks, "pivot", "part")
+    return pivots.withColumn("part", salt(pivots, ["pivot"], parts)).repartition(tasks, "pivot", "part")
 
 
 def _follow_levels(levels: list[DataFrame]) -> DataFrame:

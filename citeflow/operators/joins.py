@@ -41,7 +41,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         raise ValueError(f"a {how} join would return the copies of unmatched table rows")
     parts, part = salt_count(rows, keys), free_name(rows, "salt")
     copies = table.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return rows.withColumn(part, salt(parts)).join(copies, [*keys, part], how).drop(part)
+    return rows.withColumn(part, salt(rows, keys, parts)).join(copies, [*keys, part], how).drop(part)
 
 
 def free_name(rows: DataFrame, stem: str) -> str:

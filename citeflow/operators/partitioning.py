@@ -47,9 +47,11 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(digest.isin(hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
 
 
-def salt(count: Column) -> Column:
-    """A part number below ``count`` for each row, by the partition that it comes from.
+def salt(rows: DataFrame, keys: Sequence[str], count: Column) -> Column:
+    """A part number below ``count`` for each row, which is the same when a task is repeated.
 
-    That reads no column, splits a key even if its rows are all equal, and is the same when a task is repeated.
+    Rows of citations go by their ``record_id``, which leaves Spark free to prune their nested columns. Others go by the
+    partition that they come from, which splits a key even if its rows are all equal.
     """
-    return F.pmod(F.spark_partition_id(), count)
+    has_row_id = ("record_id", "bigint") in rows.dtypes and "record_id" not in keys
+    return F.pmod(F.hash("record_id") if has_row_id else F.spark_partition_id(), count)

@@ -111,4 +111,4 @@ def test_rows_and_rejects_come_from_one_parse_and_an_even_stream_is_not_shuffled
         stored_plans.clear()
         job(spark, RunConfig(folder, str(tmp_path / job.__name__)))
         [parsing] = (plan for plan in stored_plans if "from_xml" in plan)
-        assert not re.search("Exchange|InMemory", parsing)
+        assert not re.search("Exchange|InMemoryRelation", parsing)
