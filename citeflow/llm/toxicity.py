@@ -43,10 +43,12 @@ IDENTITY_TERMS = (
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SWAPS_PER_SENTENCE = 3
 _SENTENCE_BREAK = r"[.!?]\s+|\n"
-# A feature is a candidate if a likelihood-ratio test ties it to toxic texts at about the 0.1% level, and it is this
+# A feature is a candidate if a likelihood-ratio test ties it to toxic texts at about the 0.01% level, and it is this
 # many times as frequent in them.
-_MIN_G_STATISTIC = 10.8
+_MIN_G_STATISTIC = 15
 _MIN_LIFT = 3
+# Repeats within a text are further evidence, but make it count as no more than this many texts.
+_MAX_TEXT_WEIGHT = 3
 _RIDGE = 0.1
 _LASSO = 0.5
 _TOLERANCE = 1e-4
@@ -179,16 +181,16 @@ def _select_features(sample: DataFrame, limit: int) -> np.ndarray:
     def features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             owners, hashes = _occurrences(part["text"])
-            _, once = np.unique(hashes + owners, return_index=True)
+            _, once, repeats = np.unique(hashes + owners, return_index=True, return_counts=True)
             features, slots = np.unique(hashes[once], return_inverse=True)
-            is_toxic = part["label"].to_numpy()[owners[once]] == 1
-            counts = (np.bincount(slots[chosen], minlength=len(features)) for chosen in (is_toxic, ~is_toxic))
+            weights, labels = np.minimum(np.log2(1 + repeats), _MAX_TEXT_WEIGHT), part["label"].to_numpy()[owners[once]]
+            counts = (np.bincount(slots, weights * (labels == label)).astype(np.float64) for label in (1, 0))
             yield pa.record_batch([features, *counts], ["feature", "toxic", "clean"])
 
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return np.zeros(0, np.int64)
-    partial = sample.mapInArrow(features_of, "feature long, toxic long, clean long")
+    partial = sample.mapInArrow(features_of, "feature long, toxic double, clean double")
     counts = partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
 
