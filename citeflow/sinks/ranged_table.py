@@ -28,6 +28,7 @@ MIN_RANGE_WIDTH = 100_000
 _LAYOUT_FILE = "_ranged_table.json"
 _RANGES, _CHANGES = "ranges", "changes"
 _RANGE = "key_range"
+_MAX_PENDING = 100
 # Ranges are widened until the bulk of the keys falls into at most this many, or they hold about this many rows.
 _MAX_RANGES = 20_000
 _ROWS_PER_RANGE = 100_000
@@ -91,7 +92,8 @@ class RangedTable:
             lookup(held, offered, self.keys).where(F.col("held") >= F.col("offered")).select(*self.keys)
         )
         store(lookup(arrived, stale, self.keys, "left_anti"), self._next_folder(_CHANGES))
-        if not fits_broadcast(self._scan(self._folders()[1], self.schema).select(*self.keys)):
+        _, pending = self._folders()
+        if len(pending) > _MAX_PENDING or not fits_broadcast(self._scan(pending, self.schema).select(*self.keys)):
             self.compact()
 
     def compact(self) -> None:
