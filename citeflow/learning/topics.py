@@ -26,7 +26,7 @@ from citeflow.sources.tables import inline_table, read_table
 logger = logging.getLogger(__name__)
 
 # The model, which every task gets a copy of, has one number per cluster and place. Beyond this, words share places.
-_MAX_PLACES = 2**20
+_MAX_PLACES = 2**18
 _PLACES_PER_WORD = 2
 # The search ends when no centre moves by more than this cosine distance.
 _TOLERANCE = 1e-4
