@@ -28,6 +28,8 @@ COMMON_WORDS = 400_000
 
 _MAX_COMMON_WORD_BYTES = 32
 _RANK_BYTES = 3
+# The lookup of words builds its hash table anew for each slice, so its slices are large.
+_LOOKUP_SLICE_BYTES = 1 << 22
 # Characters that need no composing, whose lower case has no context, and that every Unicode version classes alike:
 # Latin, Cyrillic, dashes and quotes, ideographic stops, kana, the basic ideographs and Hangul syllables.
 _PLAIN_CHARACTERS = r"\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥가-힣"
@@ -153,19 +155,21 @@ def _common_word_lookups(common: DataFrame):
     vocabulary, encodings = (context.broadcast(ordered[name].combine_chunks()) for name in ("word", "ids"))
 
     def to_ranks(spaced: pa.Array) -> pa.Array:
-        words = pc.split_pattern(pc.if_else(pc.equal(spaced, ""), None, spaced), " ")
+        words = pc.split_pattern(spaced, " ")
         ranks = pc.index_in(words.flatten(), vocabulary.value).fill_null(-1).to_numpy() + 1
-        return _pack(ranks, words.offsets.to_numpy())
+        runs = _pack(ranks, words.offsets.to_numpy())
+        return [run if size else b"" for run, size in zip(runs, pc.binary_length(spaced).to_pylist())]
 
     def to_ids(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
         ranks, word_offsets = _unpack(packed)
         is_rare = ranks == 0
+        if not np.array_equal(np.diff(offsets_of(is_rare)[word_offsets]), rare_ids.value_lengths().fill_null(0)):
+            raise ValueError("the rare words of a text do not match its ids; did the documents change while being read?")
         both = pa.concat_arrays([rare_ids.flatten().cast(encodings.value.type), encodings.value.take(ranks[~is_rare] - 1)])
         in_order = both.take(np.where(is_rare, np.cumsum(is_rare), is_rare.sum() + np.cumsum(~is_rare)) - 1)
         return lists_of(in_order.flatten(), np.diff(in_order.offsets.to_numpy()[word_offsets]))
 
-    # The lookup of words builds its hash table for each slice, so these are larger.
-    return sliced_udf(to_ranks, "binary", slice_bytes=1 << 22), sliced_udf(to_ids, "array<int>")
+    return sliced_udf(to_ranks, "binary", _LOOKUP_SLICE_BYTES), sliced_udf(to_ids, "array<int>")
 
 
 def _pack(ranks: np.ndarray, offsets: np.ndarray) -> list[bytes]:
