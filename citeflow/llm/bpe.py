@@ -33,6 +33,9 @@ _LOOKUP_SLICE_BYTES = 1 << 22
 # Characters that need no composing, whose lower case has no context, and that every Unicode version classes alike:
 # Latin, Cyrillic, dashes and quotes, ideographic stops, kana, the basic ideographs and Hangul syllables.
 _PLAIN_CHARACTERS = r"\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥가-힣"
+# How the tokenizer splits words, and the same rule in the order that Java matches fastest.
+_SPLIT_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_WORD = r"(?U) ?+([a-z]++\p{L}*+|\p{L}++|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]++)"
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
@@ -46,10 +49,9 @@ class WordTokenizer:
         definition = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
         split = (definition["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         normalizers = (definition["normalizer"] or {}).get("normalizers")
-        if normalizers != _NORMALIZERS or not split.get("invert") or definition["decoder"]:
+        if normalizers != _NORMALIZERS or split.get("pattern") != _SPLIT_PATTERN or definition["decoder"]:
             raise ValueError(f"{path} is not a lower-casing word tokenizer without a decoder")
         self.definition = json.dumps(definition | {"truncation": None, "padding": None})
-        self.word_pattern = split["pattern"]["Regex"]
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self.piece_ids = definition["model"]["vocab"] | self.special_ids
 
@@ -59,10 +61,10 @@ class WordTokenizer:
         Plain text is split just as the tokenizer would. Any other is split at white space only, which leaves special
         tokens, composing and the finer split to the tokenizer when it encodes the part.
         """
-        is_plain = text.rlike(rf"\A[{_PLAIN_CHARACTERS}]*+\z")
+        is_plain = text.rlike(rf"\A(?:\p{{ASCII}}++|[{_PLAIN_CHARACTERS}])*+\z")
         for token in self.special_ids:
             is_plain &= ~text.contains(token)
-        finely = F.regexp_extract_all(F.lower(text), F.lit(f"(?U){self.word_pattern}"), 0)
+        finely = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 1)
         return F.when(is_plain, finely).otherwise(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
 
     def pieces(self, spark: SparkSession) -> DataFrame:
