@@ -36,7 +36,11 @@ _PLAIN_CHARACTERS = r"\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥가-힣"
 # How the tokenizer splits words, and the same rule in the order that Java matches fastest.
 _SPLIT_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _WORD = r"(?U) ?+([a-z]++\p{L}*+|\p{L}++|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]++)"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 class WordTokenizer:
@@ -69,7 +73,9 @@ class WordTokenizer:
 
     def pieces(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as a table of ``id`` and ``piece``."""
-        return inline_table(spark, [(number, piece) for piece, number in self.piece_ids.items()], "id int, piece string")
+        return inline_table(
+            spark, [(number, piece) for piece, number in self.piece_ids.items()], "id int, piece string"
+        )
 
 
 def word_table(documents: DataFrame, tokenizer: WordTokenizer, text_col: str = "text") -> DataFrame:
@@ -133,7 +139,8 @@ def decode(rows: DataFrame, tokenizer: WordTokenizer, ids_col: str = "ids") -> D
     tokens = ids.select(*carried, F.posexplode_outer("ids").alias("position", "id"))
     # A row's other columns travel with its first token, and so mark where it begins.
     head = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*carried or [F.lit(True).alias("present")]))
-    pieces = tokens.join(F.broadcast(tokenizer.pieces(rows.sparkSession)), "id", "left").select(head.alias("head"), "piece")
+    vocabulary = F.broadcast(tokenizer.pieces(rows.sparkSession))
+    pieces = tokens.join(vocabulary, "id", "left").select(head.alias("head"), "piece")
     texts = pieces.mapInArrow(_join_pieces, pieces.schema)
     return texts.select(*(F.col("head")[slot] for slot in carried), "piece").toDF(*others, "decoded")
 
@@ -141,9 +148,10 @@ def decode(rows: DataFrame, tokenizer: WordTokenizer, ids_col: str = "ids") -> D
 def _is_common(table: DataFrame, limit: int) -> Column:
     """A condition that the most frequent short words meet, at most ``limit`` of them."""
     is_short = F.octet_length("word") <= _MAX_COMMON_WORD_BYTES
-    leading = table.where(is_short).select("count").orderBy(F.desc("count")).limit(limit + 1)
-    size, least = leading.agg(F.count("*"), F.min("count")).first()
-    return is_short & (F.col("count") > (least if size > limit else 0))
+    levels = table.where(is_short).groupBy("count").agg(F.count("*").alias("words"))
+    highest = levels.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    beyond_limit = highest["count"].to_numpy()[np.cumsum(highest["words"].to_numpy()) > limit]
+    return is_short & (F.col("count") > int(beyond_limit.max(initial=0)))
 
 
 def _common_word_lookups(common: DataFrame):
@@ -166,8 +174,12 @@ def _common_word_lookups(common: DataFrame):
         ranks, word_offsets = _unpack(packed)
         is_rare = ranks == 0
         if not np.array_equal(np.diff(offsets_of(is_rare)[word_offsets]), rare_ids.value_lengths().fill_null(0)):
-            raise ValueError("the rare words of a text do not match its ids; did the documents change while being read?")
-        both = pa.concat_arrays([rare_ids.flatten().cast(encodings.value.type), encodings.value.take(ranks[~is_rare] - 1)])
+            raise ValueError(
+                "the rare words of a text do not match its ids; did the documents change while being read?"
+            )
+        both = pa.concat_arrays(
+            [rare_ids.flatten().cast(encodings.value.type), encodings.value.take(ranks[~is_rare] - 1)]
+        )
         in_order = both.take(np.where(is_rare, np.cumsum(is_rare), is_rare.sum() + np.cumsum(~is_rare)) - 1)
         return lists_of(in_order.flatten(), np.diff(in_order.offsets.to_numpy()[word_offsets]))
 
