@@ -17,8 +17,9 @@ _BYTES_PER_ROW = 64
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut an array of texts or binaries into runs of whole rows of about ``slice_bytes``."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy() + _BYTES_PER_ROW
+    """Cut an array of texts, binaries or lists into runs of whole rows of about ``slice_bytes`` bytes or elements."""
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = length(values).fill_null(0).to_numpy() + _BYTES_PER_ROW
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
     return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(values)]))
 
@@ -26,7 +27,7 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def sliced_udf(function: Callable[..., object], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """Make a column function of one that takes Arrow arrays and gives a value of the type ``returns`` for each row.
 
-    The first argument, a text or binary column, decides where a batch is sliced.
+    The first argument, a text, binary or list column, decides where a batch is sliced.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)

@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -21,7 +21,6 @@ from citeflow.llm.batches import lists_of, offsets_of, sliced_udf
 from citeflow.llm.columns import content_key, text_of
 from citeflow.operators.joins import free_name
 from citeflow.scratch import materialize
-from citeflow.sources.tables import inline_table
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 COMMON_WORDS = 400_000
@@ -29,7 +28,7 @@ COMMON_WORDS = 400_000
 _MAX_COMMON_WORD_BYTES = 32
 _RANK_BYTES = 3
 # The lookup of words builds its hash table anew for each slice, so its slices are large.
-_LOOKUP_SLICE_BYTES = 1 << 22
+_LOOKUP_SLICE_BYTES = 5 << 20
 # Characters that need no composing, whose lower case has no context, and that every Unicode version classes alike:
 # Latin, Cyrillic, dashes and quotes, ideographic stops, kana, the basic ideographs and Hangul syllables.
 _PLAIN_CHARACTERS = r"\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥가-힣"
@@ -57,7 +56,8 @@ class WordTokenizer:
             raise ValueError(f"{path} is not a lower-casing word tokenizer without a decoder")
         self.definition = json.dumps(definition | {"truncation": None, "padding": None})
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self.piece_ids = definition["model"]["vocab"] | self.special_ids
+        ids = definition["model"]["vocab"] | self.special_ids
+        self.pieces = pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
 
     def words(self, text: Column) -> Column:
         """Split a text into parts that encode alone as they do within it.
@@ -71,12 +71,6 @@ class WordTokenizer:
         finely = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 1)
         return F.when(is_plain, finely).otherwise(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
 
-    def pieces(self, spark: SparkSession) -> DataFrame:
-        """The vocabulary as a table of ``id`` and ``piece``."""
-        return inline_table(
-            spark, [(number, piece) for piece, number in self.piece_ids.items()], "id int, piece string"
-        )
-
 
 def word_table(documents: DataFrame, tokenizer: WordTokenizer, text_col: str = "text") -> DataFrame:
     """Every different ``word`` of the documents, with its ``count`` and its token ``ids``."""
@@ -127,22 +121,20 @@ def encode(
 
 
 def decode(rows: DataFrame, tokenizer: WordTokenizer, ids_col: str = "ids") -> DataFrame:
-    """Replace a column of token ids by the text ``decoded`` from it: the pieces, with word-end marks, between spaces.
+    """Add the text ``decoded`` from a column of token ids: their pieces, with word-end marks, between spaces.
 
-    Special tokens are kept. Null and unknown ids are skipped, and a null or empty list gives an empty text. The ids are
-    joined to the broadcast vocabulary, which keeps them in order within their task, so nothing is shuffled.
+    Special tokens are kept. Null and unknown ids are skipped, and a null or empty list gives an empty text. The table
+    of pieces is broadcast and joined to whole batches of ids, so tokens never become rows and nothing is shuffled.
     """
-    others = [name for name in rows.columns if name.lower() not in (ids_col.lower(), "decoded")]
-    slots = [f"column_{number}" for number in range(len(rows.columns))]
-    carried = [slot for slot, name in zip(slots, rows.columns) if name in others]
-    ids = rows.select("*", F.col(ids_col).cast("array<int>")).toDF(*slots, "ids")
-    tokens = ids.select(*carried, F.posexplode_outer("ids").alias("position", "id"))
-    # A row's other columns travel with its first token, and so mark where it begins.
-    head = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*carried or [F.lit(True).alias("present")]))
-    vocabulary = F.broadcast(tokenizer.pieces(rows.sparkSession))
-    pieces = tokens.join(vocabulary, "id", "left").select(head.alias("head"), "piece")
-    texts = pieces.mapInArrow(_join_pieces, pieces.schema)
-    return texts.select(*(F.col("head")[slot] for slot in carried), "piece").toDF(*others, "decoded")
+    table = rows.sparkSession.sparkContext.broadcast(tokenizer.pieces)
+
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), table.value["id"])
+        owners = ids.value_parent_indices().filter(matches.is_valid()).to_numpy()
+        pieces = table.value["piece"].take(matches.drop_null())
+        return pc.binary_join(lists_of(pieces, np.bincount(owners, minlength=len(ids))), " ")
+
+    return rows.withColumn("decoded", sliced_udf(join_pieces, "string")(F.col(ids_col).try_cast("array<int>")))
 
 
 def _is_common(table: DataFrame, limit: int) -> Column:
@@ -206,25 +198,3 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(sizes > place)
         ranks[longer] |= (data[starts[longer] + place] & 0x7F).astype(np.int32) << 7 * place
     return ranks, np.searchsorted(bounds, offsets_of([len(run) for run in runs]))
-
-
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces that begins at a ``head``; a run may go on through many batches."""
-    unfinished = []
-    for batch in batches:
-        heads = pc.indices_nonzero(batch["head"].is_valid())
-        if len(heads):
-            last = heads[-1].as_py()
-            yield _join_runs(pa.concat_batches([*unfinished, batch[:last]]))
-            unfinished, batch = [], batch[last:]
-        unfinished.append(batch)
-    if unfinished:
-        yield _join_runs(pa.concat_batches(unfinished))
-
-
-def _join_runs(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    heads = pc.indices_nonzero(tokens["head"].is_valid()).cast(pa.int64())
-    known_before = offsets_of(tokens["piece"].is_valid().to_numpy(zero_copy_only=False))
-    pieces = lists_of(tokens["piece"].drop_null(), np.diff(known_before[np.append(heads, len(tokens))]))
-    texts = pc.binary_join(pieces, pa.scalar(" ", tokens["piece"].type))
-    return pa.record_batch([tokens["head"].take(heads), texts], ["head", "piece"])

@@ -88,13 +88,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document, its number of tokens, and digests of the token ids and of the text that they decode to."""
     tokenizer = bpe.WordTokenizer(tokenizer_file)
-    encoded = bpe.encode(_documents(spark, data_dir), tokenizer).select(
+    return bpe.decode(bpe.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        "ids",
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
-    return bpe.decode(encoded, tokenizer).withColumn("decoded_sha256", _sha256(F.col("decoded"))).drop("decoded")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

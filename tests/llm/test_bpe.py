@@ -38,12 +38,11 @@ def every_plain_character():
 def test_ids_and_decoded_texts_are_those_of_the_tokenizer(documents, as_if_large, monkeypatch, common_words):
     monkeypatch.setattr(bpe, "_LOOKUP_SLICE_BYTES", 100)
     texts, tokenizer = TEXTS + every_plain_character(), bpe.WordTokenizer()
-    encoded = bpe.encode(documents(texts), tokenizer, common_words)
-    rows = by_id(bpe.decode(encoded.withColumn("kept", encoded.ids), tokenizer))
+    rows = by_id(bpe.decode(bpe.encode(documents(texts), tokenizer, common_words), tokenizer))
     library = Tokenizer.from_file(str(FOLDER / bpe.DEFAULT_TOKENIZER))
     for number, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert rows[number]["kept"] == ids, number
+        assert rows[number]["ids"] == ids, number
         assert rows[number]["decoded"] == library.decode(ids, skip_special_tokens=False), number
 
 
@@ -53,11 +52,12 @@ def test_the_table_has_each_word_once(documents):
 
 
 def test_decoding_skips_what_is_no_id_and_keeps_other_columns(spark):
-    rows = [([0, None, -1, 10**6, 1], "x", "y", None), ([], "x", "y", 1), (None, None, None, 2), (None, None, None, 2)]
-    table = inline_table(spark, rows, "ids array<int>, piece string, decoded string, head int")
-    expected = [("x", None, '! "'), ("x", 1, ""), (None, 2, ""), (None, 2, "")]
-    assert_same_rows(bpe.decode(table, bpe.WordTokenizer()), expected)
-    assert_same_rows(bpe.decode(table.select("ids"), bpe.WordTokenizer()), [row[2:] for row in expected])
+    cases = [([2] * 600_000, " ".join("#" * 600_000)), ([0, None, -1, 10**12, 1], '! "'), ([], ""), *[(None, "")] * 2]
+    table = inline_table(
+        spark, [(ids, "x", "y") for ids, _ in cases * 2], "ids array<long>, piece string, decoded string"
+    )
+    decoded = bpe.decode(table.coalesce(1), bpe.WordTokenizer())
+    assert_same_rows(decoded.drop("ids"), [("x", text) for _, text in cases * 2])
     assert_same_rows(bpe.decode(table.limit(0), bpe.WordTokenizer()), [])
 
 
