@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 # Working arrays are a small multiple of a slice, which holds about this much text, or one text that is longer.
 SLICE_BYTES = 1 << 19
 _BYTES_PER_ROW = 64
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -27,8 +28,11 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def sliced_udf(function: Callable[..., object], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """Make a column function of one that takes Arrow arrays and gives a value of the type ``returns`` for each row.
 
-    The first argument, a text, binary or list column, decides where a batch is sliced.
+    The first argument, a text, binary or list column, decides where a batch is sliced. The results of a whole batch
+    are held at once and may be many times its size, so a session that has not chosen a batch size is given a small one.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_SIZE))
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
