@@ -40,12 +40,15 @@ class Policy:
     * ``max_disclosure`` is the share of an entity's information from which a term is too revealing.
     * ``min_texts`` different texts must hold a term with an entity before that counts as evidence. Every rare word of a
       single text, however often that is copied, would otherwise seem to disclose its identifiers.
+    * ``max_chance`` is how likely that evidence may be to arise by accident. A word of two texts proves little if the
+      address in both is in a third of the corpus.
     """
 
     protected_terms: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.95
     min_texts: int = 2
+    max_chance: float = 0.01
 
     def generalisations(self, term: str) -> list[str]:
         """Ever broader terms for a term."""
@@ -117,7 +120,8 @@ def _find_revealing_terms(documents: DataFrame, text: Column, policy: Policy) ->
     total = F.lit(float(documents.count()))
     information = F.log(total / F.col("n_entity"))
     disclosed = F.log(total / F.col("n_entity") * (F.col("n_both") / F.col("n_term")))
-    return carriers, scored.where((disclosed > 0) & (disclosed >= policy.max_disclosure * information))
+    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * (F.col("texts") - 1)) <= policy.max_chance)
+    return carriers, scored.where(is_no_accident & (disclosed >= policy.max_disclosure * information))
 
 
 def _pairs(carriers: DataFrame) -> DataFrame:

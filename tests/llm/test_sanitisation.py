@@ -12,7 +12,7 @@ from tests.llm import plain
 from tests.llm.texts import by_id, prose
 
 FRAGMENTS = ["a", "_", "@", ".", "-", " ", "+", "(", "é", "0", "25", "256", "1.2.3.4", "4111 1111 1111 1111", "b.c"]
-BYSTANDERS = [f"the baker from the town wrote on day {day} of 1999" for day in range(30)]
+BYSTANDERS = [f"the baker from the town wrote on day {day} of 1999" for day in range(300)]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -42,13 +42,15 @@ def test_disclosing_terms_are_generalised_or_removed(documents, as_if_large):
         "ANN@mail.example is the luthier of Arden since 1987, zorp",
         *["copies of one text prove nothing: bo@mail.example"] * 5,
         *BYSTANDERS,
+        *(f"word{number // 2} from the town: info@site.example" for number in range(150)),
     ]
     policy = Policy(broader={"arden": "hamlet", "hamlet": "town", "luthier": "artisan", "baker": "artisan"})
     rows = by_id(sanitise(documents(texts), policy))
     assert rows[0]["sanitised"] == "The artisan from town, born 19##, [REMOVED]: [EMAIL]"
     assert rows[1]["sanitised"] == "[EMAIL] is the artisan of town since 19##, [REMOVED]"
     assert rows[2]["sanitised"] == "copies of one text prove nothing: [EMAIL]"
-    assert all(rows[number]["sanitised"] == texts[number] for number in range(7, len(texts)))
+    for number in range(7, len(texts)):
+        assert rows[number]["sanitised"] == texts[number].replace("info@site.example", "[EMAIL]")
 
 
 def test_terms_are_those_that_the_formula_names(documents):
@@ -64,7 +66,7 @@ def test_terms_are_those_that_the_formula_names(documents):
         both, information = len(holders[word] & holders["secret"]), math.log(len(texts) / len(holders["secret"]))
         return both >= 2 and information + math.log(both / len(holders[word])) >= 0.3 * information
 
-    rows = by_id(sanitise(documents(texts), Policy(protected_terms=["secret"], max_disclosure=0.3)))
+    rows = by_id(sanitise(documents(texts), Policy(protected_terms=["secret"], max_disclosure=0.3, max_chance=1)))
     assert len(list(filter(discloses, holders))) > 3
     for number, text in enumerate(texts):
         expected = [word.span() for word in re.finditer(r"\w+", text) if "secret" in text and discloses(word[0])]
