@@ -38,16 +38,16 @@ class Policy:
     * ``protected_terms`` are entities beside the identifiers, which are always protected.
     * ``broader`` gives a term's next more general term. A number needs no entry: it loses half its digits at each step.
     * ``max_disclosure`` is the share of an entity's information from which a term is too revealing.
-    * ``min_texts`` different texts must hold a term with an entity before that counts as evidence. Every rare word of a
-      single text, however often that is copied, would otherwise seem to disclose its identifiers.
-    * ``max_chance`` is how likely that evidence may be to arise by accident. A word of two texts proves little if the
-      address in both is in a third of the corpus.
+    * ``min_texts`` different texts must hold a term with an entity. At 1, a word that occurs nowhere but beside an
+      identifier, as a rare name or a customer number does, discloses it. More keep more text and protect less.
+    * ``max_chance`` is how likely those meetings may be to arise by accident. A rare word tells little about an address
+      that is in a third of the corpus.
     """
 
     protected_terms: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.95
-    min_texts: int = 2
+    min_texts: int = 1
     max_chance: float = 0.01
 
     def generalisations(self, term: str) -> list[str]:
@@ -96,7 +96,7 @@ def _identifiers(texts: pa.Array) -> list[list[Identifier]]:
 
 
 def _find_revealing_terms(documents: DataFrame, text: Column, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The different texts that mention recurring entities, and the terms that disclose too much of a ``group``.
+    """The different texts that mention entities, and the terms that disclose too much of a ``group``.
 
     Entities that occur in just the same texts have the same statistics and form one group, so that a much-copied list
     of addresses costs no more than one address.
@@ -106,8 +106,8 @@ def _find_revealing_terms(documents: DataFrame, text: Column, policy: Policy) ->
     entities = held.groupBy("entity").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("group")
     )
-    recurring = materialize(entities.where(F.col("texts") >= policy.min_texts).drop("texts"))
-    groups = lookup(held, recurring, ["entity"]).groupBy("key").agg(F.collect_set(F.struct("group", "n_entity")))
+    supported = materialize(entities.where(F.col("texts") >= policy.min_texts).drop("texts"))
+    groups = lookup(held, supported, ["entity"]).groupBy("key").agg(F.collect_set(F.struct("group", "n_entity")))
     carriers = materialize(lookup(mentions.drop("entities"), materialize(groups.toDF("key", "groups")), ["key"]))
 
     together = (
@@ -120,7 +120,7 @@ def _find_revealing_terms(documents: DataFrame, text: Column, policy: Policy) ->
     total = F.lit(float(documents.count()))
     information = F.log(total / F.col("n_entity"))
     disclosed = F.log(total / F.col("n_entity") * (F.col("n_both") / F.col("n_term")))
-    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * (F.col("texts") - 1)) <= policy.max_chance)
+    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * F.col("texts")) <= policy.max_chance)
     return carriers, scored.where(is_no_accident & (disclosed >= policy.max_disclosure * information))
 
 

@@ -44,8 +44,8 @@ def test_disclosing_terms_are_generalised_or_removed(documents, as_if_large):
         *BYSTANDERS,
         *(f"word{number // 2} from the town: info@site.example" for number in range(150)),
     ]
-    policy = Policy(broader={"arden": "hamlet", "hamlet": "town", "luthier": "artisan", "baker": "artisan"})
-    rows = by_id(sanitise(documents(texts), policy))
+    broader = {"arden": "hamlet", "hamlet": "town", "luthier": "artisan", "baker": "artisan"}
+    rows = by_id(sanitise(documents(texts), Policy(broader=broader, min_texts=2)))
     assert rows[0]["sanitised"] == "The artisan from town, born 19##, [REMOVED]: [EMAIL]"
     assert rows[1]["sanitised"] == "[EMAIL] is the artisan of town since 19##, [REMOVED]"
     assert rows[2]["sanitised"] == "copies of one text prove nothing: [EMAIL]"
@@ -53,6 +53,12 @@ def test_disclosing_terms_are_generalised_or_removed(documents, as_if_large):
         assert rows[number]["sanitised"] == texts[number].replace("info@site.example", "[EMAIL]")
 
 
+def test_a_word_that_occurs_only_beside_an_identifier_discloses_it(documents):
+    texts = ["the baker Quillfeather wrote from 10.0.0.1", "the baker Thistledown wrote", *BYSTANDERS]
+    rows = by_id(sanitise(documents(texts)))
+    assert [rows[number]["sanitised"] for number in (0, 1)] == ["the baker [REMOVED] wrote from [IP]", texts[1]]
+
+
 def test_terms_are_those_that_the_formula_names(documents):
     texts = [
         f"{prose(number, 12)} {'secret' * (number % 7 == 0)} {'cure' * (number % 14 == 0)}" for number in range(120)
@@ -64,7 +70,7 @@ def test_terms_are_those_that_the_formula_names(documents):
 
     def discloses(word):
         both, information = len(holders[word] & holders["secret"]), math.log(len(texts) / len(holders["secret"]))
-        return both >= 2 and information + math.log(both / len(holders[word])) >= 0.3 * information
+        return both >= 1 and information + math.log(both / len(holders[word])) >= 0.3 * information
 
     rows = by_id(sanitise(documents(texts), Policy(protected_terms=["secret"], max_disclosure=0.3, max_chance=1)))
     assert len(list(filter(discloses, holders))) > 3
