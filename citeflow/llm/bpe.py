@@ -2,12 +2,12 @@
 
 Spark splits the texts into words and counts them, each different word is encoded once, and the ids are joined back to
 the words' positions. The commonest words, a bounded number, are joined where the texts lie. Only occurrences of the
-others are shuffled, and since each of those is rarer than all the common ones, none of them can be a hot key.
+others are shuffled, so no frequent word becomes a hot key.
 """
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -54,7 +54,7 @@ class WordTokenizer:
         normalizers = (definition["normalizer"] or {}).get("normalizers")
         if normalizers != _NORMALIZERS or split.get("pattern") != _SPLIT_PATTERN or definition["decoder"]:
             raise ValueError(f"{path} is not a lower-casing word tokenizer without a decoder")
-        self.definition = json.dumps(definition | {"truncation": None, "padding": None})
+        self.model = Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         ids = definition["model"]["vocab"] | self.special_ids
         self.pieces = pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
@@ -74,18 +74,15 @@ class WordTokenizer:
 
 def word_table(documents: DataFrame, tokenizer: WordTokenizer, text_col: str = "text") -> DataFrame:
     """Every different ``word`` of the documents, with its ``count`` and its token ``ids``."""
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer.definition)
+    # A worker loads a broadcast once. Loading the model per task would leak the cache of each copy.
+    model = documents.sparkSession.sparkContext.broadcast(tokenizer.model)
 
-    @F.arrow_udf("array<int>")
-    def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Tokenizer.from_str(definition.value)
-        for words in batches:
-            ids = [model.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
-            yield pa.array(ids, pa.list_(pa.int32()))
+    def encode_words(words: pa.Array) -> list[list[int]]:
+        return [model.value.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
 
     texts = documents.select(text_of(text_col).alias("text"))
     counts = texts.select(F.explode(tokenizer.words(F.col("text"))).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", encode_words("word"))
+    return counts.withColumn("ids", sliced_udf(encode_words, "array<int>")("word"))
 
 
 def encode(
@@ -146,7 +143,7 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return is_short & (F.col("count") > int(beyond_limit.max(initial=0)))
 
 
-def _common_word_lookups(common: DataFrame):
+def _common_word_lookups(common: DataFrame) -> tuple[Callable[..., Column], Callable[..., Column]]:
     """Two column functions: from words to their ranks among the common ones, and from ranks and rare words to ids.
 
     Ranks count from 1 by frequency, and 0 stands for a rare word. Written as variable-length integers they are a third
