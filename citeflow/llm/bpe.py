@@ -100,6 +100,8 @@ def encode(
     if not 0 <= common_words < 128**_RANK_BYTES:
         raise ValueError(f"common_words must be from 0 to {128**_RANK_BYTES - 1}")
     table = materialize(word_table(documents, tokenizer, text_col))
+    # Spark deletes the shuffle files of the counts only once it has collected the plan that made them.
+    documents.sparkSession._jvm.System.gc()
     is_common = _is_common(table, common_words)
     common, rare = table.where(is_common), table.where(~is_common)
     text = text_of(text_col)
