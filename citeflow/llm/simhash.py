@@ -150,7 +150,8 @@ def _enumerate_balls(probes: DataFrame, width: int, max_distance: int) -> DataFr
 
 
 def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
-    table = entries.select("bucket", F.col("fingerprint").alias("neighbour"))
+    # Spark sizes both sides by the fingerprints they come from, and would broadcast far more than it reckons.
+    table = entries.select("bucket", F.col("fingerprint").alias("neighbour")).hint("merge")
     fetched = salted_join(probes.select("bucket", "fingerprint"), table, ["bucket"])
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("neighbour")))
     return fetched.where((F.col("neighbour") < F.col("fingerprint")) & (distance <= max_distance)).drop("bucket")
