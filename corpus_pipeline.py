@@ -5,9 +5,10 @@ a lost executor costs only the tasks it was running. No documents give no docume
 all stages but the last, whatever their names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeflow.functions.arrays import evaluate_once
 from citeflow.llm import bpe, decontamination, language, sanitisation, simhash
 from citeflow.scratch import materialize
 from citeflow.sources.tables import read_table
@@ -23,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    kept = language.identify_languages(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _unwrapped(kept, lang=F.coalesce("document.lang", "lang_pred"))
+    judged = language.identify_languages(_wrapped(docs), model)
+    return _unwrapped(judged, F.col("score") >= MIN_LANGUAGE_SCORE, lang=F.coalesce("document.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is passages of the benchmark. Null and empty texts stay."""
     searched = decontamination.find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unwrapped(searched.where(~F.col("contaminated")))
+    return _unwrapped(searched, ~F.col("contaminated"))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +48,9 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``n_tokens``, its ``token_ids`` and the text ``decoded`` from them; a null text has no tokens."""
     tokenizer = bpe.WordTokenizer()
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer)
-    tokens = encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"), "ids"
-    )
-    return bpe.decode(tokens, tokenizer)
+    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return tokens.select("doc_id", n_tokens, F.col("ids").alias("token_ids"), "decoded")
 
 
 STAGES = [
@@ -76,8 +75,10 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("document"))
 
 
-def _unwrapped(rows: DataFrame, **changes) -> DataFrame:
+def _unwrapped(rows: DataFrame, keep: Column | bool = True, **changes: Column) -> DataFrame:
+    """The documents to ``keep``, with some columns changed. A plain filter would make Spark run the operator twice."""
     document = F.col("document")
     for name, value in changes.items():
         document = document.withField(name, value)
-    return rows.select(document.alias("document")).select("document.*")
+    kept = rows.select(F.when(F.lit(keep), document).alias("document"))
+    return kept.select(evaluate_once(F.col("document")).alias("document")).dropna().select("document.*")
