@@ -31,15 +31,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted_join(rows, table, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: list[int] | None = None
+) -> DataFrame:
     """Join ``rows``, in which some keys may be very frequent, to a ``table`` of any size with few rows per key.
 
     The rows of a hot key are dealt out over many tasks, each of which gets a copy of the table's rows for that key.
-    Finding the hot keys reads ``rows`` once more, so materialise them first if they are costly.
+    Finding the hot keys reads ``rows`` once more, so materialise them first if they are costly, or pass as ``hot``
+    what ``hot_keys`` tells from their counts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched table rows")
-    parts, part = salt_count(rows, keys), free_name(rows, "salt")
+    parts, part = salt_count(rows, keys, hot), free_name(rows, "salt")
     copies = table.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
     return rows.withColumn(part, salt(rows, keys, parts)).join(copies, [*keys, part], how).drop(part)
 

@@ -37,14 +37,26 @@ def _partitions_for_input(rows: DataFrame) -> int:
     return size // _INPUT_BYTES_PER_PARTITION
 
 
-def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+def salt_count(rows: DataFrame, keys: Sequence[str], hot: list[int] | None = None) -> Column:
     """An expression for the number of parts to split a key into: 1, unless the key is hot in ``rows``.
 
-    Hot keys are found by one pass without a shuffle, which returns at most ``1 / HOT_KEY_SHARE`` digests.
+    Unless they are given, ``hot`` keys are found by one pass without a shuffle, which returns at most
+    ``1 / HOT_KEY_SHARE`` digests.
     """
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hot = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    return F.when(digest.isin(hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
+    if hot is None:
+        hot = rows.select(_digest(keys).alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+    return F.when(_digest(keys).isin(hot), _SALTS_PER_CORE * core_count(rows)).otherwise(1)
+
+
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The digests of the hot keys, at most ``1 / HOT_KEY_SHARE``, from a stored table with each key's ``count``."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col("count") > HOT_KEY_SHARE * total).select(_digest(keys))
+    return [digest for (digest,) in hot.collect()]
+
+
+def _digest(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
 def salt(rows: DataFrame, keys: Sequence[str], count: Column) -> Column:
