@@ -2,7 +2,7 @@
 
 Spark splits the texts into words and counts them, each different word is encoded once, and the ids are joined back to
 the words' positions. The commonest words, a bounded number, are joined where the texts lie. Only occurrences of the
-others are shuffled, so no frequent word becomes a hot key.
+others are shuffled, and a frequent one among them, such as a long rule of dashes, is salted.
 """
 
 import json
@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 from citeflow.llm.batches import lists_of, offsets_of, sliced_udf
 from citeflow.llm.columns import content_key, text_of
-from citeflow.operators.joins import free_name
+from citeflow.operators.joins import free_name, salted_join
+from citeflow.operators.partitioning import hot_keys
 from citeflow.scratch import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -110,7 +111,9 @@ def encode(
     placed = documents.select(row_key.alias("key"), words.alias("words")).select("key", F.posexplode_outer("words"))
     missing = placed.toDF("key", "position", "word").join(F.broadcast(common.select("word")), "word", "left_anti")
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = missing.join(rare, "word").groupBy("key").agg(by_position)
+    hot = hot_keys(rare, ["word"])
+    encoded = salted_join(missing, rare, ["word"], hot=hot) if hot else missing.join(rare, "word")
+    rare_ids = encoded.groupBy("key").agg(by_position)
 
     key, ranks, found = (free_name(documents, name) for name in ("key", "ranks", "rare_ids"))
     to_ranks, to_ids = _common_word_lookups(common)

@@ -46,6 +46,16 @@ def test_ids_and_decoded_texts_are_those_of_the_tokenizer(documents, as_if_large
         assert rows[number]["decoded"] == library.decode(ids, skip_special_tokens=False), number
 
 
+def test_a_frequent_word_too_long_for_the_broadcast_is_salted(documents, as_if_large, capsys):
+    texts, tokenizer = [f"{'-' * 72} {prose(number, 5)} {'-' * 72}" for number in range(30)], bpe.WordTokenizer()
+    encoded = bpe.encode(documents(texts), tokenizer)
+    encoded.explain()
+    assert re.search(r"hashpartitioning\(word#\d+, _salt#", capsys.readouterr().out)
+    rows = by_id(encoded)
+    for number, text in enumerate(texts):
+        assert rows[number]["ids"] == tokenizer.model.encode(text, add_special_tokens=False).ids
+
+
 def test_the_table_has_each_word_once(documents):
     table = bpe.word_table(documents(["The cat, the", "THE"]), bpe.WordTokenizer())
     assert_same_rows(table.select("word", "count"), [("the", 3), ("cat", 1), (",", 1)])
