@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from citeflow.llm import html_lists
 from citeflow.llm.batches import sliced_udf
 from citeflow.llm.columns import text_of
 from citeflow.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
@@ -19,10 +20,10 @@ MAX_COLUMN_WIDTH = 80
 _WITH_MARGINS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _ON_OWN_LINES = BLOCKS | {"caption", "legend", "option"}
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
-_INPUTS_WITH_TEXT = frozenset("button reset submit text".split())
+_INPUTS_WITH_TEXT = frozenset("button email number reset search submit tel text url".split())
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
-_MAX_COLSPAN = 1000
+_MAX_COLSPAN, _MAX_ROWSPAN = 1000, 65534
 _WHITE_SPACE = re.compile(r"[\t\n\f\r ]{2,}|[\t\n\f\r]")
 # Python refuses to read very long numbers; any such character reference stands for U+FFFD.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -32,9 +33,9 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add the ``text`` that each whole page shows. Nothing is shuffled, and nothing visible is left out as boilerplate.
 
     Paragraphs, headings, lists and tables are parted by an empty line, other blocks by a line break. List items are
-    marked with ``*`` or their number and indented by depth. Scripts, styles, the head, closed dialogs and details, and
-    whatever the ``hidden`` or ``style`` attribute hides are left out; style sheets are not applied. Broken markup is
-    mended, and a null or empty page gives an empty text.
+    marked with ``*``, their number or their letter and indented by depth. Scripts, styles, the head, closed dialogs and
+    details, and whatever the ``hidden`` or ``style`` attribute or the page's own style sheets hide are left out. Broken
+    markup is mended, and a null or empty page gives an empty text. Repeated rows stay; a ``text`` column is replaced.
     """
 
     def render_pages(column: pa.Array) -> list[str]:
@@ -72,12 +73,15 @@ class _Page:
     def __init__(self):
         self.lines: list[list[str]] = []
         self.margins: list[str] = []
-        self.numbers: list[int | None] = [None]
+        self.counters = [html_lists.Counter()]
         self._breaks, self._space = 1, False
 
     def part(self, breaks: int) -> None:
         self._breaks = max(self._breaks, breaks)
 
+    def keep_apart(self, needs_space: bool) -> None:
+        self._space |= needs_space
+
     def break_line(self) -> None:
         self._breaks += 1
 
@@ -128,21 +132,29 @@ def _draw(node: Element | str, page: _Page, outer: _Inherited) -> None:
     page.part(breaks)
     page.margins.append(_list_marker(node, page) if node.name == "li" else _INDENTS.get(node.name, ""))
     if node.name in LISTS:
-        page.numbers.append(_number(node, "start", 1) if node.name == "ol" else None)
+        page.counters.append(_counter(node))
     for child in _flowing_children(node):
+        is_box = isinstance(child, Element) and _is_own_box(child, node)
+        page.keep_apart(is_box)
         _draw(child, page, inherited)
+        page.keep_apart(is_box)
     if node.name == "table":
         page.part(1)
         page.write_lines(_table_lines(node, inherited))
     if node.name in LISTS:
-        page.numbers.pop()
+        page.counters.pop()
     page.margins.pop()
     page.part(breaks)
 
 
+def _is_own_box(element: Element, parent: Element) -> bool:
+    """Whether an element stands apart from its neighbours on a line even without white space between them."""
+    return element.style.get("display") == "table-cell" or parent.style.get("display", "").endswith(("flex", "grid"))
+
+
 def _breaks_around(element: Element, outer: _Inherited) -> int:
     display = element.style.get("display", "")
-    if display.startswith(("inline", "contents")):
+    if display.startswith(("inline", "contents", "table-cell")):
         return 0
     if element.name in _WITH_MARGINS:
         return 1 if outer.in_list and element.name in LISTS else 2
@@ -173,12 +185,25 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _counter_style(element: Element, default: str) -> str:
+    by_type = html_lists.TYPES.get(element.attributes.get("type"), default)
+    return element.style.get("list-style-type", element.style.get("list-style", by_type))
+
+
+def _counter(items: Element) -> html_lists.Counter:
+    if items.name != "ol":
+        return html_lists.Counter(_counter_style(items, html_lists.BULLET))
+    first, step = (len(_shown(items, {"li"})), -1) if "reversed" in items.attributes else (1, 1)
+    return html_lists.Counter(_counter_style(items, "decimal"), _number(items, "start", first), step)
+
+
 def _list_marker(item: Element, page: _Page) -> str:
-    if page.numbers[-1] is None:
-        return "* "
-    number = _number(item, "value", page.numbers[-1])
-    page.numbers[-1] = number + 1
-    return f"{number}. "
+    if item.style.get("display", "list-item") != "list-item":
+        return ""
+    counter = page.counters[-1]
+    number = _number(item, "value", counter.number)
+    counter.number = number + counter.step
+    return html_lists.marker(_counter_style(item, counter.style), number)
 
 
 class _Cell(NamedTuple):
@@ -199,7 +224,7 @@ def _table_rows(table: Element, inherited: _Inherited) -> list[list[_Cell]]:
                 while reaching_down.get(column, (0, 0))[0] > row_no:
                     column = reaching_down[column][1]
                 end = column + min(max(_number(cell, "colspan", 1), 1), _MAX_COLSPAN)
-                reaching_down[column] = row_no + _number(cell, "rowspan", 1), end
+                reaching_down[column] = row_no + (_number(cell, "rowspan", 1) or _MAX_ROWSPAN), end
                 alignment = cell.style.get("text-align", cell.attributes.get("align", "").lower())
                 cells.append(_Cell(column, end, _lines(cell, inherited.within(group).within(row)), alignment))
                 column = end

@@ -5,6 +5,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
+from citeflow.llm.html_style import StyleSheet
+
 # Element names by the part that the HTML standard gives them in parsing and in the default style sheet.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -60,8 +62,8 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The body of a page. Any text is accepted, and time is linear in its length."""
-    builder, position = _TreeBuilder(), 0
+    """The body of a page, with its style sheets applied. Any text is accepted, and it is read in one pass."""
+    builder, sheet, position = _TreeBuilder(), StyleSheet(), 0
     while tag := _MARKUP.search(html, position):
         builder.add_text(unescape(html[position : tag.start()]))
         name, position = (tag["name"] or "").lower(), tag.end()
@@ -73,10 +75,22 @@ def parse(html: str) -> Element:
                 closing = re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE | re.ASCII).search(html, position)
                 content, position = html[position : closing.start()], closing.start()
                 builder.add_text(unescape(content) if name == "textarea" else content)
+                if name == "style" and all(element.name != "template" for element in builder.open):
+                    sheet.add(content, builder.open[-1].attributes.get("media", ""))
     builder.add_text(unescape(html[position:]))
+    if sheet:
+        _restyle_children(builder.open[0], sheet)
     return builder.open[0]
 
 
+def _restyle_children(parent: Element, sheet: StyleSheet) -> None:
+    for child in parent.children:
+        if isinstance(child, Element) and not child.is_hidden:
+            child.style = sheet.style_of(child.name, child.attributes, child.style)
+            child.is_hidden = child.style.get("display") == "none"
+            _restyle_children(child, sheet)
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
