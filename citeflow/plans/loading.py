@@ -119,13 +119,15 @@ def _load_once(
     table: str,
     shape: Callable[[DataFrame], DataFrame],
     *settings: str,
+    irregular: StructType | None = None,
 ) -> str:
     # Each state of the input and settings has a folder of its own, which a later run finds and reuses.
-    folder = f"{output_dir}/edition-{delivery.fingerprint(spark, xml_path, __version__, schema.json(), *settings)}"
+    trees = [tree.json() for tree in (schema, irregular) if tree]
+    folder = f"{output_dir}/edition-{delivery.fingerprint(spark, xml_path, __version__, *trees, *settings)}"
     if filesystem.exists(spark, folder):
         logger.info("input and settings are unchanged; reusing %s", folder)
         return folder
-    records = xml.with_reject(xml.parse_citations(xml.read_record_texts(spark, xml_path), schema))
+    records = xml.with_reject(xml.parse_citations(xml.read_record_texts(spark, xml_path), schema, irregular))
     with publishing(spark, folder) as draft:
         store_with_rejects(shape(records), table_path(draft, table), table_path(draft, "rejects"), "unreadable records")
     logger.info("stored %s", folder)
@@ -143,7 +145,9 @@ def nested_corpus_folder(
     return _store_corpus(spark, xml_path, output_dir, xml.citation_schema(spark, schema_file=schema_file))
 
 
-def _store_corpus(spark: SparkSession, xml_path: str, output_dir: str, schema: StructType) -> str:
+def _store_corpus(
+    spark: SparkSession, xml_path: str, output_dir: str, schema: StructType, irregular: StructType | None = None
+) -> str:
     def with_record_ids(records: DataFrame) -> DataFrame:
         # An id is the place of the record's split in the listing, followed by the record's place in its task.
         located = lookup(records, materialize(delivery.first_slots(spark, xml_path)), ["copy_id"], "left")
@@ -152,7 +156,7 @@ def _store_corpus(spark: SparkSession, xml_path: str, output_dir: str, schema: S
         columns = records.drop("file_name", "published_at", "copy_id", "position").columns
         return located.select(record_id.alias("record_id"), *(f"`{name}`" for name in columns))
 
-    return _load_once(spark, xml_path, schema, output_dir, "citations", with_record_ids)
+    return _load_once(spark, xml_path, schema, output_dir, "citations", with_record_ids, irregular=irregular)
 
 
 def store_full_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -166,13 +170,17 @@ def store_whole_delivery(
 ) -> DataFrame:
     """Store a delivery as a nested table that loses no field, and return the fields that the archive leaves out.
 
-    Without a ``schema_file`` that covers the delivery, one is inferred from it and stored in ``output_dir``.
+    Without a ``schema_file`` that covers the delivery, one is inferred from it and stored in ``output_dir``. Known
+    fields have the shapes that the other jobs expect. Where the delivery repeats a single element or gives attributes
+    to a plain value, a further column ``as_delivered`` holds that element whole, under its usual path.
     """
     schema_file = schema_file or _inferred_schema_file(
         spark, xml_path, f"{output_dir}/schema-{delivery.fingerprint(spark, xml_path)}"
     )
     own_fields = xml.citation_schema(spark, schema_file=schema_file)
-    schema = schemas.completed(own_fields, load_schema(spark, FULL_CITATION_SCHEMA))
+    layout = load_schema(spark, FULL_CITATION_SCHEMA)
+    irregular = schemas.irregular_part(load_schema(spark, schema_file), layout)
+    folder = _store_corpus(spark, xml_path, output_dir, schemas.completed(own_fields, layout), irregular)
     lists = {
         "publication_types": "article.publicationtypelist.publicationtype._value",
         "publication_type_ids": "article.publicationtypelist.publicationtype._ui",
@@ -183,7 +191,7 @@ def store_whole_delivery(
         "languages": "article.language",
         "abstract": fields.ABSTRACT_TEXTS,
     }
-    return read_table(spark, _store_corpus(spark, xml_path, output_dir, schema), "citations").select(
+    return read_table(spark, folder, "citations").select(
         "file_no",
         "pmid",
         "version",

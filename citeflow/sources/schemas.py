@@ -6,7 +6,7 @@ always go by a stored one. Attributes are named ``_Name``, and the text beside a
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -108,6 +108,27 @@ def reshaped(stored: DataType, layout: DataType) -> DataType:
     return StructType(shared + others) if shared or others else completed(StructType(), layout)
 
 
+def irregular_part(stored: StructType, layout: StructType) -> StructType | None:
+    """The elements of ``stored`` that hold more than ``reshaped`` has room for, with text leaves; None if none do.
+
+    These are elements that repeat where ``layout`` has one, and values with attributes where it has a plain value.
+    """
+    paths = list(_irregular_paths(stored, layout))
+    return with_text_leaves(prune_schema(stored, paths)) if paths else None
+
+
+def _irregular_paths(stored: DataType, layout: DataType) -> Iterator[str]:
+    for name in _fields(stored).keys() & _fields(layout).keys():
+        own, usual = stored[name].dataType, layout[name].dataType
+        beside_children = {part for part in _fields(_single(own)) if part.startswith("_")}
+        if isinstance(own, ArrayType) and not isinstance(usual, ArrayType):
+            yield name
+        elif beside_children - {_TEXT} and not isinstance(_single(usual), StructType):
+            yield from (f"{name}.{part}" for part in beside_children)
+        else:
+            yield from (f"{name}.{below}" for below in _irregular_paths(_single(own), _single(usual)))
+
+
 def completed(schema: DataType, layout: DataType) -> DataType:
     """A ``reshaped`` schema with all fields of ``layout``; those that it lacked are read as null."""
     if isinstance(layout, ArrayType):

@@ -176,9 +176,16 @@ def as_archive_columns(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("record", record.cast(schema)).withColumns(columns | nested).drop("record")
 
 
-def parse_citations(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Parse citation texts into archive columns. Only records with a ``fault`` keep their ``xml``."""
+def parse_citations(texts: DataFrame, schema: StructType, irregular: StructType | None = None) -> DataFrame:
+    """Parse citation texts into archive columns. Only records with a ``fault`` keep their ``xml``.
+
+    The elements of an ``irregular`` schema, which do not fit those columns, are kept whole in ``as_delivered``.
+    """
     parsed = as_archive_columns(parse_records(texts, schema))
+    if irregular:
+        parsed = parsed.withColumn("as_delivered", evaluate_once(parse_leaves_as_text(irregular)))
+        named = typed(F.col("as_delivered"), schemas.with_lower_case_names(irregular))
+        parsed = parsed.withColumn("as_delivered", F.when(F.col("fault").isNull(), named))
     return parsed.withColumn("xml", F.when(F.col("fault").isNotNull(), F.col("xml")))
 
 

@@ -208,6 +208,23 @@ def test_full_records_keep_the_rare_fields(spark, warehouse, files, tmp_path):
     assert names - columns == {"medlinecitation", "nlmuniqueid"} and "journal_id" in columns
 
 
+def test_whole_delivery_keeps_repeats_and_attributes_that_known_fields_have_no_room_for(spark, tmp_path):
+    content = THREE_AUTHORS.replace("<Country>", '<Country Code="007">').replace("</Title>", "</Title><Title>B</Title>")
+    content = content.replace("<ArticleTitle>", '<ArticleTitle Lang="en">').replace("<Suffix>", '<Suffix Kind="age">')
+    land([{"file_name": "base1.xml", "content": content}], tmp_path / "in")
+    assert loading.store_whole_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 1
+    [stored] = tmp_path.glob("out/edition-*/citations.parquet")
+    [record] = spark.read.parquet(str(stored)).collect()
+    whole = record["as_delivered"].asDict(recursive=True)
+    assert whole["medlinejournalinfo"] == {"country": {"_code": "007", "_value": "PERU"}}
+    assert whole["article"]["journal"] == {"title": ["Journal of examples", "B"]}
+    assert whole["article"]["articletitle"] == {"_lang": "en", "_value": "CO2 & E. coli in ponds."}
+    suffixes = [author["suffix"] for author in whole["article"]["authorlist"]["author"]]
+    assert suffixes == [None, {"_kind": "age", "_value": "Jr"}, None]
+    assert record["medlinejournalinfo"]["country"] == "PERU"
+    assert normalize_citations(spark, str(stored.parent)).count() == 3
+
+
 def test_base_table_keeps_the_years_from_the_start(spark, warehouse, author_rows):
     expected = [row for row in author_rows if (row["year"] or "") >= "2000"]
     assert_same_rows(loading.build_base_table(spark, warehouse.dir), expected)
