@@ -1,13 +1,16 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and counts them, each different word is encoded once, and the ids are joined back to
+Tasks split the texts into words, Spark counts them, each different word is encoded once, and the ids are joined back to
 the words' positions. The commonest words, a bounded number, are joined where the texts lie. Only occurrences of the
 others are shuffled, and a frequent one among them, such as a long rule of dashes, is salted.
 """
 
+import functools
 import json
 import os
-from collections.abc import Callable
+import re
+import unicodedata
+from collections.abc import Callable, Collection, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from citeflow.llm.batches import lists_of, offsets_of, sliced_udf
+from citeflow.llm.batches import lists_of, offsets_of, sliced_udf, slices
 from citeflow.llm.columns import content_key, text_of
 from citeflow.operators.joins import free_name, salted_join
 from citeflow.operators.partitioning import hot_keys
@@ -33,9 +36,12 @@ _LOOKUP_SLICE_BYTES = 5 << 20
 # Characters that need no composing, whose lower case has no context, and that every Unicode version classes alike:
 # Latin, Cyrillic, dashes and quotes, ideographic stops, kana, the basic ideographs and Hangul syllables.
 _PLAIN_CHARACTERS = r"\x00-ɏЀ-џ‐-‧、。ぁ-ゖァ-ヺ一-龥가-힣"
-# How the tokenizer splits words, and the same rule in the order that Java matches fastest.
+_NOT_PLAIN = re.compile(f"[^{_PLAIN_CHARACTERS}]")
+# How the tokenizer splits words, and the parts of that rule.
 _SPLIT_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-_WORD = r"(?U) ?+([a-z]++\p{L}*+|\p{L}++|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]++)"
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+_PLAIN_SPACES = list(b"\t\n\v\f\r \x85\xa0")
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -59,18 +65,16 @@ class WordTokenizer:
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         ids = definition["model"]["vocab"] | self.special_ids
         self.pieces = pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+        self.split = functools.partial(split_words, special_tokens=tuple(self.special_ids))
 
-    def words(self, text: Column) -> Column:
-        """Split a text into parts that encode alone as they do within it.
 
-        Plain text is split just as the tokenizer would. Any other is split at white space only, which leaves special
-        tokens, composing and the finer split to the tokenizer when it encodes the part.
-        """
-        is_plain = text.rlike(rf"\A(?:\p{{ASCII}}++|[{_PLAIN_CHARACTERS}])*+\z")
-        for token in self.special_ids:
-            is_plain &= ~text.contains(token)
-        finely = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 1)
-        return F.when(is_plain, finely).otherwise(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+def split_words(texts: pa.Array, special_tokens: Collection[str] = ()) -> pa.ListArray:
+    """Split each text into parts that encode alone as they do within it.
+
+    Plain text is split just as the tokenizer would. Any other is split at white space only, which leaves special
+    tokens, composing and the finer split to the tokenizer when it encodes the part.
+    """
+    return pa.concat_arrays([_split_slice(texts[rows].to_pylist(), special_tokens) for rows in slices(texts)])
 
 
 def word_table(documents: DataFrame, tokenizer: WordTokenizer, text_col: str = "text") -> DataFrame:
@@ -81,8 +85,13 @@ def word_table(documents: DataFrame, tokenizer: WordTokenizer, text_col: str = "
     def encode_words(words: pa.Array) -> list[list[int]]:
         return [model.value.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
 
-    texts = documents.select(text_of(text_col).alias("text"))
-    counts = texts.select(F.explode(tokenizer.words(F.col("text"))).alias("word")).groupBy("word").count()
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(split(batch["text"]).flatten().value_counts().flatten(), ["word", "count"])
+
+    split = tokenizer.split
+    partial = documents.select(text_of(text_col).alias("text")).mapInArrow(count_words, "word string, count long")
+    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
     return counts.withColumn("ids", sliced_udf(encode_words, "array<int>")("word"))
 
 
@@ -106,18 +115,19 @@ def encode(
     is_common = _is_common(table, common_words)
     common, rare = table.where(is_common), table.where(~is_common)
     text = text_of(text_col)
-    row_key, words = content_key(F.concat_ws(":", text_of(id_col), text)), tokenizer.words(text)
+    row_key = content_key(F.concat_ws(":", text_of(id_col), text))
+    rare_words, to_ranks, to_ids = _common_word_lookups(common, tokenizer.split)
 
-    placed = documents.select(row_key.alias("key"), words.alias("words")).select("key", F.posexplode_outer("words"))
-    missing = placed.toDF("key", "position", "word").join(F.broadcast(common.select("word")), "word", "left_anti")
+    # In one step, Spark would digest the whole text again for each of its words.
+    keyed = documents.select(row_key.alias("key"), rare_words(text).alias("words"))
+    missing = keyed.select("key", F.posexplode_outer("words").alias("position", "word"))
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     hot = hot_keys(rare, ["word"])
     encoded = salted_join(missing, rare, ["word"], hot=hot) if hot else missing.join(rare, "word")
     rare_ids = encoded.groupBy("key").agg(by_position)
 
     key, ranks, found = (free_name(documents, name) for name in ("key", "ranks", "rare_ids"))
-    to_ranks, to_ids = _common_word_lookups(common)
-    ranked = documents.withColumns({key: row_key, ranks: to_ranks(F.array_join(words, " "))})
+    ranked = documents.withColumns({key: row_key, ranks: to_ranks(text)})
     joined = ranked.join(rare_ids.toDF(key, found), key, "left")
     return joined.withColumn("ids", to_ids(ranks, found)).drop(key, ranks, found)
 
@@ -139,6 +149,42 @@ def decode(rows: DataFrame, tokenizer: WordTokenizer, ids_col: str = "ids") -> D
     return rows.withColumn("decoded", sliced_udf(join_pieces, "string")(F.col(ids_col).try_cast("array<int>")))
 
 
+@functools.cache
+def _character_classes() -> np.ndarray:
+    """The class of each of the first 65,536 code points, which hold all plain characters and their lower cases."""
+    by_category = {"L": _LETTER, "N": _NUMBER}
+    classes = np.uint8([by_category.get(unicodedata.category(chr(code))[0], _OTHER) for code in range(1 << 16)])
+    classes[_PLAIN_SPACES] = _SPACE
+    return classes
+
+
+def _is_plain(text: str, special_tokens: Collection[str]) -> bool:
+    return (text.isascii() or not _NOT_PLAIN.search(text)) and not any(token in text for token in special_tokens)
+
+
+def _split_slice(texts: list[str], special_tokens: Collection[str]) -> pa.ListArray:
+    """Lay the texts end to end, and cut wherever the class of character changes and before every digit."""
+    plain = np.array([_is_plain(text, special_tokens) for text in texts], bool)
+    texts = [text.lower() if is_plain else text for text, is_plain in zip(texts, plain)]
+    joined, bounds = " ".join([*texts, " "]), offsets_of([len(text) + 1 for text in texts])
+    classes = _character_classes().take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
+    for start, end in zip(bounds[:-1][~plain], bounds[1:][~plain]):
+        classes[start:end] = np.minimum(classes[start:end], _LETTER)
+
+    is_cut = np.append(True, classes[1:] != classes[:-1]) | (classes == _NUMBER)
+    for start, end in map(re.Match.span, _CONTRACTION.finditer(joined)):
+        if is_cut[start] and classes[start] == _OTHER:
+            is_cut[start + 1], is_cut[end] = False, True
+    cuts = np.flatnonzero(is_cut)
+
+    data = np.frombuffer(joined.encode(), np.uint8)
+    byte_cuts = cuts if joined.isascii() else np.flatnonzero(data & 0xC0 != 0x80).take(cuts)
+    offsets = np.append(byte_cuts, len(data)).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(data))
+    words = np.flatnonzero(classes.take(cuts) != _SPACE)
+    return lists_of(parts.take(words), np.diff(np.searchsorted(cuts.take(words), bounds)))
+
+
 def _is_common(table: DataFrame, limit: int) -> Column:
     """A condition that the most frequent short words meet, at most ``limit`` of them."""
     is_short = F.octet_length("word") <= _MAX_COMMON_WORD_BYTES
@@ -148,8 +194,8 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return is_short & (F.col("count") > int(beyond_limit.max(initial=0)))
 
 
-def _common_word_lookups(common: DataFrame) -> tuple[Callable[..., Column], Callable[..., Column]]:
-    """Two column functions: from words to their ranks among the common ones, and from ranks and rare words to ids.
+def _common_word_lookups(common: DataFrame, split: Callable[[pa.Array], pa.ListArray]) -> list[Callable[..., Column]]:
+    """Three column functions: a text's rare words, its words' ranks among the common ones, and the ids of both.
 
     Ranks count from 1 by frequency, and 0 stands for a rare word. Written as variable-length integers they are a third
     the size of the text, and that is all of a document that is shuffled to meet the ids of its rare words.
@@ -158,11 +204,15 @@ def _common_word_lookups(common: DataFrame) -> tuple[Callable[..., Column], Call
     context = common.sparkSession.sparkContext
     vocabulary, encodings = (context.broadcast(ordered[name].combine_chunks()) for name in ("word", "ids"))
 
-    def to_ranks(spaced: pa.Array) -> pa.Array:
-        words = pc.split_pattern(spaced, " ")
+    def rare_words(texts: pa.Array) -> pa.Array:
+        words = split(texts)
+        places = pc.indices_nonzero(pc.invert(pc.is_in(words.flatten(), vocabulary.value))).cast(pa.int64()).to_numpy()
+        return lists_of(words.flatten().take(places), np.diff(np.searchsorted(places, words.offsets.to_numpy())))
+
+    def to_ranks(texts: pa.Array) -> list[bytes]:
+        words = split(texts)
         ranks = pc.index_in(words.flatten(), vocabulary.value).fill_null(-1).to_numpy() + 1
-        runs = _pack(ranks, words.offsets.to_numpy())
-        return [run if size else b"" for run, size in zip(runs, pc.binary_length(spaced).to_pylist())]
+        return _pack(ranks, words.offsets.to_numpy())
 
     def to_ids(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
         ranks, word_offsets = _unpack(packed)
@@ -177,7 +227,11 @@ def _common_word_lookups(common: DataFrame) -> tuple[Callable[..., Column], Call
         in_order = both.take(np.where(is_rare, np.cumsum(is_rare), is_rare.sum() + np.cumsum(~is_rare)) - 1)
         return lists_of(in_order.flatten(), np.diff(in_order.offsets.to_numpy()[word_offsets]))
 
-    return sliced_udf(to_ranks, "binary", _LOOKUP_SLICE_BYTES), sliced_udf(to_ids, "array<int>")
+    return [
+        sliced_udf(rare_words, "array<string>", _LOOKUP_SLICE_BYTES),
+        sliced_udf(to_ranks, "binary", _LOOKUP_SLICE_BYTES),
+        sliced_udf(to_ids, "array<int>"),
+    ]
 
 
 def _pack(ranks: np.ndarray, offsets: np.ndarray) -> list[bytes]:

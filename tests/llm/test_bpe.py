@@ -5,6 +5,7 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,6 +57,15 @@ def test_a_frequent_word_too_long_for_the_broadcast_is_salted(documents, as_if_l
         assert rows[number]["ids"] == tokenizer.model.encode(text, add_special_tokens=False).ids
 
 
+def test_the_words_of_random_texts_encode_as_the_whole_texts_do():
+    tokenizer, chance = bpe.WordTokenizer(), random.Random(0)
+    parts = [*"'''stmdAé1½.!  \n\xa0\x85\x1c語İΣ\u0301\U0001f9ec", "re", "LL", "ve", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(10))) for _ in range(20_000)]
+    for text, words in zip(texts, tokenizer.split(pa.array(texts)).to_pylist(), strict=True):
+        ids = [token for word in words for token in tokenizer.model.encode(word, add_special_tokens=False).ids]
+        assert ids == tokenizer.model.encode(text, add_special_tokens=False).ids, text
+
+
 def test_the_table_has_each_word_once(documents):
     table = bpe.word_table(documents(["The cat, the", "THE"]), bpe.WordTokenizer())
     assert_same_rows(table.select("word", "count"), [("the", 3), ("cat", 1), (",", 1)])
