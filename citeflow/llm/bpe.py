@@ -6,6 +6,7 @@ others are shuffled, and a frequent one among them, such as a long rule of dashe
 """
 
 import functools
+import gc
 import json
 import os
 import re
@@ -110,8 +111,7 @@ def encode(
     if not 0 <= common_words < 128**_RANK_BYTES:
         raise ValueError(f"common_words must be from 0 to {128**_RANK_BYTES - 1}")
     table = materialize(word_table(documents, tokenizer, text_col))
-    # Spark deletes the shuffle files of the counts only once it has collected the plan that made them.
-    documents.sparkSession._jvm.System.gc()
+    gc.collect()
     is_common = _is_common(table, common_words)
     common, rare = table.where(is_common), table.where(~is_common)
     text = text_of(text_col)
@@ -125,6 +125,9 @@ def encode(
     hot = hot_keys(rare, ["word"])
     encoded = salted_join(missing, rare, ["word"], hot=hot) if hot else missing.join(rare, "word")
     rare_ids = encoded.groupBy("key").agg(by_position)
+    # Spark deletes the shuffle files of the counts only once it has collected the plan that made them. Python lets go
+    # of that plan with some delay, so this comes after the queries above.
+    documents.sparkSession._jvm.System.gc()
 
     key, ranks, found = (free_name(documents, name) for name in ("key", "ranks", "rare_ids"))
     ranked = documents.withColumns({key: row_key, ranks: to_ranks(text)})
