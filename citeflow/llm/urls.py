@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.llm.columns import ascii_lower, attach, text_of
-from citeflow.operators.joins import lookup
+from citeflow.operators.joins import lookup, union_all
 from citeflow.scratch import materialize, materialize_measuring
 
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.005
 MIN_URLS = 5
+MIN_HOST_URLS = 1
 MIN_CONFIDENCE = 0.95
 MAX_RULE_TOKENS = 3
 
@@ -26,7 +27,6 @@ MAX_RULE_TOKENS = 3
 ABUSE_WORDS = tuple("ads adult bets betting casino escort pills poker porn slots spam viagra warez xxx".split())
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_VERDICT_ITEM = "verdict="
 _TOKENS_PER_CHUNK = 4
 
 
@@ -96,30 +96,39 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_urls: int = MIN_URLS,
+    min_host_urls: int = MIN_HOST_URLS,
 ) -> DataFrame:
     """Mine all ``url`` and ``verdict`` rows for rules of up to ``MAX_RULE_TOKENS`` tokens.
 
     A rule has its sorted ``tokens``, the rarest of them as ``anchor``, a ``verdict``, as ``support`` the number of URLs
-    with those tokens and that verdict, and as ``confidence`` their share of all URLs with the tokens. Support must
-    reach both ``min_urls`` and the share ``min_support``. Repeated rows count once, and rows with a null count not at
-    all.
+    with those tokens and that verdict, and as ``confidence`` their share of all URLs with the tokens. Repeated rows
+    count once, and rows with a null count not at all.
+
+    A rule that blocks needs a support of ``min_urls`` however large the crawl is, or only ``min_host_urls`` if it is a
+    single word of a host name, so that a small site is caught too. A rule that allows, which is what happens without
+    any rule, must reach both ``min_urls`` and the share ``min_support`` of all URLs.
     """
     different = labelled.select("url", "verdict").dropna().distinct()
-    urls, total = materialize_measuring(
-        different.select(tokens_of(F.col("url")).alias("held"), "verdict"), F.count("*")
-    )
-    least = max(min_urls, min_support * total)
-    counts = urls.select(F.explode("held").alias("token")).groupBy("token").count()
-    frequent = dict(counts.where(F.col("count") >= least).collect())
-    candidates = materialize(
-        _frequent_combinations(urls, sorted(frequent, key=lambda token: (frequent[token], token)), least)
-    )
-
-    tally = _matches(urls, candidates).groupBy("tokens", "anchor", "verdict").agg(F.count("*").alias("support"))
+    urls, total = materialize_measuring(different.withColumn("held", tokens_of(F.col("url"))), F.count("*"))
+    blocks, least_to_allow = F.col("verdict") == BLOCK, max(min_urls, min_support * total)
+    by_token = urls.select("verdict", F.explode("held").alias("token")).groupBy("token")
+    counts = materialize(by_token.agg(F.count_if(blocks).alias("blocked"), F.count_if(~blocks).alias("allowed")))
+    host_words = counts.where(F.col("token").startswith("host:") & (F.col("blocked") >= min_host_urls))
+    combinations = [
+        host_words.select(F.array("token").alias("tokens")),
+        _frequent_combinations(urls.where(blocks), counts.where(F.col("blocked") >= min_urls), min_urls),
+        _frequent_combinations(urls.where(~blocks), counts.where(F.col("allowed") >= least_to_allow), least_to_allow),
+    ]
+    candidates = materialize(_with_anchors(materialize(union_all(combinations)), counts))
+
+    matches = _matches(urls.drop("url"), candidates)
+    tally = matches.groupBy("tokens", "anchor", "verdict").agg(F.count("*").alias("support"))
     leading = tally.groupBy("tokens", "anchor").agg(
         F.max(F.struct("support", "verdict")).alias("top"), (F.max("support") / F.sum("support")).alias("confidence")
     )
     rules = leading.select("tokens", "anchor", "top.verdict", "top.support", "confidence")
+    is_host_word = (F.size("tokens") == 1) & F.col("anchor").startswith("host:")
+    least = F.when(blocks & is_host_word, min_host_urls).when(blocks, min_urls).otherwise(least_to_allow)
     strong = materialize(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
     return materialize(_without_redundant(strong))
 
@@ -157,16 +166,18 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fetched.where(F.size(F.array_except("tokens", "held")) == 0)
 
 
-def _frequent_combinations(urls: DataFrame, rarest_first: list[str], least: float) -> DataFrame:
-    """The ``tokens`` and ``anchor`` of every combination that may be frequent under one verdict.
+def _frequent_combinations(urls: DataFrame, frequent: DataFrame, least: float) -> DataFrame:
+    """The sorted ``tokens`` of every combination of ``frequent`` ones that may be in ``least`` of the URLs or more.
 
     FP-growth lists all subsets of what is frequent, which for long, similar URLs are too many. So a long URL is cut
     into chunks, and gives a basket for each choice of as many chunks as a rule has tokens. Every combination is still
     in a basket; it may be counted too often, which the exact count afterwards makes good.
     """
-    kept = urls.select("verdict", F.sort_array(F.filter("held", lambda token: token.isin(rarest_first))).alias("held"))
+    tokens = urls.select("url", "verdict", F.explode("held").alias("token"))
+    by_url = lookup(tokens, frequent.select("token"), ["token"], "left_semi").groupBy("url", "verdict")
+    kept = by_url.agg(F.sort_array(F.collect_list("token")).alias("held"))
     chunk_count = F.greatest(F.ceil(F.size("held") / _TOKENS_PER_CHUNK).cast("int"), F.lit(MAX_RULE_TOKENS))
-    baskets = kept.withColumns({"chunk": F.lit(-1), "items": F.array(F.concat(F.lit(_VERDICT_ITEM), "verdict"))})
+    baskets = kept.withColumns({"chunk": F.lit(-1), "items": F.array().cast("array<string>")})
     for still_to_choose in range(MAX_RULE_TOKENS, 0, -1):
         baskets = baskets.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, chunk_count - still_to_choose)))
         chunk = F.slice("held", F.col("chunk") * _TOKENS_PER_CHUNK + 1, _TOKENS_PER_CHUNK)
@@ -174,10 +185,14 @@ def _frequent_combinations(urls: DataFrame, rarest_first: list[str], least: floa
     baskets, size = materialize_measuring(baskets.select("items"), F.count("*"))
 
     itemsets = FPGrowth(minSupport=(least - 0.5) / max(size, least)).fit(baskets).freqItemsets
-    by_rarity = F.array_intersect(F.lit(rarest_first).cast("array<string>"), "items")
-    combinations = itemsets.where(F.size("items").between(2, MAX_RULE_TOKENS + 1)).withColumn("tokens", by_rarity)
-    with_verdict = combinations.where(F.size("tokens") < F.size("items"))
-    return with_verdict.select(F.sort_array("tokens").alias("tokens"), F.col("tokens")[0].alias("anchor")).distinct()
+    return itemsets.where(F.size("items") <= MAX_RULE_TOKENS).select(F.sort_array("items").alias("tokens"))
+
+
+def _with_anchors(combinations: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each different combination of ``tokens``, with the one that the fewest URLs hold as its ``anchor``."""
+    counted = lookup(combinations.withColumn("token", F.explode("tokens")), counts, ["token"])
+    rarity = F.struct(F.col("blocked") + F.col("allowed"), "token")
+    return counted.groupBy("tokens").agg(F.min_by("token", rarity).alias("anchor"))
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

@@ -78,6 +78,23 @@ def test_a_combination_blocks_where_its_tokens_alone_do_not(spark, documents):
     assert (rows[0]["mined_rule"], rows[3]["rule"]) == ("host:chips host:free", "com/")
 
 
+def test_rare_abusive_hosts_are_blocked_beside_a_hot_one(spark, documents, as_if_large):
+    sizes = {"portal.org": 4000, "top-casino.org": 8, "spam-farm.org": 2, "pills.org": 1, "garden.org": 1}
+    pages = documents([f"http://{host}/page/{number}" for host, size in sizes.items() for number in range(size)])
+    listed = inline_table(spark, URL_RULES, RULE_COLUMNS)
+    mined = urls.mine_rules(urls.seed_labels(pages, listed, url_col="text"))
+    judged = urls.filter_urls(pages, listed, mined, url_col="text")
+    expected = [(host, "allow" if host in ("portal.org", "garden.org") else "block", n) for host, n in sizes.items()]
+    assert_same_rows(judged.groupBy("host", "verdict").count(), expected)
+
+
+def test_the_support_that_blocks_does_not_grow_with_the_allowed_urls(spark):
+    kinds = [("free/chips", "block", 5), ("rare", "block", 4), ("free", "allow", 2000), ("chips", "allow", 2000)]
+    labels = [(f"http://a.org/{path}/{number}", verdict) for path, verdict, size in kinds for number in range(size)]
+    blocking = urls.mine_rules(inline_table(spark, labels, LABEL_COLUMNS)).where("verdict = 'block'")
+    assert_same_rows(blocking.select("tokens", "support", "confidence"), [(["path:chips", "path:free"], 5, 1.0)])
+
+
 def test_seed_labels_block_listed_and_abusive_urls(spark, documents):
     expected = {"http://a.net/fr/": "block", "http://top-casino.org/": "block", "http://a.org/casino": "allow"}
     labels = urls.seed_labels(documents(expected), inline_table(spark, URL_RULES, RULE_COLUMNS), url_col="text")
