@@ -18,6 +18,7 @@ from citeflow.llm.batches import expand_ranges, sliced_udf, slices
 from citeflow.llm.columns import text_of, with_fields
 from citeflow.llm.sampling import SampleBound, labelled_sample
 from citeflow.llm.words import Words
+from citeflow.scratch import materialize
 
 UNDETERMINED = "und"
 TRAINING_BOUND = SampleBound(rows=8_000, characters=8_000_000)
@@ -27,17 +28,28 @@ _BACKOFF = (_WHOLE_WORD, 4, 3, 2, 1)
 _LETTERS_AND_MARKS = "LM"
 # A feature that a language lacks counts as if the language with the most text had it this often.
 _UNSEEN_COUNT = 0.1
+# A text needs half the share of familiar words that three quarters of its language's training texts reach.
+_USUAL_QUANTILE, _NEEDED_PART = 0.25, 0.5
 
 # Sorted feature hashes, the language of each, and how far its log frequency there exceeds that of an unseen feature.
 _Table = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The sorted hashes of the ``words`` that several training texts hold, and the share of them a language needs."""
+
+    words: np.ndarray
+    least_shares: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned languages in alphabetical order, and a frequency table for words and for each n-gram length."""
 
     languages: list[str]
     tables: dict[int, _Table]
+    vocabulary: Vocabulary | None = None
 
 
 def fit_languages(
@@ -46,10 +58,12 @@ def fit_languages(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "lang",
+    reject_unfamiliar: bool = False,
 ) -> LanguageModel:
     """Count every word and n-gram in a sample of the labelled documents, whose ``bound`` also bounds the model.
 
-    Rows without an id, a label or a word teach nothing. Without any others the model knows no language.
+    Rows without an id, a label or a word teach nothing. Without any others the model knows no language. With
+    ``reject_unfamiliar`` it also learns a ``Vocabulary``, by which it tells texts in none of its languages.
     """
     labels = documents.select(id_col, F.col(label_col).cast("string"))
     sample = labelled_sample(documents, labels, bound, id_col, text_col, label_col)
@@ -57,7 +71,8 @@ def fit_languages(
     counts = partial.groupBy("label", "length", "feature").agg(F.sum("count").alias("count")).toArrow()
     languages = counts["label"].unique().sort()
     tables = {length: _table(counts.filter(pc.field("length") == length), languages) for length in _BACKOFF}
-    return LanguageModel(languages.to_pylist(), tables)
+    names = languages.to_pylist()
+    return LanguageModel(names, tables, _vocabulary(sample, names) if reject_unfamiliar and names else None)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -65,14 +80,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
 
     A null or empty text, one without a letter, and any text under a model without languages is ``und`` with score 0.
     Ties go to the first language in alphabetical order; a text in a script never seen is such a tie, with score 0.
+    Under a model with a vocabulary, a text with clearly too few familiar words for its best language scores 0 too.
     """
-    languages, tables = model.languages, documents.sparkSession.sparkContext.broadcast(model.tables)
+    languages, shared = model.languages, documents.sparkSession.sparkContext.broadcast(model)
 
     def identify(column: pa.Array) -> list[tuple[str, float]]:
         texts = column.to_pylist()
         if not languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        best, scores = _judge(Words(texts, _LETTERS_AND_MARKS), tables.value, len(languages))
+        words = Words(texts, _LETTERS_AND_MARKS)
+        best, scores = _judge(words, shared.value.tables, len(languages))
+        if vocabulary := shared.value.vocabulary:
+            scores = np.where(_is_familiar(words, vocabulary, best), scores, 0.0).tolist()
         return [
             (languages[language], score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
             for text, language, score in zip(texts, best, scores)
@@ -120,6 +139,34 @@ def _table(counts: pa.Table, languages: pa.Array) -> _Table:
     return counts["feature"].to_numpy(), language, np.log(count / totals[language] / unseen).astype(np.float32)
 
 
+def _vocabulary(sample: DataFrame, languages: list[str]) -> Vocabulary:
+    """A word is familiar if two different texts hold it, so that no text vouches for itself or for its copies."""
+    texts = sample.select("label", "text", F.xxhash64("text").alias("key"))
+    words = texts.mapInArrow(_list_words, "label string, key long, word long")
+    uses = materialize(words.groupBy("label", "key", "word").count())
+    familiar = uses.groupBy("word").agg((F.min("key") < F.max("key")).alias("is_familiar")).where("is_familiar")
+    share = F.sum(F.when(F.col("is_familiar"), F.col("count")).otherwise(0)) / F.sum("count")
+    per_text = uses.join(familiar, "word", "left").groupBy("label", "key").agg(share.alias("share"))
+    usual = dict(per_text.groupBy("label").agg(F.percentile("share", _USUAL_QUANTILE)).collect())
+    hashes = np.sort(familiar.toArrow()["word"].to_numpy())
+    return Vocabulary(hashes, _NEEDED_PART * np.array([usual[name] for name in languages]))
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        words = Words(part["text"].to_pylist(), _LETTERS_AND_MARKS)
+        owners = part.select(["label", "key"]).take(words.owners)
+        yield owners.append_column("word", pa.array(words.hashes(words.starts, words.ends)))
+
+
+def _is_familiar(words: Words, vocabulary: Vocabulary, best: list[int]) -> np.ndarray:
+    """Whether each text is within two standard errors of the share of familiar words that its language needs."""
+    hashes, sizes = words.hashes(words.starts, words.ends), np.maximum(words.counts, 1)
+    found = np.searchsorted(vocabulary.words, hashes, "right") - np.searchsorted(vocabulary.words, hashes)
+    shares = np.bincount(words.owners, found, len(sizes)) / sizes
+    return shares + 1 / np.sqrt(sizes) >= vocabulary.least_shares[best]
+
+
 def _word_scores(
     words: Words, examples: np.ndarray, tables: dict[int, _Table], language_count: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -20,8 +20,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that are null, have no letter or are in no language of the corpus, and fill in a missing ``lang``.
 
     Languages are learned from the documents' own labels. If there are none, only texts without a letter are dropped.
+    A text in a known script is in none of them if clearly too few of its words are familiar; a handful of words is too
+    little to tell by.
     """
-    model = language.fit_languages(docs)
+    model = language.fit_languages(docs, reject_unfamiliar=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(_wrapped(docs), model)
