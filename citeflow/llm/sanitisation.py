@@ -2,8 +2,8 @@
 
 Masking an identifier does not protect it if the words around it point to it anyway. An entity ``c`` carries the
 information ``-log p(c)``, of which a term ``t`` discloses ``log p(c, t) / (p(c) p(t))``, where ``p`` is the share of
-all documents that hold them. A term that discloses too much of an entity is replaced, in the documents that mention
-that entity, by the nearest broader term that does not, or removed if there is none.
+all different texts that hold them. A term that discloses too much of an entity is replaced, in the documents that
+mention that entity, by the nearest broader term that does not, or removed if there is none.
 """
 
 import bisect
@@ -41,7 +41,7 @@ class Policy:
     * ``min_texts`` different texts must hold a term with an entity. At 1, a word that occurs nowhere but beside an
       identifier, as a rare name or a customer number does, discloses it. More keep more text and protect less.
     * ``max_chance`` is how likely those meetings may be to arise by accident. A rare word tells little about an address
-      that is in a third of the corpus.
+      that is in a third of the different texts.
     """
 
     protected_terms: Collection[str] = ()
@@ -73,7 +73,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_col: str = "t
     A span has a ``kind`` (email, ip, card, phone, then ``protected`` or ``term``), a ``start`` and exclusive ``end`` in
     code points, and its ``replacement``. Spans are ordered by start, ties by kind; only identifiers of different kinds
     overlap, and are replaced as one. A text that mentions no entity is left as it is, and a null text stays null.
-    Repeated rows count in the shares of documents but are no further evidence, and all get the same result.
+    Repeated texts count once and all get the same result, so copying a document changes no span.
     """
     text = text_of(text_col)
     carriers, revealing = _find_revealing_terms(documents, text, policy)
@@ -102,30 +102,29 @@ def _find_revealing_terms(documents: DataFrame, text: Column, policy: Policy) ->
     of addresses costs no more than one address.
     """
     mentions = materialize(_texts_with_entities(documents, text, policy))
-    held = mentions.select("key", "copies", F.explode("entities").alias("entity"))
-    entities = held.groupBy("entity").agg(
-        F.count("*").alias("texts"), F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("group")
-    )
-    supported = materialize(entities.where(F.col("texts") >= policy.min_texts).drop("texts"))
+    held = mentions.select("key", F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("group"))
+    supported = materialize(entities.where(F.col("n_entity") >= policy.min_texts))
     groups = lookup(held, supported, ["entity"]).groupBy("key").agg(F.collect_set(F.struct("group", "n_entity")))
     carriers = materialize(lookup(mentions.drop("entities"), materialize(groups.toDF("key", "groups")), ["key"]))
 
     together = (
         _pairs(carriers)
         .groupBy("group", "n_entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_both"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.count("*").alias("n_both"))
+        .where(F.col("n_both") >= policy.min_texts)
     )
-    scored = salted_join(materialize(together), _document_frequencies(documents, text, policy), ["term"])
-    total = F.lit(float(documents.count()))
+    texts, different = _with_copies(documents, text)
+    scored = salted_join(materialize(together), _text_frequencies(texts, policy), ["term"])
+    total = F.lit(float(different))
     information = F.log(total / F.col("n_entity"))
     disclosed = F.log(total / F.col("n_entity") * (F.col("n_both") / F.col("n_term")))
-    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * F.col("texts")) <= policy.max_chance)
+    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * F.col("n_both")) <= policy.max_chance)
     return carriers, scored.where(is_no_accident & (disclosed >= policy.max_disclosure * information))
 
 
 def _pairs(carriers: DataFrame) -> DataFrame:
-    by_group = carriers.select("key", "copies", "terms", F.inline("groups"))
+    by_group = carriers.select("key", "terms", F.inline("groups"))
     return by_group.withColumn("term", F.explode("terms")).drop("terms")
 
 
@@ -150,21 +149,33 @@ def _texts_with_entities(documents: DataFrame, text: Column, policy: Policy) ->
         describe, "key binary, entities array<string>, terms array<string>"
     )
     lists = (F.first(name).alias(name) for name in ("entities", "terms"))
-    return described.where(F.size("entities") > 0).groupBy("key").agg(F.count("*").alias("copies"), *lists)
+    return described.where(F.size("entities") > 0).groupBy("key").agg(*lists)
+
+
+def _with_copies(documents: DataFrame, text: Column) -> tuple[DataFrame, int]:
+    """Each row's ``text`` with the number of its ``copies``, itself included, and the number of different texts."""
+    texts, key = documents.select(text.alias("text")), content_key(F.col("text"))
+    sizes = materialize(texts.groupBy(key.alias("key")).agg(F.count("*").alias("copies")))
+    rows, found = attach(texts, key, sizes.where(F.col("copies") > 1))
+    return rows.select("text", F.coalesce(F.col(found)["copies"], F.lit(1)).alias("copies")), sizes.count()
+
 
+def _text_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
+    """How many different texts hold each term. Each of n copies counts 1/n, which saves grouping the texts."""
 
-def _document_frequencies(documents: DataFrame, text: Column, policy: Policy) -> DataFrame:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter()
-            for rows in slices(batch["text"]):
-                for words in Words(batch["text"][rows].to_pylist()).by_text():
-                    counts.update(policy.implied_terms(words))
-            columns = [pa.array(counts, pa.string()), np.fromiter(counts.values(), np.int64)]
-            yield pa.record_batch(columns, ["term", "documents"])
-
-    partial = documents.select(text.alias("text")).mapInArrow(count_terms, "term string, documents long")
-    return partial.groupBy("term").agg(F.sum("documents").alias("n_term")).where(F.col("n_term") >= policy.min_texts)
+            for part in (batch[rows] for rows in slices(batch["text"])):
+                for words, copies in zip(Words(part["text"].to_pylist()).by_text(), part["copies"].to_pylist()):
+                    terms = policy.implied_terms(words)
+                    counts.update(terms if copies == 1 else dict.fromkeys(terms, 1 / copies))
+            columns = [pa.array(counts, pa.string()), np.fromiter(counts.values(), np.float64)]
+            yield pa.record_batch(columns, ["term", "texts"])
+
+    partial = texts.mapInArrow(count_terms, "term string, texts double")
+    n_term = F.round(F.sum("texts")).cast("long").alias("n_term")
+    return partial.groupBy("term").agg(n_term).where(F.col("n_term") >= policy.min_texts)
 
 
 def _rewrite(

@@ -59,6 +59,14 @@ def test_a_word_that_occurs_only_beside_an_identifier_discloses_it(documents):
     assert [rows[number]["sanitised"] for number in (0, 1)] == ["the baker [REMOVED] wrote from [IP]", texts[1]]
 
 
+def test_copying_a_document_changes_no_span(documents, as_if_large):
+    copied, others = "the baker Quillfeather wrote twice from 10.0.0.1", ["Thistledown wrote twice", *BYSTANDERS]
+    for copies in (1, 4, len(others) // 2):
+        rows = by_id(sanitise(documents([*[copied] * copies, *others])))
+        expected = [*["the baker [REMOVED] wrote twice from [IP]"] * copies, *others]
+        assert [rows[number]["sanitised"] for number in range(len(expected))] == expected
+
+
 def test_terms_are_those_that_the_formula_names(documents):
     texts = [
         f"{prose(number, 12)} {'secret' * (number % 7 == 0)} {'cure' * (number % 14 == 0)}" for number in range(120)
