@@ -5,6 +5,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from citeflow.learning import author_clues, disambiguation, indexing, topics
 from citeflow.plans import common_sql as sql
@@ -149,3 +151,21 @@ def test_with_nothing_to_learn_from_only_identifiers_link(spark, make_warehouse,
     names = {1: "Lee", 2: "Lee-Ito"}
     tiny = make_warehouse(citations=[citation(pmid, [author(names[pmid], "Ann", None, identifier)]) for pmid in names])
     assert_same_rows(disambiguation.learn_author_disambiguation(spark, tiny.dir).select("entries"), [(entries,)] * 2)
+
+
+def test_groups_of_a_large_team_are_described_without_shuffling_its_pairs(spark, make_warehouse, shuffled_rows):
+    team = [author("x" * length, "B") for length in range(1, 151)]
+    corpus = make_warehouse(citations=[citation(pmid, team) for pmid in range(3)])
+    entries = author_clues.entries_with_clues(spark.read.parquet(corpus.path("citations")))
+    groups = author_clues.describe_groups(entries)
+    assert shuffled_rows() < 150 * 149 / 2
+    by_coauthor = groups.where(groups.kind == author_clues.CLUE_KINDS.index("coauthors"))
+    assert_same_rows(by_coauthor.groupBy("size", "blocks_with_clue", "block_size").count(), [(3, 149, 3, 150 * 149)])
+
+
+def test_a_tree_as_an_expression_predicts_what_the_model_does(spark):
+    rows = spark.range(300).selectExpr("id % 17 AS size", "id % 3 = 0 AS flag", "double(hash(id) % 10) AS label")
+    rows = VectorAssembler(inputCols=["size", "flag"], outputCol="features").transform(rows)
+    model = DecisionTreeRegressor(maxDepth=6).fit(rows)
+    predicted = rows.select("size", "flag", disambiguation.tree_prediction(model, ["size", "flag"]))
+    assert_same_rows(predicted, map(tuple, model.transform(rows).select("size", "flag", "prediction").collect()))
