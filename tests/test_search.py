@@ -1,10 +1,11 @@
 """Free-form queries, and what the other searches deliver besides their rows."""
 
+import gzip
 from xml.etree import ElementTree
 
 import pytest
 
-from citeflow.plans import search, search_sql, text_search
+from citeflow.plans import loading, search, search_sql, text_search
 from citeflow.plans.query_text import Period, Term, parse_query
 from citeflow.plans.text_search import answer_queries
 from tests.support import plain_xml
@@ -98,6 +99,17 @@ def test_hits_are_stored_and_fetched_as_whole_records(spark, odd, tmp_path):
     assert_same_rows(fetched.select("query_id", "pmid", "keywords"), expected)
 
 
+def test_many_hits_are_delivered_as_gzip_pages_that_load_again(spark, make_warehouse, tmp_path):
+    records = [citation(pmid, [author("Lee")]) for pmid in range(1200)]
+    corpus = make_warehouse(citations=records, query_texts=[{"query_id": 7, "text": "2017[pdat]"}])
+    fetched = text_search.fetch_query_hits(spark, corpus.dir, output_dir=str(tmp_path))
+    assert_same_rows(fetched.select("query_id", "pmid", "lastnames"), [(7, pmid, "Lee") for pmid in range(1200)])
+    documents = [ElementTree.fromstring(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("xml/*/part-*")]
+    pages = sorted([int(pmid.text) for pmid in document.iter("PMID")] for document in documents)
+    assert pages == [list(range(199, -1, -1)), list(range(1199, 199, -1))]
+    assert loading.load_author_rows(spark, f"{tmp_path}/xml/query_id=7").count() == 1200
+
+
 def test_only_what_xml_forbids_is_lost_in_a_fetch(spark, make_warehouse):
     title = ' a\x01\x02\x03\ufffe <i>&amp;</i> ]]> "b"\r\nc </MedlineCitation>\n'
     corpus = make_warehouse(citations=[citation(1, title=title)], query_texts=[{"query_id": 7, "text": "2017[pdat]"}])
