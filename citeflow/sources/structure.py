@@ -8,6 +8,7 @@ different tags, and only those are read one by one. Nesting, paths and repeats t
 whole batch.
 """
 
+import itertools
 import re
 import sys
 from collections import defaultdict
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
+from citeflow.session import prefer_small_batches
 from citeflow.sources import markup, xml
 
 # The functions below travel with their tasks, so executors need not have this package installed.
@@ -36,7 +38,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)\s*=\s*(["'])(.*?)\2""", re.DOTALL | re.ASC
 _TALLY_COLUMNS = {"file_no": "long", "file_name": "string", "xpath": "string"} | dict.fromkeys(
     ("records", "max_repeats", "kind", "occurrences", "with_value"), "long"
 )
-_RECORDS_AT_ONCE = 2000
+# Working arrays are a multiple of a slice, which holds about this much skeleton, or one record that is longer.
+_SLICE_BYTES = 1 << 19
 
 
 def paths_per_file(texts: DataFrame) -> DataFrame:
@@ -46,6 +49,7 @@ def paths_per_file(texts: DataFrame) -> DataFrame:
     ``max_repeats`` is the most times it comes under one parent, and ``kind`` is the widest kind of its values. Of its
     ``occurrences``, ``with_value`` have text of their own.
     """
+    prefer_small_batches(texts.sparkSession)
     return (
         texts.where(xml.is_well_formed(F.col("xml")))
         .select("file_no", "file_name", _skeleton(F.col("xml")).alias("skeleton"))
@@ -77,8 +81,10 @@ def _skeleton(record: Column) -> Column:
 
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _RECORDS_AT_ONCE):
-            yield from _tally(batch.slice(start, _RECORDS_AT_ONCE)).to_batches()
+        slice_nos = np.cumsum(pc.binary_length(batch["skeleton"]).to_numpy()) // _SLICE_BYTES
+        starts = np.flatnonzero(np.diff(slice_nos, prepend=-1))
+        for start, end in itertools.pairwise([*starts.tolist(), len(batch)]):
+            yield from _tally(batch[start:end]).to_batches()
 
 
 def _tally(records: pa.RecordBatch) -> pa.Table:

@@ -1,12 +1,14 @@
 """Checking a delivery and inferring its schema, compared with the standard library's parser."""
 
 import gzip
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from citeflow.plans import inspection
-from citeflow.sources import xml
+from citeflow.sources import structure, xml
 from citeflow.sources.schemas import load_schema
 from tests.support import plain_xml
 from tests.support.plain import delivered_author_rows
@@ -145,3 +147,18 @@ def test_schema_drift(spark, warehouse):
         as_list = sum(count > 1 for count in most.values())
         expected.append((path, records[path], len(most), as_list, max(most.values()), 0 < as_list < len(most)))
     assert_same_rows(inspection.schema_drift(spark, warehouse.dir), expected)
+
+
+def test_memory_for_tallying_paths_does_not_grow_with_the_batch():
+    def peak_bytes(records):
+        skeleton = f"<R>{'<A>x</A>' * 1000}</R>"
+        batch = pa.RecordBatch.from_pylist([{"file_no": 1, "file_name": "a.xml", "skeleton": skeleton}] * records)
+        tracemalloc.start()
+        try:
+            tallies = pa.Table.from_batches(structure._tally_batches([batch]))
+            assert sum(tallies["occurrences"].to_pylist()) == 1000 * records
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 2 * peak_bytes(100) > peak_bytes(1000)
