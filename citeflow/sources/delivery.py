@@ -22,7 +22,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from citeflow.functions.text import ColumnOrName
 from citeflow.operators.ordered import SegmentedWindow
-from citeflow.session import size_setting
+from citeflow.session import prefer_small_batches, size_setting
 from citeflow.sources import markup
 from citeflow.sources.tables import inline_table, is_table
 
@@ -95,6 +95,7 @@ def _rejoin_sections(chunks: DataFrame, end_tag: str) -> DataFrame:
 
     is_open = ~F.col("content").contains(end_tag) & F.col("content").rlike(unclosed)
     flagged = chunks.withColumn("is_open", is_open)
+    prefer_small_batches(chunks.sparkSession)
     return flagged.mapInArrow(rejoin, flagged.schema.toDDL()).drop("is_open")
 
 

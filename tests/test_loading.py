@@ -4,6 +4,7 @@ import datetime
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from citeflow.plans.common_sql import RECORDS
 from citeflow.plans.records import normalize_citations
 from citeflow.sinks import publish
 from citeflow.sources import xml
+from citeflow.sources.delivery import scan_delivery
 from citeflow.sources.schemas import load_schema
 from tests.support import plain_xml
 from tests.support.plain import delivered_author_rows, fold, without
@@ -339,3 +341,14 @@ def test_search_of_a_delivery_by_days_reports_its_count(spark, one_record, caplo
 def test_search_refuses_empty_terms_and_bad_bounds(spark, one_record, start, terms):
     with pytest.raises(ValueError, match="at least one term|date bound"):
         search.search_delivery(spark, one_record, start, "1998", terms)
+
+
+def test_loose_files_reach_python_in_small_batches(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    content = f"<MedlineCitation>{'x' * 10_000}</MedlineCitation>" * 2000
+    chunks = scan_delivery(spark.read, land([{"file_name": "a.xml.gz", "content": content}], tmp_path), xml.RECORD_TAG)
+    largest, total = chunks.mapInArrow(sizes, "bytes bigint").agg(F.max("bytes"), F.sum("bytes")).first()
+    assert largest < 5_000_000 < len(content) < total
