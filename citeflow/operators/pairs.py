@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.joins import lookup, salted_join
-from citeflow.operators.partitioning import spread
-from citeflow.scratch import materialize
+from citeflow.operators.partitioning import partitions_for, spread
+from citeflow.scratch import materialize, materialize_measuring
 
 _ITEMS_PER_STRIP = 64
+_MEETINGS_PER_TASK = 1_000_000
 
 
 def frequent_pairs(lists: DataFrame, min_lists: int) -> DataFrame:
@@ -46,37 +47,64 @@ def repeated_pairs(lists: DataFrame) -> DataFrame:
     longest list. Two items that share two lists still meet in the shorter of them, so no pair is lost, while a huge
     list yields pairs only among items that are in a still longer one. One lookup per candidate then restores the
     single list that its count can lack.
+
+    Pairs are formed only in the task that counts them, and there are as many tasks as keep each one's share bounded.
     """
     length = F.struct(F.size("items").alias("size"), "list_id")
     entries = materialize(lists.select("list_id", "value", length.alias("length"), F.explode("items").alias("item")))
-    candidates = _meet_in_shorter_lists(entries)
-    # The list that may be missing is the shorter of the two that were sat out; its other item must be in it, too.
-    probes = candidates.withColumn("item", F.when(F.col("a_sat_out"), F.col("item_b")).otherwise(F.col("item_a")))
-    completed = probes.join(entries, ["item", "list_id"], "left").select(
-        "item_a",
-        "item_b",
-        (F.col("lists") + F.col("length").isNotNull().cast("int")).alias("lists"),
-        F.least("min_value", "value").alias("min_value"),
-        F.greatest("max_value", "value").alias("max_value"),
+    shortened, meetings = materialize_measuring(_without_longest_lists(entries), F.sum(F.size("items") ** 2 / 2))
+    tasks, keys = partitions_for(lists, meetings, _MEETINGS_PER_TASK), ["list_id", "item"]
+    sat_out = entries.select(*keys, "value", F.lit(1).alias("restored")).repartition(tasks, *keys)
+    completed = _meetings(shortened).repartition(tasks, *keys).join(sat_out.hint("merge"), keys, "left")
+    pairs = (
+        completed.withColumn("partner", F.explode("partners"))
+        .groupBy(*keys, "partner")
+        .agg(
+            (F.sum("lists") + F.coalesce(F.max("restored"), F.lit(0))).alias("lists"),
+            F.min(F.least("min_value", "value")).alias("min_value"),
+            F.max(F.greatest("max_value", "value")).alias("max_value"),
+        )
     )
-    return completed.where(F.col("lists") >= 2)
+    in_order = F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b")
+    return pairs.where(F.col("lists") >= 2).select(*in_order, "lists", "min_value", "max_value")
 
 
-def _meet_in_shorter_lists(entries: DataFrame) -> DataFrame:
+def _without_longest_lists(entries: DataFrame) -> DataFrame:
     longest = entries.groupBy("item").agg(F.max("length").alias("longest"))
-    shortened = (
-        salted_join(entries, longest, ["item"])
+    return (
+        salted_join(entries.drop("length"), longest, ["item"])
         .where(F.col("list_id") != F.col("longest.list_id"))
+        .repartition("list_id")
         .groupBy("list_id", "value")
-        .agg(F.collect_list(F.struct("item", "longest")).alias("items"))
+        .agg(F.collect_list(F.struct("longest.size", "longest.list_id", "item")).alias("items"))
     )
-    meetings = _pair_up(spread(_in_strips(shortened), "list_id", "strip"))
-    return meetings.groupBy(
-        F.col("first.item").alias("item_a"),
-        F.col("second.item").alias("item_b"),
-        (F.col("first.longest") < F.col("second.longest")).alias("a_sat_out"),
-        F.least("first.longest", "second.longest")["list_id"].alias("list_id"),
-    ).agg(F.count("*").alias("lists"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
+def _meetings(shortened: DataFrame) -> DataFrame:
+    """Rows of an ``item`` and ``partners`` that it met in so many ``lists``, and that all sat out ``list_id``.
+
+    Items are ordered by the list that they sat out and meet those before them. So ``list_id`` is the shorter of the
+    two lists that a pair sat out, which is the only one that its count can lack.
+    """
+
+    def of_strips(strips: DataFrame) -> DataFrame:
+        heads = strips.withColumn("heads", F.slice("items.list_id", 1, _ITEMS_PER_STRIP))
+        runs = heads.select("value", "heads", "items.item", F.explode(F.array_distinct("heads")).alias("list_id"))
+        runs = runs.select(
+            "value",
+            "list_id",
+            F.slice("item", F.array_position("heads", F.col("list_id")).cast("int"), F.size("item")).alias("items"),
+            (F.size("heads") - F.size(F.array_remove("heads", F.col("list_id")))).alias("run"),
+        )
+        later = runs.select("*", F.posexplode("items").alias("place", "item")).where(F.col("place") > 0)
+        return later.withColumn("partners", F.slice("items", 1, F.least("run", "place")))
+
+    is_long, keys = F.size("items") > _ITEMS_PER_STRIP, ["list_id", "item", "partners"]
+    # Equal rows of short lists are summed first, so a team that is on very many records does not burden one task.
+    figures = F.count("*").alias("lists"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    short = of_strips(_in_strips(shortened.where(~is_long))).groupBy(*keys).agg(*figures)
+    long = of_strips(spread(_in_strips(shortened.where(is_long)), "list_id", "strip"))
+    return short.union(long.select(*keys, F.lit(1), "value", "value"))
 
 
 def _in_strips(lists: DataFrame) -> DataFrame:

@@ -118,6 +118,13 @@ def test_one_huge_list_is_not_paired_up(spark):
     assert_same_rows(pairs, [(4, 5, 2, 1, 2)])
 
 
+def test_pairs_of_a_recurring_team_are_counted_without_being_shuffled(spark, shuffled_rows):
+    lists = [(number, list(range(300)), number) for number in range(3)]
+    pairs = repeated_pairs(spark.createDataFrame(lists, "list_id int, items array<int>, value int"))
+    assert_same_rows(pairs, [(*pair, 3, 0, 2) for pair in itertools.combinations(range(300), 2)])
+    assert shuffled_rows() < 300 * 299 / 2 / 10
+
+
 def test_mentions_are_literal_whole_words_and_may_overlap(spark):
     texts = ["A B-induced, a b", "nona b", "a  b", "(c++)", "xc++", "c++x", "±", "éa bé", "a.c", "abc", None]
     terms = spark.createDataFrame([("a b",), ("b",), ("c++",), ("±",), ("a.c",)], "term string")
