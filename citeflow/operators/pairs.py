Count small author teams with one shuffle in coauthor_pairs

Symptom: coauthor_pairs shuffled 165 MB for 0.05 GB of citations, over three times its input.
Evidence: Every team went through the prefix filter that only huge teams need: 53 MB to find, remove and look up each name's longest list, then 94 MB to move the meetings, those of small teams twice.
Fix: repeated_pairs counts lists of up to 64 names first, with one shuffle by name, and sums hot names before it. Only long lists, whose names now travel in bundles, and pairs with both names in long lists take the filter. The one broadcast holds hot names only, a hundred at most.
Effect: at 1 GB of input CPU 694 -> 590 s, shuffle 2.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.80 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 150 -> 210 MB; at 6 GB of input CPU 1982 -> 1349 s, shuffle 15.87 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 5.02 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 839 -> 845 MB; with hot keys, at 1 GB of input CPU 600 -> 512 s, shuffle 2.39 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 150 -> 210 MB.

@@ -4,14 +4,16 @@ Pairs only ever come from within one record's own list. Nothing is joined to its
 on a third of all records costs no more per record than any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.operators.joins import lookup, salted_join
-from citeflow.operators.partitioning import partitions_for, spread
+from citeflow.functions.arrays import includes
+from citeflow.operators.joins import lookup, salted_join, union_all
+from citeflow.operators.partitioning import partitions_for, salt_count, spread
 from citeflow.scratch import materialize, materialize_measuring
 
 _ITEMS_PER_STRIP = 64
+_ITEMS_PER_BUNDLE = 32
 _MEETINGS_PER_TASK = 1_000_000
 
 
@@ -41,70 +43,132 @@ def frequent_pairs(lists: DataFrame, min_lists: int) -> DataFrame:
 def repeated_pairs(lists: DataFrame) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least two ``lists``, with ``min_value`` and ``max_value`` of those.
 
-    ``lists`` has a unique ``list_id``, different non-null ``items`` and a ``value``.
+    ``lists`` has a unique ``list_id``, different non-null ``items`` and a ``value``. A list without an id is ignored.
 
-    This is the prefix filter of set-overlap joins (Chaudhuri, Ganti and Kaushik, 2006). Each item sits out its
+    Short lists are counted first, with one shuffle. That settles every pair but those whose items are both in long
+    lists too, and only these go on to be counted with the long lists.
+
+    Long lists pass the prefix filter of set-overlap joins (Chaudhuri, Ganti and Kaushik, 2006). Each item sits out its
     longest list. Two items that share two lists still meet in the shorter of them, so no pair is lost, while a huge
     list yields pairs only among items that are in a still longer one. One lookup per candidate then restores the
     single list that its count can lack.
 
     Pairs are formed only in the task that counts them, and there are as many tasks as keep each one's share bounded.
     """
-    length = F.struct(F.size("items").alias("size"), "list_id")
-    entries = materialize(lists.select("list_id", "value", length.alias("length"), F.explode("items").alias("item")))
-    shortened, meetings = materialize_measuring(_without_longest_lists(entries), F.sum(F.size("items") ** 2 / 2))
-    tasks, keys = partitions_for(lists, meetings, _MEETINGS_PER_TASK), ["list_id", "item"]
-    sat_out = entries.select(*keys, "value", F.lit(1).alias("restored")).repartition(tasks, *keys)
-    completed = _meetings(shortened).repartition(tasks, *keys).join(sat_out.hint("merge"), keys, "left")
-    pairs = (
-        completed.withColumn("partner", F.explode("partners"))
-        .groupBy(*keys, "partner")
-        .agg(
-            (F.sum("lists") + F.coalesce(F.max("restored"), F.lit(0))).alias("lists"),
-            F.min(F.least("min_value", "value")).alias("min_value"),
-            F.max(F.greatest("max_value", "value")).alias("max_value"),
-        )
-    )
+    size, is_long = F.size("items"), F.size("items") > _ITEMS_PER_STRIP
+    lists, short_work = materialize_measuring(lists.dropna(subset="list_id"), F.sum(F.when(~is_long, size**2 / 2)))
+    entries = lists.where(is_long).select("list_id", "value", size.alias("size"), F.explode("items").alias("item"))
+    longest, long_work = _longest_lists(entries)
+
+    short = _short_pairs(lists.where(~is_long), longest, partitions_for(lists, short_work, _MEETINGS_PER_TASK))
+    settled, carried, carried_work = _settle(short, longest)
+
+    bundles = materialize(_bundles(entries, longest))
+    meetings = _meetings(_without_longest_lists(bundles)).union(_as_meetings(carried))
+    counted = _count_meetings(meetings, bundles, partitions_for(lists, long_work + carried_work, _MEETINGS_PER_TASK))
     in_order = F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b")
-    return pairs.where(F.col("lists") >= 2).select(*in_order, "lists", "min_value", "max_value")
+    return union_all([settled, counted]).where(F.col("lists") >= 2).select(*in_order, "lists", "min_value", "max_value")
 
 
-def _without_longest_lists(entries: DataFrame) -> DataFrame:
-    longest = entries.groupBy("item").agg(F.max("length").alias("longest"))
-    return (
-        salted_join(entries.drop("length"), longest, ["item"])
-        .where(F.col("list_id") != F.col("longest.list_id"))
-        .repartition("list_id")
-        .groupBy("list_id", "value")
-        .agg(F.collect_list(F.struct("longest.size", "longest.list_id", "item")).alias("items"))
-    )
+def _longest_lists(entries: DataFrame) -> tuple[DataFrame, float]:
+    """A stored table of each item's ``longest`` list, and how many partners all items have in their other lists."""
+    items = entries.groupBy("item").agg(F.max(F.struct("size", "list_id")).alias("longest"), F.sum("size").alias("all"))
+    stored, partners = materialize_measuring(items, F.sum(F.col("all") - F.col("longest.size")))
+    return stored.drop("all"), partners
+
+
+def _short_pairs(lists: DataFrame, longest: DataFrame, tasks: int) -> DataFrame:
+    """Each pair ``item < partner`` of short ``lists`` with its figures, and the item's ``longest`` list if it has one.
+
+    An item is shuffled once per list, with all its partners. A hot item is paired up and summed where it lies instead,
+    so a team that is on very many records does not burden one task. Hot items are few however large the input is.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        figures = F.count("*").alias("lists"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
+        return rows.withColumn("partner", F.explode("partners")).groupBy("item", "partner").agg(*figures)
+
+    size = F.size("items")
+    firsts = _in_strips(lists).select("*", F.posexplode(F.slice("items", 1, size - 1)).alias("place", "item"))
+    firsts = firsts.select("item", "value", F.slice("items", F.col("place") + 2, size).alias("partners"))
+    is_hot = salt_count(firsts, ["item"]) > 1
+    hot = summed(firsts.where(is_hot)).join(F.broadcast(longest.where(is_hot)), "item", "left")
+    others = summed(firsts.where(~is_hot).repartition(tasks, "item"))
+    return others.join(longest.repartition(tasks, "item").hint("merge"), "item", "left").union(hot)
+
+
+def _settle(pairs: DataFrame, longest: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """The repeated ``pairs`` that no long list can hold, the pairs that one may hold, and the number of the latter."""
+    is_repeated, is_open = F.col("lists") >= 2, F.col("longest").isNotNull()
+    by_item = materialize(pairs.where(is_repeated | is_open))
+    rest = by_item.where(is_open).withColumnRenamed("longest", "item_longest")
+    rest = salted_join(rest, longest.toDF("partner", "longest").hint("merge"), ["partner"], "left")
+    by_partner, count = materialize_measuring(rest.where(is_repeated | is_open), F.count_if(is_open))
+    return union_all([by_item.where(~is_open), by_partner.where(~is_open)]), by_partner.where(is_open), count
+
+
+def _bundles(entries: DataFrame, longest: DataFrame) -> DataFrame:
+    """The ``items`` of each list in bundles. Items with the same ``longest`` list tend to share their other ones."""
+    placed = salted_join(entries, longest.hint("merge"), ["item"])
+    return placed.groupBy("list_id", "value", "longest", *_bundle()).agg(F.collect_list("item").alias("items"))
+
+
+def _bundle() -> tuple[Column, Column]:
+    # An item is in the same bundle in every list, and a longer list is cut into more bundles.
+    part = F.pmod(F.hash("item"), F.ceil(F.col("longest.size") / _ITEMS_PER_BUNDLE))
+    return F.col("longest.list_id").alias("longest_id"), part.alias("part")
+
+
+def _without_longest_lists(bundles: DataFrame) -> DataFrame:
+    return bundles.where(F.col("list_id") != F.col("longest_id"))
 
 
 def _meetings(shortened: DataFrame) -> DataFrame:
-    """Rows of an ``item`` and ``partners`` that it met in so many ``lists``, and that all sat out ``list_id``.
+    """Rows of a bundle's ``items`` and ``partners`` that they met in so many ``lists``; these all sat out ``list_id``.
 
     Items are ordered by the list that they sat out and meet those before them. So ``list_id`` is the shorter of the
     two lists that a pair sat out, which is the only one that its count can lack.
     """
+    later = spread(shortened, "list_id")
+    earlier = later.groupBy("list_id", "longest").agg(F.flatten(F.collect_list("items")))
+    met = later.join(earlier.toDF("list_id", "sat_out", "partners").hint("merge"), "list_id")
+    figures = F.lit(1).alias("lists"), F.col("value").alias("min_value"), F.col("value").alias("max_value")
+    in_order = met.where(F.col("sat_out") <= F.col("longest"))
+    return in_order.select("sat_out.list_id", "longest_id", "part", "items", "partners", *figures)
+
+
+def _as_meetings(pairs: DataFrame) -> DataFrame:
+    """Pairs that were summed over the short lists, in the order and the columns of ``_meetings``."""
+    item = F.struct(F.col("item_longest").alias("longest"), "item")
+    partner = F.struct("longest", F.col("partner").alias("item"))
+    figures = "lists", "min_value", "max_value"
+    return (
+        pairs.withColumns({"earlier": F.least(item, partner), "later": F.greatest(item, partner)})
+        .select("earlier", "later.*", *figures)
+        .select("earlier.longest.list_id", *_bundle(), F.array("item"), F.array("earlier.item"), *figures)
+    )
+
 
-    def of_strips(strips: DataFrame) -> DataFrame:
-        heads = strips.withColumn("heads", F.slice("items.list_id", 1, _ITEMS_PER_STRIP))
-        runs = heads.select("value", "heads", "items.item", F.explode(F.array_distinct("heads")).alias("list_id"))
-        runs = runs.select(
-            "value",
-            "list_id",
-            F.slice("item", F.array_position("heads", F.col("list_id")).cast("int"), F.size("item")).alias("items"),
-            (F.size("heads") - F.size(F.array_remove("heads", F.col("list_id")))).alias("run"),
+def _count_meetings(meetings: DataFrame, bundles: DataFrame, tasks: int) -> DataFrame:
+    """Sum ``meetings`` by ``item`` and ``partner``, adding the list that the partner sat out if the item is in it."""
+    keys = ["list_id", "longest_id", "part"]
+    sat_out = bundles.select(*keys, "value", F.col("items").alias("members")).repartition(tasks, *keys)
+    completed = meetings.repartition(tasks, *keys).join(sat_out.hint("merge"), keys, "left")
+    # Two items that sat out the same list are each among the other's partners.
+    is_in_order = (F.col("list_id") != F.col("longest_id")) | (F.col("partner") < F.col("item"))
+    value = F.when(F.col("restored"), F.col("value"))
+    return (
+        completed.withColumn("item", F.explode("items"))
+        .withColumn("restored", includes("members", F.col("item")))
+        .withColumn("partner", F.explode("partners"))
+        .where(is_in_order)
+        .groupBy(*keys, "item", "partner")
+        .agg(
+            (F.sum("lists") + F.max("restored").cast("int")).alias("lists"),
+            F.min(F.least("min_value", value)).alias("min_value"),
+            F.max(F.greatest("max_value", value)).alias("max_value"),
         )
-        later = runs.select("*", F.posexplode("items").alias("place", "item")).where(F.col("place") > 0)
-        return later.withColumn("partners", F.slice("items", 1, F.least("run", "place")))
-
-    is_long, keys = F.size("items") > _ITEMS_PER_STRIP, ["list_id", "item", "partners"]
-    # Equal rows of short lists are summed first, so a team that is on very many records does not burden one task.
-    figures = F.count("*").alias("lists"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
-    short = of_strips(_in_strips(shortened.where(~is_long))).groupBy(*keys).agg(*figures)
-    long = of_strips(spread(_in_strips(shortened.where(is_long)), "list_id", "strip"))
-    return short.union(long.select(*keys, F.lit(1), "value", "value"))
+    )
 
 
 def _in_strips(lists: DataFrame) -> DataFrame:

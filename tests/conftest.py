@@ -101,16 +101,16 @@ def stored_plans(monkeypatch, configure):
 
 @pytest.fixture
 def shuffled_rows(spark, request):
-    """A function that tells the most rows that one stage of the test has shuffled so far."""
+    """A function that tells the most rows that one stage of the test has shuffled so far, or with ``sum``, all."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context.setLocalProperty("spark.jobGroup.id", request.node.nodeid)
 
-    def most():
+    def count(combine=max):
         context._jsc.sc().listenerBus().waitUntilEmpty()
         store = context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.nodeid))
         stages = (stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage))
-        return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return combine(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
-    yield most
+    yield count
     context.setLocalProperty("spark.jobGroup.id", None)

@@ -99,7 +99,7 @@ def test_frequent_pairs_equal_all_pairs_counted(spark, lists):
     )
 
 
-def test_repeated_pairs_equal_all_pairs_counted(spark, lists):
+def assert_all_pairs_counted(spark, lists):
     shared = defaultdict(list)
     for _, items, value in lists:
         for pair in itertools.combinations(sorted(items), 2):
@@ -112,6 +112,39 @@ def test_repeated_pairs_equal_all_pairs_counted(spark, lists):
     assert_same_rows(repeated_pairs(spark.createDataFrame(lists, "list_id int, items array<int>, value int")), expected)
 
 
+def test_repeated_pairs_equal_all_pairs_counted(spark, lists):
+    assert_all_pairs_counted(spark, lists)
+
+
+def test_repeated_pairs_of_hot_items_in_short_and_long_lists(spark, lists, as_if_large):
+    def with_hot_items(number, items):
+        return [*items, -3, -2] if len(items) > 64 else [*items, -4, -3, -2, -1][: len(items) + number % 5]
+
+    assert_all_pairs_counted(spark, [(number, with_hot_items(number, items), value) for number, items, value in lists])
+
+
+def test_repeated_pairs_pass_over_null_and_empty_lists_and_null_ids(spark):
+    lists = [(1, None, 1), (2, [], 2), (3, [7], 3), (None, [7, 8], 4), (5, [9, 8, 7], None), (6, [7, 9, 6], None)]
+    pairs = repeated_pairs(spark.createDataFrame(lists, "list_id int, items array<int>, value int"))
+    assert_same_rows(pairs, [(7, 9, 2, None, None)])
+
+
+def test_items_of_short_lists_are_shuffled_once(spark, shuffled_rows):
+    draw = random.Random(4)
+    assert_all_pairs_counted(spark, [(number, draw.sample(range(5000), 6), number + 1) for number in range(3000)])
+    assert shuffled_rows(sum) < 3000 * 6
+
+
+def test_a_team_on_every_list_is_summed_before_the_shuffle(spark, shuffled_rows):
+    assert_all_pairs_counted(spark, [(number, [1, 2, 3], number + 1) for number in range(3000)])
+    assert shuffled_rows(sum) < 100
+
+
+def test_items_of_long_lists_are_shuffled_in_bundles(spark, shuffled_rows):
+    assert_all_pairs_counted(spark, [(number, list(range(640)), number + 1) for number in range(2)])
+    assert shuffled_rows() < 640 * 4
+
+
 def test_one_huge_list_is_not_paired_up(spark):
     lists = [(1, list(range(100_000)), 1), (2, [4, 5], 2)]
     pairs = repeated_pairs(spark.createDataFrame(lists, "list_id int, items array<int>, value int"))
