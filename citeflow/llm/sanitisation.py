@@ -23,10 +23,12 @@ from citeflow.llm.columns import attach, content_key, text_of, with_fields
 from citeflow.llm.identifiers import TELLTALE, Identifier, find_identifiers
 from citeflow.llm.words import Words
 from citeflow.operators.joins import lookup, salted_join
-from citeflow.scratch import materialize
+from citeflow.scratch import materialize, materialize_measuring
 
 REMOVED = "[REMOVED]"
 
+# A common term has more than one in so many of all occurrences, so no corpus has more such terms than this.
+_MAX_COMMON_TERMS = 500_000
 _SANITISED = "spans array<struct<kind:string,start:long,end:long,replacement:string>>, sanitised string"
 _Span = tuple[str, int, int, str]
 
@@ -108,19 +110,29 @@ def _find_revealing_terms(documents: DataFrame, text: Column, policy: Policy) ->
     groups = lookup(held, supported, ["entity"]).groupBy("key").agg(F.collect_set(F.struct("group", "n_entity")))
     carriers = materialize(lookup(mentions.drop("entities"), materialize(groups.toDF("key", "groups")), ["key"]))
 
+    texts, different = _with_copies(documents, text)
+    frequencies, occurrences = materialize_measuring(_text_frequencies(texts, policy), F.sum("n_term"))
+    # Most pairs have a term that is too common to be revealing even if all of the group's texts hold it.
+    common = frequencies.where(F.col("n_term") > occurrences // _MAX_COMMON_TERMS)
+    may_be_revealing = F.col("n_term").isNull() | _is_revealing(F.col("n_entity"), different, policy)
     together = (
-        _pairs(carriers)
+        lookup(_pairs(carriers), common, ["term"], "left")
+        .where(may_be_revealing)
         .groupBy("group", "n_entity", "term")
         .agg(F.count("*").alias("n_both"))
         .where(F.col("n_both") >= policy.min_texts)
     )
-    texts, different = _with_copies(documents, text)
-    scored = salted_join(materialize(together), _text_frequencies(texts, policy), ["term"])
-    total = F.lit(float(different))
+    scored = salted_join(materialize(together), frequencies, ["term"], "left").fillna({"n_term": policy.min_texts})
+    return carriers, scored.where(_is_revealing(F.col("n_both"), different, policy))
+
+
+def _is_revealing(n_both: Column, texts: int, policy: Policy) -> Column:
+    """Whether a term of ``n_term`` texts discloses an entity of ``n_entity`` texts, if ``n_both`` hold the two."""
+    total = F.lit(float(texts))
     information = F.log(total / F.col("n_entity"))
-    disclosed = F.log(total / F.col("n_entity") * (F.col("n_both") / F.col("n_term")))
-    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * F.col("n_both")) <= policy.max_chance)
-    return carriers, scored.where(is_no_accident & (disclosed >= policy.max_disclosure * information))
+    disclosed = F.log(total / F.col("n_entity") * (n_both / F.col("n_term")))
+    is_no_accident = (disclosed > 0) & (F.exp(-disclosed * n_both) <= policy.max_chance)
+    return is_no_accident & (disclosed >= policy.max_disclosure * information)
 
 
 def _pairs(carriers: DataFrame) -> DataFrame:
@@ -161,7 +173,10 @@ def _with_copies(documents: DataFrame, text: Column) -> tuple[DataFrame, int]:
 
 
 def _text_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
-    """How many different texts hold each term. Each of n copies counts 1/n, which saves grouping the texts."""
+    """How many different texts hold each term. Each of n copies counts 1/n, which saves grouping the texts.
+
+    Most terms are in ``min_texts`` texts at most and get no row: one that met an entity so often is in just that many.
+    """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +190,7 @@ def _text_frequencies(texts: DataFrame, policy: Policy) -> DataFrame:
 
     partial = texts.mapInArrow(count_terms, "term string, texts double")
     n_term = F.round(F.sum("texts")).cast("long").alias("n_term")
-    return partial.groupBy("term").agg(n_term).where(F.col("n_term") >= policy.min_texts)
+    return partial.groupBy("term").agg(n_term).where(F.col("n_term") > policy.min_texts)
 
 
 def _rewrite(

@@ -3,13 +3,17 @@
 import math
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from citeflow.llm import sanitisation
 from citeflow.llm.identifiers import find_identifiers
 from citeflow.llm.sanitisation import Policy, sanitise
+from citeflow.sources.tables import inline_table
 from tests.llm import plain
 from tests.llm.texts import by_id, prose
+from tests.support.warehouse import assert_same_rows
 
 FRAGMENTS = ["a", "_", "@", ".", "-", " ", "+", "(", "é", "0", "25", "256", "1.2.3.4", "4111 1111 1111 1111", "b.c"]
 BYSTANDERS = [f"the baker from the town wrote on day {day} of 1999" for day in range(300)]
@@ -87,5 +91,25 @@ def test_terms_are_those_that_the_formula_names(documents):
         assert [(span["start"], span["end"]) for span in rows[number]["spans"]] == expected
 
 
+def test_common_words_are_not_shuffled_with_each_identifier(documents, shuffled_rows):
+    words = " ".join(f"word{number}" for number in range(200))
+    rows = by_id(sanitise(documents([f"{words} name{number} box{number}@mail.example" for number in range(150)])))
+    assert {row["sanitised"] for row in rows.values()} == {f"{words} [REMOVED] [EMAIL]"}
+    assert shuffled_rows() < 150 * 200 / 10
+
+
+@pytest.mark.parametrize("common_terms", [1, 1_000_000])
+def test_odd_rows_get_the_same_spans_whichever_terms_are_common(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(sanitisation, "_MAX_COMMON_TERMS", common_terms)
+    changed = {
+        "the baker Quillfeather: ann@mail.example": "the baker [REMOVED]: [EMAIL]",
+        "Quillfeather wrote once to ann@mail.example": "[REMOVED] wrote [REMOVED] [REMOVED] [EMAIL]",
+        "the baker Thistledown: bo@mail.example": "the baker [REMOVED]: [EMAIL]",
+    }
+    rows = [(number % 3 or None, text) for number, text in enumerate([*changed, None, "", *changed, None, *BYSTANDERS])]
+    sanitised = sanitise(inline_table(spark, rows, "doc_id long, text string")).select("doc_id", "sanitised")
+    assert_same_rows(sanitised, [(doc_id, changed.get(text, text)) for doc_id, text in rows])
+
+
 def test_a_circular_taxonomy_ends():
     assert Policy(broader={"a": "b", "b": "a"}).generalisations("a") == ["b"]
