@@ -24,7 +24,8 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("name")
         .agg(
             F.count("*").alias("citations"),
-            F.count_distinct("journal_id").alias("journals"),
+            # Journals are few enough for a set per name. A distinct count would shuffle every figure once more.
+            F.size(F.collect_set("journal_id")).cast("long").alias("journals"),
             *dates.year_span(),
             F.max_by("affiliation", F.when(is_affiliated, F.struct("year", "pmid"))).alias("latest_affiliation"),
         )
